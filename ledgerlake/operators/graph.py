@@ -1,0 +1,89 @@
+"""Graphs in which members are linked by belonging to the same group.
+
+The input is a table of (``member``, ``group``) rows. The pairs within a group are never listed,
+so a group with millions of members costs no more than its rows. Each pass is written to the
+shared folder, which cuts the lineage and lets the job survive lost executors.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.operators.lookup import lookup
+from ledgerlake.sources.scratch import materialize, materialize_and_count, scratch_folder
+from ledgerlake.sources.tables import Table
+
+
+def shared_memberships(memberships: DataFrame) -> DataFrame:
+    """The distinct memberships of groups with several members, each with the group's least member as ``anchor``."""
+    distinct = materialize(memberships.select("member", "group").dropna().distinct())
+    groups = distinct.groupBy("group").agg(F.min("member").alias("anchor"), F.count("*").alias("size"))
+    anchors = groups.where("size > 1").drop("size")
+    return lookup(distinct, anchors, ["group"], spread_by="member").where("anchor IS NOT NULL")
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """(``member``, ``component``) for every linked member; the label is some member of the component.
+
+    Each pass merges every vertex into the neighbour, or itself, that is least in a fresh
+    pseudo-random order. That removes a constant share of the vertices on average, so even a long
+    chain needs a logarithmic number of ever smaller passes (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", ICDE 2020).
+    """
+    stars = shared_memberships(memberships).selectExpr("anchor AS low", "member AS high").where("low <> high")
+    edges, remaining = materialize_and_count(stars)
+    labels = edges.selectExpr("low AS vertex", "low AS parent").limit(0)
+    merges = []
+    while remaining:
+        merges.append(materialize(_least_neighbours(edges, seed=len(merges))))
+        edges, remaining = materialize_and_count(_contract(edges, merges[-1]))
+    for parents in reversed(merges):
+        later = labels.selectExpr("vertex AS parent", "parent AS root")
+        followed = lookup(parents, later, ["parent"], spread_by="vertex")
+        labels = materialize(followed.selectExpr("vertex", "coalesce(root, parent) AS parent"))
+    return labels.selectExpr("vertex AS member", "parent AS component")
+
+
+def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+    """(``member``, ``hops``, ``origin``) for the ``origins``' members and everyone they can reach.
+
+    ``origin`` is the least origin at the least distance. The search advances one link per pass
+    from all origins at once. Links have no direction, so only the last two frontiers can be
+    reached again, and no pass needs the set of all visited members.
+    """
+    spark = memberships.sparkSession
+    links = materialize(shared_memberships(memberships).drop("anchor"))
+    reached = Table(spark, scratch_folder(spark))
+    found = origins.select("member").dropna().distinct().withColumn("origin", F.col("member"))
+    previous = found.limit(0)
+    for hops in count():
+        written = reached.append(found.selectExpr("member", f"{hops} AS hops", "origin"))
+        if not written.row_count:
+            return reached.read()
+        frontier = reached.read_back(written).drop("hops")
+        groups = _pass_on(links, frontier, "member", "group")
+        found = _pass_on(links, groups, "group", "member").join(frontier.union(previous), "member", "left_anti")
+        previous = frontier
+
+
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    least = f"least(struct(xxhash64({seed}, low) AS draw, low AS id), struct(xxhash64({seed}, high) AS draw, high AS id))"
+    ends = edges.selectExpr("explode(array(low, high)) AS vertex", f"{least} AS neighbour")
+    return ends.groupBy("vertex").agg(F.expr("min(neighbour).id AS parent"))
+
+
+def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    moved = edges
+    for end, other in (("low", "high"), ("high", "low")):
+        moved = lookup(moved, parents.toDF(end, f"new_{end}"), [end], spread_by=other, traffic=edges)
+    ordered = moved.selectExpr("least(new_low, new_high) AS low", "greatest(new_low, new_high) AS high")
+    return ordered.where("low <> high").distinct()
+
+
+def _pass_on(links: DataFrame, holders: DataFrame, source: str, target: str) -> DataFrame:
+    """Hand each holder's origin along its links, keeping the least that a target receives."""
+    offers = lookup(links, holders, [source], spread_by=target).where("origin IS NOT NULL")
+    return offers.groupBy(target).agg(F.min("origin").alias("origin"))
