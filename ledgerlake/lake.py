@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.schemas import quoted
+from ledgerlake.sources.filesystem import Folder
 from ledgerlake.sources.journal import Journal
 from ledgerlake.sources.scratch import scratch_folder
 from ledgerlake.sources.stream_tables import StreamTable
@@ -63,6 +64,13 @@ class Lake:
         """Make a table's current version available to SQL as ``<namespace>.<table name>``."""
         self.create_view(table.name, table.view_text())
 
+    def register_all(self) -> None:
+        """Register every table directly below the root, as a new session with an empty catalog needs to."""
+        root = Folder(self.spark, self.root)
+        streamed = {path.partition("/")[0] for path in root.find("*/rows")}
+        for name in (path.partition("/")[0] for path in root.find("*/_versions")):
+            self.register(self.stream_table(name) if name in streamed else self.table(name))
+
     def create_view(self, name: str, query: str) -> None:
         """Create or replace a catalog view, and the namespace if it is missing."""
         namespace = quoted(self.namespace)

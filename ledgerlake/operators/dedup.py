@@ -16,7 +16,8 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Spark plans a first-row filter as a group limit on both sides of the shuffle. Every input task
     therefore sends one row per key, however many copies of that key it holds.
     """
-    ranking = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    # Spark sorts by the first eight bytes before it compares whole rows. Ids tend to begin alike; hashes don't.
+    ranking = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, order))
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 

@@ -2,77 +2,123 @@
 
 The input is a table of (``member``, ``group``) rows. The pairs within a group are never listed,
 so a group with millions of members costs no more than its rows. Each pass is written to the
-shared folder, which cuts the lineage and lets the job survive lost executors.
+shared folder, which cuts the lineage and lets the job survive lost executors. ``task_links``
+bounds the links that a task holds in memory; it changes the number of passes, never the result.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.lookup import lookup
-from ledgerlake.sources.scratch import materialize, materialize_and_count, scratch_folder
+from ledgerlake.session import shuffle_partitions
+from ledgerlake.sources.scratch import materialize, materialize_and_measure, scratch_folder, workspace
 from ledgerlake.sources.tables import Table
 
-
-def shared_memberships(memberships: DataFrame) -> DataFrame:
-    """The distinct memberships of groups with several members, each with the group's least member as ``anchor``."""
-    distinct = materialize(memberships.select("member", "group").dropna().distinct())
-    groups = distinct.groupBy("group").agg(F.min("member").alias("anchor"), F.count("*").alias("size"))
-    anchors = groups.where("size > 1").drop("size")
-    return lookup(distinct, anchors, ["group"], spread_by="member").where("anchor IS NOT NULL")
+TASK_LINKS = 200_000
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
+def connected_components(memberships: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """(``member``, ``component``) for every linked member; the label is some member of the component.
 
-    Each pass merges every vertex into the neighbour, or itself, that is least in a fresh
-    pseudo-random order. That removes a constant share of the vertices on average, so even a long
-    chain needs a logarithmic number of ever smaller passes (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020).
+    Each pass merges every vertex into the least one within its reach, by a fresh pseudo-random
+    order. That removes a constant share of the vertices on average, so even a long chain needs a
+    logarithmic number of ever smaller passes (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", ICDE 2020).
     """
-    stars = shared_memberships(memberships).selectExpr("anchor AS low", "member AS high").where("low <> high")
-    edges, remaining = materialize_and_count(stars)
-    labels = edges.selectExpr("low AS vertex", "low AS parent").limit(0)
-    merges = []
-    while remaining:
-        merges.append(materialize(_least_neighbours(edges, seed=len(merges))))
-        edges, remaining = materialize_and_count(_contract(edges, merges[-1]))
-    for parents in reversed(merges):
-        later = labels.selectExpr("vertex AS parent", "parent AS root")
-        followed = lookup(parents, later, ["parent"], spread_by="vertex")
-        labels = materialize(followed.selectExpr("vertex", "coalesce(root, parent) AS parent"))
-    return labels.selectExpr("vertex AS member", "parent AS component")
+    with workspace(memberships.sparkSession) as folder:
+        return materialize(_components(_shared(memberships, folder), folder, task_links))
 
 
-def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+def nearest_origins(memberships: DataFrame, origins: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """(``member``, ``hops``, ``origin``) for the ``origins``' members and everyone they can reach.
 
-    ``origin`` is the least origin at the least distance. The search advances one link per pass
-    from all origins at once. Links have no direction, so only the last two frontiers can be
-    reached again, and no pass needs the set of all visited members.
+    ``origin`` is the least origin at the least distance. Small components are searched inside the
+    tasks, however deep they are. In large ones, joins advance the search one link at a time and
+    remove what it has passed, until the rest falls apart into small components too.
     """
     spark = memberships.sparkSession
-    links = materialize(shared_memberships(memberships).drop("anchor"))
     reached = Table(spark, scratch_folder(spark))
-    found = origins.select("member").dropna().distinct().withColumn("origin", F.col("member"))
-    previous = found.limit(0)
-    for hops in count():
-        written = reached.append(found.selectExpr("member", f"{hops} AS hops", "origin"))
-        if not written.row_count:
-            return reached.read()
-        frontier = reached.read_back(written).drop("hops")
-        groups = _pass_on(links, frontier, "member", "group")
-        found = _pass_on(links, groups, "group", "member").join(frontier.union(previous), "member", "left_anti")
-        previous = frontier
+    seeds = origins.select("member").dropna().distinct().selectExpr("member", "0 AS hops", "member AS origin")
+    frontier, links = reached.read_back(reached.append(seeds)), memberships
+    with workspace(spark) as folder:
+        for attempt in count(1):
+            sized, small_links, large_links = materialize_and_measure(
+                _reachable(links, frontier, folder, task_links),
+                [f"count_if(size <= {task_links})", f"count_if(size > {task_links})"],
+                folder,
+            )
+            searches = max(shuffle_partitions(spark), math.ceil(small_links / task_links))
+            reached.append(_search_components(sized.where(f"size <= {task_links}"), searches))
+            if not large_links:
+                return reached.read()
+            links = sized.where(f"size > {task_links}").select("member", "group")
+            for _ in range(2**attempt):
+                groups = _pass_on(links, frontier, "member", "group").withColumn("hops", F.col("hops") + 1)
+                passed = lookup(links, frontier, ["member"], spread_by="group")
+                links = materialize(passed.where("origin IS NULL").select("member", "group"), folder)
+                frontier = reached.read_back(reached.append(_pass_on(links, groups, "group", "member")))
+
+
+def _shared(memberships: DataFrame, folder: str) -> DataFrame:
+    """The distinct memberships of groups with several members, with the group's least member as ``anchor``."""
+    distinct = materialize(memberships.select("member", "group").dropna().distinct(), folder)
+    groups = distinct.groupBy("group").agg(F.min("member").alias("anchor"), F.count("*").alias("size"))
+    anchors = groups.where("size > 1").drop("size")
+    return lookup(distinct, anchors, ["group"], spread_by="member").where("anchor IS NOT NULL")
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    least = f"least(struct(xxhash64({seed}, low) AS draw, low AS id), struct(xxhash64({seed}, high) AS draw, high AS id))"
-    ends = edges.selectExpr("explode(array(low, high)) AS vertex", f"{least} AS neighbour")
-    return ends.groupBy("vertex").agg(F.expr("min(neighbour).id AS parent"))
+def _components(shared: DataFrame, folder: str, task_links: int) -> DataFrame:
+    edges = materialize(shared.selectExpr("anchor AS low", "member AS high").where("low <> high"), folder)
+    passes, remaining = [], True
+    while remaining:
+        passes.append(materialize(_least_within_reach(edges, len(passes), task_links), folder))
+        edges, remaining = materialize_and_measure(_contract(edges, passes[-1]), ["count(*)"], folder)
+    labels = passes.pop()
+    for parents in reversed(passes):
+        followed = lookup(parents, labels.toDF("parent", "root"), ["parent"], spread_by="vertex")
+        labels = materialize(followed.selectExpr("vertex", "coalesce(root, parent) AS parent"), folder)
+    return labels.toDF("member", "component")
+
+
+def _least_within_reach(edges: DataFrame, seed: int, task_links: int) -> DataFrame:
+    """(``vertex``, ``parent``): the least vertex that some run of ``task_links`` edges connects it to."""
+
+    def connect(run: pa.Table) -> pa.Table:
+        ends = pa.concat_tables(pa.table({"id": run[end], "draw": run[f"{end}_draw"]}) for end in ("low", "high"))
+        vertices = ends.group_by(["id", "draw"], use_threads=False).aggregate([]).sort_by("draw")
+        low, high = pc.index_in(ends["id"], vertices["id"]).to_numpy().reshape(2, -1)
+        root = np.arange(vertices.num_rows)
+        while (root[low] != root[high]).any():
+            np.minimum.at(root, np.maximum(root[low], root[high]), np.minimum(root[low], root[high]))
+            while (root != root[root]).any():
+                root = root[root]
+        return vertices.take(root).append_column("vertex", vertices["id"])
+
+    def connect_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, held = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, task_links):
+                run.append(batch.slice(start, task_links))
+                held += run[-1].num_rows
+                if held >= task_links:
+                    yield from connect(pa.Table.from_batches(run)).to_batches()
+                    run, held = [], 0
+        if run:
+            yield from connect(pa.Table.from_batches(run)).to_batches()
+
+    drawn = edges.selectExpr("*", f"xxhash64({seed}, low) AS low_draw", f"xxhash64({seed}, high) AS high_draw")
+    offers = drawn.mapInArrow(connect_runs, drawn.selectExpr("low AS id", "low_draw AS draw", "high AS vertex").schema)
+    return offers.groupBy("vertex").agg(F.min_by("id", "draw").alias("parent"))
 
 
 def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
@@ -83,7 +129,39 @@ def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return ordered.where("low <> high").distinct()
 
 
+def _reachable(memberships: DataFrame, frontier: DataFrame, folder: str, task_links: int) -> DataFrame:
+    """The links of the components that the frontier is in, with its columns and the component's ``size``."""
+    links = materialize(_shared(memberships, folder), folder)
+    labelled = lookup(links, _components(links, folder, task_links), ["member"], spread_by="group")
+    labelled = materialize(lookup(labelled, frontier, ["member"], spread_by="group", traffic=links), folder)
+    sizes = labelled.groupBy("component").agg(F.expr("IF(count(origin) > 0, count(*), NULL) AS size")).dropna()
+    return lookup(labelled, sizes, ["component"]).where("size IS NOT NULL")
+
+
+def _search_components(links: DataFrame, searches: int) -> DataFrame:
+    """The members beyond the frontier, by breadth-first searches that each take a share of the components."""
+
+    def search(share: pa.Table) -> pa.Table:
+        groups_of, members_of = defaultdict(list), defaultdict(list)
+        for member, group in zip(share["member"].to_pylist(), share["group"].to_pylist(), strict=True):
+            groups_of[member].append(group)
+            members_of[group].append(member)
+        # A queue that starts in order of origin stays so at every distance: the least origin arrives first.
+        frontier = share.select(["member", "hops", "origin"]).drop_null().sort_by("origin")
+        visits = {visit["member"]: visit for visit in frontier.to_pylist()}
+        queue, seen = list(visits.values()), set(visits)
+        for visit in queue:
+            for group in groups_of[visit["member"]]:
+                for member in set(members_of.pop(group, ())) - seen:
+                    seen.add(member)
+                    queue.append({"member": member, "hops": visit["hops"] + 1, "origin": visit["origin"]})
+        return pa.Table.from_pylist(queue[len(visits) :], frontier.schema)
+
+    shares = links.withColumn("share", F.expr(f"pmod(xxhash64(component), {searches})")).groupBy("share")
+    return shares.applyInArrow(search, links.select("member", "hops", "origin").schema)
+
+
 def _pass_on(links: DataFrame, holders: DataFrame, source: str, target: str) -> DataFrame:
-    """Hand each holder's origin along its links, keeping the least that a target receives."""
+    """Hand each holder's hops and origin along its links, keeping the least origin that a target receives."""
     offers = lookup(links, holders, [source], spread_by=target).where("origin IS NOT NULL")
-    return offers.groupBy(target).agg(F.min("origin").alias("origin"))
+    return offers.groupBy(target).agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from ledgerlake.session import shuffle_partitions
 from ledgerlake.sources.scratch import small_frame
 
 SAMPLE_FRACTION = 0.01
@@ -21,16 +22,18 @@ def lookup(
     rows: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str = "spark_partition_id()",
     condition: str | None = None,
     traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Add the dimension's other columns to each row, matching on ``keys`` and a SQL ``condition``.
 
     A dimension within the session's broadcast limit is broadcast. A larger one is joined by
-    shuffle: the rows of each hot key are dealt out to several tasks by the hash of ``spread_by``,
-    and only that key's dimension rows are repeated for them. Hot keys are measured on ``traffic``,
-    a frame with similar key frequencies that is cheaper to read than ``rows``, if there is one.
+    shuffle: the rows of each hot key are dealt out to several tasks, and only that key's dimension
+    rows are repeated for them. They are dealt by ``spread_by``, a column that is unique within the
+    key, or else by the input partition they come from, which also separates identical copies.
+    Hot keys are measured on ``traffic``, a frame with similar key frequencies that is cheaper to
+    read than ``rows``, if there is one. A hot key that goes unnoticed costs time but no rows.
     """
     renamed = {key: f"_dimension_{key}" for key in keys}
     matches = [f"{key} = {other}" for key, other in renamed.items()] + ([f"({condition})"] if condition else [])
@@ -58,7 +61,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     the result. It is collected so that both sides of a join see the same answer after any retry.
     """
     spark = rows.sparkSession
-    shares = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * shuffle_partitions(spark)
     sample = rows.select(F.struct(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.rollup("key").count().orderBy(F.desc("count")).limit(shares + 1).collect()
     sampled = max((count for _, count in counts), default=0)

@@ -30,4 +30,5 @@ def trailing_sums(rows: DataFrame, key: str, time: str, seconds: int, measures:
     ] + [f"sum(IF(_leaves = 1, -{name}, {name})) OVER ({order} CURRENT ROW) AS _moved_{name}" for name in measures]
     at_entry = moves.selectExpr(key, "_second", "_leaves", *trailing).where("_leaves = 0")
     totals = at_entry.selectExpr(key, "_second", *(f"_carried_{name} + _moved_{name} AS {name}" for name in measures))
-    return timed.join(totals, [key, "_second"]).select(*rows.columns, *measures)
+    # Both sides grow with the input, however small Spark's estimate of a few columns may be.
+    return timed.join(totals.hint("merge"), [key, "_second"]).select(*rows.columns, *measures)

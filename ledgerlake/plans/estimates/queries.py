@@ -28,5 +28,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that each send more than a thousandth of the raw transactions."""
+    """The customers that dominate the raw transactions, from about one row in 500 on."""
     return sketches.heavy_customers(read_input(spark, data_dir, "transactions_raw"))

@@ -46,7 +46,7 @@ def summarize(rates: DataFrame) -> DataFrame:
     )
 
 
-def with_rate_as_of(rows: DataFrame, rates: DataFrame, day: str, spread_by: str) -> DataFrame:
+def with_rate_as_of(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
     """Add ``rate_date`` and ``fx_rate`` of the row's currency as last known on ``day``, else nulls.
 
     Each daily rate is listed under every month in which it is valid. The as-of join so becomes an
@@ -60,13 +60,12 @@ def with_rate_as_of(rows: DataFrame, rates: DataFrame, day: str, spread_by: str)
         "coalesce(lead(rate_date) OVER (PARTITION BY currency ORDER BY rate_date) - 1, rate_date) AS _valid_to",
     )
     months = "explode(sequence(trunc(rate_date, 'month'), trunc(_valid_to, 'month'), INTERVAL 1 MONTH))"
-    capped = lookup(rows, last_days, ["currency"], spread_by)
+    capped = lookup(rows, last_days, ["currency"])
     capped = capped.withColumn("_day", F.expr(f"IF({day} > _last_day, _last_day, {day})"))
     matched = lookup(
         capped.withColumn("_month", F.trunc("_day", "month")),
         valid.withColumn("_month", F.expr(months)),
         ["currency", "_month"],
-        spread_by,
         condition="rate_date <= _day AND _day <= _valid_to",
     )
     return matched.drop("_last_day", "_day", "_month", "_valid_to")

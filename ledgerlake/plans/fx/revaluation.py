@@ -11,7 +11,7 @@ from ledgerlake.plans.fx.rates import with_rate_as_of
 
 def convert_as_of(silver: DataFrame, rates: DataFrame) -> DataFrame:
     """Silver rows with the day's ``fx_rate`` (1 if there is none), its ``rate_date`` and ``amount_usd_asof``."""
-    rated = with_rate_as_of(silver.drop("fx_rate"), rates, "transaction_date", spread_by="transaction_id")
+    rated = with_rate_as_of(silver.drop("fx_rate"), rates, "transaction_date")
     return rated.fillna({"fx_rate": 1.0}).withColumn("amount_usd_asof", convert("amount", "fx_rate"))
 
 

@@ -12,7 +12,6 @@ from ledgerlake.lake import Lake
 from ledgerlake.plans.bronze.entities import store_entity
 from ledgerlake.plans.customers.dimension import apply_exports
 from ledgerlake.plans.gold import aggregates, jobs
-from ledgerlake.plans.gold.fact import build_fact
 from ledgerlake.plans.layers import Layers
 from ledgerlake.plans.silver import jobs as silver_jobs
 from ledgerlake.plans.silver.transactions import split_by_delivery
@@ -62,35 +61,36 @@ def top_customers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_layer_refresh(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Rebuild all four gold tables from stored silver and show that their totals agree."""
-    layers, lake = Layers(spark, data_dir), Lake.scratch(spark)
-    loads = [
-        lambda: silver_jobs.rebuild(lake, layers.raw_transactions, layers.raw_rates, batch_date),
-        lambda: apply_exports(lake, layers.raw_customers, batch_date),
-        lambda: store_entity(lake, "products", layers.products, batch_date),
-    ]
-    run_together(spark, call, loads)
-    return jobs.refresh_layer(lake, batch_date)
+    layers = Layers(spark, data_dir)
+    return jobs.refresh_layer(_silver_lake(layers, layers.raw_transactions, batch_date), batch_date)
 
 
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, delivery_start: date = DELIVERY_START, batch_date: date = BATCH_DATE
 ) -> DataFrame:
     """Merge the recent deliveries into silver and redo only the daily KPIs of the days they touch."""
-    layers, lake = Layers(spark, data_dir), Lake.scratch(spark)
+    layers = Layers(spark, data_dir)
     history, delivery = split_by_delivery(layers.raw_transactions, delivery_start)
-    loads = [
-        lambda: silver_jobs.rebuild(lake, history, layers.raw_rates, batch_date),
-        lambda: apply_exports(lake, layers.raw_customers, batch_date),
-    ]
-    run_together(spark, call, loads)
-    customers = lake.table("silver_customers").read()
-    fact = build_fact(lake.table("silver_transactions").read(), customers, layers.products, batch_date)
+    lake = _silver_lake(layers, history, batch_date)
+    fact = jobs.fact_of(lake, lake.table("silver_transactions").read(), batch_date)
     jobs.publish(lake, "gold_daily_kpi", aggregates.daily_kpi(fact), batch_date)
 
-    dates = jobs.touched_dates(silver_jobs.merge_delivery(lake, delivery, layers.raw_rates, batch_date))
-    jobs.refresh_daily_kpi(lake, dates, customers, layers.products, batch_date)
+    silver_jobs.merge_delivery(lake, delivery, layers.raw_rates, batch_date)
+    refreshed = jobs.refresh_daily_kpi(lake, batch_date)
     stored = lake.table("gold_daily_kpi").read().drop("gold_batch_date", "gold_processed_ts")
-    return stored.withColumn("refreshed", jobs.falls_on(dates).cast("int"))
+    return stored.withColumn("refreshed", jobs.falls_on(refreshed).cast("int"))
+
+
+def _silver_lake(layers: Layers, raw_transactions: DataFrame, batch_date: date) -> Lake:
+    """A new lake with the three tables that gold is built from."""
+    lake = Lake.scratch(raw_transactions.sparkSession)
+    loads = [
+        lambda: silver_jobs.rebuild(lake, raw_transactions, layers.raw_rates, batch_date),
+        lambda: apply_exports(lake, layers.raw_customers, batch_date),
+        lambda: store_entity(lake, "products", layers.products, batch_date),
+    ]
+    run_together(lake.spark, call, loads)
+    return lake
 
 
 def _published(name: str, rows: DataFrame, batch_date: date) -> DataFrame:

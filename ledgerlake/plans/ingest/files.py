@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.lake import Lake
 from ledgerlake.schemas import quoted
+from ledgerlake.session import run_together
 from ledgerlake.sources.landing import QUOTED_CSV
-from ledgerlake.sources.tables import FileFormat, Table, draft_together
+from ledgerlake.sources.tables import FileFormat, Table
 
 _ORIGIN = ("file_date", "source_file")
 _LINES = FileFormat("text", {"lineSep": "\n"})
@@ -26,11 +27,11 @@ class CsvCopy:
 
         Returns the number of records copied.
         """
-        good, bad = draft_together(
-            records,
-            (self.records, records.where("corrupt_record IS NULL").drop("corrupt_record")),
-            (self.errors, records.where("corrupt_record IS NOT NULL").select("corrupt_record", *_ORIGIN)),
-        )
+        shares = {
+            self.records: records.where("corrupt_record IS NULL").drop("corrupt_record"),
+            self.errors: records.where("corrupt_record IS NOT NULL").select("corrupt_record", *_ORIGIN),
+        }
+        good, bad = run_together(records.sparkSession, lambda table: table.draft(shares[table]), shares)
         self.errors.publish(bad, good.partitions | bad.partitions)
         return self.records.publish(good, good.partitions | bad.partitions).row_count
 

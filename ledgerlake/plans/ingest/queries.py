@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +19,24 @@ from ledgerlake.sources.inputs import read_input
 from ledgerlake.sources.landing import list_files, read_csv_records
 from ledgerlake.sources.replay import restore_landing
 
+# The inputs that hold a source system's table, as opposed to landed lines, events and control data.
+SOURCE_INPUTS = ("crm_customers", "customers_raw", "fx_rates_raw", "products_raw", "transactions_raw")
+
 CRM_FULL = Extract("crm_customers", "bronze/crm/customers")
 CRM_CHANGES = Extract("crm_customers", "bronze/crm/customers", watermark_column="updated_at")
 
 
 def ingest_all_sources(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_RUN_TIME) -> DataFrame:
     """Run the load that each configuration row asks for and return how each one went."""
-    lake, read = Lake.scratch(spark), partial(read_input, spark, data_dir)
-    Watermarks(lake).adopt(read("ingest_watermarks"))
-    return ingest_sources(lake, read("ingest_config"), {DATABASE: read, CSV_FILES: read}, run_time).drop("error")
+
+    def read_source(name: str) -> DataFrame:
+        if name not in SOURCE_INPUTS:
+            raise LookupError(f"there is no source named {name}")
+        return read_input(spark, data_dir, name)
+
+    lake, config = Lake.scratch(spark), read_input(spark, data_dir, "ingest_config")
+    Watermarks(lake).adopt(read_input(spark, data_dir, "ingest_watermarks"))
+    return ingest_sources(lake, config, {DATABASE: read_source, CSV_FILES: read_source}, run_time).drop("error")
 
 
 def ingest_sql_full(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_RUN_TIME) -> DataFrame:

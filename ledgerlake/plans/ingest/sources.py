@@ -6,9 +6,9 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, astuple, dataclass
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.lake import Lake
@@ -17,6 +17,8 @@ from ledgerlake.plans.ingest.files import CsvCopy
 from ledgerlake.plans.ingest.watermarks import Watermarks
 from ledgerlake.schemas import CONFIG_COLUMNS
 from ledgerlake.session import run_together
+from ledgerlake.sources.database import Database
+from ledgerlake.sources.landing import CSV_DIALECT, read_csv_header, read_csv_records
 from ledgerlake.sources.scratch import small_frame
 
 log = logging.getLogger(__name__)
@@ -62,6 +64,27 @@ class Outcome:
     error: str | None = None
 
 
+def read_config(spark: SparkSession, path: str) -> DataFrame:
+    """The configuration table from a CSV file whose header names the columns, in any order."""
+    return spark.read.options(**CSV_DIALECT).csv(path)
+
+
+def source_readers(
+    spark: SparkSession, database: Database | None, landing: str, batch_date: date
+) -> dict[str, Callable[[str], DataFrame]]:
+    """Readers for the tables of a database and for the CSV files in ``<landing>/<source>``."""
+
+    def read_table(name: str) -> DataFrame:
+        if database is None:
+            raise LookupError("no database is configured")
+        return database.read(spark, name)
+
+    def read_files(name: str) -> DataFrame:
+        return read_csv_records(spark, f"{landing}/{name}", read_csv_header(spark, f"{landing}/{name}"), batch_date)
+
+    return {DATABASE: read_table, CSV_FILES: read_files}
+
+
 def ingest_sources(
     lake: Lake,
     config: DataFrame,
@@ -72,7 +95,7 @@ def ingest_sources(
     """Copy the active sources, several at a time, and return one outcome per configuration row.
 
     ``readers`` opens a source by name, per source type. A source that fails doesn't stop the
-    others. A row listed twice is copied once, and rows with the same target run one after the
+    others. A row listed twice is copied once, and rows with the same source run one after the
     other. The outcomes are also added to the lake's ``ingest_log``.
     """
     sources = [Source(*row) for row in config.select(*CONFIG_COLUMNS).collect()]

@@ -13,8 +13,8 @@ from ledgerlake.functions.dates import utc_hour
 from ledgerlake.functions.parsing import read_event_time
 from ledgerlake.lake import Lake
 from ledgerlake.operators.lookup import lookup
+from ledgerlake.session import run_together
 from ledgerlake.sources.stream_tables import start_applying
-from ledgerlake.sources.tables import draft_together
 
 # Each habit with the column that holds it.
 HABITS = {"hour": "time_of_day", "device": "device_id", "country": "ip_country"}
@@ -59,9 +59,8 @@ def learn_habits(lake: Lake, events: DataFrame, until: date) -> Habits:
     )
     used = past.unpivot("customer_id", list(HABITS.values()), "habit", "value").where("value IS NOT NULL")
     customers, values = lake.table("gold_customer_habits"), lake.table("gold_customer_habit_values")
-    drafts = draft_together(past, (customers, per_customer), (values, used.groupBy(*used.columns).count()))
-    for table, draft in zip((customers, values), drafts, strict=True):
-        table.publish(draft)
+    learned = {customers: per_customer, values: used.groupBy(*used.columns).count()}
+    run_together(lake.spark, lambda table: table.replace(learned[table]), learned)
 
     moments = ("try_divide(sum(amount_sum), sum(amounts))", "try_divide(sum(amount_squares), sum(amounts))")
     mean, mean_square = (moment or 0.0 for moment in customers.read().selectExpr(*moments).first())
@@ -76,12 +75,12 @@ def score_against(events: DataFrame, habits: Habits) -> DataFrame:
     is no surprise. An event that was learned from is left out of its own customer's habits.
     """
     described = _described(events, habits.until)
-    known = lookup(described, habits.customers, ["customer_id"], spread_by="event_id")
+    known = lookup(described, habits.customers, ["customer_id"])
     surprises = {"amount": _amount_surprise(habits)}
     for habit, column in HABITS.items():
         uses = habits.values.where(f"habit = '{column}'")
         uses = uses.selectExpr("customer_id", f"value AS {column}", f"count AS {habit}_uses")
-        known = lookup(known, uses, ["customer_id", column], spread_by="event_id", traffic=described)
+        known = lookup(known, uses, ["customer_id", column], traffic=described)
         rarity = f"({habit}_events - learned + 1) / (coalesce({habit}_uses - learned, 0) + 1)"
         surprises[habit] = f"IF({column} IS NULL, 0, ln({rarity}))"
 
@@ -99,7 +98,11 @@ def score_against(events: DataFrame, habits: Habits) -> DataFrame:
 def start_scoring(lake: Lake, stream: DataFrame, habits: Habits, every: str | None = None) -> StreamingQuery:
     """Append every arriving event's scores to ``gold_event_anomalies``."""
     table = lake.table("gold_event_anomalies")
-    return start_applying(stream, table, lambda rows, delivery: table.append(score_against(rows, habits), delivery), every)
+
+    def store_scores(events: DataFrame, delivery: int) -> None:
+        table.append(score_against(events, habits), delivery)
+
+    return start_applying(stream, table, store_scores, every)
 
 
 def _amount_surprise(habits: Habits) -> str:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.parsing import read_wall_clock
 from ledgerlake.lake import Lake
 from ledgerlake.operators.compaction import TARGET_FILE_BYTES, Compaction, compact
-from ledgerlake.operators.merge import upsert
+from ledgerlake.operators.merge import draft_merge
+from ledgerlake.plans.bronze.transactions import read_day
 from ledgerlake.plans.quality.assertions import draft_checked
 from ledgerlake.plans.silver.transactions import HAS_REQUIRED, refine
+from ledgerlake.sources.journal import Journal
 from ledgerlake.sources.tables import Table, Write
 
 log = logging.getLogger(__name__)
@@ -47,22 +49,31 @@ def rebuild(lake: Lake, raw: DataFrame, raw_rates: DataFrame, batch_date: date,
 
 def load_day(lake: Lake, raw_rates: DataFrame, batch_date: date, strict: bool = False) -> SilverLoad:
     """Refine one day's bronze partition into ``silver_transaction_batches``, replacing an earlier run."""
-    bronze = lake.table("bronze_transactions").read([(batch_date.year, batch_date.month, batch_date.day)])
     table = lake.table("silver_transaction_batches")
-    draft, load = _draft(table, bronze, raw_rates, batch_date, strict)
+    draft, load = _draft(table, read_day(lake, batch_date), raw_rates, batch_date, strict)
     table.publish(draft, replacing=[(batch_date,)])
     return load
 
 
-def merge_delivery(lake: Lake, raw: DataFrame, raw_rates: DataFrame, batch_date: date) -> DataFrame:
-    """Merge raw rows into ``silver_transactions`` and return the changes, as :func:`upsert` does.
+def merge_delivery(lake: Lake, raw: DataFrame, raw_rates: DataFrame, batch_date: date) -> None:
+    """Merge raw rows into ``silver_transactions``.
 
     A stored transaction is replaced only by a strictly later export, so stale copies and repeated
-    deliveries change nothing.
+    deliveries change nothing. The days that change are logged before the merge is published, so
+    that :func:`dates_changed_since` finds them wherever a run stops.
     """
-    delivery = stamped(refine(raw, raw_rates, batch_date))
+    table, delivery = lake.table("silver_transactions"), stamped(refine(raw, raw_rates, batch_date))
     exported = F.struct(read_wall_clock("ingestion_ts"))
-    return upsert(lake.table("silver_transactions"), delivery, ["transaction_id"], exported)
+    merge = draft_merge(table, delivery, "transaction_id", exported, watch="transaction_date")
+    _merge_log(lake).record(silver_version=merge.write.base.number + 1, dates=list(merge.touched))
+    merge.publish()
+    log.info("%s: merged a delivery that changes %d days", table.name, len(merge.touched))
+
+
+def dates_changed_since(lake: Lake, silver_version: int) -> set[date | None]:
+    """The transaction dates that later merges added to or took from; the calendar bounds their number."""
+    merges = _merge_log(lake).read().where(f"silver_version > {silver_version}")
+    return {day for (day,) in merges.selectExpr("explode(dates)").distinct().collect()}
 
 
 def compact_transactions(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
@@ -70,6 +81,10 @@ def compact_transactions(table: Table, target_file_bytes: int = TARGET_FILE_BYTE
     return compact(table, CLUSTER_BY, target_file_bytes)
 
 
+def _merge_log(lake: Lake) -> Journal:
+    return lake.journal("silver_merge_log", "silver_version int, dates array<date>")
+
+
 def _draft(
     table: Table, raw: DataFrame, raw_rates: DataFrame, batch_date: date, strict: bool
 ) -> tuple[Write, SilverLoad]:

@@ -41,10 +41,8 @@ def silver_upsert(
     layers, lake = Layers(spark, data_dir), Lake.scratch(spark)
     history, delivery = split_by_delivery(layers.raw_transactions, delivery_start)
     jobs.rebuild(lake, history, layers.raw_rates, batch_date)
-    changes = jobs.merge_delivery(lake, delivery, layers.raw_rates, batch_date)
-    merged = lake.table("silver_transactions").read().drop("silver_processed_ts")
-    actions = changes.select("transaction_id", "merge_action")
-    return merged.join(actions, "transaction_id", "left").fillna({"merge_action": "KEPT"})
+    jobs.merge_delivery(lake, delivery, layers.raw_rates, batch_date)
+    return lake.table("silver_transactions").read().drop("silver_processed_ts").fillna({"merge_action": "KEPT"})
 
 
 def silver_null_safe_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

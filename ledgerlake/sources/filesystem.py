@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -66,3 +68,12 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a sub-folder with a new, random name. That sub-folder alone is removed afterwards."""
+        path = f"{self.path}/{uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)

@@ -10,11 +10,13 @@ from ledgerlake.sources.filesystem import escape_glob
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw input with its declared schema."""
-    if name not in INPUT_SCHEMAS:
-        raise LookupError(f"there is no input named {name}")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw input as a stream. The braces make it a pattern, which may match a file or a folder."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_delivery: int | None = None) -> DataFrame:
+    """A raw input as a stream, by default with all waiting files in one delivery."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    if files_per_delivery:
+        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+    # The braces make the path a pattern, which unlike a plain path may match a single file.
+    return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

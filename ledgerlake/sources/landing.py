@@ -3,7 +3,7 @@
 A landing folder holds plain files, or the same files in Hive-style sub-folders::
 
     transactions/transactions_2024-01-15_0000.csv
-    transactions/file_date=2024-01-15/file_name=ledger.csv/part=0/...
+    transactions/part=0/file_date=2024-01-15/file_name=ledger.csv/...
 
 Each level is optional. ``file_date`` gives the batch date, which otherwise comes from the file's
 name. ``file_name`` and ``part`` let a very large file land as consecutive parts, of which only
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import as_text, ddl, quoted
-from ledgerlake.sources.filesystem import escape_glob
+from ledgerlake.sources.filesystem import Folder, escape_glob
 from ledgerlake.sources.tables import FileFormat
 
 # The bank's CSV dialect: a header, commas, double quotes and backslash escapes; padding is data.
@@ -57,10 +57,18 @@ def read_csv_records(spark: SparkSession, folder: str, columns: Sequence[str], b
     fields = [*columns, "corrupt_record"]
     reader = spark.read.schema(ddl(as_text(fields))).options(**options)
     records = _with_origin(reader.csv(escape_glob(folder)), batch_date)
-    if "part" in records.columns[len(fields) :]:
+    if Folder(spark, folder).count("part=[1-9]*"):
         continued = _with_origin(reader.option("header", "false").csv(escape_glob(folder)), batch_date)
         records = records.where("part = 0").unionByName(continued.where("part > 0"))
-    return records.selectExpr(*map(quoted, fields), "source_file", "file_date")
+    # Spark refuses to read the corrupt column alone, so it is made to depend on the first field as well.
+    corrupt = f"corrupt_record || coalesce(left({quoted(columns[0])}, 0), '') AS corrupt_record"
+    return records.selectExpr(*map(quoted, columns), corrupt, "source_file", "file_date")
+
+
+def read_csv_header(spark: SparkSession, folder: str) -> list[str]:
+    """The column names of a folder whose CSV files all have the same header."""
+    first_parts = f"{folder}/part=0" if Folder(spark, folder).count("part=0") else folder
+    return spark.read.options(**CSV_DIALECT, recursiveFileLookup=True).csv(escape_glob(first_parts)).columns
 
 
 def read_csv_export(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.session import run_together
-from ledgerlake.sources.filesystem import Folder
-from ledgerlake.sources.inputs import read_input
+from ledgerlake.sources.inputs import read_input, stream_input
 from ledgerlake.sources.landing import QUOTED_CSV
-from ledgerlake.sources.scratch import scratch_folder
+from ledgerlake.sources.scratch import scratch_folder, workspace
 
 LINES_PER_PART = 1_000_000
 
@@ -26,7 +29,7 @@ ARCHIVES = {
 
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Rebuild files from their archived lines. A long file is written in parts, by several tasks."""
-    levels = [*(["file_date"] if "file_date" in lines.columns else []), "file_name", "part"]
+    levels = ["part", *(["file_date"] if "file_date" in lines.columns else []), "file_name"]
     parts = lines.withColumn("part", F.expr(f"(line_no - 1) DIV {lines_per_part}"))
     ordered = parts.repartition(*levels).sortWithinPartitions(*levels, "line_no")
     ordered.select(*levels, "line").write.partitionBy(*levels).text(folder)
@@ -52,12 +55,13 @@ def restore_landing(spark: SparkSession, data_dir: str, *entities: str) -> str:
     return landing
 
 
-def replay_in_deliveries(rows: DataFrame, deliveries: int) -> DataFrame:
-    """Stored rows as a stream of about that many deliveries, in no particular order."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    shares = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
-    shares.write.partitionBy("delivery").parquet(folder)
-    files = Folder(spark, folder).count("delivery=*/part-*")
-    reader = spark.readStream.schema(shares.schema).option("maxFilesPerTrigger", max(1, -(-files // deliveries)))
-    return reader.parquet(folder).drop("delivery")
+@contextmanager
+def replay_in_deliveries(spark: SparkSession, data_dir: str, name: str, deliveries: int) -> Iterator[DataFrame]:
+    """An input as a stream of about that many deliveries. One with too few files is first cut into more."""
+    rows = read_input(spark, data_dir, name)
+    with workspace(spark) as folder:
+        if len(rows.inputFiles()) < deliveries:
+            rows_per_file = math.ceil(rows.count() / deliveries)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{name}.parquet")
+            data_dir, rows = folder, read_input(spark, folder, name)
+        yield stream_input(spark, data_dir, name, max(1, round(len(rows.inputFiles()) / deliveries)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,33 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlake.sources.filesystem import Folder, escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/ledgerlake/{uuid4().hex}"
+    """A new path below ``spark.checkpoint.dir``, for something that is read after its job has returned."""
+    return f"{_shared_folder(spark)}/{uuid4().hex}"
+
+
+def workspace(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder below ``spark.checkpoint.dir`` that lasts as long as a ``with`` block."""
+    return Folder(spark, _shared_folder(spark)).temporary_subfolder()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back, with their lineage cut and their true size known."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once and read them back, with their lineage cut and their true size known.
+
+    Pass the folder of a :func:`workspace` for rows that aren't needed after it.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = f"{folder}/{uuid4().hex}" if folder else scratch_folder(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, with the row count taken during the write."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.expr("count(*) AS row_count")))
-    return stored, written.get["row_count"]
+def materialize_and_measure(rows: DataFrame, aggregates: Sequence[str], folder: str | None = None) -> tuple:
+    """The result of :func:`materialize`, followed by the values of SQL aggregates taken during the write."""
+    written, names = Observation(), [f"measure_{position}" for position in range(len(aggregates))]
+    measures = [F.expr(aggregate).alias(name) for name, aggregate in zip(names, aggregates, strict=True)]
+    return materialize(rows.observe(written, *measures), folder), *map(written.get.get, names)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -46,3 +51,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The library's part of the shared folder. Only a local session may leave the setting out."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return f"{shared.rstrip('/')}/ledgerlake"

@@ -20,13 +20,11 @@ from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.schemas import quoted
-from ledgerlake.session import run_together
 from ledgerlake.sources.filesystem import Folder, escape_glob
 from ledgerlake.sources.scratch import small_frame
 
@@ -48,7 +46,7 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``delivery`` is the last micro-batch that it includes."""
+    """One published state of a table. ``delivery`` numbers the last input, such as a micro-batch, in it."""
 
     number: int = 0
     schema: dict | None = None
@@ -79,6 +77,12 @@ class Write:
     def partitions(self) -> set[Partition]:
         return {_partition_of(folder) for folder in self.folders}
 
+    def without(self, partition: Partition, row_count: int, columns: Sequence[str]) -> Write:
+        """The write less one partition of that many rows, and less the columns that only those rows needed."""
+        schema = StructType([column for column in self.schema if column.name not in columns])
+        folders = [folder for folder in self.folders if _partition_of(folder) != partition]
+        return Write(self.base, schema, folders, self.row_count - row_count)
+
 
 class Table:
     """A table at a path.
@@ -124,15 +128,11 @@ class Table:
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        folders = version.folders
-        if partitions is not None:
-            wanted = _as_partitions(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._scan(StructType.fromJson(version.schema), folders)
+        return self._scan(StructType.fromJson(version.schema), version.folders, partitions)
 
-    def read_back(self, write: Write) -> DataFrame:
-        """Only the rows of one write."""
-        return self._scan(write.schema, write.folders)
+    def read_back(self, write: Write, partitions: Iterable[Sequence] | None = None) -> DataFrame:
+        """Only the rows of one write, published or not."""
+        return self._scan(write.schema, write.folders, partitions)
 
     def draft(self, rows: DataFrame, label: str | None = None) -> Write:
         """Write rows to a new folder that no reader sees before :meth:`publish`."""
@@ -192,7 +192,10 @@ class Table:
         source = f"parquet.{files} WITH ('basePath' = '{base_path}')" if version.folders else None
         return select_text(StructType.fromJson(version.schema), source)
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Sequence[str], partitions: Iterable[Sequence] | None) -> DataFrame:
+        if partitions is not None:
+            wanted = _as_partitions(partitions)
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.format(self._format.name).options(basePath=self.path, **self._format.options)
@@ -201,15 +204,6 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
 
-def draft_together(source: DataFrame, *outputs: tuple[Table, DataFrame]) -> list[Write]:
-    """Draft several tables from rows that derive from ``source``, which is computed only once."""
-    source.persist(StorageLevel.DISK_ONLY)
-    try:
-        return run_together(source.sparkSession, lambda output: Table.draft(*output), outputs)
-    finally:
-        source.unpersist()
-
-
 def widen(stored: dict | None, incoming: StructType) -> StructType:
     """The stored schema plus the incoming columns that it lacks. A column can't change its type."""
     fields = {column.name: column for column in StructType.fromJson(stored)} if stored else {}

@@ -13,19 +13,19 @@ from ledgerlake.functions.dates import utc_date
 from ledgerlake.functions.money import total
 from ledgerlake.functions.parsing import read_event_time
 from ledgerlake.lake import Lake
-from ledgerlake.operators.merge import upsert
+from ledgerlake.operators.merge import replace_rows
 from ledgerlake.operators.sessions import merge_sessions, session_fragments
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import materialize, workspace
 from ledgerlake.sources.stream_tables import start_applying, state_on_disk
-from ledgerlake.streaming.event_log import neighbouring_days
+from ledgerlake.sources.tables import Partition, Table
+from ledgerlake.streaming.event_log import log_and_recall
 from ledgerlake.streaming.scoring import score, timed
 
 CUSTOMER_BUCKETS = 16
 
 # A burst is at least this many payments in a period of this length; periods overlap by half.
 BURST_EVENTS = 5
-BURST_PERIOD = "10 minutes"
-BURST_SLIDE = "5 minutes"
+BURST_SECONDS = 10 * 60
 
 SESSION_GAP_SECONDS = 30 * 60
 _SESSION = ("customer_id", "session_start", "last_event_time", SESSION_GAP_SECONDS)
@@ -49,22 +49,28 @@ def start_customer_totals(lake: Lake, events: DataFrame, every: str | None = Non
     )
 
     def store(changed: DataFrame, delivery: int) -> None:
-        upsert(table, changed, ["customer_id"], delivery=delivery, keys_move=False)
+        replace_rows(table, changed, ["customer_id"], delivery)
 
     with state_on_disk(events.sparkSession):
         return start_applying(rated, table, store, every, output_mode="update")
 
 
-def bursts(payments: DataFrame) -> DataFrame:
-    """The periods in which a customer made at least :data:`BURST_EVENTS` distinct payments."""
-    distinct = payments.select("event_id", "customer_id", "event_time").distinct()
-    periods = distinct.groupBy("customer_id", F.window("event_time", BURST_PERIOD, BURST_SLIDE)).agg(
+def new_bursts(payments: DataFrame) -> DataFrame:
+    """The periods in which a customer made at least :data:`BURST_EVENTS` payments, one of which ``is_new``."""
+    period = F.window("event_time", f"{BURST_SECONDS} seconds", f"{BURST_SECONDS // 2} seconds")
+    periods = payments.groupBy("customer_id", period).agg(
         F.expr("count(*) AS event_count"),
         F.expr("min(event_time) AS first_event_time"),
         F.expr("max(event_time) AS last_event_time"),
+        F.expr("bool_or(is_new) AS is_new"),
     )
-    return periods.where(f"event_count >= {BURST_EVENTS}").selectExpr(
-        "customer_id", "window.start AS window_start", "window.end AS window_end", "* EXCEPT (customer_id, window)"
+    return periods.where(f"is_new AND event_count >= {BURST_EVENTS}").selectExpr(
+        "customer_id",
+        "window.start AS window_start",
+        "window.end AS window_end",
+        "event_count",
+        "first_event_time",
+        "last_event_time",
     )
 
 
@@ -76,14 +82,12 @@ def start_velocity_alerts(lake: Lake, events: DataFrame, every: str | None = Non
     alerts, seen = lake.table("gold_velocity_alerts"), lake.table("state_velocity_events")
 
     def recount(rows: DataFrame, delivery: int) -> None:
-        arrived = seen.append(rows.distinct().withColumn("event_date", utc_date("event_time")))
-        active = seen.read_back(arrived).select("customer_id", F.window("event_time", BURST_PERIOD, BURST_SLIDE))
-        touched = active.selectExpr("customer_id", "window.start AS window_start").distinct()
-        counted = bursts(seen.read(neighbouring_days(arrived))).join(touched, touched.columns, "left_semi")
-        dated = counted.withColumn("window_date", utc_date("window_start"))
-        upsert(alerts, dated, touched.columns, delivery=delivery, keys_move=False)
+        bursts = new_bursts(log_and_recall(seen, rows, delivery, BURST_SECONDS))
+        dated = bursts.withColumn("window_date", utc_date("window_start"))
+        replace_rows(alerts, dated, ["customer_id", "window_start"], delivery)
 
-    return start_applying(timed(events).select("event_id", "customer_id", "event_time").dropna(), alerts, recount, every)
+    payments = timed(events).select("event_id", "customer_id", "event_time").dropna()
+    return start_applying(payments, alerts, recount, every)
 
 
 def start_sessions(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -93,22 +97,16 @@ def start_sessions(lake: Lake, events: DataFrame, every: str | None = None) -> S
     within its reach ends.
     """
     table = lake.table("gold_customer_sessions")
-    gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
 
     def extend(rows: DataFrame, delivery: int) -> None:
         spans, reopened = session_fragments(rows, *_SESSION, _SESSION_MEASURES), set()
-        if table.exists():
-            spans = materialize(spans)
-            reach = spans.groupBy("customer_id").agg(
-                F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(last_event_time) + {gap} AS latest")
-            )
-            first_day = reach.agg(utc_date("min(earliest)")).first()[0] or date.max
-            recent = table.read(day for day in table.partitions() if day >= (first_day.isoformat(),))
-            reached = recent.join(reach, "customer_id").where("last_event_time >= earliest AND session_start <= latest")
-            reopened = table.partitions_of(reached)
-            spans = spans.unionByName(table.read(reopened).drop("end_date"))
-        merged = merge_sessions(spans, *_SESSION, _SESSION_MEASURES)
-        table.replace_partitions(merged.withColumn("end_date", utc_date("last_event_time")), reopened, delivery)
+        with workspace(lake.spark) as folder:
+            if table.exists():
+                spans = materialize(spans, folder)
+                reopened = _days_within_reach(table, spans)
+                spans = spans.unionByName(table.read(reopened).drop("end_date"))
+            merged = merge_sessions(spans, *_SESSION, _SESSION_MEASURES)
+            table.replace_partitions(merged.withColumn("end_date", utc_date("last_event_time")), reopened, delivery)
 
     single_events = timed(score(events)).where("customer_id IS NOT NULL").selectExpr(
         "customer_id",
@@ -120,3 +118,15 @@ def start_sessions(lake: Lake, events: DataFrame, every: str | None = None) -> S
         "is_suspicious AS suspicious_count",
     )
     return start_applying(single_events, table, extend, every)
+
+
+def _days_within_reach(sessions: Table, fragments: DataFrame) -> set[Partition]:
+    """The partitions that hold a session which the new fragments might extend."""
+    gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
+    reach = fragments.groupBy("customer_id").agg(
+        F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(last_event_time) + {gap} AS latest")
+    )
+    first_day = reach.agg(utc_date("min(earliest)")).first()[0] or date.max
+    recent = sessions.read(day for day in sessions.partitions() if day >= (first_day.isoformat(),))
+    reached = recent.join(reach, "customer_id").where("last_event_time >= earliest AND session_start <= latest")
+    return sessions.partitions_of(reached)

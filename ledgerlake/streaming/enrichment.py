@@ -26,12 +26,13 @@ def start_enriched_alerts(
     The profiles are taken once, when the stream starts.
     """
     table = lake.table("gold_enriched_alerts")
-    profiles = materialize(current_versions(customers).select("customer_id", "segment", "risk_rating", "country", "email"))
+    current = current_versions(customers)
+    profiles = materialize(current.select("customer_id", "segment", "risk_rating", "country", "email"))
     categories = products.select("product_id", "category")
 
     def enrich(alerts: DataFrame, delivery: int) -> None:
-        with_customer = lookup(alerts, profiles, ["customer_id"], spread_by="event_id")
-        enriched = lookup(with_customer, categories, ["product_id"], spread_by="event_id", traffic=alerts).selectExpr(
+        with_customer = lookup(alerts, profiles, ["customer_id"])
+        enriched = lookup(with_customer, categories, ["product_id"], traffic=alerts).selectExpr(
             "event_id",
             "customer_id",
             "event_ts",
@@ -51,7 +52,7 @@ def start_enriched_alerts(
 def fill_usd_amounts(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Events with ``amount_usd`` filled in where possible, and ``usd_source`` to say how."""
     dated = events.withColumns({"currency": clean_code("currency"), "event_time": read_event_time("event_ts")})
-    rated = with_rate_as_of(dated.withColumn("event_date", utc_date("event_time")), rates, "event_date", "event_id")
+    rated = with_rate_as_of(dated.withColumn("event_date", utc_date("event_time")), rates, "event_date")
     source = F.expr(
         "CASE WHEN amount_usd IS NOT NULL THEN 'given' WHEN amount IS NULL THEN 'unknown'"
         " WHEN currency = 'USD' THEN 'same_currency' WHEN fx_rate IS NOT NULL THEN 'converted' ELSE 'unknown' END"
@@ -69,4 +70,5 @@ def fill_usd_amounts(events: DataFrame, rates: DataFrame) -> DataFrame:
 
 def start_fx_conversion(lake: Lake, events: DataFrame, rates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append events with their USD amounts to ``silver_converted_events``, at the daily ``rates``."""
-    return lake.stream_table("silver_converted_events").start_appending(fill_usd_amounts(events, materialize(rates)), every)
+    converted = fill_usd_amounts(events, materialize(rates))
+    return lake.stream_table("silver_converted_events").start_appending(converted, every)

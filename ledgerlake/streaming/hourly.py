@@ -61,7 +61,7 @@ def start_late_events(lake: Lake, events: DataFrame, every: str | None = None) -
         # This window runs over one row per delivery.
         before = "max(event_time) OVER (ORDER BY batch_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         marks = newest.read().selectExpr("batch_num", f"{before} AS newest_before")
-        marked = lookup(rows, marks, ["batch_num"], spread_by="event_id")
+        marked = lookup(rows, marks, ["batch_num"])
         behind = F.expr("(unix_micros(newest_before) - unix_micros(event_time)) DIV 1000000")
         too_late = marked.where(f"event_time < newest_before - INTERVAL {ALLOWED_LATENESS}")
         late.append(too_late.withColumn("seconds_behind", behind), delivery)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.lake import Lake
 from ledgerlake.operators.dedup import thin_out_repeats
-from ledgerlake.operators.merge import upsert
+from ledgerlake.operators.merge import draft_merge
 from ledgerlake.plans.fx.rates import latest_rates
 from ledgerlake.plans.silver.jobs import stamped
 from ledgerlake.plans.silver.transactions import READERS, conform, latest_versions, precedence
@@ -47,6 +47,6 @@ def start_silver_merge(
     def merge(rows: DataFrame, delivery: int) -> None:
         latest = latest_versions(rows).withColumn("raw_text", F.struct(*_REWRITTEN_COLUMNS))
         silver = stamped(conform(latest, rates, batch_date))
-        upsert(table, silver, ["transaction_id"], F.struct(*precedence(raw_text)), delivery)
+        draft_merge(table, silver, "transaction_id", F.struct(*precedence(raw_text))).publish(delivery)
 
     return start_applying(raw, table, merge, every)

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions.dates import utc_date
 from ledgerlake.lake import Lake
 from ledgerlake.sources.stream_tables import start_applying
-from ledgerlake.streaming.event_log import neighbouring_days
+from ledgerlake.streaming.event_log import log_and_recall
 from ledgerlake.streaming.scoring import score, timed
 
 RETRY_SECONDS = 600
@@ -51,10 +49,7 @@ def start_retry_matching(lake: Lake, events: DataFrame, every: str | None = None
     matches, seen = lake.table("gold_payment_retries"), lake.table("state_payment_attempts")
 
     def match(rows: DataFrame, delivery: int) -> None:
-        arrived = seen.append(rows.distinct().withColumns({"delivery": F.lit(delivery), "event_date": utc_date("event_time")}))
-        nearby = seen.read(neighbouring_days(arrived))
-        attempts = nearby.groupBy(*_ATTEMPT).agg(F.expr(f"min(delivery) = {delivery} AS is_new"))
-        matches.append(match_retries(attempts), delivery)
+        matches.append(match_retries(log_and_recall(seen, rows, delivery, RETRY_SECONDS)), delivery)
 
     decided = timed(score(events)).where("is_failed = 1 OR is_completed = 1")
     return start_applying(decided.select(*_ATTEMPT).dropna(), matches, match, every)
