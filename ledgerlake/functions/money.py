@@ -1,8 +1,8 @@
 """Exact arithmetic on amounts that the tables store as doubles.
 
-Sums and conversions run in decimals and only the result is turned back into a double. Totals are
-therefore the same however the rows are partitioned, and halves always round away from zero.
-Amounts too large for a decimal fall back to floating point instead of being lost.
+Sums run in whole cents, which doubles add without error up to 90 trillion dollars. Totals are
+therefore the same however the rows are partitioned. Conversions round halves away from zero; only
+a result close to half a cent is worked out again in decimals, which are many times slower.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _decimal(amount: str) -> str:
-    return f"try_cast({amount} AS DECIMAL(28, 10))"
+def whole_cents(amount: str) -> str:
+    """SQL for the amount in cents. An absurdly large one counts 0, so that it can't blur the others' sum."""
+    return f"IF(abs({amount}) >= 1e12, 0D, rint(({amount}) * 100))"
 
 
-def _total(amount: str) -> str:
-    return f"IF(max(abs({amount})) < 1e18, DOUBLE(sum({_decimal(amount)})), sum({amount}))"
+def remainder(amount: str) -> str:
+    """SQL for what :func:`whole_cents` leaves out of the amount, which for an ordinary one is nothing."""
+    return f"(({amount}) - {whole_cents(amount)} / 100)"
 
 
-def exact(amount: str) -> Column:
-    """The amount as a decimal, or null from 1e18 on."""
-    return F.expr(_decimal(amount))
+def from_parts(cents: str, rest: str) -> str:
+    """SQL for the amount that a sum of :func:`whole_cents` and a sum of :func:`remainder` stand for."""
+    return f"({cents} / 100 + round({rest}, 10))"
 
 
 def total(amount: str) -> Column:
@@ -40,34 +42,48 @@ def mean(amount: str) -> Column:
 
 
 def convert(amount: str, rate: str) -> Column:
-    """``amount / rate`` to the cent, for a positive rate.
-
-    Integer division finds the cents, because a decimal quotient would be rounded twice.
-    """
-    fits = f"{rate} >= 1e-9 AND {rate} <= 1e9 AND abs({amount}) < 1e13 * least({rate}, 1D)"
+    """``amount / rate`` to the cent, for a positive rate."""
+    # Integer division finds the cents, because a decimal quotient would be rounded twice.
     divisor = f"try_cast({rate} AS DECIMAL(26, 16))"
     cents = f"(try_cast(abs({amount}) AS DECIMAL(23, 10)) * 200 + {divisor}) DIV {divisor} DIV 2"
-    return F.expr(f"IF({fits}, signum({amount}) * ({cents}) / 100 + 0D, round(try_divide({amount}, {rate}), 2))")
+    fits = f"{rate} >= 1e-9 AND abs({amount}) < 1e13 * {rate}"
+    return _to_the_cent(f"try_divide({amount}, {rate})", f"IF({fits}, signum({amount}) * ({cents}) / 100, NULL)")
 
 
 def percent_of(amount: str, percent: str) -> Column:
     """``amount * percent / 100`` to the cent."""
     cents = f"round(try_cast({amount} AS DECIMAL(23, 8)) * try_cast({percent} AS DECIMAL(14, 10)))"
-    return F.expr(f"coalesce(DOUBLE({cents}), round({amount} * {percent})) / 100")
+    return _to_the_cent(f"{amount} * {percent} / 100", f"DOUBLE({cents}) / 100")
 
 
 def difference(left: str, right: str) -> Column:
     """``left - right`` to the cent."""
-    return F.expr(f"coalesce(DOUBLE(round({_decimal(left)} - {_decimal(right)}, 2)), {left} - {right})")
+    return _to_the_cent(f"{left} - {right}", f"DOUBLE(round({_decimal(left)} - {_decimal(right)}, 2))")
 
 
 def exceeds_percent(amount: str, percent: int, limit: str) -> Column:
     """Whether the amount is strictly above that percentage of the limit."""
-    return F.expr(
-        f"coalesce({_decimal(amount)} * 100 > {_decimal(limit)} * {percent}, {amount} * 100 > {limit} * {percent})"
-    )
+    excess = f"({amount} - {limit} * {percent} / 100)"
+    exactly = f"{_decimal(amount)} * 100 > {_decimal(limit)} * {percent}"
+    return F.expr(f"coalesce(IF(abs({excess}) < 1, {exactly}, NULL), {excess} > 0)")
 
 
 def percentage(part: str, whole: str) -> Column:
     """``100 * part / whole`` for two counts, rounded half up to 2 decimals; null if ``whole`` is 0."""
     return F.expr(f"IF(({whole}) > 0, ((20000L * ({part}) + ({whole})) DIV (2L * ({whole}))) / 100, NULL)")
+
+
+def _total(amount: str) -> str:
+    return from_parts(f"sum({whole_cents(amount)})", f"sum({remainder(amount)})")
+
+
+def _decimal(amount: str) -> str:
+    return f"try_cast({amount} AS DECIMAL(28, 10))"
+
+
+def _to_the_cent(estimate: str, exact: str) -> Column:
+    """The rounded ``estimate`` where its error can't matter, else ``exact`` unless that is beyond a decimal."""
+    cents = f"(({estimate}) * 100)"
+    is_clear = f"abs({cents} - rint({cents})) < 0.499 AND abs({cents}) < 1e12"
+    # Adding zero turns -0.0 into 0.0.
+    return F.expr(f"IF({is_clear}, rint({cents}) / 100, coalesce({exact}, round({estimate}, 2))) + 0D")

@@ -4,31 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PERIODS_PER_BLOCK = 8
 
-def trailing_sums(rows: DataFrame, key: str, time: str, seconds: int, measures: Mapping[str, Column]) -> DataFrame:
-    """Add to each row the sums of ``measures`` over its key's rows in ``(time - seconds, time]``.
+
+def trailing_sums(rows: DataFrame, key: str, time: str, seconds: int, measures: Mapping[str, str]) -> DataFrame:
+    """Add to each timed row the sums of the SQL ``measures`` over its key's rows in ``(time - seconds, time]``.
 
     Times count in whole seconds, and nulls add nothing. The rows are first summed per key and
-    second. Time is then cut into blocks as long as the period: a second's sums enter in their own
-    block and leave in the next. Within a block, the trailing sum is what entered so far plus what
-    has yet to leave. A window thus sees at most ``2 * seconds`` rows and passes over them once,
-    however busy the key is. Use integers or decimals, whose sums can be subtracted exactly.
+    second. Time is then cut into blocks of a few periods, each with the period before it, so the
+    clock bounds a window however busy the key is. A trailing sum is the difference of two running
+    sums, so the measures should be whole numbers.
     """
     timed = rows.withColumn("_second", F.unix_seconds(time)).where("_second IS NOT NULL")
-    sums = [F.coalesce(F.sum(measure), F.lit(0)).alias(name) for name, measure in measures.items()]
+    sums = [F.expr(f"coalesce(sum({measure}), 0)").alias(name) for name, measure in measures.items()]
     per_second = timed.groupBy(key, "_second").agg(*sums)
 
-    moves = per_second.selectExpr("*", "explode(array(0, 1)) AS _leaves").withColumns(
-        {"_block": F.expr(f"floor(_second / {seconds}) + _leaves"), "_offset": F.expr(f"pmod(_second, {seconds})")}
-    )
-    order = f"PARTITION BY {key}, _block ORDER BY _offset, _leaves DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    trailing = [
-        f"sum(IF(_leaves = 1, {name}, 0)) OVER ({order} UNBOUNDED FOLLOWING) AS _carried_{name}" for name in measures
-    ] + [f"sum(IF(_leaves = 1, -{name}, {name})) OVER ({order} CURRENT ROW) AS _moved_{name}" for name in measures]
-    at_entry = moves.selectExpr(key, "_second", "_leaves", *trailing).where("_leaves = 0")
-    totals = at_entry.selectExpr(key, "_second", *(f"_carried_{name} + _moved_{name} AS {name}" for name in measures))
+    own_block, last_block = (F.floor((F.col("_second") + lag) / (seconds * PERIODS_PER_BLOCK)) for lag in (0, seconds))
+    in_blocks = per_second.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+    block = Window.partitionBy(F.xxhash64(key, "_block"), key, "_block").orderBy("_second")
+    until_now, expired = (block.rangeBetween(Window.unboundedPreceding, end) for end in (0, -seconds))
+    trailing = {name: F.sum(name).over(until_now) - F.nvl(F.sum(name).over(expired), F.lit(0)) for name in measures}
+    totals = in_blocks.withColumns(trailing).where(F.col("_block") == own_block)
     # Both sides grow with the input, however small Spark's estimate of a few columns may be.
-    return timed.join(totals.hint("merge"), [key, "_second"]).select(*rows.columns, *measures)
+    return timed.join(totals.hint("merge"), ["_second", key]).select(*rows.columns, *measures)

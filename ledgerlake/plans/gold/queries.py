@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from ledgerlake.plans.gold import aggregates, jobs
 from ledgerlake.plans.layers import Layers
 from ledgerlake.plans.silver import jobs as silver_jobs
 from ledgerlake.plans.silver.transactions import split_by_delivery
-from ledgerlake.session import run_together
+from ledgerlake.session import concurrently
 
 
 def gold_fact_transactions(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
@@ -84,12 +83,12 @@ def gold_incremental_refresh(
 def _silver_lake(layers: Layers, raw_transactions: DataFrame, batch_date: date) -> Lake:
     """A new lake with the three tables that gold is built from."""
     lake = Lake.scratch(raw_transactions.sparkSession)
-    loads = [
+    concurrently(
+        lake.spark,
         lambda: silver_jobs.rebuild(lake, raw_transactions, layers.raw_rates, batch_date),
         lambda: apply_exports(lake, layers.raw_customers, batch_date),
         lambda: store_entity(lake, "products", layers.products, batch_date),
-    ]
-    run_together(lake.spark, call, loads)
+    )
     return lake
 
 

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlake.functions import rules
-from ledgerlake.functions.money import exact, exceeds_percent, percentage
+from ledgerlake.functions.money import exceeds_percent, from_parts, percentage, remainder, whole_cents
 from ledgerlake.functions.parsing import read_number
 from ledgerlake.operators.lookup import lookup
 from ledgerlake.operators.trailing import trailing_sums
@@ -56,17 +55,17 @@ def replay_live_scoring(silver: DataFrame) -> DataFrame:
 def velocity_24h(silver: DataFrame) -> DataFrame:
     """Each timed transaction with its customer's count, volume and suspicious count over the last 24 hours."""
     measures = {
-        "txn_count_24h": F.lit(1),
-        "exact_volume": exact("amount_usd"),
-        "outsized_volume": F.when(exact("amount_usd").isNull(), F.col("amount_usd")),
-        "suspicious_count_24h": F.col("is_suspicious"),
+        "txn_count_24h": "1",
+        "cents": whole_cents("amount_usd"),
+        "rest": remainder("amount_usd"),
+        "suspicious_count_24h": "is_suspicious",
     }
     return trailing_sums(silver, "customer_id", "transaction_ts", _DAY_SECONDS, measures).selectExpr(
         "transaction_id",
         "customer_id",
         "transaction_ts",
         "txn_count_24h",
-        "DOUBLE(exact_volume) + outsized_volume AS volume_usd_24h",
+        f"{from_parts('cents', 'rest')} AS volume_usd_24h",
         "suspicious_count_24h",
     )
 

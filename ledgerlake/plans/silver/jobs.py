@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import read_wall_clock
@@ -16,6 +16,7 @@ from ledgerlake.operators.merge import draft_merge
 from ledgerlake.plans.bronze.transactions import read_day
 from ledgerlake.plans.quality.assertions import draft_checked
 from ledgerlake.plans.silver.transactions import HAS_REQUIRED, refine
+from ledgerlake.session import concurrently
 from ledgerlake.sources.journal import Journal
 from ledgerlake.sources.tables import Table, Write
 
@@ -88,11 +89,11 @@ def _merge_log(lake: Lake) -> Journal:
 def _draft(
     table: Table, raw: DataFrame, raw_rates: DataFrame, batch_date: date, strict: bool
 ) -> tuple[Write, SilverLoad]:
-    seen = Observation()
-    counted = raw.observe(seen, F.expr("count(*) AS read"), F.expr(f"count_if({HAS_REQUIRED}) AS usable"))
-    draft, violations = draft_checked(table, stamped(refine(counted, raw_rates, batch_date)), strict)
-    # Spark discards the metrics of a stage that turns out to produce no rows.
-    read, usable = (seen.get["read"], seen.get["usable"]) if draft.row_count else (raw.count(), 0)
+    (draft, violations), (read, usable) = concurrently(
+        table.spark,
+        lambda: draft_checked(table, stamped(refine(raw, raw_rates, batch_date)), strict),
+        raw.selectExpr("count(*)", f"count_if({HAS_REQUIRED})").first,
+    )
     load = SilverLoad(read, read - usable, usable - draft.row_count, draft.row_count, violations)
     log.info("%s: %s", table.name, load)
     return draft, load

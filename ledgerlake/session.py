@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from operator import call
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -44,3 +45,8 @@ def run_together(
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Like :func:`run_together`, for jobs of different kinds."""
+    return run_together(spark, call, jobs, len(jobs))

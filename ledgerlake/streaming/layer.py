@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import partial, reduce
-from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.money import total
 from ledgerlake.lake import Lake
-from ledgerlake.session import run_together
+from ledgerlake.session import concurrently
 from ledgerlake.sources.landing import stream_lines
 from ledgerlake.sources.stream_tables import await_all
 from ledgerlake.streaming import unified
@@ -55,7 +54,7 @@ def run_streaming_layer(lake: Lake, folder: str, batch_date: date) -> DataFrame:
     await_all(
         start_silver_events(lake, events, batch_date), start_alerts(lake, events), start_event_quarantine(lake, lines)
     )
-    run_together(lake.spark, call, [partial(publish_hourly_kpi, lake, batch_date), partial(unified.publish_view, lake)])
+    concurrently(lake.spark, partial(publish_hourly_kpi, lake, batch_date), partial(unified.publish_view, lake))
     return layer_summary(lake)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,7 @@ from ledgerlake.plans.fx.rates import daily_rates
 from ledgerlake.plans.layers import Layers
 from ledgerlake.plans.silver import jobs as silver_jobs
 from ledgerlake.schemas import EVENT_FIELDS, NEWER_EVENT_FIELDS
-from ledgerlake.session import run_together
+from ledgerlake.session import concurrently
 from ledgerlake.sources.inputs import read_input, stream_input
 from ledgerlake.sources.landing import stream_lines
 from ledgerlake.sources.replay import replay_in_deliveries, restore_landing
@@ -81,11 +80,11 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def unified_transactions_view(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Store both silver tables and read them through the view that unites them."""
     lake = Lake.scratch(spark)
-    loads = [
+    concurrently(
+        spark,
         lambda: _store_batch_side(lake, data_dir, batch_date),
         lambda: layer.start_silver_events(lake, _events(spark, data_dir), batch_date).awaitTermination(),
-    ]
-    run_together(spark, call, loads)
+    )
     unified.publish_view(lake)
     return lake.view(unified.VIEW).drop("processed_ts")
 
@@ -99,8 +98,9 @@ def unified_customer_totals(spark: SparkSession, data_dir: str, batch_date: date
 def streaming_layer_run(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Run the streaming layer on the landed JSON files and return the size of each output."""
     lake = Lake.scratch(spark)
-    loads = [lambda: restore_landing(spark, data_dir, "events"), lambda: _store_batch_side(lake, data_dir, batch_date)]
-    landing, _ = run_together(spark, call, loads)
+    landing, _ = concurrently(
+        spark, lambda: restore_landing(spark, data_dir, "events"), lambda: _store_batch_side(lake, data_dir, batch_date)
+    )
     return layer.run_streaming_layer(lake, f"{landing}/events", batch_date)
 
 
