@@ -11,7 +11,9 @@ from ledgerlake.defaults import BATCH_DATE, INGEST_RUN_TIME, LOOK_BACK_DATE
 from ledgerlake.lake import Lake
 from ledgerlake.plans.customers import timeline
 from ledgerlake.plans.customers.dimension import apply_exports, as_export, mask
+from ledgerlake.plans.customers.drift import crm_drift
 from ledgerlake.plans.ingest.queries import ingest_sql_incremental
+from ledgerlake.plans.ingest.watermarks import latest_marks
 from ledgerlake.plans.layers import Layers
 from ledgerlake.sources.inputs import read_input
 
@@ -40,6 +42,12 @@ def scd2_merge_crm_changes(spark: SparkSession, data_dir: str, run_time: datetim
     )
 
 
+def crm_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers on whom the CRM and the dimension disagree, and whether incremental loads will ever mend that."""
+    (mark,) = latest_marks(read_input(spark, data_dir, "ingest_watermarks"), ["crm_customers"]).values()
+    return crm_drift(read_input(spark, data_dir, "crm_customers"), Layers(spark, data_dir).customers, mark)
+
+
 def scd2_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each export did to the dimension, to spot an export that is incomplete or rewritten."""
     layers = Layers(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.fx.rates import daily_rates, summarize
-from ledgerlake.plans.fx.revaluation import convert_as_of, monthly_revaluation
+from ledgerlake.plans.fx.revaluation import convert_as_of, monthly_revaluation, rate_coverage
 from ledgerlake.plans.layers import Layers
 from ledgerlake.sources.inputs import read_input
 
@@ -32,3 +32,9 @@ def fx_revaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far booked USD volume lies from its value at the day's rate and at today's, per month."""
     layers = Layers(spark, data_dir)
     return monthly_revaluation(layers.silver, daily_rates(layers.raw_rates))
+
+
+def fx_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the rate feed leaves transactions with a stale rate or none, per currency."""
+    layers = Layers(spark, data_dir)
+    return rate_coverage(layers.silver, daily_rates(layers.raw_rates))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import convert, difference, total
+from ledgerlake.functions.money import convert, difference, total, total_or_zero
 from ledgerlake.plans.fx.rates import with_rate_as_of
 
 
@@ -30,3 +30,22 @@ def monthly_revaluation(silver: DataFrame, rates: DataFrame) -> DataFrame:
             "revaluation_usd": difference("latest_usd", "asof_usd"),
         }
     )
+
+
+def rate_coverage(silver: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per foreign currency: the transactions with a rate of their own day, an older one or none.
+
+    One without a rate is converted at 1, so ``unquoted_booked_usd`` is volume that is misstated.
+    Transactions are summed per currency and day before they meet the rates.
+    """
+    foreign = silver.where("NOT currency <=> 'USD'").groupBy("currency", "transaction_date")
+    days = foreign.agg(F.count("*").alias("txns"), total("amount_usd").alias("booked_usd"))
+    rated = with_rate_as_of(days, rates, "transaction_date")
+    return rated.withColumn("age", F.datediff("transaction_date", "rate_date")).groupBy("currency").agg(
+        F.expr("sum(txns) AS txn_count"),
+        F.expr("sum(IF(age = 0, txns, 0)) AS same_day_count"),
+        F.expr("sum(IF(age > 0, txns, 0)) AS carried_count"),
+        F.expr("sum(IF(age IS NULL, txns, 0)) AS unquoted_count"),
+        F.expr("max(age) AS max_rate_age_days"),
+        total_or_zero("IF(age IS NULL, booked_usd, NULL)").alias("unquoted_booked_usd"),
+    )

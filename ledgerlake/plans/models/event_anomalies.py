@@ -25,6 +25,9 @@ AMOUNT_PRIOR = 3
 # The score from which an event is worth a look.
 ANOMALY_SCORE = 8.0
 
+# What tells a busy customer's events apart, even those without an id and identical copies.
+_SPREAD_BY = "event_id, event_ts, input_partition"
+
 
 @dataclass(frozen=True)
 class Habits:
@@ -74,13 +77,13 @@ def score_against(events: DataFrame, habits: Habits) -> DataFrame:
     how rare the value is for the customer otherwise. A missing value or a customer without history
     is no surprise. An event that was learned from is left out of its own customer's habits.
     """
-    described = _described(events, habits.until)
-    known = lookup(described, habits.customers, ["customer_id"])
+    described = _described(events, habits.until).withColumn("input_partition", F.spark_partition_id())
+    known = lookup(described, habits.customers, ["customer_id"], _SPREAD_BY)
     surprises = {"amount": _amount_surprise(habits)}
     for habit, column in HABITS.items():
         uses = habits.values.where(f"habit = '{column}'")
         uses = uses.selectExpr("customer_id", f"value AS {column}", f"count AS {habit}_uses")
-        known = lookup(known, uses, ["customer_id", column], traffic=described)
+        known = lookup(known, uses, ["customer_id", column], _SPREAD_BY, traffic=described)
         rarity = f"({habit}_events - learned + 1) / (coalesce({habit}_uses - learned, 0) + 1)"
         surprises[habit] = f"IF({column} IS NULL, 0, ln({rarity}))"
 

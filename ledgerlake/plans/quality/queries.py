@@ -9,6 +9,7 @@ from ledgerlake.operators.expectations import publish_expected
 from ledgerlake.plans.layers import Layers
 from ledgerlake.plans.quality import profiles
 from ledgerlake.plans.quality.assertions import check_tables
+from ledgerlake.plans.quality.corrections import correction_impact
 from ledgerlake.plans.quality.reconciliation import orphan_keys, reconcile
 from ledgerlake.sources.inputs import read_input
 
@@ -18,6 +19,11 @@ def duplicate_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.duplicate_rate(read_input(spark, data_dir, "transactions_raw"))
 
 
+def correction_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the ledger corrects after a first export, how late, and by how many dollars."""
+    return correction_impact(read_input(spark, data_dir, "transactions_raw"))
+
+
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that typing turns into null, per column, to take back to the sender."""
     return profiles.cast_failures(read_input(spark, data_dir, "transactions_raw"))

@@ -64,8 +64,8 @@ def merge_delivery(lake: Lake, raw: DataFrame, raw_rates: DataFrame, batch_date:
     that :func:`dates_changed_since` finds them wherever a run stops.
     """
     table, delivery = lake.table("silver_transactions"), stamped(refine(raw, raw_rates, batch_date))
-    exported = F.struct(read_wall_clock("ingestion_ts"))
-    merge = draft_merge(table, delivery, "transaction_id", exported, watch="transaction_date")
+    exported = read_wall_clock("ingestion_ts")
+    merge = draft_merge(table, delivery, "transaction_id", exported, watch="transaction_date", source=raw)
     _merge_log(lake).record(silver_version=merge.write.base.number + 1, dates=list(merge.touched))
     merge.publish()
     log.info("%s: merged a delivery that changes %d days", table.name, len(merge.touched))

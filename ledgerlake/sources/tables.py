@@ -77,6 +77,12 @@ class Write:
     def partitions(self) -> set[Partition]:
         return {_partition_of(folder) for folder in self.folders}
 
+    def plus(self, other: Write) -> Write:
+        """Both writes' files, to be published together."""
+        schema = widen(self.schema.jsonValue(), other.schema)
+        base = min(self.base, other.base, key=lambda version: version.number)
+        return Write(base, schema, [*self.folders, *other.folders], self.row_count + other.row_count)
+
     def without(self, partition: Partition, row_count: int, columns: Sequence[str]) -> Write:
         """The write less one partition of that many rows, and less the columns that only those rows needed."""
         schema = StructType([column for column in self.schema if column.name not in columns])
@@ -121,7 +127,7 @@ class Table:
         """The partitions that the given rows belong to."""
         if not self.partition_by:
             return {()}
-        return _as_partitions(rows.select(*self.partition_by).distinct().collect())
+        return as_partitions(rows.select(*self.partition_by).distinct().collect())
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The current rows. With ``partitions``, the other partitions aren't even listed."""
@@ -149,7 +155,7 @@ class Table:
         """Swap a draft in for the given partitions, or for the whole table and its schema."""
         kept = []
         if replacing is not None:
-            replaced = _as_partitions(replacing)
+            replaced = as_partitions(replacing)
             kept = [folder for folder in write.base.folders if _partition_of(folder) not in replaced]
         schema = widen(write.base.schema, write.schema) if kept else write.schema
         delivery = write.base.delivery if delivery is None else delivery
@@ -194,7 +200,7 @@ class Table:
 
     def _scan(self, schema: StructType, folders: Sequence[str], partitions: Iterable[Sequence] | None) -> DataFrame:
         if partitions is not None:
-            wanted = _as_partitions(partitions)
+            wanted = as_partitions(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
             return small_frame(self.spark, [], schema)
@@ -224,10 +230,11 @@ def select_text(schema: StructType, source: str | None) -> str:
     return f"SELECT {columns} FROM {source}" if source else f"SELECT {columns} WHERE false"
 
 
+def as_partitions(partitions: Iterable[Sequence]) -> set[Partition]:
+    """Rows of partition values, with each value as the text that names its folder."""
+    return {tuple(None if value is None else str(value) for value in partition) for partition in partitions}
+
+
 def _partition_of(folder: str) -> Partition:
     values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
     return tuple(None if value == _NULL_PARTITION else value for value in values)
-
-
-def _as_partitions(partitions: Iterable[Sequence]) -> set[Partition]:
-    return {tuple(None if value is None else str(value) for value in partition) for partition in partitions}

@@ -1,4 +1,4 @@
-"""Hourly event KPIs, from the stored events or inside the stream, and the events that come too late."""
+"""Hourly event KPIs, from the stored events or inside the stream."""
 
 from __future__ import annotations
 
@@ -10,13 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.money import mean, percentage, total
 from ledgerlake.lake import Lake
-from ledgerlake.operators.lookup import lookup
 from ledgerlake.plans.gold.jobs import publish
-from ledgerlake.sources.stream_tables import start_applying
+from ledgerlake.streaming.lateness import ALLOWED_LATENESS
 from ledgerlake.streaming.scoring import score, timed
 
-ALLOWED_LATENESS = "10 minutes"
-
 
 def hourly_kpi(timed_events: DataFrame) -> DataFrame:
     """Scored, timed events summed per clock hour, currency, channel and severity."""
@@ -44,29 +41,3 @@ def start_live_hourly_kpi(lake: Lake, events: DataFrame, every: str | None = Non
     """Append each hour to ``gold_streaming_kpi_live`` once the watermark has passed its end."""
     watermarked = timed(score(events)).withWatermark("event_time", ALLOWED_LATENESS)
     return lake.stream_table("gold_streaming_kpi_live").start_appending(hourly_kpi(watermarked), every)
-
-
-def start_late_events(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append to ``silver_late_events`` what lags the newest event of all lower ``batch_num`` by too much.
-
-    A watermark discards late rows without handing them over, so the job keeps the newest time per
-    ``batch_num`` itself. Deliveries must arrive in order, but a micro-batch may hold several.
-    """
-    late, newest = lake.table("silver_late_events"), lake.table("state_newest_event_times")
-
-    def set_aside(rows: DataFrame, delivery: int) -> None:
-        times = rows.select("batch_num", "event_time")
-        times = times.unionByName(newest.read()) if newest.exists() else times
-        newest.replace(times.groupBy("batch_num").agg(F.expr("max(event_time) AS event_time")))
-        # This window runs over one row per delivery.
-        before = "max(event_time) OVER (ORDER BY batch_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        marks = newest.read().selectExpr("batch_num", f"{before} AS newest_before")
-        marked = lookup(rows, marks, ["batch_num"])
-        behind = F.expr("(unix_micros(newest_before) - unix_micros(event_time)) DIV 1000000")
-        too_late = marked.where(f"event_time < newest_before - INTERVAL {ALLOWED_LATENESS}")
-        late.append(too_late.withColumn("seconds_behind", behind), delivery)
-
-    numbered = timed(events).where("batch_num IS NOT NULL")
-    return start_applying(
-        numbered.select("event_id", "customer_id", "amount_usd", "batch_num", "event_time"), late, set_aside, every
-    )

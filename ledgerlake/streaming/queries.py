@@ -16,7 +16,17 @@ from ledgerlake.session import concurrently
 from ledgerlake.sources.inputs import read_input, stream_input
 from ledgerlake.sources.landing import stream_lines
 from ledgerlake.sources.replay import replay_in_deliveries, restore_landing
-from ledgerlake.streaming import customers, enrichment, hourly, json_events, layer, redelivery, retries, unified
+from ledgerlake.streaming import (
+    customers,
+    enrichment,
+    hourly,
+    json_events,
+    lateness,
+    layer,
+    redelivery,
+    retries,
+    unified,
+)
 from ledgerlake.streaming.scoring import to_silver
 
 
@@ -73,10 +83,15 @@ def stream_hourly_kpi_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events that arrived more than ten minutes behind the earlier deliveries."""
     lake = Lake.scratch(spark)
-    hourly.start_late_events(lake, _events(spark, data_dir)).awaitTermination()
+    lateness.start_late_events(lake, _events(spark, data_dir)).awaitTermination()
     return lake.table("silver_late_events").read()
 
 
+def lateness_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events would still be late if the stream waited longer, for choosing its watermark."""
+    return lateness.compare_allowances(read_input(spark, data_dir, "txn_events"))
+
+
 def unified_transactions_view(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Store both silver tables and read them through the view that unites them."""
     lake = Lake.scratch(spark)
