@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _IDENTIFIER = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 
@@ -26,21 +28,23 @@ class Database:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table. Filters and column choices applied to it are executed by the database."""
-        reader = self._reader(spark).option("dbtable", _checked(table))
-        column = self.split_columns.get(table)
-        if column:
-            query = f"SELECT MIN({_checked(column)}) AS low, MAX({column}) AS high FROM {table}"
-            bounds = self._reader(spark).option("query", query).load()
-            low, high = bounds.selectExpr("STRING(low)", "STRING(high)").first()
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
-                )
-        return reader.load()
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
-        return spark.read.format("jdbc").options(**defaults | dict(self.options), url=self.url)
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        ranges = None
+        if column := self.split_columns.get(_checked(table)):
+            bounds = f"(SELECT MIN({_checked(column)}) AS low, MAX({column}) AS high FROM {table}) bounds"
+            low, high = spark.read.jdbc(self.url, bounds, properties=properties).first()
+            ranges = None if low == high else _ranges(column, low, high, self.connections)
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+
+
+def _ranges(column: str, low: float | date, high: float | date, count: int) -> list[str]:
+    """Conditions that share out all rows. Spark's own split refuses timestamps without a time zone."""
+    cuts = sorted({low + (high - low) * step // count for step in range(1, count)})
+    if not cuts:
+        return ["1 = 1"]
+    literals = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
+    between = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(literals))
+    return [f"{column} IS NULL OR {column} < {literals[0]}", *between, f"{column} >= {literals[-1]}"]
 
 
 def _checked(name: str) -> str:

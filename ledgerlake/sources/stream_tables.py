@@ -42,7 +42,7 @@ class StreamTable:
         version = Version.current(self._folder)
         schema = widen(version.schema, rows.schema.toNullable()).jsonValue()
         if schema != version.schema:
-            Version(version.number + 1, schema).publish(self._folder)
+            Version(version.number + 1, schema, widened=version.number > 0).publish(self._folder)
         return _start(rows.writeStream.format("parquet").option("path", self._rows), self.path, every)
 
     def read(self) -> DataFrame:
@@ -53,7 +53,7 @@ class StreamTable:
 
     def view_text(self) -> str:
         """A SQL query that always shows the rows committed when it runs."""
-        widened = Version.current(self._folder).number > 1
+        widened = Version.current(self._folder).widened
         source = f"parquet.{quoted(self._rows)} WITH ('mergeSchema' = '{widened}')"
         return select_text(self._schema(), source if self._has_commits() else None)
 

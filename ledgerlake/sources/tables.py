@@ -46,12 +46,17 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``delivery`` numbers the last input, such as a micro-batch, in it."""
+    """One published state of a table.
+
+    ``delivery`` numbers the last input, such as a micro-batch, in it. ``widened`` says that some of
+    its files lack some of its columns.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: Sequence[str] = ()
     delivery: int | None = None
+    widened: bool = False
 
     @classmethod
     def current(cls, table_folder: Folder) -> Version:
@@ -72,6 +77,7 @@ class Write:
     schema: StructType
     folders: Sequence[str]
     row_count: int
+    widened: bool = False
 
     @property
     def partitions(self) -> set[Partition]:
@@ -81,7 +87,8 @@ class Write:
         """Both writes' files, to be published together."""
         schema = widen(self.schema.jsonValue(), other.schema)
         base = min(self.base, other.base, key=lambda version: version.number)
-        return Write(base, schema, [*self.folders, *other.folders], self.row_count + other.row_count)
+        widened = self.widened or other.widened or self.schema != other.schema
+        return Write(base, schema, [*self.folders, *other.folders], self.row_count + other.row_count, widened)
 
     def without(self, partition: Partition, row_count: int, columns: Sequence[str]) -> Write:
         """The write less one partition of that many rows, and less the columns that only those rows needed."""
@@ -153,13 +160,13 @@ class Table:
 
     def publish(self, write: Write, replacing: Iterable[Sequence] | None = None, delivery: int | None = None) -> Write:
         """Swap a draft in for the given partitions, or for the whole table and its schema."""
-        kept = []
+        base, whole = write.base, write
         if replacing is not None:
             replaced = as_partitions(replacing)
-            kept = [folder for folder in write.base.folders if _partition_of(folder) not in replaced]
-        schema = widen(write.base.schema, write.schema) if kept else write.schema
-        delivery = write.base.delivery if delivery is None else delivery
-        Version(write.base.number + 1, schema.jsonValue(), [*kept, *write.folders], delivery).publish(self._folder)
+            if kept := [folder for folder in base.folders if _partition_of(folder) not in replaced]:
+                whole = Write(base, StructType.fromJson(base.schema), kept, 0, base.widened).plus(write)
+        delivery = base.delivery if delivery is None else delivery
+        Version(base.number + 1, whole.schema.jsonValue(), whole.folders, delivery, whole.widened).publish(self._folder)
         return write
 
     def replace(self, rows: DataFrame) -> Write:
@@ -193,10 +200,10 @@ class Table:
     def view_text(self) -> str:
         """A SQL query for the current version of a Parquet table."""
         version = self.version()
-        files = quoted(f"{escape_glob(self.path)}/{{{','.join(version.folders)}}}")
+        files = quoted(f"{escape_glob(self.path)}/{{{','.join(map(escape_glob, version.folders))}}}")
         base_path = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        source = f"parquet.{files} WITH ('basePath' = '{base_path}')" if version.folders else None
-        return select_text(StructType.fromJson(version.schema), source)
+        source = f"parquet.{files} WITH ('basePath' = '{base_path}', 'mergeSchema' = '{version.widened}')"
+        return select_text(StructType.fromJson(version.schema), source if version.folders else None)
 
     def _scan(self, schema: StructType, folders: Sequence[str], partitions: Iterable[Sequence] | None) -> DataFrame:
         if partitions is not None:

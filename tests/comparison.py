@@ -2,45 +2,56 @@
 
 from __future__ import annotations
 
+import io
 import math
-import os
+from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerlake.schemas import INPUT_SCHEMAS
+from ledgerlake.sql_statements import SqlStatements
 
-_DUCKDB_TYPES = {
-    "string": "VARCHAR",
-    "int": "INTEGER",
-    "timestamp_ntz": "TIMESTAMP",
-}
+STATEMENTS = SqlStatements()
 
-
-def data_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+_DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{Path(data_dir) / name}.parquet'")
     return connection.sql(statement)
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows in a fixed order, with instants as naive UTC times."""
-    table: pa.Table = frame.toArrow()
+def rows_of(frame: DataFrame, *expressions: str) -> list[tuple]:
+    """The rows, or some SQL expressions of them, in a fixed order and with instants as naive UTC times."""
+    table = (frame.selectExpr(*expressions) if expressions else frame).toArrow()
     return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def in_order(rows) -> list[tuple]:
-    plain = [tuple(map(_plain, row)) for row in rows]
-    return sorted(plain, key=lambda row: [f"{value + 0.0:.9g}" if isinstance(value, float) else repr(value) for value in row])
+def values_of(frame: DataFrame, expression: str) -> list:
+    return [value for (value,) in rows_of(frame, expression)]
+
+
+def in_order(rows: Iterable[Iterable]) -> list[tuple]:
+    return sorted((tuple(map(_plain, row)) for row in rows), key=lambda row: list(map(_sort_key, row)))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(frame.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -61,6 +72,10 @@ def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 
 
+def _sort_key(value) -> str:
+    return f"{value + 0.0:.9g}" if isinstance(value, float) else repr(value)
+
+
 def _close(left, right) -> bool:
     both_floats = isinstance(left, float) and isinstance(right, float)
     return math.isclose(left, right, rel_tol=1e-13, abs_tol=1e-12) if both_floats else left == right
