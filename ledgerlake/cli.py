@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 import ledgerlake
 from ledgerlake.lake import Lake
+from ledgerlake.operators import compaction
 from ledgerlake.plans.flows.medallion import Batch, merge_batch, run_batch
 from ledgerlake.plans.ingest.sources import ingest_sources, read_config, source_readers
-from ledgerlake.plans.silver.jobs import compact_transactions
+from ledgerlake.plans.silver.jobs import CLUSTER_BY
 from ledgerlake.session import build_session
 from ledgerlake.sources.database import Database
 from ledgerlake.streaming.layer import run_streaming_layer
+from ledgerlake.streaming.monitors import MONITORS, run_monitors
 
 PREVIEW_ROWS = 20
 
@@ -52,9 +54,14 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     run_streaming_layer(Lake(spark, options.lake), f"{options.landing}/events", options.batch_date).show(truncate=False)
 
 
+def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep some of the live tables, such as bursts, sessions and totals, current from the landed events."""
+    run_monitors(Lake(spark, options.lake), f"{options.landing}/events", options.monitors, options.every)
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the silver transactions into few files, clustered by customer and date."""
-    compact_transactions(Lake(spark, options.lake).table("silver_transactions"))
+    """Rewrite a table into few, clustered files; by default the silver transactions, by customer and date."""
+    compaction.compact(Lake(spark, options.lake).table(options.table), options.cluster_by)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -64,7 +71,7 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one of the ready-made queries on a data folder."""
+    """Run one of the ready-made queries on a data folder, or a report on a lake."""
     _deliver(ready_made_queries()[options.name](spark, options.data), options.output)
 
 
@@ -90,8 +97,12 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         "--config": {"required": True, "help": "CSV file with one row per source"},
         "--database": {"type": Path, "help": "JSON file with the JDBC url, options and split_columns"},
         "--run-time": {"type": datetime.fromisoformat, "help": "upper bound of the extracts in UTC; default: now"},
-        "--data": {"required": True, "help": "folder with one Parquet file or folder per raw input"},
+        "--data": {"required": True, "help": "a lake, or a folder with one <input>.parquet per raw input"},
         "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
+        "--every": {"help": "keep running at this interval, such as '10 seconds'; default: stop when caught up"},
+        "--table": {"default": "silver_transactions"},
+        "--cluster-by": {"nargs": "+", "default": CLUSTER_BY, "metavar": "COLUMN"},
+        "monitors": {"nargs": "+", "choices": list(MONITORS), "metavar": "monitor", "help": "%(choices)s"},
         "statement": {},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
     }
@@ -100,7 +111,8 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         batch: "--lake --landing --batch-date --strict",
         merge: "--lake --landing --batch-date",
         stream: "--lake --landing --batch-date",
-        compact: "--lake",
+        monitor: "monitors --lake --landing --every",
+        compact: "--lake --table --cluster-by",
         sql: "--lake statement --output",
         query: "name --data --output",
     }

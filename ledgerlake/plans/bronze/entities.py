@@ -53,6 +53,11 @@ def current_products(lake: Lake) -> DataFrame:
     return keep_greatest(exports, ["product_id"], ["bronze_batch_date", *PRODUCT_COLUMNS[1:]])
 
 
+def customer_exports(lake: Lake) -> DataFrame:
+    """The rows of every customer export, with its date as ``snapshot_date``."""
+    return lake.table("bronze_customers").read().selectExpr(*CUSTOMER_COLUMNS, "bronze_batch_date AS snapshot_date")
+
+
 def entity_census(lake: Lake) -> DataFrame:
     """Rows, nulls, distinct values and characters per stored column, to hold against the sender's figures."""
 

@@ -14,25 +14,25 @@ from ledgerlake.plans.customers.dimension import apply_exports, as_export, mask
 from ledgerlake.plans.customers.drift import crm_drift
 from ledgerlake.plans.ingest.queries import ingest_sql_incremental
 from ledgerlake.plans.ingest.watermarks import latest_marks
-from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.layers import open_layers
 from ledgerlake.sources.inputs import read_input
 
 
 def customers_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported customer row with its personal data masked and its attributes cleaned."""
-    return mask(read_input(spark, data_dir, "customers_raw"))
+    return mask(open_layers(spark, data_dir).raw_customers)
 
 
 def silver_customers_scd2(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Store the customer dimension with one row per version, from all exports so far."""
     lake = Lake.scratch(spark)
-    apply_exports(lake, read_input(spark, data_dir, "customers_raw"), batch_date)
+    apply_exports(lake, open_layers(spark, data_dir).raw_customers, batch_date)
     return lake.table("silver_customers").read().drop("silver_processed_ts", "silver_batch_date")
 
 
 def scd2_merge_crm_changes(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_RUN_TIME) -> DataFrame:
     """Bring the stored dimension up to date with the CRM's changed rows, the day after the last export."""
-    lake, exports = Lake.scratch(spark), read_input(spark, data_dir, "customers_raw")
+    lake, exports = Lake.scratch(spark), open_layers(spark, data_dir).raw_customers
     apply_exports(lake, exports, run_time.date())
     next_day = (exports.agg(F.max("snapshot_date")).first()[0] or run_time.date()) + timedelta(days=1)
     apply_exports(lake, as_export(ingest_sql_incremental(spark, data_dir, run_time), next_day), next_day)
@@ -45,23 +45,23 @@ def scd2_merge_crm_changes(spark: SparkSession, data_dir: str, run_time: datetim
 def crm_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers on whom the CRM and the dimension disagree, and whether incremental loads will ever mend that."""
     (mark,) = latest_marks(read_input(spark, data_dir, "ingest_watermarks"), ["crm_customers"]).values()
-    return crm_drift(read_input(spark, data_dir, "crm_customers"), Layers(spark, data_dir).customers, mark)
+    return crm_drift(read_input(spark, data_dir, "crm_customers"), open_layers(spark, data_dir).customers, mark)
 
 
 def scd2_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each export did to the dimension, to spot an export that is incomplete or rewritten."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return timeline.change_classes(layers.raw_customers, layers.customers)
 
 
 def scd2_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer version with how long it lasted and the attributes that opened it."""
-    return timeline.version_timeline(Layers(spark, data_dir).customers)
+    return timeline.version_timeline(open_layers(spark, data_dir).customers)
 
 
 def customers_as_of_date(spark: SparkSession, data_dir: str, day: date = LOOK_BACK_DATE) -> DataFrame:
     """The customers' attributes as they stood on a past day."""
-    return timeline.as_of(Layers(spark, data_dir).customers, day).select(
+    return timeline.as_of(open_layers(spark, data_dir).customers, day).select(
         "customer_id", "scd_version", "segment", "risk_rating", "kyc_status", "country", "credit_score",
         "annual_income_usd", "is_active", "scd_start_date", "scd_end_date",
     )
@@ -69,16 +69,16 @@ def customers_as_of_date(spark: SparkSession, data_dir: str, day: date = LOOK_BA
 
 def risk_rating_migration(spark: SparkSession, data_dir: str, since: date = LOOK_BACK_DATE) -> DataFrame:
     """The matrix of moves between risk ratings from a past day until now."""
-    return timeline.rating_migration(Layers(spark, data_dir).customers, since)
+    return timeline.rating_migration(open_layers(spark, data_dir).customers, since)
 
 
 def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with the customer as they were on that day, beside today's rating."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return timeline.with_version_then(layers.fact, layers.customers, layers.raw_transactions)
 
 
 def kyc_unverified_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who moved money while their identity check was pending, expired or missing."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return timeline.unverified_activity(layers.silver, layers.customers)

@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.lake import Lake
 from ledgerlake.plans.estimates import sketches
-from ledgerlake.plans.layers import Layers
-from ledgerlake.sources.inputs import read_input
+from ledgerlake.plans.layers import open_layers
 
 
 def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers per day and segment, to about one percent."""
-    return sketches.daily_unique_customers(Layers(spark, data_dir).fact)
+    return sketches.daily_unique_customers(open_layers(spark, data_dir).fact)
 
 
 def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and merge them into each day's 30-day active customers."""
     table = Lake.scratch(spark).table("gold_daily_customer_sketches")
-    table.replace(sketches.daily_customer_sketches(Layers(spark, data_dir).fact))
+    table.replace(sketches.daily_customer_sketches(open_layers(spark, data_dir).fact))
     return sketches.rolling_active_customers(table.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme amounts per segment and category, for setting bands and limits."""
-    return sketches.amount_quantiles(Layers(spark, data_dir).fact)
+    return sketches.amount_quantiles(open_layers(spark, data_dir).fact)
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that dominate the raw transactions, from about one row in 500 on."""
-    return sketches.heavy_customers(read_input(spark, data_dir, "transactions_raw"))
+    return sketches.heavy_customers(open_layers(spark, data_dir).raw_transactions)

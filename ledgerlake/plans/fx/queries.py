@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.fx.rates import daily_rates, summarize
 from ledgerlake.plans.fx.revaluation import convert_as_of, monthly_revaluation, rate_coverage
-from ledgerlake.plans.layers import Layers
-from ledgerlake.sources.inputs import read_input
+from ledgerlake.plans.layers import open_layers
 
 
 def fx_rates_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable rate per currency and day, with each currency's latest marked."""
-    return daily_rates(read_input(spark, data_dir, "fx_rates_raw"))
+    return daily_rates(open_layers(spark, data_dir).raw_rates)
 
 
 def fx_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def fx_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_asof_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction in USD at the last rate known on its date, so that weekends are covered too."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return convert_as_of(layers.silver, daily_rates(layers.raw_rates)).select(
         "transaction_id", "transaction_date", "currency", "amount", "rate_date", "fx_rate", "amount_usd_asof"
     )
@@ -30,11 +29,11 @@ def fx_asof_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_revaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far booked USD volume lies from its value at the day's rate and at today's, per month."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return monthly_revaluation(layers.silver, daily_rates(layers.raw_rates))
 
 
 def fx_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rate feed leaves transactions with a stale rate or none, per currency."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return rate_coverage(layers.silver, daily_rates(layers.raw_rates))

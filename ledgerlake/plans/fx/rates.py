@@ -49,23 +49,20 @@ def summarize(rates: DataFrame) -> DataFrame:
 def with_rate_as_of(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
     """Add ``rate_date`` and ``fx_rate`` of the row's currency as last known on ``day``, else nulls.
 
-    Each daily rate is listed under every month in which it is valid. The as-of join so becomes an
-    equi-join with at most a month of candidates per row, and it also works on a stream.
+    Each daily rate is listed under every week in which it is valid. The as-of join so becomes an
+    equi-join with at most seven candidates per row, and it also works on a stream. A day after the
+    currency's last rate is looked up as the day of that rate.
     """
+    valid_to = "coalesce(lead(rate_date) OVER (PARTITION BY currency ORDER BY rate_date) - 1, rate_date)"
+    valid = rates.selectExpr("currency", "rate_date", "fx_rate", f"{valid_to} AS _valid_to")
+    by_week = valid.withColumn("_week", F.expr(f"explode(sequence({_week('rate_date')}, {_week('_valid_to')}))"))
+
     last_days = rates.groupBy("currency").agg(F.max("rate_date").alias("_last_day"))
-    valid = rates.selectExpr(
-        "currency",
-        "rate_date",
-        "fx_rate",
-        "coalesce(lead(rate_date) OVER (PARTITION BY currency ORDER BY rate_date) - 1, rate_date) AS _valid_to",
-    )
-    months = "explode(sequence(trunc(rate_date, 'month'), trunc(_valid_to, 'month'), INTERVAL 1 MONTH))"
-    capped = lookup(rows, last_days, ["currency"])
-    capped = capped.withColumn("_day", F.expr(f"IF({day} > _last_day, _last_day, {day})"))
-    matched = lookup(
-        capped.withColumn("_month", F.trunc("_day", "month")),
-        valid.withColumn("_month", F.expr(months)),
-        ["currency", "_month"],
-        condition="rate_date <= _day AND _day <= _valid_to",
-    )
-    return matched.drop("_last_day", "_day", "_month", "_valid_to")
+    quoted_day = f"IF({day} > _last_day, _last_day, {day})"
+    dated = lookup(rows, last_days, ["currency"]).withColumn("_week", F.expr(_week(quoted_day)))
+    matched = lookup(dated, by_week, ["currency", "_week"], condition=f"{quoted_day} BETWEEN rate_date AND _valid_to")
+    return matched.drop("_last_day", "_week", "_valid_to")
+
+
+def _week(day: str) -> str:
+    return f"unix_date({day}) DIV 7"

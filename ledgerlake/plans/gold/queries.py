@@ -11,7 +11,7 @@ from ledgerlake.lake import Lake
 from ledgerlake.plans.bronze.entities import store_entity
 from ledgerlake.plans.customers.dimension import apply_exports
 from ledgerlake.plans.gold import aggregates, jobs
-from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.layers import Layers, open_layers
 from ledgerlake.plans.silver import jobs as silver_jobs
 from ledgerlake.plans.silver.transactions import split_by_delivery
 from ledgerlake.session import concurrently
@@ -19,48 +19,48 @@ from ledgerlake.session import concurrently
 
 def gold_fact_transactions(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Publish the fact table: transactions with current customer attributes and product category."""
-    return _published(jobs.FACT, Layers(spark, data_dir, batch_date).fact, batch_date)
+    return _published(jobs.FACT, open_layers(spark, data_dir, batch_date).fact, batch_date)
 
 
 def gold_daily_kpi(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Publish each day's volume, success rate and customers by segment and category."""
-    return _published("gold_daily_kpi", aggregates.daily_kpi(Layers(spark, data_dir).fact), batch_date)
+    return _published("gold_daily_kpi", aggregates.daily_kpi(open_layers(spark, data_dir).fact), batch_date)
 
 
 def gold_customer_360(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Publish one lifetime profile per customer, with a risk level by volume."""
-    return _published("gold_customer_360", aggregates.customer_360(Layers(spark, data_dir).fact), batch_date)
+    return _published("gold_customer_360", aggregates.customer_360(open_layers(spark, data_dir).fact), batch_date)
 
 
 def gold_risk_dashboard(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Publish each day's rate of suspicious transactions by country and category."""
-    return _published("gold_risk_dashboard", aggregates.risk_dashboard(Layers(spark, data_dir).fact), batch_date)
+    return _published("gold_risk_dashboard", aggregates.risk_dashboard(open_layers(spark, data_dir).fact), batch_date)
 
 
 def daily_summary_by_country(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Publish the wide daily summary, which also splits by the customer's country."""
-    summary = aggregates.daily_summary(Layers(spark, data_dir).fact)
+    summary = aggregates.daily_summary(open_layers(spark, data_dir).fact)
     return _published("gold_daily_summary", summary, batch_date).drop("gold_batch_date")
 
 
 def quarter_weekend_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How weekends differ from weekdays, per quarter and channel."""
-    return aggregates.weekend_kpi(Layers(spark, data_dir).fact)
+    return aggregates.weekend_kpi(open_layers(spark, data_dir).fact)
 
 
 def customer_value_churn(spark: SparkSession, data_dir: str, today: date = BATCH_DATE) -> DataFrame:
     """Each customer's value tier by lifetime volume and churn risk by days of inactivity."""
-    return aggregates.customer_value(Layers(spark, data_dir).fact, today)
+    return aggregates.customer_value(open_layers(spark, data_dir).fact, today)
 
 
 def top_customers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most completed volume in each month and segment."""
-    return aggregates.top_customers(Layers(spark, data_dir).fact)
+    return aggregates.top_customers(open_layers(spark, data_dir).fact)
 
 
 def gold_layer_refresh(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Rebuild all four gold tables from stored silver and show that their totals agree."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return jobs.refresh_layer(_silver_lake(layers, layers.raw_transactions, batch_date), batch_date)
 
 
@@ -68,7 +68,7 @@ def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, delivery_start: date = DELIVERY_START, batch_date: date = BATCH_DATE
 ) -> DataFrame:
     """Merge the recent deliveries into silver and redo only the daily KPIs of the days they touch."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     history, delivery = split_by_delivery(layers.raw_transactions, delivery_start)
     lake = _silver_lake(layers, history, batch_date)
     fact = jobs.fact_of(lake, lake.table("silver_transactions").read(), batch_date)

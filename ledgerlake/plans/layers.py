@@ -1,4 +1,4 @@
-"""The silver and gold layers of a data folder, derived on demand without storing anything."""
+"""The tables that reports and models start from: read from a lake, or derived from a data folder."""
 
 from __future__ import annotations
 
@@ -8,14 +8,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import BATCH_DATE
+from ledgerlake.lake import Lake
+from ledgerlake.plans.bronze.entities import current_products, customer_exports
 from ledgerlake.plans.customers.dimension import customer_history
 from ledgerlake.plans.gold.fact import build_fact
 from ledgerlake.plans.silver.transactions import PROVENANCE_COLUMNS, refine
+from ledgerlake.schemas import EVENT_FIELDS, TRANSACTION_COLUMNS
 from ledgerlake.sources.inputs import read_input
 
 
-class Layers:
-    """Lazy DataFrames for the tables that the reports and models start from."""
+class DerivedLayers:
+    """Lazy DataFrames that compute each table from a data folder's raw inputs, storing nothing."""
 
     def __init__(self, spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE):
         self._spark = spark
@@ -38,6 +41,10 @@ class Layers:
     def products(self) -> DataFrame:
         return read_input(self._spark, self._data_dir, "products_raw")
 
+    @cached_property
+    def events(self) -> DataFrame:
+        return read_input(self._spark, self._data_dir, "txn_events")
+
     @cached_property
     def customers(self) -> DataFrame:
         """Every version of every customer."""
@@ -51,3 +58,54 @@ class Layers:
     @cached_property
     def fact(self) -> DataFrame:
         return build_fact(self.silver, self.customers, self.products, self._batch_date, self.raw_transactions)
+
+
+class StoredLayers:
+    """The same tables as the lake's jobs last published them, so that a report reads only its own columns."""
+
+    def __init__(self, lake: Lake):
+        self._lake = lake
+
+    @cached_property
+    def raw_transactions(self) -> DataFrame:
+        """The records that bronze accepted."""
+        return self._lake.table("bronze_transactions").read().select(*TRANSACTION_COLUMNS)
+
+    @cached_property
+    def raw_rates(self) -> DataFrame:
+        return self._lake.table("bronze_fx_rates").read()
+
+    @cached_property
+    def raw_customers(self) -> DataFrame:
+        return customer_exports(self._lake)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return current_products(self._lake)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return self._lake.stream_table("silver_transactions_stream").read().select(*EVENT_FIELDS)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._lake.table("silver_customers").read()
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return self._lake.table("silver_transactions").read()
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._lake.table("gold_fact_transactions").read()
+
+
+Layers = DerivedLayers | StoredLayers
+
+
+def open_layers(spark: SparkSession, folder: str, batch_date: date = BATCH_DATE) -> Layers:
+    """The stored layers if the folder is the root of a lake, else those derived from its raw inputs."""
+    lake = Lake(spark, folder)
+    if lake.table("bronze_transactions").exists():
+        return StoredLayers(lake)
+    return DerivedLayers(spark, folder, batch_date)

@@ -12,12 +12,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.scratch import small_frame
+from ledgerlake.sources.scratch import materialize_and_measure, small_frame, workspace
 from ledgerlake.sources.tables import Table
 
 # A category gets a weight of its own from this share of the examples, which also bounds the model's size.
 MIN_CATEGORY_SHARE = 0.01
 
+# Numeric inputs are flags, shares and logarithms, for which training needs no finer steps than this.
+NUMBER_STEP = 0.125
+
 # Probabilities closer than one part in this many count as tied in the area under the curve.
 _SCORE_BINS = 10_000
 
@@ -66,18 +69,24 @@ class Quality:
 
 
 def fit(examples: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str] = ()) -> Scorecard:
-    """Fit a 0/1 label to stored examples. Without both classes the model predicts the one it saw, or 0."""
-    rows, positives = examples.selectExpr("count(*)", f"count_if({label} = 1)").first()
-    if positives in (0, rows):
-        return Scorecard({Term(None): math.inf if positives else -math.inf})
-    terms = [Term(column) for column in numbers]
-    if categories:
-        counts = examples.unpivot([], list(categories), "column", "category").groupBy("column", "category").count()
-        common = counts.where(f"category IS NOT NULL AND count >= {MIN_CATEGORY_SHARE * rows}")
-        terms += sorted(Term(column, category) for column, category, _ in common.collect())
-    vectors = examples.select(label, array_to_vector(F.array(*(term.value() for term in terms))).alias("features"))
-    fitted = LogisticRegression(labelCol=label, regParam=5 / (rows + 100), maxIter=30, tol=1e-4).fit(vectors)
-    return Scorecard({Term(None): fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True))})
+    """Fit a 0/1 label. Without both classes the model predicts the one it saw, or 0.
+
+    The examples are read once and counted per distinct description, with the ``numbers`` rounded to
+    :data:`NUMBER_STEP`. The solver's many passes then go over those counts, however many rows there were.
+    """
+    rounded = (F.expr(f"rint({name} / {NUMBER_STEP}D) * {NUMBER_STEP}D AS {name}") for name in numbers)
+    with workspace(examples.sparkSession) as folder:
+        counted, rows, positives = materialize_and_measure(
+            examples.groupBy(label, *rounded, *categories).count(), ["sum(count)", f"sum(count * {label})"], folder
+        )
+        if not positives or positives == rows:
+            return Scorecard({Term(None): math.inf if positives else -math.inf})
+        terms = [*map(Term, numbers), *_common_categories(counted, categories, MIN_CATEGORY_SHARE * rows)]
+        vectors = counted.withColumn("features", array_to_vector(F.array(*(term.value() for term in terms))))
+        solver = LogisticRegression(labelCol=label, weightCol="count", regParam=5 / (rows + 100), maxIter=30, tol=1e-4)
+        fitted = solver.fit(vectors)
+    weights = dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True))
+    return Scorecard({Term(None): fitted.intercept, **weights})
 
 
 def judge(scored: DataFrame, label: str, probability: str) -> Quality:
@@ -98,3 +107,11 @@ def judge(scored: DataFrame, label: str, probability: str) -> Quality:
         "try_divide(sum(positives * outranked), DOUBLE(sum(positives)) * sum(negatives))",
     )
     return Quality(*measures.first())
+
+
+def _common_categories(counted: DataFrame, columns: Sequence[str], min_rows: float) -> list[Term]:
+    if not columns:
+        return []
+    cells = counted.unpivot("count", list(columns), "column", "category").dropna()
+    common = cells.groupBy("column", "category").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_rows)
+    return sorted(Term(column, category) for column, category, _ in common.collect())

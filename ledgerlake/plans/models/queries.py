@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.defaults import BATCH_DATE, CHURN_CUT_OFF, FORECAST_ORIGIN, RISK_MODEL_SPLIT
 from ledgerlake.lake import Lake
 from ledgerlake.plans.gold.aggregates import customer_value
-from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.models import churn, event_anomalies, risk_flags
 from ledgerlake.plans.models.forecast import forecast_daily_counts
 from ledgerlake.plans.models.value_clusters import cluster_customers
@@ -19,25 +19,25 @@ from ledgerlake.sources.inputs import read_input, stream_input
 def risk_flag_model(spark: SparkSession, data_dir: str, split: date = RISK_MODEL_SPLIT) -> DataFrame:
     """The probability that each transaction from ``split`` on is flagged, learned from the earlier ones."""
     lake = Lake.scratch(spark)
-    risk_flags.train_and_test(lake, Layers(spark, data_dir).fact, split)
+    risk_flags.train_and_test(lake, open_layers(spark, data_dir).fact, split)
     return lake.table("gold_risk_flag_scores").read()
 
 
 def churn_model(spark: SparkSession, data_dir: str, cut_off: date = CHURN_CUT_OFF) -> DataFrame:
     """Each customer's probability of going quiet for 90 days after ``cut_off``, and whether they did."""
     lake = Lake.scratch(spark)
-    churn.train_and_test(lake, Layers(spark, data_dir).fact, cut_off)
+    churn.train_and_test(lake, open_layers(spark, data_dir).fact, cut_off)
     return lake.table("gold_churn_scores").read()
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str, today: date = BATCH_DATE) -> DataFrame:
     """Five customer groups found in the data, as an alternative to hand-set value tiers."""
-    return cluster_customers(customer_value(Layers(spark, data_dir).fact, today))
+    return cluster_customers(customer_value(open_layers(spark, data_dir).fact, today))
 
 
 def daily_transactions_forecast(spark: SparkSession, data_dir: str, origin: date = FORECAST_ORIGIN) -> DataFrame:
     """Two weeks of expected transactions per category, beside the actual and last week's counts."""
-    return forecast_daily_counts(Layers(spark, data_dir).fact, origin)
+    return forecast_daily_counts(open_layers(spark, data_dir).fact, origin)
 
 
 def event_anomaly_model(spark: SparkSession, data_dir: str, until: date = BATCH_DATE) -> DataFrame:

@@ -42,20 +42,19 @@ def duplicate_rate(raw: DataFrame) -> DataFrame:
 
 def cast_failures(raw: DataFrame) -> DataFrame:
     """Per typed column: null, readable and unreadable values, and the most frequent unreadable one."""
-    examined = {
-        name: F.struct(F.isnull(name).alias("is_null"), F.when(read(name).isNull(), F.col(name)).alias("failure"))
-        for name, read in READERS.items()
-    }
-    cells = raw.withColumns(examined).unpivot([], list(READERS), "column_name", "cell")
-    cells = cells.selectExpr("column_name", "cell.*", "1L AS copies")
-    # A cell without copies for every column keeps the report complete when there are no rows.
-    empty = small_frame(raw.sparkSession, [(name, True, None, 0) for name in READERS], cells.schema)
-    outcomes = cells.unionByName(empty).groupBy("column_name", "is_null", "failure").agg(F.expr("sum(copies) AS copies"))
+    faults = {name: F.when(read(name).isNull(), F.expr(f"struct({name} AS text)")) for name, read in READERS.items()}
+    # Nearly all rows have no fault, so they are counted as one pattern before the columns are unpivoted.
+    patterns = raw.withColumns(faults).groupBy(*READERS).count()
+    # A pattern without rows keeps the report complete when there is no input.
+    complete = patterns.unionByName(small_frame(raw.sparkSession, [(0,)], "count bigint"), allowMissingColumns=True)
+    cells = complete.unpivot("count", list(READERS), "column_name", "fault")
+    outcomes = cells.groupBy("column_name", "fault").agg(F.expr("sum(count) AS copies"))
+    failed = "fault.text IS NOT NULL"
     return outcomes.groupBy("column_name").agg(
-        F.expr("sum(IF(is_null, copies, 0)) AS null_count"),
-        F.expr("sum(IF(NOT is_null AND failure IS NULL, copies, 0)) AS readable_count"),
-        F.expr("sum(IF(failure IS NOT NULL, copies, 0)) AS failed_count"),
-        F.expr("min_by(failure, struct(-copies, failure)) FILTER (WHERE failure IS NOT NULL) AS commonest_failure"),
+        F.expr("sum(IF(fault IS NOT NULL AND fault.text IS NULL, copies, 0)) AS null_count"),
+        F.expr("sum(IF(fault IS NULL, copies, 0)) AS readable_count"),
+        F.expr(f"sum(IF({failed}, copies, 0)) AS failed_count"),
+        F.expr(f"min_by(fault.text, struct(-copies, fault.text)) FILTER (WHERE {failed}) AS commonest_failure"),
     )
 
 

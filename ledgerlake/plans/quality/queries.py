@@ -6,63 +6,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.lake import Lake
 from ledgerlake.operators.expectations import publish_expected
-from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.quality import profiles
 from ledgerlake.plans.quality.assertions import check_tables
 from ledgerlake.plans.quality.corrections import correction_impact
 from ledgerlake.plans.quality.reconciliation import orphan_keys, reconcile
-from ledgerlake.sources.inputs import read_input
 
 
 def duplicate_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw transactions are copies, and how many of those contradict each other."""
-    return profiles.duplicate_rate(read_input(spark, data_dir, "transactions_raw"))
+    return profiles.duplicate_rate(open_layers(spark, data_dir).raw_transactions)
 
 
 def correction_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the ledger corrects after a first export, how late, and by how many dollars."""
-    return correction_impact(read_input(spark, data_dir, "transactions_raw"))
+    return correction_impact(open_layers(spark, data_dir).raw_transactions)
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that typing turns into null, per column, to take back to the sender."""
-    return profiles.cast_failures(read_input(spark, data_dir, "transactions_raw"))
+    return profiles.cast_failures(open_layers(spark, data_dir).raw_transactions)
 
 
 def transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at raw transactions, per status as written and overall."""
-    return profiles.profile_transactions(read_input(spark, data_dir, "transactions_raw"))
+    return profiles.profile_transactions(open_layers(spark, data_dir).raw_transactions)
 
 
 def event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at each delivery of live events."""
-    return profiles.profile_events(read_input(spark, data_dir, "txn_events"))
+    return profiles.profile_events(open_layers(spark, data_dir).events)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back each delivery reaches, and so how many published days it changes."""
-    return profiles.late_arrivals(read_input(spark, data_dir, "transactions_raw"))
+    return profiles.late_arrivals(open_layers(spark, data_dir).raw_transactions)
 
 
 def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw transactions that meet the declared rules, and return each rule's metrics."""
-    raw, table = read_input(spark, data_dir, "transactions_raw"), Lake.scratch(spark).table("checked_transactions")
+    raw, table = open_layers(spark, data_dir).raw_transactions, Lake.scratch(spark).table("checked_transactions")
     return publish_expected(raw, profiles.transaction_expectations(), table)
 
 
 def layer_assertions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether silver and the fact table have rows, ids and no negative amounts; ``strict`` raises if not."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return check_tables({"silver_transactions": layers.silver, "gold_fact_transactions": layers.fact}, strict)
 
 
 def orphan_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product ids without a dimension row, with the volume booked on them."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     # Every exported customer has a version, so the history needn't be built to know the ids.
     return orphan_keys(layers.silver, layers.raw_customers, layers.products)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each delivery's rows and dollars ended up on the way to the fact table."""
-    return reconcile(read_input(spark, data_dir, "transactions_raw"))
+    return reconcile(open_layers(spark, data_dir).raw_transactions)

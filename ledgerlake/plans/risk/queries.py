@@ -5,38 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.gold.aggregates import risk_dashboard
-from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.risk import devices, monitoring
-from ledgerlake.sources.inputs import read_input
 from ledgerlake.streaming.scoring import score
 
 
 def risk_flag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the bank's own limit rule and the ledger's screening disagree."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return monitoring.apply_flag_rules(layers.silver, layers.customers, layers.products, layers.raw_transactions)
 
 
 def batch_composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A back-test of the live alert rule on the ledger's history."""
-    return monitoring.replay_live_scoring(Layers(spark, data_dir).silver)
+    return monitoring.replay_live_scoring(open_layers(spark, data_dir).silver)
 
 
 def customer_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each transaction's customer had moved in the 24 hours up to it."""
-    return monitoring.velocity_24h(Layers(spark, data_dir).silver)
+    return monitoring.velocity_24h(open_layers(spark, data_dir).silver)
 
 
 def risk_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly risk rates per country and category, which are steadier than the daily ones."""
-    return monitoring.weekly_trend(risk_dashboard(Layers(spark, data_dir).fact))
+    return monitoring.weekly_trend(risk_dashboard(open_layers(spark, data_dir).fact))
 
 
 def shared_device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of customers connected by chains of shared devices, with each ring's alerts."""
-    return devices.device_rings(score(read_input(spark, data_dir, "txn_events")))
+    return devices.device_rings(score(open_layers(spark, data_dir).events))
 
 
 def alert_proximity_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each customer is, by shared devices, to one with a critical alert."""
-    return devices.hops_from_critical_alerts(score(read_input(spark, data_dir, "txn_events")))
+    return devices.hops_from_critical_alerts(score(open_layers(spark, data_dir).events))

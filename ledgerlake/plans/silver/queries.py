@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.defaults import BATCH_DATE, DELIVERY_START
 from ledgerlake.lake import Lake
 from ledgerlake.plans.bronze.transactions import load_transactions
-from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.silver import jobs
 from ledgerlake.plans.silver.amounts import default_missing_amounts, list_fees
 from ledgerlake.plans.silver.transactions import split_by_delivery
@@ -21,7 +21,7 @@ def silver_transactions(
     spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE, strict: bool = False
 ) -> DataFrame:
     """Rebuild the silver table: one typed, converted and scored row per transaction."""
-    layers, lake = Layers(spark, data_dir), Lake.scratch(spark)
+    layers, lake = open_layers(spark, data_dir), Lake.scratch(spark)
     jobs.rebuild(lake, layers.raw_transactions, layers.raw_rates, batch_date, strict)
     return lake.table("silver_transactions").read().drop("silver_processed_ts")
 
@@ -38,7 +38,7 @@ def silver_upsert(
     spark: SparkSession, data_dir: str, delivery_start: date = DELIVERY_START, batch_date: date = BATCH_DATE
 ) -> DataFrame:
     """Merge the recent deliveries into the stored history and show what happened to each transaction."""
-    layers, lake = Layers(spark, data_dir), Lake.scratch(spark)
+    layers, lake = open_layers(spark, data_dir), Lake.scratch(spark)
     history, delivery = split_by_delivery(layers.raw_transactions, delivery_start)
     jobs.rebuild(lake, history, layers.raw_rates, batch_date)
     jobs.merge_delivery(lake, delivery, layers.raw_rates, batch_date)
@@ -47,10 +47,10 @@ def silver_upsert(
 
 def silver_null_safe_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's money columns without nulls, naming the ones that were set to zero."""
-    return default_missing_amounts(Layers(spark, data_dir).silver)
+    return default_missing_amounts(open_layers(spark, data_dir).silver)
 
 
 def fee_net_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fee and net amount that the price list implies, and how far the charged fee is off."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return list_fees(layers.silver, layers.products)

@@ -14,7 +14,7 @@ from ledgerlake.sources.inputs import read_input, stream_input
 from ledgerlake.sources.landing import QUOTED_CSV
 from ledgerlake.sources.scratch import scratch_folder, workspace
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 200_000
 
 # The input of a data folder that holds each entity's archive.
 ARCHIVES = {
@@ -57,11 +57,11 @@ def restore_landing(spark: SparkSession, data_dir: str, *entities: str) -> str:
 
 @contextmanager
 def replay_in_deliveries(spark: SparkSession, data_dir: str, name: str, deliveries: int) -> Iterator[DataFrame]:
-    """An input as a stream of about that many deliveries. One with too few files is first cut into more."""
+    """An input as a stream of up to that many deliveries. One with too few files is first cut into more."""
     rows = read_input(spark, data_dir, name)
     with workspace(spark) as folder:
         if len(rows.inputFiles()) < deliveries:
             rows_per_file = math.ceil(rows.count() / deliveries)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{name}.parquet")
             data_dir, rows = folder, read_input(spark, folder, name)
-        yield stream_input(spark, data_dir, name, max(1, round(len(rows.inputFiles()) / deliveries)))
+        yield stream_input(spark, data_dir, name, math.ceil(len(rows.inputFiles()) / deliveries))

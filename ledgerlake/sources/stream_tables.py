@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -90,14 +90,15 @@ def start_applying(
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(apply_once), table.path, every)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for streams that stop by themselves. If one fails, none is left running."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all streams have stopped. As soon as one fails, or fails to start, the others are stopped too."""
+    with ExitStack() as cleanup:
+        running = []
         for query in queries:
-            query.stop()
+            cleanup.callback(query.stop)
+            running.append(query)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
 
 
 @contextmanager

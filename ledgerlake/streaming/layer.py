@@ -51,9 +51,8 @@ def run_streaming_layer(lake: Lake, folder: str, batch_date: date) -> DataFrame:
     """
     lines = stream_lines(lake.spark, folder)
     events = accepted_events(lines).drop("source_file")
-    await_all(
-        start_silver_events(lake, events, batch_date), start_alerts(lake, events), start_event_quarantine(lake, lines)
-    )
+    scoring = [start_silver_events(lake, events, batch_date), start_alerts(lake, events)]
+    await_all([*scoring, start_event_quarantine(lake, lines)])
     concurrently(lake.spark, partial(publish_hourly_kpi, lake, batch_date), partial(unified.publish_view, lake))
     return layer_summary(lake)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.defaults import BATCH_DATE
 from ledgerlake.lake import Lake
 from ledgerlake.plans.fx.rates import daily_rates
-from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.silver import jobs as silver_jobs
 from ledgerlake.schemas import EVENT_FIELDS, NEWER_EVENT_FIELDS
 from ledgerlake.session import concurrently
@@ -89,7 +89,7 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events would still be late if the stream waited longer, for choosing its watermark."""
-    return lateness.compare_allowances(read_input(spark, data_dir, "txn_events"))
+    return lateness.compare_allowances(open_layers(spark, data_dir).events)
 
 
 def unified_transactions_view(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
@@ -106,8 +106,8 @@ def unified_transactions_view(spark: SparkSession, data_dir: str, batch_date: da
 
 def unified_customer_totals(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Each customer's ledger and live activity in one row."""
-    events = to_silver(read_input(spark, data_dir, "txn_events"), batch_date)
-    return unified.customer_totals(unified.unify(Layers(spark, data_dir, batch_date).silver, events))
+    layers = open_layers(spark, data_dir, batch_date)
+    return unified.customer_totals(unified.unify(layers.silver, to_silver(layers.events, batch_date)))
 
 
 def streaming_layer_run(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
@@ -138,7 +138,7 @@ def stream_silver_upsert(
 
 def stream_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store alerts together with who the customer is and what they paid for."""
-    layers, lake = Layers(spark, data_dir), Lake.scratch(spark)
+    layers, lake = open_layers(spark, data_dir), Lake.scratch(spark)
     enrichment.start_enriched_alerts(lake, _events(spark, data_dir), layers.customers, layers.products).awaitTermination()
     return lake.table("gold_enriched_alerts").read()
 

@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.layers import open_layers
 from ledgerlake.sources.scratch import materialize
 from tests.comparison import STATEMENTS, run_sql
 from tests.data_folders import sample_folder
@@ -11,7 +11,7 @@ from tests.data_folders import sample_folder
 @pytest.fixture(scope="session")
 def fact(spark) -> DataFrame:
     """A fact table that is large enough for estimates and models to be judged on."""
-    return materialize(Layers(spark, sample_folder("sf0.01")).fact)
+    return materialize(open_layers(spark, sample_folder("sf0.01")).fact)
 
 
 @pytest.fixture(scope="session")

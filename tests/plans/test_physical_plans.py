@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerlake.cli import ready_made_queries
-from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.layers import open_layers
 from tests.comparison import plan_of
 
 REPORTS_WITH_JOINS = (
@@ -35,7 +35,7 @@ def test_every_join_has_keys_and_no_row_passes_through_python(spark, odd_data, n
 
 
 def test_silver_shuffles_transactions_once_and_skips_their_free_text(spark, odd_data):
-    plan = plan_of(Layers(spark, odd_data).silver.select("transaction_id", "amount_usd"))
+    plan = plan_of(open_layers(spark, odd_data).silver.select("transaction_id", "amount_usd"))
     assert len(shuffles(plan)) == 1
     assert "PushedFilters: [IsNotNull(transaction_id), IsNotNull(customer_id), IsNotNull(amount_usd)]" in plan
     assert "reference_number" not in plan

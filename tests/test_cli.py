@@ -2,10 +2,11 @@ import json
 
 import pytest
 
-from ledgerlake.cli import main
+from ledgerlake.cli import main, ready_made_queries
 from ledgerlake.plans.ingest.files import CsvCopy
 from ledgerlake.plans.ingest.sources import CSV_FILES
 from ledgerlake.schemas import CONFIG_COLUMNS
+from ledgerlake.streaming.monitors import MONITORS
 from tests.builders import event, land_csv, land_exports, land_lines, transaction
 from tests.comparison import rows_of, values_of
 
@@ -33,6 +34,31 @@ def test_two_days_from_landed_files_to_sql(spark, lake, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(100.5, 110.5, 1)]
 
 
+def test_reports_and_monitors_run_on_a_lake(spark, lake, tmp_path):
+    land_exports(tmp_path)
+    land_csv(tmp_path / "transactions" / "ledger_2024-01-15.csv", transaction("T1", currency="EUR"))
+    flagged = event("E1", risk_flag=1, currency="EUR", amount_usd=None)
+    land_lines(tmp_path / "events" / "1.json", json.dumps(flagged), json.dumps(flagged))
+    folders = ["--lake", lake.root, "--landing", str(tmp_path)]
+    for command in ("batch", "stream"):
+        main([command, *folders, "--batch-date", "2024-01-15"])
+
+    main(["monitor", *MONITORS, *folders])
+
+    assert values_of(lake.table("gold_enriched_alerts").read(), "masked_email") == ["r***@e***.com"] * 2
+    assert values_of(lake.stream_table("silver_converted_events").read(), "amount_usd") == [6.25] * 2
+    assert values_of(lake.stream_table("silver_unique_events").read(), "event_id") == ["E1"]
+    reports = {
+        ("top_customers_by_segment", "volume_usd"): [100.0],
+        ("fx_asof_enrichment", "amount_usd_asof"): [125.0],
+        ("scd2_change_classes", "new_count"): [1],
+        ("risk_flag_rules", "rule_international"): [1],
+        ("unified_customer_totals", "stream_count"): [2],
+    }
+    for (name, column), expected in reports.items():
+        assert values_of(ready_made_queries()[name](spark, lake.root), column) == expected
+
+
 def test_ingest_copies_what_it_can_and_then_reports_failure(lake, tmp_path):
     # The short line is made up for the test.
     land_lines(tmp_path / "branches" / "branches.csv", "id,city", "1,Springfield", "2")
