@@ -22,6 +22,7 @@ PARTITIONING = {
     "silver_transaction_batches": ("silver_batch_date",),
     "silver_transactions_merged": ("txn_year", "txn_month"),
     "silver_customers": ("is_current",),
+    "gold_fact_transactions": ("txn_year", "txn_month"),
     "gold_daily_kpi": ("txn_year", "txn_month"),
     "gold_live_customer_totals": ("customer_bucket",),
     "gold_velocity_alerts": ("window_date",),

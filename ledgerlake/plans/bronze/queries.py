@@ -11,7 +11,7 @@ from ledgerlake.lake import Lake
 from ledgerlake.plans.bronze.entities import ENTITIES, entity_census, load_entities
 from ledgerlake.plans.bronze.staging import stage_files
 from ledgerlake.plans.bronze.transactions import load_transactions
-from ledgerlake.sources.replay import restore_landing
+from ledgerlake.sources.replay import restored_landing
 
 EXPECTED_ENTITIES = ("transactions", "events", "customers")
 
@@ -29,17 +29,19 @@ def bronze_quarantine(spark: SparkSession, data_dir: str, batch_date: date = BAT
 def bronze_reference_entities(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Load the customer, product and rate exports and take a census of every stored column."""
     lake = Lake.scratch(spark)
-    load_entities(lake, restore_landing(spark, data_dir, *ENTITIES), batch_date)
+    with restored_landing(spark, data_dir, *ENTITIES) as landing:
+        load_entities(lake, landing, batch_date)
     return entity_census(lake)
 
 
 def landing_file_staging(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Copy the landed files into bronze unchanged and list them, along with the entities that sent none."""
-    landing = restore_landing(spark, data_dir, "transactions", "events")
-    return stage_files(Lake.scratch(spark), landing, EXPECTED_ENTITIES, batch_date)
+    with restored_landing(spark, data_dir, "transactions", "events") as landing:
+        return stage_files(Lake.scratch(spark), landing, EXPECTED_ENTITIES, batch_date)
 
 
 def _after_load(table: str, spark: SparkSession, data_dir: str, batch_date: date) -> DataFrame:
     lake = Lake.scratch(spark)
-    load_transactions(lake, f"{restore_landing(spark, data_dir, 'transactions')}/transactions", batch_date)
+    with restored_landing(spark, data_dir, "transactions") as landing:
+        load_transactions(lake, f"{landing}/transactions", batch_date)
     return lake.table(table).read().drop("bronze_ingestion_ts")

@@ -57,9 +57,10 @@ def customer_history(exports: DataFrame, current: DataFrame | None = None) -> Da
     snapshots = mask(keep_greatest(identified, ["customer_id", "snapshot_date"], order))
     versions = open_versions(snapshots, "customer_id", TRACKED, current)
     # Adding zero turns -0.0 into 0.0, which is the same income but would hash differently.
-    hashed = versions.withColumn("annual_income_usd", F.expr("annual_income_usd + 0D"))
+    versions = versions.withColumn("annual_income_usd", F.expr("annual_income_usd + 0D"))
     attributes = [name for name in versions.columns if name not in VERSION_COLUMNS]
-    return hashed.withColumn("change_hash", fingerprint(*TRACKED)).selectExpr(*attributes, "change_hash", *VERSION_COLUMNS)
+    hashed = versions.withColumn("change_hash", fingerprint(*TRACKED))
+    return hashed.selectExpr(*attributes, "change_hash", *VERSION_COLUMNS)
 
 
 def as_export(extract: DataFrame, snapshot_date: date) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import total
 from ledgerlake.functions.rules import names_where
-from ledgerlake.operators.history import require_unbroken, valid_on
+from ledgerlake.operators.history import VERSION_COLUMNS, require_unbroken, valid_on
 from ledgerlake.operators.lookup import lookup
 from ledgerlake.plans.customers.dimension import TRACKED
 
@@ -71,7 +71,7 @@ def rating_migration(customers: DataFrame, since: date) -> DataFrame:
 
 def with_version_then(fact: DataFrame, customers: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
     """Each fact row with the segment and rating its customer had on the transaction's date."""
-    versions = customers.select("customer_id", "scd_version", "scd_start_date", "scd_end_date", "segment", "risk_rating")
+    versions = customers.select("customer_id", "segment", "risk_rating", *VERSION_COLUMNS).drop("is_current")
     dated = lookup(fact, versions, ["customer_id"], "transaction_id", valid_on("transaction_date"), traffic)
     return dated.selectExpr(
         "transaction_id",

@@ -11,18 +11,20 @@ from ledgerlake.lake import Lake
 from ledgerlake.plans.bronze.entities import ENTITIES
 from ledgerlake.plans.flows.live_tables import refresh_live_tables
 from ledgerlake.plans.flows.medallion import Batch, run_batch
-from ledgerlake.sources.replay import restore_landing
+from ledgerlake.sources.replay import restored_landing
 
 
 def medallion_run(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Take the landed files all the way to gold and return the daily KPIs."""
     lake = Lake.scratch(spark)
-    run_batch(Batch(lake, restore_landing(spark, data_dir, "transactions", *ENTITIES), batch_date))
+    with restored_landing(spark, data_dir, "transactions", *ENTITIES) as landing:
+        run_batch(Batch(lake, landing, batch_date))
     return lake.table("gold_daily_kpi").read().drop("gold_processed_ts")
 
 
 def live_tables_refresh(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Refresh the three live tables from the ledger's export and return the count and volume per day."""
     lake = Lake.scratch(spark)
-    refresh_live_tables(lake, f"{restore_landing(spark, data_dir, 'ledger')}/ledger", batch_date, multi_line=True)
+    with restored_landing(spark, data_dir, "ledger") as landing:
+        refresh_live_tables(lake, f"{landing}/ledger", batch_date, multi_line=True)
     return lake.table("gold_kpis_live").read()

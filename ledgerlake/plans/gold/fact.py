@@ -29,6 +29,7 @@ def build_fact(
     profiles = current_versions(customers).selectExpr("customer_id", "segment", "risk_rating", "country AS home")
     categories = products.selectExpr("product_id", "category")
     fact = silver.where("status_clean <> 'UNKNOWN'")
+    traffic = silver if traffic is None else traffic
     for key, dimension in (("customer_id", profiles), ("product_id", categories)):
         fact = lookup(fact, dimension, [key], spread_by="transaction_id", traffic=traffic)
     return fact.selectExpr(

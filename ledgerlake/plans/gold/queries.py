@@ -75,7 +75,7 @@ def gold_incremental_refresh(
     jobs.publish(lake, "gold_daily_kpi", aggregates.daily_kpi(fact), batch_date)
 
     silver_jobs.merge_delivery(lake, delivery, layers.raw_rates, batch_date)
-    refreshed = jobs.refresh_daily_kpi(lake, batch_date)
+    refreshed = jobs.refresh_changed_days(lake, "gold_daily_kpi", batch_date)
     stored = lake.table("gold_daily_kpi").read().drop("gold_batch_date", "gold_processed_ts")
     return stored.withColumn("refreshed", jobs.falls_on(refreshed).cast("int"))
 

@@ -17,7 +17,8 @@ from ledgerlake.plans.ingest.watermarks import NEVER_LOADED, Watermarks
 from ledgerlake.schemas import TRANSACTION_COLUMNS
 from ledgerlake.sources.inputs import read_input
 from ledgerlake.sources.landing import list_files, read_csv_records
-from ledgerlake.sources.replay import restore_landing
+from ledgerlake.sources.replay import restored_landing
+from ledgerlake.sources.scratch import materialize
 
 # The inputs that hold a source system's table, as opposed to landed lines, events and control data.
 SOURCE_INPUTS = ("crm_customers", "customers_raw", "fx_rates_raw", "products_raw", "transactions_raw")
@@ -59,10 +60,10 @@ def ingest_sql_incremental(spark: SparkSession, data_dir: str, run_time: datetim
 
 def ingest_csv_copy(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Copy the landed transaction files and account for each file's copied and redirected records."""
-    folder = f"{restore_landing(spark, data_dir, 'transactions')}/transactions"
     copy = CsvCopy(Lake.scratch(spark), "bronze/ledger/transactions")
-    copy.run(read_csv_records(spark, folder, TRANSACTION_COLUMNS, batch_date))
-    return copy.report(list_files(spark, folder))
+    with restored_landing(spark, data_dir, "transactions") as landing:
+        copy.run(read_csv_records(spark, f"{landing}/transactions", TRANSACTION_COLUMNS, batch_date))
+        return copy.report(materialize(list_files(spark, f"{landing}/transactions")))
 
 
 def ingest_fx_feed(spark: SparkSession, data_dir: str) -> DataFrame:

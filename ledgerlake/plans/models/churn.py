@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.lake import Lake
 from ledgerlake.plans.models import classifier
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import materialize, workspace
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +52,12 @@ def customer_snapshots(fact: DataFrame, cut_offs: Sequence[date]) -> DataFrame:
 def train_and_test(lake: Lake, fact: DataFrame, cut_off: date) -> classifier.Quality:
     """Publish ``gold_churn_scores`` as of ``cut_off`` and return their quality against what followed."""
     cut_offs = [cut_off, *(cut_off - timedelta(days=lag) for lag in TRAINING_LAGS)]
-    snapshots = materialize(customer_snapshots(fact, cut_offs))
-    model = classifier.fit(snapshots.where(f"cut_off < DATE'{cut_off}'"), "churned", list(_FEATURES))
-    current = snapshots.where(f"cut_off = DATE'{cut_off}'")
-
     table = lake.table("gold_churn_scores")
-    table.replace(current.select("customer_id", "churned", model.probability().alias("churn_probability")))
+    with workspace(lake.spark) as folder:
+        snapshots = materialize(customer_snapshots(fact, cut_offs), folder)
+        model = classifier.fit(snapshots.where(F.col("cut_off") < cut_off), "churned", list(_FEATURES))
+        current = snapshots.where(F.col("cut_off") == cut_off)
+        table.replace(current.select("customer_id", "churned", model.probability().alias("churn_probability")))
     quality = classifier.judge(table.read(), "churned", "churn_probability")
     log.info("churn model as of %s: %s", cut_off, quality)
     return quality

@@ -6,10 +6,11 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.lake import Lake
 from ledgerlake.plans.models import classifier
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import materialize, workspace
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +36,12 @@ def train_and_test(lake: Lake, fact: DataFrame, split: date) -> classifier.Quali
 
     Returns the quality on those later transactions.
     """
-    labelled = materialize(features(fact.where("transaction_date IS NOT NULL AND risk_flag IN (0, 1)")))
-    model = classifier.fit(labelled.where(f"transaction_date < DATE'{split}'"), "risk_flag", list(_NUMBERS), _CATEGORIES)
-    model.store(lake.table(MODEL))
-
-    table = lake.table("gold_risk_flag_scores")
-    table.replace(_scores(model, labelled.where(f"transaction_date >= DATE'{split}'")))
+    table, is_earlier = lake.table("gold_risk_flag_scores"), F.col("transaction_date") < split
+    with workspace(lake.spark) as folder:
+        labelled = materialize(features(fact.where("transaction_date IS NOT NULL AND risk_flag IN (0, 1)")), folder)
+        model = classifier.fit(labelled.where(is_earlier), "risk_flag", list(_NUMBERS), _CATEGORIES)
+        model.store(lake.table(MODEL))
+        table.replace(_scores(model, labelled.where(~is_earlier)))
     quality = classifier.judge(table.read(), "risk_flag", "flag_probability")
     log.info("risk flag model from %s on: %s", split, quality)
     return quality

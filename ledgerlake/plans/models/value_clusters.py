@@ -22,9 +22,9 @@ def cluster_customers(values: DataFrame, groups: int = 5, seed: int = 1) -> Data
     spreads = (f"struct(avg({axis}), IF(min({axis}) < max({axis}), stddev_pop({axis}), 0))" for axis in _AXES)
     moments = dict(zip(_AXES, points.selectExpr(*spreads).first(), strict=True))
     standardised = points.withColumns(
-        {axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0) for axis, (mean, deviation) in moments.items()}
+        {axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in moments.items()}
     )
-    if not any(deviation for _, deviation in moments.values()):
+    if not any(spread for _, spread in moments.values()):
         return standardised.withColumn("cluster_id", F.lit(0))
     located = standardised.withColumn("features", array_to_vector(F.array(*_AXES)))
     model = KMeans(k=groups, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster_id").fit(located)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.graph import connected_components, nearest_origins
+from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.lookup import lookup
+from ledgerlake.operators.proximity import nearest_origins
 from ledgerlake.sources.scratch import materialize
 
 

@@ -14,7 +14,7 @@ from ledgerlake.plans.silver import jobs
 from ledgerlake.plans.silver.amounts import default_missing_amounts, list_fees
 from ledgerlake.plans.silver.transactions import split_by_delivery
 from ledgerlake.sources.inputs import read_input
-from ledgerlake.sources.replay import restore_landing
+from ledgerlake.sources.replay import restored_landing
 
 
 def silver_transactions(
@@ -29,7 +29,8 @@ def silver_transactions(
 def silver_daily_batch(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Refine the bronze records of one batch date, reading no other day's partition."""
     lake = Lake.scratch(spark)
-    load_transactions(lake, f"{restore_landing(spark, data_dir, 'transactions')}/transactions", batch_date)
+    with restored_landing(spark, data_dir, "transactions") as landing:
+        load_transactions(lake, f"{landing}/transactions", batch_date)
     jobs.load_day(lake, read_input(spark, data_dir, "fx_rates_raw"), batch_date)
     return lake.table("silver_transaction_batches").read([(batch_date,)]).drop("silver_processed_ts")
 

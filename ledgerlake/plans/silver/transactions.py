@@ -57,8 +57,11 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     return keep_greatest(usable, ["transaction_id"], precedence({name: name for name in columns}))
 
 
-def conform(transactions: DataFrame, rates: DataFrame, batch_date: date) -> DataFrame:
-    """Type raw rows, convert them at ``rates`` (one per currency) and derive the business columns."""
+def conform(transactions: DataFrame, rates: DataFrame, batch_date: date, traffic: DataFrame | None = None) -> DataFrame:
+    """Type raw rows, convert them at ``rates`` (one per currency) and derive the business columns.
+
+    ``traffic`` is handed to :func:`~ledgerlake.operators.lookup.lookup`.
+    """
     typed = transactions.withColumns(
         {
             **{name: read(name) for name, read in READERS.items()},
@@ -66,7 +69,7 @@ def conform(transactions: DataFrame, rates: DataFrame, batch_date: date) -> Data
             "status_clean": rules.clean_status("status", rules.LEDGER_STATUSES),
         }
     )
-    rated = lookup(typed, rates, ["currency"], spread_by="transaction_id").fillna({"fx_rate": 1.0})
+    rated = lookup(typed, rates, ["currency"], spread_by="transaction_id", traffic=traffic).fillna({"fx_rate": 1.0})
     banded = rated.withColumns(
         {
             "amount_usd_fx_adjusted": convert("amount", "fx_rate"),
@@ -89,7 +92,7 @@ def conform(transactions: DataFrame, rates: DataFrame, batch_date: date) -> Data
 
 def refine(raw: DataFrame, raw_rates: DataFrame, batch_date: date) -> DataFrame:
     """Silver rows from raw ones, converted at each currency's latest rate. Transactions are shuffled once."""
-    return conform(latest_versions(raw), latest_rates(raw_rates), batch_date)
+    return conform(latest_versions(raw), latest_rates(raw_rates), batch_date, traffic=raw)
 
 
 def split_by_delivery(raw: DataFrame, start: date) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.session import run_together
 from ledgerlake.sources.inputs import read_input, stream_input
 from ledgerlake.sources.landing import QUOTED_CSV
-from ledgerlake.sources.scratch import scratch_folder, workspace
+from ledgerlake.sources.scratch import workspace
 
 LINES_PER_PART = 200_000
 
@@ -42,17 +42,18 @@ def restore_export(rows: DataFrame, folder: str) -> None:
     writer.options(**QUOTED_CSV.options, maxRecordsPerFile=LINES_PER_PART).csv(folder)
 
 
-def restore_landing(spark: SparkSession, data_dir: str, *entities: str) -> str:
-    """A new landing area with one folder for each of the given entities of a data folder."""
-    landing = scratch_folder(spark)
+@contextmanager
+def restored_landing(spark: SparkSession, data_dir: str, *entities: str) -> Iterator[str]:
+    """A landing area with a folder for each of the given entities, which lasts as long as a ``with`` block."""
 
     def restore(entity: str) -> None:
         archive = read_input(spark, data_dir, ARCHIVES[entity])
         write = restore_files if "line" in archive.columns else restore_export
         write(archive, f"{landing}/{entity}")
 
-    run_together(spark, restore, entities)
-    return landing
+    with workspace(spark) as landing:
+        run_together(spark, restore, entities)
+        yield landing
 
 
 @contextmanager

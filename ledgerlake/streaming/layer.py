@@ -45,14 +45,20 @@ def load_silver_events(lake: Lake, events: DataFrame, batch_date: date) -> int:
 
 
 def run_streaming_layer(lake: Lake, folder: str, batch_date: date) -> DataFrame:
-    """Process the JSON files that arrived in ``folder`` since the last run, and summarise the outputs.
+    """Process the JSON files that arrived in ``folder`` since the last run, and summarise the outputs."""
+    take_in_events(lake, stream_lines(lake.spark, folder), batch_date)
+    return publish_outputs(lake, batch_date)
 
-    The lake must hold ``silver_transactions``, the batch side of the unified view.
-    """
-    lines = stream_lines(lake.spark, folder)
+
+def take_in_events(lake: Lake, lines: DataFrame, batch_date: date) -> None:
+    """Work off the available lines into the silver stream table, the alerts and the quarantine."""
     events = accepted_events(lines).drop("source_file")
     scoring = [start_silver_events(lake, events, batch_date), start_alerts(lake, events)]
     await_all([*scoring, start_event_quarantine(lake, lines)])
+
+
+def publish_outputs(lake: Lake, batch_date: date) -> DataFrame:
+    """Renew the hourly KPIs and the unified view, whose batch side the lake must hold, and summarise."""
     concurrently(lake.spark, partial(publish_hourly_kpi, lake, batch_date), partial(unified.publish_view, lake))
     return layer_summary(lake)
 

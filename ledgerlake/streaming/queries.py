@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from ledgerlake.schemas import EVENT_FIELDS, NEWER_EVENT_FIELDS
 from ledgerlake.session import concurrently
 from ledgerlake.sources.inputs import read_input, stream_input
 from ledgerlake.sources.landing import stream_lines
-from ledgerlake.sources.replay import replay_in_deliveries, restore_landing
+from ledgerlake.sources.replay import replay_in_deliveries, restored_landing
 from ledgerlake.streaming import (
     customers,
     enrichment,
@@ -33,21 +35,24 @@ from ledgerlake.streaming.scoring import to_silver
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid events of the landed JSON files, with the file that each came from."""
     lake = Lake.scratch(spark)
-    json_events.start_event_ingest(lake, _landed_lines(spark, data_dir)).awaitTermination()
+    with _landed_lines(spark, data_dir) as lines:
+        json_events.start_event_ingest(lake, lines).awaitTermination()
     return lake.stream_table("bronze_events").read().drop("event_time")
 
 
 def stream_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed lines that aren't valid events, so that the producer can be told why."""
     lake = Lake.scratch(spark)
-    json_events.start_event_quarantine(lake, _landed_lines(spark, data_dir)).awaitTermination()
+    with _landed_lines(spark, data_dir) as lines:
+        json_events.start_event_quarantine(lake, lines).awaitTermination()
     return lake.stream_table("bronze_event_quarantine").read()
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events of the older and the newer producer in one table, with the fields of both."""
     lake, fields = Lake.scratch(spark), EVENT_FIELDS | NEWER_EVENT_FIELDS
-    json_events.start_event_ingest(lake, _landed_lines(spark, data_dir), fields).awaitTermination()
+    with _landed_lines(spark, data_dir) as lines:
+        json_events.start_event_ingest(lake, lines, fields).awaitTermination()
     return lake.stream_table("bronze_events").read().drop("source_file")
 
 
@@ -113,10 +118,13 @@ def unified_customer_totals(spark: SparkSession, data_dir: str, batch_date: date
 def streaming_layer_run(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Run the streaming layer on the landed JSON files and return the size of each output."""
     lake = Lake.scratch(spark)
-    landing, _ = concurrently(
-        spark, lambda: restore_landing(spark, data_dir, "events"), lambda: _store_batch_side(lake, data_dir, batch_date)
-    )
-    return layer.run_streaming_layer(lake, f"{landing}/events", batch_date)
+
+    def take_in_events() -> None:
+        with _landed_lines(spark, data_dir) as lines:
+            layer.take_in_events(lake, lines, batch_date)
+
+    concurrently(spark, take_in_events, lambda: _store_batch_side(lake, data_dir, batch_date))
+    return layer.publish_outputs(lake, batch_date)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +146,8 @@ def stream_silver_upsert(
 
 def stream_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store alerts together with who the customer is and what they paid for."""
-    layers, lake = open_layers(spark, data_dir), Lake.scratch(spark)
-    enrichment.start_enriched_alerts(lake, _events(spark, data_dir), layers.customers, layers.products).awaitTermination()
+    layers, lake, events = open_layers(spark, data_dir), Lake.scratch(spark), _events(spark, data_dir)
+    enrichment.start_enriched_alerts(lake, events, layers.customers, layers.products).awaitTermination()
     return lake.table("gold_enriched_alerts").read()
 
 
@@ -182,10 +190,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_input(spark, data_dir, "txn_events")
 
 
-def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_lines(spark, f"{restore_landing(spark, data_dir, 'events')}/events")
+@contextmanager
+def _landed_lines(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    with restored_landing(spark, data_dir, "events") as landing:
+        yield stream_lines(spark, f"{landing}/events")
 
 
 def _store_batch_side(lake: Lake, data_dir: str, batch_date: date) -> None:
-    layers = Layers(lake.spark, data_dir)
+    layers = open_layers(lake.spark, data_dir)
     silver_jobs.rebuild(lake, layers.raw_transactions, layers.raw_rates, batch_date)

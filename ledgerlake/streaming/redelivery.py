@@ -46,7 +46,7 @@ def start_silver_merge(
 
     def merge(rows: DataFrame, delivery: int) -> None:
         latest = latest_versions(rows).withColumn("raw_text", F.struct(*_REWRITTEN_COLUMNS))
-        silver = stamped(conform(latest, rates, batch_date))
+        silver = stamped(conform(latest, rates, batch_date, traffic=rows))
         draft_merge(table, silver, "transaction_id", F.struct(*precedence(raw_text)), source=rows).publish(delivery)
 
     return start_applying(raw, table, merge, every)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlake.functions import rules
 from ledgerlake.functions.parsing import clean_code, read_event_time

@@ -5,7 +5,8 @@ from tests.comparison import rows_of
 
 
 def test_band_limits_belong_to_the_higher_band(spark):
-    bands = {-5.0: "micro", 999.99: "micro", 1e3: "small", 1e4: "medium", 99999.99: "medium", 1e5: "large", None: "large"}
+    bands = {-5.0: "micro", 999.99: "micro", 1e3: "small", 1e4: "medium", 99999.99: "medium"}
+    bands |= {1e5: "large", None: "large"}
     assert evaluate(spark, rules.amount_band("usd"), "usd double", [(usd,) for usd in bands]) == list(bands.values())
 
 

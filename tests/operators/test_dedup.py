@@ -4,8 +4,8 @@ from tests.comparison import in_order, plan_of, rows_of
 
 
 def test_the_greatest_row_of_each_key_stays_and_nulls_are_lowest(spark):
-    rows = [("a", 1, "z"), ("a", 2, None), ("a", 2, "b"), ("a", 2, "b"), ("b", None, None), (None, 1, "x"), (None, 3, "y")]
-    kept = keep_greatest(small_frame(spark, rows, "key string, at int, text string"), ["key"], ["at", "text"])
+    rows = [("a", 1, "z"), ("a", 2, None), ("a", 2, "b"), ("b", None, None), (None, 1, "x"), (None, 3, "y")]
+    kept = keep_greatest(small_frame(spark, rows * 2, "key string, at int, text string"), ["key"], ["at", "text"])
     assert rows_of(kept) == in_order([("a", 2, "b"), ("b", None, None), (None, 3, "y")])
 
 

@@ -5,7 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from ledgerlake.operators.graph import TASK_LINKS, connected_components, nearest_origins
+from ledgerlake.operators.components import TASK_LINKS, connected_components
+from ledgerlake.operators.proximity import nearest_origins
 from ledgerlake.sources.scratch import small_frame
 from tests.comparison import in_order, rows_of
 

@@ -21,12 +21,12 @@ def draft(table, *rows):
 
 
 def test_only_strictly_later_rows_replace_stored_ones(table):
-    draft(table, ("later", 1, 1), ("equal", 1, 1), ("stale", 2, 1), ("undated", None, 1), ("no news", None, 1)).publish()
-    draft(table, ("later", 2, 2), ("equal", 1, 2), ("stale", 1, 2), ("undated", 0, 2), ("no news", None, 2)).publish()
+    draft(table, ("later", 1, 1), ("equal", 1, 1), ("stale", 2, 1), ("undated", None, 1), ("quiet", None, 1)).publish()
+    draft(table, ("later", 2, 2), ("equal", 1, 2), ("stale", 1, 2), ("undated", 0, 2), ("quiet", None, 2)).publish()
     assert rows_of(table.read(), "key", "month", "merge_action") == [
         ("equal", 1, "INSERTED"),
         ("later", 2, "UPDATED"),
-        ("no news", 1, "INSERTED"),
+        ("quiet", 1, "INSERTED"),
         ("stale", 1, "INSERTED"),
         ("undated", 2, "UPDATED"),
     ]

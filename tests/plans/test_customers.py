@@ -21,7 +21,7 @@ def test_applying_exports_one_by_one_gives_the_whole_history(spark, lake, odd_da
 
 
 def test_only_a_real_change_of_a_tracked_value_opens_a_version(spark, lake):
-    before = [customer("rerated"), customer("moved"), customer("reworded", annual_income_usd="1000"), customer("absent")]
+    before = [customer("rerated"), customer("moved"), customer("reworded", annual_income_usd="1000"), customer("gone")]
     after = [
         customer("rerated", risk_rating="High"),
         customer("moved", country="Sylvania"),
@@ -49,4 +49,7 @@ def test_drift_that_the_mark_has_passed_needs_a_full_load(spark):
         known | {"customer_id": "new", "updated_at": mark.replace(microsecond=1)},
     )
     drift = crm_drift(crm, customer_history(export(spark, DAY, customer("equal"), customer("missed"))), mark)
-    assert rows_of(drift.drop("updated_at")) == [("missed", "outdated", "risk_rating", True), ("new", "missing", None, False)]
+    assert rows_of(drift.drop("updated_at")) == [
+        ("missed", "outdated", "risk_rating", True),
+        ("new", "missing", None, False),
+    ]

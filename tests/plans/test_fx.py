@@ -20,7 +20,7 @@ def test_an_unusable_rate_never_hides_a_usable_one(spark):
 
 
 def test_the_last_known_rate_applies_however_old_and_a_later_one_never(spark):
-    rates = daily_rates(raw_input(spark, "fx_rates_raw", rate("EUR", "2023-01-31", "1"), rate("EUR", "2023-05-02", "2")))
+    raw = raw_input(spark, "fx_rates_raw", rate("EUR", "2023-01-31", "1"), rate("EUR", "2023-05-02", "2"))
     expected = {
         ("EUR", date(2023, 1, 30)): None,
         ("EUR", date(2023, 1, 31)): 1.0,
@@ -32,7 +32,7 @@ def test_the_last_known_rate_applies_however_old_and_a_later_one_never(spark):
         ("XXX", DAY): None,
         (None, DAY): None,
     }
-    rated = with_rate_as_of(small_frame(spark, expected, "currency string, day date"), rates, "day")
+    rated = with_rate_as_of(small_frame(spark, expected, "currency string, day date"), daily_rates(raw), "day")
     assert rated.count() == len(expected)
     assert {row[:2]: row[2] for row in rows_of(rated, "currency", "day", "fx_rate")} == expected
 

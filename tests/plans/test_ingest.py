@@ -1,4 +1,4 @@
-from datetime import datetime, timedelta
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -17,7 +17,7 @@ MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day, 1) for day in (15, 16, 17))
 
 @pytest.fixture
 def crm(spark):
-    times = {"on the bound": MONDAY, "just after": MONDAY + timedelta(microseconds=1), "later": WEDNESDAY, "never": None}
+    times = {"on the bound": MONDAY, "just after": MONDAY.replace(microsecond=1), "later": WEDNESDAY, "never": None}
     return raw_input(spark, "crm_customers", *({"customer_id": name, "updated_at": at} for name, at in times.items()))
 
 
@@ -37,7 +37,8 @@ def test_consecutive_runs_copy_each_change_once(lake, crm):
     assert [run_extract(lake, CHANGES, crm, at).row_count for at in (MONDAY, TUESDAY, TUESDAY)] == [1, 1, 0]
     copied = rows_of(CHANGES.table(lake).read(), "customer_id", "ingestion_ts")
     assert copied == [("just after", TUESDAY), ("on the bound", MONDAY)]
-    assert rows_of(Watermarks(lake).read(), "last_watermark", "rows_copied") == [(MONDAY, 1), (TUESDAY, 0), (TUESDAY, 1)]
+    marks = rows_of(Watermarks(lake).read(), "last_watermark", "rows_copied")
+    assert marks == [(MONDAY, 1), (TUESDAY, 0), (TUESDAY, 1)]
 
 
 def test_a_run_that_stopped_before_its_mark_is_replaced_by_the_next(lake, crm):

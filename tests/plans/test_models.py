@@ -49,7 +49,8 @@ def test_flags_are_predicted_from_the_earlier_period_alone(lake, fact, exact_fac
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.0), ([0, 0], 0.0), ([1], 1.0)])
 def test_without_both_classes_the_one_seen_is_predicted(spark, labels, expected):
-    model = classifier.fit(small_frame(spark, [(label, 1.0) for label in labels], "label int, x double"), "label", ["x"])
+    examples = small_frame(spark, [(label, 1.0) for label in labels], "label int, x double")
+    model = classifier.fit(examples, "label", ["x"])
     assert spark.range(1).select(model.probability()).first()[0] == expected
 
 
@@ -101,7 +102,8 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(fact):
 def test_a_steady_weekly_pattern_is_continued_exactly(spark):
     days = [date(2023, 10, 3) + timedelta(days=step) for step in range(105)]
     rows = [("Cards", day) for day in days for _ in range(day.weekday())]
-    forecast = forecast_daily_counts(small_frame(spark, rows, "product_category string, transaction_date date"), days[90])
+    steady = small_frame(spark, rows, "product_category string, transaction_date date")
+    forecast = forecast_daily_counts(steady, days[90])
     counts = rows_of(forecast, "weekday(forecast_date)", "actual_txns", "baseline_txns", "round(forecast_txns, 6)")
     assert counts == [(weekday,) * 4 for weekday in range(7) for _ in range(2)]
 

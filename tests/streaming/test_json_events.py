@@ -17,8 +17,9 @@ def lines(spark, texts):
 
 
 def test_each_rejected_line_has_its_first_reason(spark):
-    malformed = [f"{{{IDS}", f"{{{IDS}}} x", f"{{{IDS}}}{{{IDS}}}", f"{{{IDS}}},{{{IDS}}}", f"[{{{IDS}}}]", "42", "null"]
-    reasons = dict.fromkeys([*malformed, f"{{{IDS}}}".replace('"', "'"), f'{{{IDS}, "amount": NaN}}'], "malformed_json")
+    valid = f"{{{IDS}}}"
+    damaged = [valid[:-1], f"{valid} x", valid * 2, f"{valid},{valid}", f"[{valid}]", valid.replace('"', "'")]
+    reasons = dict.fromkeys([*damaged, f'{{{IDS}, "amount": NaN}}', "42", "null"], "malformed_json")
     reasons |= {
         "{}": "missing_event_id",
         f'{{"inner": {{{IDS}}}, "Event_Id": "E"}}': "missing_event_id",
