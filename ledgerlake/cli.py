@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 import ledgerlake
 from ledgerlake.lake import Lake
 from ledgerlake.operators import compaction
+from ledgerlake.operators.expectations import QualityError
 from ledgerlake.plans.flows.medallion import Batch, merge_batch, run_batch
 from ledgerlake.plans.ingest.sources import ingest_sources, read_config, source_readers
 from ledgerlake.plans.silver.jobs import CLUSTER_BY
 from ledgerlake.session import build_session
 from ledgerlake.sources.database import Database
+from ledgerlake.sources.filesystem import Folder
+from ledgerlake.streaming import unified
 from ledgerlake.streaming.layer import run_streaming_layer
 from ledgerlake.streaming.monitors import MONITORS, run_monitors
 
@@ -33,7 +36,7 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     run_time = options.run_time or datetime.now(UTC).replace(tzinfo=None)
     database = Database(**json.loads(options.database.read_text("utf-8"))) if options.database else None
     readers = source_readers(spark, database, options.landing, run_time.date())
-    outcomes = ingest_sources(Lake(spark, options.lake), read_config(spark, options.config), readers, run_time)
+    outcomes = ingest_sources(_lake(spark, options), read_config(spark, options.config), readers, run_time)
     outcomes.show(outcomes.count(), truncate=False)
     if failed := outcomes.where("status = 'FAILED'").count():
         raise SystemExit(f"{failed} sources failed")
@@ -41,38 +44,56 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def batch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take landed files through bronze and silver to gold, or resume a run that failed."""
-    run_batch(Batch(Lake(spark, options.lake), options.landing, options.batch_date, options.strict))
+    run = Batch(_lake(spark, options), options.landing, options.batch_date, options.strict)
+    run_batch(run, resume=not options.start_over)
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge one day's landed transactions into silver and redo the daily KPIs that they change."""
-    merge_batch(Batch(Lake(spark, options.lake), options.landing, options.batch_date))
+    """Merge one day's landed transactions into silver and redo the days of gold that they change."""
+    merge_batch(Batch(_lake(spark, options), options.landing, options.batch_date))
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the newly landed events, raise alerts and refresh the hourly KPIs."""
-    run_streaming_layer(Lake(spark, options.lake), f"{options.landing}/events", options.batch_date).show(truncate=False)
+    run_streaming_layer(_lake(spark, options), f"{options.landing}/events", options.batch_date).show(truncate=False)
 
 
 def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep some of the live tables, such as bursts, sessions and totals, current from the landed events."""
-    run_monitors(Lake(spark, options.lake), f"{options.landing}/events", options.monitors, options.every)
+    run_monitors(_lake(spark, options), f"{options.landing}/events", options.monitors, options.every)
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite a table into few, clustered files; by default the silver transactions, by customer and date."""
-    compaction.compact(Lake(spark, options.lake).table(options.table), options.cluster_by)
+    compaction.compact(_lake(spark, options).table(options.table), options.cluster_by)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement over the lake's tables, which are named ledgerlake.<table>."""
-    Lake(spark, options.lake).register_all()
+    lake = _lake(spark, options)
+    lake.register_all()
+    if unified.has_both_sides(lake):
+        unified.create_view(lake)
     _deliver(spark.sql(options.statement), options.output)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a data folder, or a report on a lake."""
-    _deliver(ready_made_queries()[options.name](spark, options.data), options.output)
+    function = ready_made_queries()[options.name]
+    _deliver(function(spark, options.data, **_query_settings(function, options.set)), options.output)
+
+
+# Each command with the arguments that it takes.
+COMMANDS = {
+    ingest: ("--lake", "--landing", "--config", "--database", "--run-time"),
+    batch: ("--lake", "--landing", "--batch-date", "--strict", "--start-over"),
+    merge: ("--lake", "--landing", "--batch-date"),
+    stream: ("--lake", "--landing", "--batch-date"),
+    monitor: ("monitors", "--lake", "--landing", "--every"),
+    compact: ("--lake", "--table", "--cluster-by"),
+    sql: ("statement", "--lake", "--output"),
+    query: ("name", "--data", "--set", "--output"),
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -94,34 +115,27 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         "--landing": {"required": True, "help": "folder with one sub-folder of files per entity or source"},
         "--batch-date": {"required": True, "type": date.fromisoformat, "help": "yyyy-mm-dd"},
         "--strict": {"action": "store_true", "help": "stop if silver fails a check"},
+        "--start-over": {"action": "store_true", "help": "redo a failed run's finished steps, as for corrected files"},
         "--config": {"required": True, "help": "CSV file with one row per source"},
         "--database": {"type": Path, "help": "JSON file with the JDBC url, options and split_columns"},
         "--run-time": {"type": datetime.fromisoformat, "help": "upper bound of the extracts in UTC; default: now"},
-        "--data": {"required": True, "help": "a lake, or a folder with one <input>.parquet per raw input"},
-        "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
         "--every": {"help": "keep running at this interval, such as '10 seconds'; default: stop when caught up"},
         "--table": {"default": "silver_transactions"},
         "--cluster-by": {"nargs": "+", "default": CLUSTER_BY, "metavar": "COLUMN"},
+        "--data": {"required": True, "help": "a lake, or a folder with one <input>.parquet per raw input"},
+        "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE", "help": "such as day=2023-06-30"},
+        "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
         "monitors": {"nargs": "+", "choices": list(MONITORS), "metavar": "monitor", "help": "%(choices)s"},
         "statement": {},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
     }
-    commands = {
-        ingest: "--lake --landing --config --database --run-time",
-        batch: "--lake --landing --batch-date --strict",
-        merge: "--lake --landing --batch-date",
-        stream: "--lake --landing --batch-date",
-        monitor: "monitors --lake --landing --every",
-        compact: "--lake --table --cluster-by",
-        sql: "--lake statement --output",
-        query: "name --data --output",
-    }
     parser = argparse.ArgumentParser(prog="ledgerlake", description=ledgerlake.__doc__)
+    parser.add_argument("--spark-log-level", default="ERROR", help="default: %(default)s")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for run, names in commands.items():
+    for run, names in COMMANDS.items():
         command = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for name in names.split():
+        for name in names:
             command.add_argument(name, **settings[name])
     return parser.parse_args(arguments)
 
@@ -130,7 +144,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerlake").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session(settings={"spark.log.level": options.spark_log_level})
+    try:
+        options.run(spark, options)
+    except QualityError as error:
+        raise SystemExit(str(error)) from error
+
+
+def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    """The lake under its absolute path, which is what catalog entries must hold."""
+    return Lake(spark, Folder(spark, options.lake).uri())
+
+
+def _query_settings(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments from ``name=value`` texts, which hold ISO dates and times or JSON values."""
+    parameters = inspect.signature(function).parameters.values()
+    kinds = {each.name: type(each.default) for each in parameters if each.default is not each.empty}
+    texts = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := sorted(texts.keys() - kinds.keys()):
+        raise SystemExit(f"{function.__name__} has the parameters {sorted(kinds)}, not {unknown}")
+    return {name: getattr(kinds[name], "fromisoformat", json.loads)(text) for name, text in texts.items()}
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -68,9 +68,9 @@ class Lake:
     def register_all(self) -> None:
         """Register every table directly below the root, as a new session with an empty catalog needs to."""
         root = Folder(self.spark, self.root)
-        streamed = {path.partition("/")[0] for path in root.find("*/rows")}
-        for name in (path.partition("/")[0] for path in root.find("*/_versions")):
-            self.register(self.stream_table(name) if name in streamed else self.table(name))
+        for marker, open_table in (("_versions", self.table), ("_schemas", self.stream_table)):
+            for path in root.find(f"*/{marker}"):
+                self.register(open_table(path.partition("/")[0]))
 
     def create_view(self, name: str, query: str) -> None:
         """Create or replace a catalog view, and the namespace if it is missing."""

@@ -1,7 +1,7 @@
 WITH typed AS (
     SELECT upper(trim(quote_currency)) AS currency,
-        if(r.rate_date ~ '\d{4}-\d\d-\d\d', try_cast(r.rate_date AS DATE), NULL) AS rate_date,
-        if(trim(exchange_rate) ~ '[+-]?\d+(\.\d+)?([eE][+-]?\d\d?)?', try_cast(exchange_rate AS DOUBLE), NULL) AS fx_rate,
+        if(r.rate_date ~ '^\d{4}-\d\d-\d\d$', try_cast(r.rate_date AS DATE), NULL) AS rate_date,
+        if(trim(exchange_rate) ~ '^[+-]?\d+(\.\d+)?([eE][+-]?\d\d?)?$', try_cast(exchange_rate AS DOUBLE), NULL) AS fx_rate,
         try_strptime(ingestion_ts, '%Y-%m-%d %H:%M:%S') AS received
     FROM fx_rates_raw r
 )

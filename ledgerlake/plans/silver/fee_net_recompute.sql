@@ -1,5 +1,5 @@
 WITH priced AS (
-    SELECT s.*, if(trim(p.fee_percentage) ~ '[+-]?\d+(\.\d+)?', try_cast(p.fee_percentage AS DOUBLE), NULL) AS percent,
+    SELECT s.*, if(trim(p.fee_percentage) ~ '^[+-]?\d+(\.\d+)?$', try_cast(p.fee_percentage AS DOUBLE), NULL) AS percent,
         round(amount::DECIMAL(20, 4) * percent::DECIMAL(12, 6) * 0.01, 2) AS fee,
         sign(fee) * (((abs(fee) * 100)::HUGEINT * 200000000 // (fx_rate * 1e8)::HUGEINT + 1) // 2)::BIGINT * 0.01 AS fee_usd
     FROM ${silver_transactions} s

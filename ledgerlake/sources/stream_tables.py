@@ -36,13 +36,18 @@ class StreamTable:
         self.name = path.rpartition("/")[2]
         self._rows = f"{path}/rows"
         self._folder = Folder(spark, path)
+        # Kept where a batch job doesn't look, so that none can mistake this for an empty table of its own.
+        self._schemas = Folder(spark, f"{path}/_schemas")
+
+    def exists(self) -> bool:
+        return Version.current(self._schemas).number > 0
 
     def start_appending(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Append a stream: what is available now, or continuously at an interval like ``10 seconds``."""
-        version = Version.current(self._folder)
+        version = Version.current(self._schemas)
         schema = widen(version.schema, rows.schema.toNullable()).jsonValue()
         if schema != version.schema:
-            Version(version.number + 1, schema, widened=version.number > 0).publish(self._folder)
+            Version(version.number + 1, schema, widened=version.number > 0).publish(self._schemas)
         return _start(rows.writeStream.format("parquet").option("path", self._rows), self.path, every)
 
     def read(self) -> DataFrame:
@@ -53,7 +58,7 @@ class StreamTable:
 
     def view_text(self) -> str:
         """A SQL query that always shows the rows committed when it runs."""
-        widened = Version.current(self._folder).widened
+        widened = Version.current(self._schemas).widened
         source = f"parquet.{quoted(self._rows)} WITH ('mergeSchema' = '{widened}')"
         return select_text(self._schema(), source if self._has_commits() else None)
 
@@ -61,7 +66,7 @@ class StreamTable:
         return self._folder.count("rows/_spark_metadata/[0-9]*") > 0
 
     def _schema(self) -> StructType:
-        version = Version.current(self._folder)
+        version = Version.current(self._schemas)
         if not version.number:
             raise FileNotFoundError(f"no stream has written to {self.path}")
         return StructType.fromJson(version.schema)

@@ -38,6 +38,9 @@ def publish_hourly_kpi(lake: Lake, batch_date: date) -> int:
 
 
 def start_live_hourly_kpi(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each hour to ``gold_streaming_kpi_live`` once the watermark has passed its end."""
+    """Append each hour to ``gold_streaming_kpi_live`` once the watermark has passed its end.
+
+    Spark starts a watermark at 1970, so earlier events are too late from the start.
+    """
     watermarked = timed(score(events)).withWatermark("event_time", ALLOWED_LATENESS)
     return lake.stream_table("gold_streaming_kpi_live").start_appending(hourly_kpi(watermarked), every)

@@ -27,14 +27,23 @@ def unify(silver: DataFrame, silver_events: DataFrame) -> DataFrame:
     return silver.selectExpr(*_BATCH_SIDE).unionByName(silver_events.selectExpr(*_STREAM_SIDE))
 
 
-def publish_view(lake: Lake) -> dict[str, int]:
-    """Create or replace the view over the two stored silver tables and return its rows per source type."""
+def has_both_sides(lake: Lake) -> bool:
+    return lake.table("silver_transactions").exists() and lake.stream_table("silver_transactions_stream").exists()
+
+
+def create_view(lake: Lake) -> None:
+    """Create or replace the view over the two stored silver tables."""
     batch, stream = lake.table("silver_transactions"), lake.stream_table("silver_transactions_stream")
     lake.create_view(
         VIEW,
         f"SELECT {', '.join(_BATCH_SIDE)}, silver_processed_ts AS processed_ts FROM ({batch.view_text()})"
         f" UNION ALL SELECT {', '.join(_STREAM_SIDE)}, stream_processed_ts FROM ({stream.view_text()})",
     )
+
+
+def publish_view(lake: Lake) -> dict[str, int]:
+    """Renew the view and return its rows per source type."""
+    create_view(lake)
     counts = dict(lake.view(VIEW).groupBy("source_type").count().collect())
     log.info("%s: %s", VIEW, counts)
     return counts

@@ -9,6 +9,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerlake.plans.customers.dimension import customer_history
+from ledgerlake.plans.gold.fact import build_fact
+from ledgerlake.plans.silver.transactions import refine
 from ledgerlake.schemas import CUSTOMER_COLUMNS, INPUT_SCHEMAS, PRODUCT_COLUMNS, RATE_COLUMNS, TRANSACTION_COLUMNS
 from ledgerlake.sources.scratch import small_frame
 
@@ -66,6 +69,13 @@ def raw_input(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
     return small_frame(spark, [[row.get(column) for column in schema.names] for row in rows], schema)
 
 
+def fact_of(spark: SparkSession, *transactions: Mapping, customers: Iterable[Mapping] = ()) -> DataFrame:
+    """The fact rows of some raw transactions, with one known product and no exchange rates."""
+    silver = refine(raw_input(spark, "transactions_raw", *transactions), raw_input(spark, "fx_rates_raw"), DAY)
+    history = customer_history(raw_input(spark, "customers_raw", *({"snapshot_date": DAY} | row for row in customers)))
+    return build_fact(silver, history, raw_input(spark, "products_raw", product("P1")), DAY)
+
+
 def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable[tuple]) -> list:
     """The expression's value for each row, in order."""
     return small_frame(spark, rows, schema).select(expression).toArrow().column(0).to_pylist()

@@ -14,9 +14,11 @@ from ledgerlake.plans.models import churn, classifier, event_anomalies, queries,
 from ledgerlake.plans.models.forecast import forecast_daily_counts
 from ledgerlake.plans.models.value_clusters import cluster_customers
 from ledgerlake.sources.scratch import small_frame
-from tests.builders import DAY, event, raw_input
+from tests.builders import DAY, event, fact_of, raw_input, transaction
 from tests.comparison import rows_of, values_of
 
+VALUES = "customer_id string, days_inactive int, total_txns int, lifetime_value_usd double"
+
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     positives, negatives = labels.sum(), (1 - labels).sum()
@@ -47,6 +49,23 @@ def test_flags_are_predicted_from_the_earlier_period_alone(lake, fact, exact_fac
     assert {key: again[key] for key in scores} == pytest.approx(scores)
 
 
+def test_a_planted_rule_is_learned_and_rows_full_of_nulls_are_still_scored(spark, lake):
+    def payment(number: int, day: str) -> dict:
+        flagged = number % 4 == 0
+        values = {"channel": "Kiosk" if flagged else "Branch", "risk_flag": str(int(flagged)), "transaction_date": day}
+        return transaction(f"{day} {number}", amount_usd=str(number), **values)
+
+    rows = [payment(number, day) for number in range(200) for day in ("2023-09-30", "2023-10-01")]
+    odd = [transaction("bare", amount_usd="?", transaction_ts=None), transaction("unlabelled", risk_flag="7")]
+    risk_flags.train_and_test(lake, fact_of(spark, *rows, *odd), RISK_MODEL_SPLIT)
+
+    scores = lake.table("gold_risk_flag_scores").read().toPandas().set_index("transaction_id")
+    assert 0 < scores.flag_probability["bare"] < 1
+    planted = scores.drop("bare")
+    assert len(planted) == 200
+    assert (planted.flag_probability - planted.risk_flag).abs().max() < 0.1
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.0), ([0, 0], 0.0), ([1], 1.0)])
 def test_without_both_classes_the_one_seen_is_predicted(spark, labels, expected):
     examples = small_frame(spark, [(label, 1.0) for label in labels], "label int, x double")
@@ -72,6 +91,33 @@ def test_churn_is_predicted_from_before_the_cut_off_alone(lake, fact, exact_fact
     assert blind == pytest.approx(scores.churn_probability.to_dict())
 
 
+def test_customers_who_stopped_paying_are_the_ones_predicted_to_stay_away(spark, lake):
+    weeks = [str(date(2023, 1, 1) + timedelta(weeks=week)) for week in range(54)]
+    active_weeks = {f"leaver {count}": weeks[:count] for count in range(5, 35)}
+    active_weeks |= {f"stayer {start}": weeks[start:] for start in range(30)}
+    active_weeks |= {"undated": ["soon"], "newcomer": weeks[-1:]}
+    rows = [
+        transaction(f"{name} {day}", customer_id=name, transaction_date=day)
+        for name, days in active_weeks.items()
+        for day in days
+    ]
+    churn.train_and_test(lake, fact_of(spark, *rows), CHURN_CUT_OFF)
+    scores = lake.table("gold_churn_scores").read()
+    found = rows_of(scores, "left(customer_id, 6)", "churned", "rint(churn_probability)")
+    assert found == [("leaver", 1, 1)] * 30 + [("stayer", 0, 0)] * 30
+
+
+def test_five_planted_groups_are_found(spark):
+    kinds = [(1, 500, 1e7), (1, 5, 1e2), (300, 5, 1e2), (300, 5, 1e7), (300, 500, -1.0)]
+    rows = [
+        (f"{kind} {number}", days, count + number % 2, value + number)
+        for kind, (days, count, value) in enumerate(kinds)
+        for number in range(20)
+    ]
+    pairs = set(rows_of(cluster_customers(small_frame(spark, rows, VALUES)), "left(customer_id, 1)", "cluster_id"))
+    assert sorted(cluster for _, cluster in pairs) == [0, 1, 2, 3, 4]
+
+
 def test_the_five_clusters_are_tight_and_settled(fact):
     clustered = cluster_customers(customer_value(fact, BATCH_DATE)).toPandas()
     points = clustered[["recency", "frequency", "monetary"]]
@@ -84,8 +130,7 @@ def test_the_five_clusters_are_tight_and_settled(fact):
 
 
 def test_equal_customers_share_a_cluster(spark):
-    schema = "customer_id string, days_inactive int, total_txns int, lifetime_value_usd double"
-    values = small_frame(spark, [("A", 3, 1, -5.0), ("B", 3, 1, 0.0), ("undated", None, 9, 9.0)], schema)
+    values = small_frame(spark, [("A", 3, 1, -5.0), ("B", 3, 1, 0.0), ("undated", None, 9, 9.0)], VALUES)
     assert rows_of(cluster_customers(values)) == [("A", 0, 0, 0, 0), ("B", 0, 0, 0, 0)]
 
 

@@ -30,10 +30,22 @@ def test_two_days_from_landed_files_to_sql(spark, lake, tmp_path):
                (SELECT sum(amount_usd) FROM ledgerlake.silver_transactions_unified) AS all_usd,
                (SELECT count(*) FROM ledgerlake.gold_realtime_alerts) AS alerts
     """
+    spark.sql("DROP VIEW ledgerlake.silver_transactions_unified")
     main(["sql", "--lake", lake.root, "--output", str(tmp_path / "answer"), statement])
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(100.5, 110.5, 1)]
 
 
+def test_a_strict_run_stops_and_starts_over_with_corrected_files(lake, tmp_path):
+    command = ["batch", "--strict", "--lake", lake.root, "--landing", str(tmp_path), "--batch-date", "2024-01-15"]
+    land_exports(tmp_path)
+    land_csv(tmp_path / "transactions" / "ledger.csv", transaction("T1", amount_usd="-5"))
+    with pytest.raises(SystemExit, match="no_negative_amounts"):
+        main(command)
+    land_csv(tmp_path / "transactions" / "ledger.csv", transaction("T1", amount_usd="5"))
+    main([*command, "--start-over"])
+    assert values_of(lake.table("gold_daily_kpi").read(), "total_volume_usd") == [5.0]
+
+
 def test_reports_and_monitors_run_on_a_lake(spark, lake, tmp_path):
     land_exports(tmp_path)
     land_csv(tmp_path / "transactions" / "ledger_2024-01-15.csv", transaction("T1", currency="EUR"))
@@ -73,9 +85,13 @@ def test_ingest_copies_what_it_can_and_then_reports_failure(lake, tmp_path):
     assert values_of(copy.errors.read(), "corrupt_record") == ["2"]
 
 
-def test_a_query_is_shown_by_name(spark, odd_data, capsys):
-    main(["query", "fx_rate_summary", "--data", odd_data])
-    assert "trading_days" in capsys.readouterr().out
+def test_a_query_is_run_by_name_with_its_parameters(spark, odd_data, capsys):
+    main(["query", "gold_risk_dashboard", "--data", odd_data, "--set", "batch_date=2031-05-06"])
+    assert "2031-05-06" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no_negative_amounts"):
+        main(["query", "layer_assertions", "--data", odd_data, "--set", "strict=true"])
+    with pytest.raises(SystemExit, match="batch_date"):
+        main(["query", "gold_risk_dashboard", "--data", odd_data, "--set", "day=2031-05-06"])
 
 
 def test_an_unknown_query_is_refused_with_the_known_ones(capsys):
