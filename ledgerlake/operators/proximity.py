@@ -40,7 +40,10 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame, task_links: int
         while True:
             for _ in range(steps):
                 links, arrivals = _step(links, frontier, folder)
-                frontier = reached.read_back(reached.append(arrivals))
+                added = reached.append(arrivals)
+                if not added.row_count:
+                    return reached.read()
+                frontier = reached.read_back(added)
             sized, small_links, large_links = materialize_and_measure(
                 _reachable(links, frontier, folder, task_links),
                 [f"count_if({is_small})", f"count_if(NOT {is_small})"],

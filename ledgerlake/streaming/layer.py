@@ -53,8 +53,12 @@ def run_streaming_layer(lake: Lake, folder: str, batch_date: date) -> DataFrame:
 def take_in_events(lake: Lake, lines: DataFrame, batch_date: date) -> None:
     """Work off the available lines into the silver stream table, the alerts and the quarantine."""
     events = accepted_events(lines).drop("source_file")
-    scoring = [start_silver_events(lake, events, batch_date), start_alerts(lake, events)]
-    await_all([*scoring, start_event_quarantine(lake, lines)])
+    starts = (
+        partial(start_silver_events, lake, events, batch_date),
+        partial(start_alerts, lake, events),
+        partial(start_event_quarantine, lake, lines),
+    )
+    await_all(start() for start in starts)
 
 
 def publish_outputs(lake: Lake, batch_date: date) -> DataFrame:

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m",
     }

@@ -10,7 +10,7 @@ from tests.comparison import in_order, rows_of, values_of
 
 
 def test_lines_with_another_number_of_fields_are_corrupt(spark, tmp_path):
-    corrupt = ["1,short", "1,2,3,long", '1,"unclosed,3']
+    corrupt = ["1,short", "1,2,3,long", '1,"unclosed,3', "  padded\t ", "# remark", "é" * 70_000]
     land_lines(tmp_path / "f.csv", "a,b,c", '1,"x, \\"y\\"", z ', '"",,3', "", "   ", "a,b,c", *corrupt)
     records = read_csv_records(spark, str(tmp_path), ["a", "b", "c"], DAY)
 

@@ -5,7 +5,8 @@ from functools import partial, partialmethod
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerlake.sources.inputs import read_input
+from ledgerlake.sources.inputs import read_input, stream_input
+from ledgerlake.sources.stream_tables import await_all
 from ledgerlake.sources.tables import Table
 from ledgerlake.streaming import customers, lateness, layer, redelivery, retries
 from tests.builders import DAY
@@ -80,3 +81,12 @@ def test_transactions_may_arrive_in_any_order_and_again(spark, lake, deliver, od
         start = partial(redelivery.start_silver_merge, raw_rates=rates, batch_date=DAY)
         deliver(start, raw.where(share), "transactions_raw")
     assert_is_result_of("silver_transactions", lake.table("silver_transactions_merged").read(), odd_data)
+
+
+def test_when_one_stream_fails_the_others_are_stopped(spark, lake, odd_data):
+    stream = stream_input(spark, odd_data, "txn_events")
+    healthy = layer.start_alerts(lake, stream, every="1 second")
+    failing = layer.start_silver_events(lake, stream.where("raise_error('bad disk') IS NULL"), DAY)
+    with pytest.raises(StreamingQueryException, match="bad disk"):
+        await_all([healthy, failing])
+    assert not healthy.isActive
