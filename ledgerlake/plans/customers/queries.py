@@ -15,6 +15,7 @@ from ledgerlake.plans.customers.drift import crm_drift
 from ledgerlake.plans.ingest.queries import ingest_sql_incremental
 from ledgerlake.plans.ingest.watermarks import latest_marks
 from ledgerlake.plans.layers import open_layers
+from ledgerlake.session import concurrently
 from ledgerlake.sources.inputs import read_input
 
 
@@ -33,9 +34,14 @@ def silver_customers_scd2(spark: SparkSession, data_dir: str, batch_date: date =
 def scd2_merge_crm_changes(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_RUN_TIME) -> DataFrame:
     """Bring the stored dimension up to date with the CRM's changed rows, the day after the last export."""
     lake, exports = Lake.scratch(spark), open_layers(spark, data_dir).raw_customers
-    apply_exports(lake, exports, run_time.date())
-    next_day = (exports.agg(F.max("snapshot_date")).first()[0] or run_time.date()) + timedelta(days=1)
-    apply_exports(lake, as_export(ingest_sql_incremental(spark, data_dir, run_time), next_day), next_day)
+    _, changes, (last_export,) = concurrently(
+        spark,
+        lambda: apply_exports(lake, exports, run_time.date()),
+        lambda: ingest_sql_incremental(spark, data_dir, run_time),
+        exports.agg(F.max("snapshot_date")).first,
+    )
+    next_day = (last_export or run_time.date()) + timedelta(days=1)
+    apply_exports(lake, as_export(changes, next_day), next_day)
     return lake.table("silver_customers").read().select(
         "customer_id", "scd_version", "email", "phone", "country", "segment", "risk_rating", "kyc_status",
         "credit_score", "annual_income_usd", "is_active", "scd_start_date", "scd_end_date", "is_current",

@@ -17,7 +17,7 @@ def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFra
 def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and merge them into each day's 30-day active customers."""
     table = Lake.scratch(spark).table("gold_daily_customer_sketches")
-    table.replace(sketches.daily_customer_sketches(open_layers(spark, data_dir).fact))
+    table.replace(sketches.daily_customer_sketches(open_layers(spark, data_dir).activity))
     return sketches.rolling_active_customers(table.read())
 
 

@@ -18,25 +18,28 @@ _CARRIED = (
 )
 
 
+def categorised(silver: DataFrame, products: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+    """The transactions of known status, with their product's category or else the one they state themselves."""
+    known, categories = silver.where("status_clean <> 'UNKNOWN'"), products.selectExpr("product_id", "category")
+    matched = lookup(known, categories, ["product_id"], spread_by="transaction_id", traffic=traffic)
+    return matched.selectExpr(*_CARRIED, "country", "coalesce(category, product_category) AS product_category")
+
+
 def build_fact(
     silver: DataFrame, customers: DataFrame, products: DataFrame, batch_date: date, traffic: DataFrame | None = None
 ) -> DataFrame:
-    """Transactions of known status with their customer's current attributes and the product's category.
+    """The :func:`categorised` transactions with their customer's current attributes.
 
-    Unknown customers and products keep their row and fall back to what the transaction says.
+    An unknown customer keeps their rows, under the transaction's country.
     ``traffic`` is handed to :func:`~ledgerlake.operators.lookup.lookup`.
     """
     profiles = current_versions(customers).selectExpr("customer_id", "segment", "risk_rating", "country AS home")
-    categories = products.selectExpr("product_id", "category")
-    fact = silver.where("status_clean <> 'UNKNOWN'")
-    traffic = silver if traffic is None else traffic
-    for key, dimension in (("customer_id", profiles), ("product_id", categories)):
-        fact = lookup(fact, dimension, [key], spread_by="transaction_id", traffic=traffic)
-    return fact.selectExpr(
+    transactions = categorised(silver, products, traffic)
+    return lookup(transactions, profiles, ["customer_id"], spread_by="transaction_id", traffic=traffic).selectExpr(
         *_CARRIED,
         "coalesce(segment, 'Unknown') AS customer_segment",
         "coalesce(risk_rating, 'Unknown') AS customer_risk_rating",
         "coalesce(home, country) AS customer_country",
-        "coalesce(category, product_category) AS product_category",
+        "product_category",
         f"'{batch_date}' AS gold_batch_date",
     )

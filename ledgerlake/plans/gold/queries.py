@@ -45,12 +45,12 @@ def daily_summary_by_country(spark: SparkSession, data_dir: str, batch_date: dat
 
 def quarter_weekend_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How weekends differ from weekdays, per quarter and channel."""
-    return aggregates.weekend_kpi(open_layers(spark, data_dir).fact)
+    return aggregates.weekend_kpi(open_layers(spark, data_dir).activity)
 
 
 def customer_value_churn(spark: SparkSession, data_dir: str, today: date = BATCH_DATE) -> DataFrame:
     """Each customer's value tier by lifetime volume and churn risk by days of inactivity."""
-    return aggregates.customer_value(open_layers(spark, data_dir).fact, today)
+    return aggregates.customer_value(open_layers(spark, data_dir).activity, today)
 
 
 def top_customers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

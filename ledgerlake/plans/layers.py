@@ -11,7 +11,7 @@ from ledgerlake.defaults import BATCH_DATE
 from ledgerlake.lake import Lake
 from ledgerlake.plans.bronze.entities import current_products, customer_exports
 from ledgerlake.plans.customers.dimension import customer_history
-from ledgerlake.plans.gold.fact import build_fact
+from ledgerlake.plans.gold.fact import build_fact, categorised
 from ledgerlake.plans.silver.transactions import PROVENANCE_COLUMNS, refine
 from ledgerlake.schemas import EVENT_FIELDS, TRANSACTION_COLUMNS
 from ledgerlake.sources.inputs import read_input
@@ -59,6 +59,11 @@ class DerivedLayers:
     def fact(self) -> DataFrame:
         return build_fact(self.silver, self.customers, self.products, self._batch_date, self.raw_transactions)
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The fact rows for those who need no customer attribute, which spares the history and a large join."""
+        return categorised(self.silver, self.products, self.raw_transactions)
+
 
 class StoredLayers:
     """The same tables as the lake's jobs last published them, so that a report reads only its own columns."""
@@ -99,6 +104,10 @@ class StoredLayers:
     def fact(self) -> DataFrame:
         return self._lake.table("gold_fact_transactions").read()
 
+    @property
+    def activity(self) -> DataFrame:
+        return self.fact
+
 
 Layers = DerivedLayers | StoredLayers
 

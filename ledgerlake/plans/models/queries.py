@@ -26,18 +26,18 @@ def risk_flag_model(spark: SparkSession, data_dir: str, split: date = RISK_MODEL
 def churn_model(spark: SparkSession, data_dir: str, cut_off: date = CHURN_CUT_OFF) -> DataFrame:
     """Each customer's probability of going quiet for 90 days after ``cut_off``, and whether they did."""
     lake = Lake.scratch(spark)
-    churn.train_and_test(lake, open_layers(spark, data_dir).fact, cut_off)
+    churn.train_and_test(lake, open_layers(spark, data_dir).activity, cut_off)
     return lake.table("gold_churn_scores").read()
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str, today: date = BATCH_DATE) -> DataFrame:
     """Five customer groups found in the data, as an alternative to hand-set value tiers."""
-    return cluster_customers(customer_value(open_layers(spark, data_dir).fact, today))
+    return cluster_customers(customer_value(open_layers(spark, data_dir).activity, today))
 
 
 def daily_transactions_forecast(spark: SparkSession, data_dir: str, origin: date = FORECAST_ORIGIN) -> DataFrame:
     """Two weeks of expected transactions per category, beside the actual and last week's counts."""
-    return forecast_daily_counts(open_layers(spark, data_dir).fact, origin)
+    return forecast_daily_counts(open_layers(spark, data_dir).activity, origin)
 
 
 def event_anomaly_model(spark: SparkSession, data_dir: str, until: date = BATCH_DATE) -> DataFrame:

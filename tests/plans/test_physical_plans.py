@@ -44,3 +44,8 @@ def test_silver_shuffles_transactions_once_and_skips_their_free_text(spark, odd_
 
 def test_the_top_customers_are_cut_down_before_they_are_ranked(spark, odd_data):
     assert "row_number(), 10, Partial" in plan_of(ready_made_queries()["top_customers_by_segment"](spark, odd_data))
+
+
+@pytest.mark.parametrize("name", ["customer_value_churn", "quarter_weekend_kpi"])
+def test_a_report_without_customer_attributes_does_not_read_the_customers(spark, odd_data, name):
+    assert "customers_raw" not in plan_of(ready_made_queries()[name](spark, odd_data))
