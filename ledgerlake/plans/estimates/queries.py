@@ -1,4 +1,4 @@
-"""The estimates, run on a data folder."""
+"""The estimates, run on a data folder or a lake."""
 
 from __future__ import annotations
 

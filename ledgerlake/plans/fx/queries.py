@@ -1,4 +1,4 @@
-"""The exchange-rate jobs, run on a data folder."""
+"""The exchange-rate jobs, run on a data folder or a lake."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The data quality reports, run on a data folder."""
+"""The data quality reports, run on a data folder or a lake."""
 
 from __future__ import annotations
 

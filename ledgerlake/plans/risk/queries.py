@@ -1,4 +1,4 @@
-"""The risk monitoring jobs, run on a data folder."""
+"""The risk monitoring jobs, run on a data folder or a lake."""
 
 from __future__ import annotations
 
