@@ -1,3 +1,10 @@
 """Bronze, silver and gold tables for a retail bank's transactions, built with PySpark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run in tasks travel with those tasks, so that executors needn't have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,7 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import ledgerlake
+from ledgerlake import plans, streaming
 from ledgerlake.lake import Lake
 from ledgerlake.operators import compaction
 from ledgerlake.operators.expectations import QualityError
@@ -97,11 +97,11 @@ COMMANDS = {
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, by name."""
-    modules = pkgutil.walk_packages(ledgerlake.__path__, "ledgerlake.")
+    """The public functions of the batch and streaming ``queries`` modules, by name."""
     return {
         name: function
-        for module in modules
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith(".queries")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name and not name.startswith("_")

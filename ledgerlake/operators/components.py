@@ -7,6 +7,7 @@ shared folder, which cuts the lineage and lets the job survive lost executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,59 +37,67 @@ def shared_links(memberships: DataFrame, folder: str) -> DataFrame:
     return lookup(distinct, anchors, ["group"], spread_by="member").where("anchor IS NOT NULL")
 
 
-def label_components(links: DataFrame, folder: str, task_links: int) -> DataFrame:
-    """The components of :func:`shared_links`, readable as long as the workspace ``folder`` lasts.
+def label_components(links: DataFrame, folder: str, task_links: int = TASK_LINKS) -> DataFrame:
+    """The components of (``anchor``, ``member``) links, readable as long as the workspace ``folder`` lasts.
 
     Each pass merges every vertex into the least one within its reach, by a fresh pseudo-random
     order. That removes a constant share of the vertices on average, so even a long chain needs a
     logarithmic number of ever smaller passes (Bögeholz, Brand and Todor, "In-database connected
     component analysis", ICDE 2020). The labels are then handed back down through the passes.
     """
-    edges = materialize(links.selectExpr("anchor AS low", "member AS high").where("low <> high"), folder)
-    passes, remaining = [], True
+    proper = links.selectExpr("anchor AS low", "member AS high").where("low <> high")
+    edges, remaining = materialize_and_measure(proper, ["count(*)"], folder)
+    passes = []
     while remaining:
-        passes.append(materialize(_least_within_reach(edges, len(passes), task_links), folder))
+        filled = edges.coalesce(math.ceil(remaining / task_links))
+        passes.append(materialize(_least_within_reach(filled, len(passes), task_links), folder))
         edges, remaining = materialize_and_measure(_contract(edges, passes[-1]), ["count(*)"], folder)
-    labels = passes.pop()
+    labels = passes.pop() if passes else edges
     for parents in reversed(passes):
         followed = lookup(parents, labels.toDF("parent", "root"), ["parent"], spread_by="vertex")
         labels = materialize(followed.selectExpr("vertex", "coalesce(root, parent) AS parent"), folder)
     return labels.toDF("member", "component")
 
 
-def _least_within_reach(edges: DataFrame, seed: int, task_links: int) -> DataFrame:
-    """(``vertex``, ``parent``): the least vertex that some run of ``task_links`` edges connects it to."""
+def least_connected(low: np.ndarray, high: np.ndarray, vertex_count: int) -> np.ndarray:
+    """For each of the vertices ``0 .. vertex_count - 1``, the least one that one task's edges connect it to."""
+    root = np.arange(vertex_count)
+    while (root[low] != root[high]).any():
+        # Hook each edge's greater root onto its lesser one, then shorten the paths to the roots.
+        np.minimum.at(root, np.maximum(root[low], root[high]), np.minimum(root[low], root[high]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
-    # The helpers are nested so that Spark ships them whole, and executors needn't have the library.
-    def connect(run: pa.Table) -> pa.Table:
-        ends = pa.concat_tables(pa.table({"id": run[end], "draw": run[f"{end}_draw"]}) for end in ("low", "high"))
-        vertices = ends.group_by(["id", "draw"], use_threads=False).aggregate([]).sort_by("draw")
-        low, high = pc.index_in(ends["id"], vertices["id"]).to_numpy().reshape(2, -1)
-        root = np.arange(vertices.num_rows)
-        while (root[low] != root[high]).any():
-            # Hook each edge's greater root onto its lesser one, then shorten the paths to the roots.
-            np.minimum.at(root, np.maximum(root[low], root[high]), np.minimum(root[low], root[high]))
-            while (root != root[root]).any():
-                root = root[root]
-        return vertices.take(root).append_column("vertex", vertices["id"])
-
-    def connect_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, held = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, task_links):
-                run.append(batch.slice(start, task_links))
-                held += run[-1].num_rows
-                if held >= task_links:
-                    yield from connect(pa.Table.from_batches(run)).to_batches()
-                    run, held = [], 0
-        if run:
-            yield from connect(pa.Table.from_batches(run)).to_batches()
 
+def _least_within_reach(edges: DataFrame, seed: int, task_links: int) -> DataFrame:
+    """(``vertex``, ``parent``): the least vertex that some run of ``task_links`` edges connects it to."""
     drawn = edges.selectExpr("*", f"xxhash64({seed}, low) AS low_draw", f"xxhash64({seed}, high) AS high_draw")
-    offers = drawn.mapInArrow(connect_runs, drawn.selectExpr("low AS id", "low_draw AS draw", "high AS vertex").schema)
+    schema = drawn.selectExpr("low AS id", "low_draw AS draw", "high AS vertex").schema
+    offers = drawn.mapInArrow(lambda batches: _connect_runs(batches, task_links), schema)
     return offers.groupBy("vertex").agg(F.min_by("id", "draw").alias("parent"))
 
 
+def _connect_runs(batches: Iterator[pa.RecordBatch], task_links: int) -> Iterator[pa.RecordBatch]:
+    run, held = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, task_links):
+            run.append(batch.slice(start, task_links))
+            held += run[-1].num_rows
+            if held >= task_links:
+                yield from _connect(pa.Table.from_batches(run)).to_batches()
+                run, held = [], 0
+    if run:
+        yield from _connect(pa.Table.from_batches(run)).to_batches()
+
+
+def _connect(run: pa.Table) -> pa.Table:
+    ends = pa.concat_tables(pa.table({"id": run[end], "draw": run[f"{end}_draw"]}) for end in ("low", "high"))
+    vertices = ends.group_by(["id", "draw"], use_threads=False).aggregate([]).sort_by("draw")
+    low, high = pc.index_in(ends["id"], vertices["id"]).to_numpy().reshape(2, -1)
+    return vertices.take(least_connected(low, high, vertices.num_rows)).append_column("vertex", vertices["id"])
+
+
 def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """The edges that remain between different parents."""
     moved = edges
