@@ -13,7 +13,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ledgerlake.schemas import INPUT_SCHEMAS
 from ledgerlake.sql_statements import SqlStatements
 
 STATEMENTS = SqlStatements()
@@ -23,8 +22,8 @@ _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMEST
 
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{Path(data_dir) / name}.parquet'")
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
     return connection.sql(statement)
 
 
