@@ -1,8 +1,8 @@
 """Exact arithmetic on amounts that the tables store as doubles.
 
-Sums run in whole cents, which doubles add without error up to 90 trillion dollars. Totals are
-therefore the same however the rows are partitioned. Conversions round halves away from zero; only
-a result close to half a cent is worked out again in decimals, which are many times slower.
+Sums run in whole cents as 38-digit decimals, so totals are the same however many rows there are and
+however they are partitioned. Conversions round halves away from zero; only a result close to half a
+cent is worked out again in decimals, whose division is many times slower.
 """
 
 from __future__ import annotations
@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 
 def whole_cents(amount: str) -> str:
-    """SQL for the amount in cents. An absurdly large one counts 0, so that it can't blur the others' sum."""
-    return f"IF(abs({amount}) >= 1e12, 0D, rint(({amount}) * 100))"
+    """SQL for the amount in cents, as a decimal that Spark sums in 38 digits."""
+    return f"CAST({_cents(amount)} AS DECIMAL(28, 0))"
 
 
 def remainder(amount: str) -> str:
-    """SQL for what :func:`whole_cents` leaves out of the amount, which for an ordinary one is nothing."""
-    return f"(({amount}) - {whole_cents(amount)} / 100)"
+    """SQL for what :func:`whole_cents` leaves out: parts of a cent, or an amount whose cents overflow 64 bits."""
+    return f"(({amount}) - {_cents(amount)} / 100)"
 
 
 def from_parts(cents: str, rest: str) -> str:
     """SQL for the amount that a sum of :func:`whole_cents` and a sum of :func:`remainder` stand for."""
-    return f"({cents} / 100 + round({rest}, 10))"
+    return f"(DOUBLE({cents}) / 100 + round({rest}, 10))"
 
 
 def total(amount: str) -> Column:
@@ -73,6 +73,10 @@ def percentage(part: str, whole: str) -> Column:
     return F.expr(f"IF(({whole}) > 0, ((20000L * ({part}) + ({whole})) DIV (2L * ({whole}))) / 100, NULL)")
 
 
+def _cents(amount: str) -> str:
+    return f"coalesce(try_cast(rint(({amount}) * 100) AS BIGINT), 0)"
+
+
 def _total(amount: str) -> str:
     return from_parts(f"sum({whole_cents(amount)})", f"sum({remainder(amount)})")
 

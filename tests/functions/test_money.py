@@ -57,6 +57,12 @@ def test_a_total_is_exact_however_the_rows_are_partitioned(spark, partitions):
     assert rows.agg(money.total("a"), money.mean("a")).first() == (expected, expected / len(values))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_cents_still_count_while_a_total_is_beyond_the_precision_of_doubles(spark, partitions):
+    amount = "CASE WHEN id < 1000 THEN 9e11 WHEN id < 2000 THEN 0.01D ELSE -9e11 END AS a"
+    assert spark.range(3000, numPartitions=partitions).selectExpr(amount).agg(money.total("a")).first() == (10.0,)
+
+
 @pytest.mark.parametrize(
     ("values", "expected"),
     [([0.1, 0.2], 0.3), ([49999.995, 0.005], 50000.0), ([1e20, 0.07, -1e20], 0.07), ([1e308], 1e308), ([None], None)],
