@@ -3,39 +3,37 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.scratch import materialize_and_measure, small_frame, workspace
+from ledgerlake.sources.scratch import small_frame
 from ledgerlake.sources.tables import Table
 
-# A category gets a weight of its own from this share of the examples, which also bounds the model's size.
-MIN_CATEGORY_SHARE = 0.01
+# Every category has a weight, found by its hash. This many hashes per column bound the model's size.
+CATEGORY_SLOTS = 1 << 16
 
-# Numeric inputs are flags, shares and logarithms, for which training needs no finer steps than this.
-NUMBER_STEP = 0.125
+# The weights' prior is normal with this precision, which keeps those of rare categories near zero.
+PRIOR_PRECISION = 1.0
 
 # Probabilities closer than one part in this many count as tied in the area under the curve.
 _SCORE_BINS = 10_000
 
+_SCORECARD = "column string, category string, slot int, weight double"
+
 
 class Term(NamedTuple):
-    """A numeric column, one ``category`` of a text column, or with no column the intercept."""
+    """A numeric column, a text column's hash ``slot`` with a ``category`` in it, or with no column the intercept."""
 
     column: str | None
     category: str | None = None
-
-    def value(self) -> Column:
-        if self.column is None:
-            return F.lit(1.0)
-        value = F.col(self.column) if self.category is None else F.equal_null(self.column, F.lit(self.category))
-        return value.cast("double")
+    slot: int | None = None
 
 
 @dataclass(frozen=True)
@@ -46,16 +44,23 @@ class Scorecard:
 
     @classmethod
     def load(cls, table: Table) -> Scorecard:
-        return cls({Term(column, category): weight for column, category, weight in table.read().collect()})
+        return cls({Term(*term): weight for *term, weight in table.read().collect()})
 
     def store(self, table: Table) -> None:
         rows = [(*term, weight) for term, weight in self.weights.items()]
-        table.replace(small_frame(table.spark, rows, "column string, category string, weight double").coalesce(1))
+        table.replace(small_frame(table.spark, rows, _SCORECARD).coalesce(1))
 
     def probability(self) -> Column:
-        """The probability of label 1, as a built-in expression."""
-        log_odds = sum(term.value() * weight for term, weight in self.weights.items())
-        return 1 / (1 + F.exp(-log_odds))
+        """The probability of label 1, as a built-in expression. A null or unseen category weighs nothing."""
+        parts, by_slot = [], defaultdict(list)
+        for term, weight in self.weights.items():
+            if term.slot is None:
+                parts.append(F.col(term.column) * weight if term.column else F.lit(weight))
+            else:
+                by_slot[term.column].append(f"{term.slot}, {weight}D")
+        for column, entries in by_slot.items():
+            parts.append(F.expr(f"coalesce(try_element_at(map({', '.join(entries)}), {_slot(column)}), 0)"))
+        return 1 / (1 + F.exp(-sum(parts)))
 
 
 @dataclass(frozen=True)
@@ -71,20 +76,21 @@ class Quality:
 def fit(examples: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str] = ()) -> Scorecard:
     """Fit a 0/1 label. Without both classes the model predicts the one it saw, or 0.
 
-    The examples are read once and counted per distinct description, with the ``numbers`` rounded to
-    :data:`NUMBER_STEP`. The solver's many passes then go over those counts, however many rows there were.
+    All examples and all their categories take part, as sparse vectors.
     """
-    rounded = (F.expr(f"rint({name} / {NUMBER_STEP}D) * {NUMBER_STEP}D AS {name}") for name in numbers)
-    with workspace(examples.sparkSession) as folder:
-        counted, rows, positives = materialize_and_measure(
-            examples.groupBy(label, *rounded, *categories).count(), ["sum(count)", f"sum(count * {label})"], folder
-        )
-        if not positives or positives == rows:
-            return Scorecard({Term(None): math.inf if positives else -math.inf})
-        terms = [*map(Term, numbers), *_common_categories(counted, categories, MIN_CATEGORY_SHARE * rows)]
-        vectors = counted.withColumn("features", array_to_vector(F.array(*(term.value() for term in terms))))
-        solver = LogisticRegression(labelCol=label, weightCol="count", regParam=5 / (rows + 100), maxIter=30, tol=1e-4)
-        fitted = solver.fit(vectors)
+    rows, positives = examples.selectExpr("count(*)", f"sum({label})").first()
+    if not positives or positives == rows:
+        return Scorecard({Term(None): math.inf if positives else -math.inf})
+    terms, inputs = list(map(Term, numbers)), list(numbers)
+    if seen := _category_terms(examples, categories):
+        names = F.array_compact(F.array(*(F.expr(f"'{column}=' || {_slot(column)}") for column in categories)))
+        vocabulary = [f"{term.column}={term.slot}" for term in seen]
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "names", "flags")
+        examples = encoder.transform(examples.withColumn("names", names))
+        terms, inputs = terms + seen, [*inputs, "flags"]
+    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
+    solver = LogisticRegression(labelCol=label, regParam=PRIOR_PRECISION / rows, standardization=False, tol=1e-5)
+    fitted = solver.fit(vectors)
     weights = dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True))
     return Scorecard({Term(None): fitted.intercept, **weights})
 
@@ -109,9 +115,15 @@ def judge(scored: DataFrame, label: str, probability: str) -> Quality:
     return Quality(*measures.first())
 
 
-def _common_categories(counted: DataFrame, columns: Sequence[str], min_rows: float) -> list[Term]:
+def _slot(category: str) -> str:
+    return f"IF({category} IS NULL, NULL, INT(pmod(xxhash64({category}), {CATEGORY_SLOTS})))"
+
+
+def _category_terms(examples: DataFrame, columns: Sequence[str]) -> list[Term]:
+    """One term per slot in use, the most frequent first because Spark searches a map from its start."""
     if not columns:
         return []
-    cells = counted.unpivot("count", list(columns), "column", "category").dropna()
-    common = cells.groupBy("column", "category").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_rows)
-    return sorted(Term(column, category) for column, category, _ in common.collect())
+    cells = examples.unpivot([], list(columns), "column", "category").dropna().groupBy("column", "category").count()
+    slots = cells.groupBy("column", F.expr(f"{_slot('category')} AS slot"))
+    used = slots.agg(F.expr("-sum(count) AS rarity"), F.expr("min(category) AS category"))
+    return [Term(*term) for _, *term in sorted(used.select("rarity", *Term._fields).collect())]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,14 +12,25 @@ from pyspark.sql import functions as F
 
 from ledgerlake.sources.scratch import materialize
 
-# The weeks that the model learns from, and the weight that a week keeps for each week of its age.
-HISTORY_WEEKS = 26
+# The weight that a week keeps for each week of its age. Growth is fainter than the level and needs a longer memory.
 WEEKLY_DECAY = 0.85
+GROWTH_DECAY = 0.95
 
 # A category's own weekly pattern counts as much as the bank's once it rests on this many transactions.
 PATTERN_PRIOR = 2000
 
 
+class _BankModel(NamedTuple):
+    """Ages and growth are in weeks. ``day_scales`` make up for the weekdays that the oldest week lacks."""
+
+    newest_week: int = 0
+    total_weight: float = 1.0
+    mean_age: float = 0.0
+    growth: float = 0.0
+    pattern: Sequence[float] = (1 / 7,) * 7
+    day_scales: Sequence[float] = (1.0,) * 7
+
+
 def forecast_daily_counts(fact: DataFrame, origin: date, horizon_days: int = 14) -> DataFrame:
     """Forecast the days after ``origin`` for every category seen by then.
 
@@ -28,45 +41,48 @@ def forecast_daily_counts(fact: DataFrame, origin: date, horizon_days: int = 14)
     dated = fact.where("product_category IS NOT NULL AND transaction_date IS NOT NULL")
     ahead = F.expr(f"datediff(transaction_date, DATE'{origin}') AS ahead")
     counts = materialize(dated.groupBy("product_category", ahead).count())
-    history = counts.where("ahead <= 0").withColumns({"week": F.expr("-ahead DIV 7"), "day": F.expr("pmod(ahead, 7)")})
-    weeks, pattern, growth, centre = _bank_wide_model(history)
+    bank = _bank_wide_model(counts.where("ahead <= 0"))
 
-    weight = f"IF(ahead <= 0 AND -ahead DIV 7 < {weeks}, pow({WEEKLY_DECAY}, -ahead DIV 7), 0)"
+    weight = f"IF(ahead <= 0, pow({WEEKLY_DECAY}, -ahead DIV 7 - {bank.newest_week}), 0)"
+    by_day = [f"sum(IF(pmod(ahead, 7) = {day}, count * {weight}, 0)) * {bank.day_scales[day]}D" for day in range(7)]
     categories = counts.groupBy("product_category").agg(
         F.expr("min(ahead) AS first_seen"),
-        F.expr(f"sum(count * {weight}) AS weighted"),
-        F.array(*(F.expr(f"sum(IF(pmod(ahead, 7) = {day}, count * {weight}, 0))") for day in range(7))).alias("by_day"),
+        F.expr(" + ".join(by_day)).alias("weighted"),
+        F.array(*map(F.expr, by_day)).alias("by_day"),
         F.array(*(F.expr(f"sum(IF(ahead = {day}, count, 0))") for day in range(-6, horizon_days + 1))).alias("counts"),
     )
     days = categories.where("first_seen <= 0").selectExpr("*", f"explode(sequence(1, {horizon_days})) AS ahead")
-    level = f"weighted / {sum(WEEKLY_DECAY**week for week in range(weeks))}D"
     share = f"(by_day[ahead % 7] + {PATTERN_PRIOR} * pattern[ahead % 7]) / (weighted + {PATTERN_PRIOR})"
-    trend = f"greatest(1 + {growth}D * ({centre}D + (ahead + 6) DIV 7), 0)"
-    return days.withColumn("pattern", F.lit(pattern)).selectExpr(
+    trend = f"greatest(1 + {bank.growth}D * ({bank.mean_age}D + (ahead + 6) DIV 7), 0)"
+    return days.withColumn("pattern", F.lit(list(bank.pattern))).selectExpr(
         "product_category",
         f"DATE'{origin}' + ahead AS forecast_date",
         "counts[ahead + 6] AS actual_txns",
         "counts[(ahead - 1) % 7] AS baseline_txns",
-        f"{level} * {share} * {trend} AS forecast_txns",
+        f"weighted / {bank.total_weight}D * {share} * {trend} AS forecast_txns",
     )
 
 
-def _bank_wide_model(history: DataFrame) -> tuple[int, list[float], float, float]:
-    """The whole weeks on record, the weekday shares, the weekly growth and the weeks' mean age.
+def _bank_wide_model(history: DataFrame) -> _BankModel:
+    """Fit the bank's totals of all days on record; the calendar bounds their number.
 
-    They are fitted to the bank's total per day. Older days are folded into one extra week, which
-    only shows that the record reaches that far.
+    A week without any transaction is a gap in the record. The oldest week counts from its first transaction on.
     """
-    totals = history.groupBy(F.least("week", F.lit(HISTORY_WEEKS)).alias("week"), "day").sum("count").collect()
-    weeks = max(1, max((week for week, _, _ in totals), default=0))
-    grid = np.zeros((HISTORY_WEEKS + 1, 7))
-    for week, day, count in totals:
-        grid[week, day] = count
-    ages = np.arange(weeks)
-    weights, weekly = WEEKLY_DECAY**ages, grid[:weeks].sum(axis=1)
-    centre = float(np.average(ages, weights=weights))
-    if not weekly.any():
-        return weeks, [1 / 7] * 7, 0.0, centre
-    pattern = weights @ grid[:weeks] / (weights @ weekly)
-    slope = np.polyfit(-ages, weekly, 1)[0] if weeks >= 4 else 0.0
-    return weeks, pattern.tolist(), float(slope / np.average(weekly, weights=weights)), centre
+    totals = history.groupBy("ahead").sum("count").collect()
+    if not totals:
+        return _BankModel()
+    ahead, counts = np.array(totals).T
+    ages, rows = np.unique(-ahead // 7, return_inverse=True)
+    grid = np.zeros((len(ages), 7))
+    grid[rows, ahead % 7] = counts
+    recorded = -7 * ages[:, None] - (-np.arange(7) % 7) >= ahead.min()
+    weights = WEEKLY_DECAY ** (ages - ages[0])
+    day_scales = np.divide(weights.sum(), weights @ recorded, out=np.zeros(7), where=recorded.any(axis=0))
+    daily = weights @ grid * day_scales / weights.sum()
+    pattern, slope = daily / daily.sum(), 0.0
+    coverage = np.maximum(recorded @ pattern, 1e-9)
+    if len(ages) >= 4:
+        reliance = np.sqrt(GROWTH_DECAY ** (ages - ages[0]) * coverage)
+        slope = np.polyfit(-ages, grid.sum(axis=1) / coverage, 1, w=reliance)[0]
+    mean_age = np.average(ages, weights=weights * coverage)
+    return _BankModel(ages[0], weights.sum(), mean_age, slope / daily.sum(), pattern.tolist(), day_scales.tolist())

@@ -73,6 +73,16 @@ def test_without_both_classes_the_one_seen_is_predicted(spark, labels, expected)
     assert spark.range(1).select(model.probability()).first()[0] == expected
 
 
+def test_rare_categories_and_small_differences_are_learned(spark):
+    rare = [(1, 0.0, "fraud prone"), (0, 0.0, "safe")] * 20
+    usual = [(number % 2, 0.05 * (number % 2), "usual") for number in range(20_000)]
+    examples = small_frame(spark, rare + usual, "label int, x double, kind string")
+    model = classifier.fit(examples, "label", ["x"], ["kind"])
+    scores = rows_of(examples.select("kind", "label", model.probability()).distinct())
+    prone, safe, usual_zero, usual_one = (score for *_, score in scores)
+    assert prone > 5 * safe and usual_one > usual_zero + 0.3
+
+
 def test_churn_is_predicted_from_before_the_cut_off_alone(lake, fact, exact_fact):
     churn.train_and_test(lake, fact, CHURN_CUT_OFF)
     scores = lake.table("gold_churn_scores").read().toPandas().set_index("customer_id")
@@ -153,6 +163,17 @@ def test_a_steady_weekly_pattern_is_continued_exactly(spark):
     assert counts == [(weekday,) * 4 for weekday in range(7) for _ in range(2)]
 
 
+def test_the_oldest_week_of_a_year_counts_in_the_forecast(spark):
+    days = [FORECAST_ORIGIN - timedelta(days=age) for age in range(360)]
+
+    def forecast(dates: list[date]) -> list[float]:
+        fact = small_frame(spark, [("Cards", day) for day in dates], "product_category string, transaction_date date")
+        return values_of(forecast_daily_counts(fact, FORECAST_ORIGIN), "forecast_txns")
+
+    assert forecast(days) == pytest.approx([1.0] * 14)
+    assert all(0.9 < value < 0.999 for value in forecast(days + days[-3:] * 3))
+
+
 def test_a_taken_over_account_stands_out_from_its_habits(spark, lake):
     chance = random.Random(5)
 
