@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions.json_text import read_json_number, read_object
+from ledgerlake.functions.json_text import quote_numbers, read_json_number, read_object
 from ledgerlake.functions.parsing import read_event_time
 from ledgerlake.lake import Lake
 from ledgerlake.schemas import EVENT_FIELDS, ddl
@@ -22,7 +22,8 @@ _REJECTION = """
 
 def _parsed(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     lenient = ddl({name: "string" if kind == "string" else "variant" for name, kind in fields.items()})
-    parsed = lines.where("trim(line) <> ''").withColumn("event", read_object("line", lenient))
+    text = quote_numbers("line", [name for name, kind in fields.items() if kind == "string"])
+    parsed = lines.where("trim(line) <> ''").withColumn("event", read_object(text, lenient))
     return parsed.withColumn("reason", F.expr(_REJECTION))
 
 

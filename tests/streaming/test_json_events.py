@@ -19,6 +19,7 @@ def lines(spark, texts):
 def test_each_rejected_line_has_its_first_reason(spark):
     valid = f"{{{IDS}}}"
     damaged = [valid[:-1], f"{valid} x", valid * 2, f"{valid},{valid}", f"[{valid}]", valid.replace('"', "'")]
+    damaged += [f"{valid},{{}}] trailing", f'{valid},{{"_end": "guess"}}]', f'{{{IDS}, "channel": 01}}']
     reasons = dict.fromkeys([*damaged, f'{{{IDS}, "amount": NaN}}', "42", "null"], "malformed_json")
     reasons |= {
         "{}": "missing_event_id",
@@ -44,6 +45,14 @@ def test_a_wrongly_typed_field_costs_only_itself(spark):
     assert rows_of(events, "amount", "risk_flag", "channel") == in_order(expected.values())
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1e3", "12345678901234567890.10", "-0", "1.50E-2"]
+    texts = [f'{{"{key}" : {number} , {IDS}}}' for number in numbers for key in ("channel", "cha\\u006Enel")]
+    quoting = f'{{{IDS}, "channel": "\\"channel\\": 1,"}}'
+    events = accepted_events(lines(spark, [*texts, quoting]))
+    assert rows_of(events, "channel") == in_order([text] for text in [*numbers, *numbers, '"channel": 1,'])
+
+
 def test_the_table_gains_columns_without_rewriting_earlier_rows(spark, lake, tmp_path):
     table = lake.stream_table("bronze_events")
     land_lines(tmp_path / "1.json", f'{{{IDS}, "risk_flag": 1}}')
