@@ -12,9 +12,11 @@ part 0 begins with the header.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,30 +47,46 @@ QUOTED_CSV = FileFormat(
     },
 )
 
+# The first and the last batch date of the files to read.
+DateRange = tuple[date, date]
+ALL_DATES = (date.min, date.max)
 
-def read_csv_records(spark: SparkSession, folder: str, columns: Sequence[str], batch_date: date) -> DataFrame:
-    """One row per line of the landed CSV files, headers and blank lines aside, all as text.
+_QUOTED_TEXT = r'(?:\\"|[^"])*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT})?[^,]*'
 
-    A line with the wrong number of fields has its text in ``corrupt_record``. ``source_file`` and
-    ``file_date`` tell where it came from; an undated file counts for ``batch_date``.
+
+def dated_within(column: str, dates: DateRange) -> str:
+    """The SQL condition that a date lies in a range."""
+    return f"{column} BETWEEN DATE'{dates[0]}' AND DATE'{dates[1]}'"
+
+
+def read_csv_records(
+    spark: SparkSession, folder: str, columns: Sequence[str], batch_date: date, file_dates: DateRange = ALL_DATES
+) -> DataFrame:
+    """One row per line of the landed CSV files of some ``file_dates``, headers and lines of spaces aside, as text.
+
+    A line with the wrong number of fields, however many, has its text in ``corrupt_record``. An
+    unclosed quote runs to the line's end. ``source_file`` and ``file_date`` tell where a line came
+    from; an undated file counts for ``batch_date``.
+
+    Spark's CSV reader isn't used, as it raises on very wide lines and skips those that hold only tabs.
     """
-    # With column pruning on, Spark doesn't count a line's fields and misses corrupt records.
-    options = CSV_DIALECT | {"columnNameOfCorruptRecord": "corrupt_record", "columnPruning": "false"}
-    fields = [*columns, "corrupt_record"]
-    reader = spark.read.schema(ddl(as_text(fields))).options(**options)
-    records = _with_origin(reader.csv(escape_glob(folder)), batch_date)
-    if Folder(spark, folder).count("part=[1-9]*"):
-        continued = _with_origin(reader.option("header", "false").csv(escape_glob(folder)), batch_date)
-        records = records.where("part = 0").unionByName(continued.where("part > 0"))
-    # Spark refuses to read the corrupt column alone, so it is made to depend on the first field as well.
-    corrupt = f"corrupt_record || coalesce(left({quoted(columns[0])}, 0), '') AS corrupt_record"
-    return records.selectExpr(*map(quoted, columns), corrupt, "source_file", "file_date")
+    lines = _with_origin(spark.read.text(escape_glob(folder), lineSep="\n"), batch_date)
+    records = _without_headers(lines.where(dated_within("file_date", file_dates)))
+    header = spark.read.text(_first_parts(spark, folder), lineSep="\n", recursiveFileLookup=True).first()
+    if header and header.value.endswith("\r"):
+        records = records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    split = f"""IF(contains(line, '"'), regexp_extract_all(',' || line, r',({_FIELD})'), split(line, ','))"""
+    # As a generator, the split isn't repeated in every filter that uses a field.
+    parsed = records.where("trim(line) <> ''").withColumn("fields", F.expr(f"explode(array({split}))"))
+    values = (f"{_value(f'get(fields, {place})')} AS {quoted(name)}" for place, name in enumerate(columns))
+    corrupt = f"IF(size(fields) = {len(columns)}, NULL, line) AS corrupt_record"
+    return parsed.selectExpr(*values, corrupt, "source_file", "file_date")
 
 
 def read_csv_header(spark: SparkSession, folder: str) -> list[str]:
     """The column names of a folder whose CSV files all have the same header."""
-    first_parts = f"{folder}/part=0" if Folder(spark, folder).count("part=0") else folder
-    return spark.read.options(**CSV_DIALECT, recursiveFileLookup=True).csv(escape_glob(first_parts)).columns
+    return spark.read.options(**CSV_DIALECT, recursiveFileLookup=True).csv(_first_parts(spark, folder)).columns
 
 
 def read_csv_export(
@@ -101,6 +119,33 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", F.col("length").alias("size_bytes"), _source_file(files).alias("source_file"))
 
 
+def _first_parts(spark: SparkSession, folder: str) -> str:
+    return escape_glob(f"{folder}/part=0" if Folder(spark, folder).count("part=0") else folder)
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop each file's first line. Text sources don't number their rows, but a task reads a file's lines in order."""
+
+    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            files = batch["opened_file"].to_numpy()
+            is_header = (files != 0) & (files != np.append(previous, files[:-1]))
+            previous = files[-1]
+            yield batch.drop_columns("opened_file").filter(~is_header)
+
+    at_start = "_metadata.file_block_start = 0" + (" AND part = 0" if "part" in lines.columns else "")
+    opened = f"IF({at_start}, xxhash64(_metadata.file_path) | 1, 0) AS opened_file"
+    marked = lines.selectExpr("value AS line", "source_file", "file_date", opened)
+    return marked.mapInArrow(drop_first_lines, marked.drop("opened_file").schema)
+
+
+def _value(field: str) -> str:
+    """SQL for a field without its enclosing quotes and their escapes, or null if that leaves nothing."""
+    unquoted = rf"""replace(regexp_replace({field}, r'^"({_QUOTED_TEXT})"?\z', '$1'), r'\"', '"')"""
+    return f"""IF({field} IN ('', '"', '""'), NULL, IF(startswith({field}, '"'), {unquoted}, {field}))"""
+
+
 def _source_file(rows: DataFrame) -> Column:
     if "file_name" in rows.columns:
         return F.expr("STRING(file_name)")

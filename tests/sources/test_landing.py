@@ -19,6 +19,23 @@ def test_lines_with_another_number_of_fields_are_corrupt(spark, tmp_path):
     assert sorted(values_of(records.where("corrupt_record IS NOT NULL"), "corrupt_record")) == sorted(corrupt)
 
 
+def test_no_line_is_too_wide_and_only_line_feeds_end_one(spark, tmp_path):
+    corrupt = [",".join("x" * 30_000), ",".join(['"x"'] * 30_000), "\t", "\r"]
+    land_lines(tmp_path / "f.csv", "a,b,c", '1,"x\ry",3', *corrupt)
+    records = read_csv_records(spark, str(tmp_path), ["a", "b", "c"], DAY)
+    assert rows_of(records.where("corrupt_record IS NULL"), "a", "b", "c") == [("1", "x\ry", "3")]
+    assert sorted(values_of(records.where("corrupt_record IS NOT NULL"), "corrupt_record")) == sorted(corrupt)
+
+
+def test_files_with_windows_line_ends_are_split_among_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    for name in ("f.csv", "g.csv"):
+        land_lines(tmp_path / name, "n\r", *(f"{number}\r" for number in range(300)))
+    numbers = values_of(read_csv_records(spark, str(tmp_path), ["n"], DAY), "n")
+    assert sorted(numbers) == sorted(str(number) for number in [*range(300)] * 2)
+
+
 def test_a_file_is_dated_by_its_name_or_else_by_the_batch(spark, tmp_path):
     land_lines(tmp_path / "ledger 100%+é_2023-12-31.csv", "a", "1")
     land_lines(tmp_path / "undated.csv", "a", "2")
