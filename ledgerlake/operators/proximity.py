@@ -1,102 +1,99 @@
 """Distances from a set of origins, among members that are linked by belonging to the same group.
 
-Joins advance the search one link at a time and remove what it has passed. A crowded group is
-crossed within a few steps, and the rest of the graph falls apart into small components. Those are
-finished inside the tasks, so that a long chain doesn't cost a Spark job per link.
+Members and groups are the vertices, so a crowded group's pairs are never listed. A junction is an
+origin or a vertex with more than two links. Pointer doubling first follows every chain of other
+vertices to its end, in a logarithmic number of passes. The search then runs over the weighted edges
+between junctions, which are stored once, and each step joins only the junctions that have just
+improved. At last every member takes the best offer from the ends of its chains.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.components import TASK_LINKS, label_components, shared_links
+from ledgerlake.operators.components import shared_links
 from ledgerlake.operators.lookup import lookup
-from ledgerlake.session import shuffle_partitions
-from ledgerlake.sources.scratch import materialize, materialize_and_measure, scratch_folder, workspace
+from ledgerlake.sources.scratch import materialize, materialize_and_measure, workspace
 from ledgerlake.sources.tables import Table
 
-# The steps taken by joins before looking for small components. They double as long as a large one is left.
-FIRST_STEPS = 2
+_MEMBER = "named_struct('is_group', false, 'id', member)"
+_GROUP = "named_struct('is_group', true, 'id', group)"
 
 
-def nearest_origins(memberships: DataFrame, origins: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """(``member``, ``hops``, ``origin``) for the ``origins``' members and everyone they can reach.
 
-    ``memberships`` has (``member``, ``group``) rows. ``origin`` is the least origin at the least
-    distance. A component is small if it has at most ``task_links`` links.
+    ``memberships`` has (``member``, ``group``) rows, both of one type. ``origin`` is the least
+    origin at the least distance.
     """
-    spark = memberships.sparkSession
-    reached = Table(spark, scratch_folder(spark))
-    seeds = origins.select("member").dropna().distinct().selectExpr("member", "0 AS hops", "member AS origin")
-    frontier, steps = reached.read_back(reached.append(seeds)), FIRST_STEPS
-    is_small = f"size <= {task_links}"
-    with workspace(spark) as folder:
-        links = materialize(shared_links(memberships, folder), folder)
-        while True:
-            for _ in range(steps):
-                links, arrivals = _step(links, frontier, folder)
-                added = reached.append(arrivals)
-                if not added.row_count:
-                    return reached.read()
-                frontier = reached.read_back(added)
-            sized, small_links, large_links = materialize_and_measure(
-                _reachable(links, frontier, folder, task_links),
-                [f"count_if({is_small})", f"count_if(NOT {is_small})"],
-                folder,
-            )
-            searches = max(shuffle_partitions(spark), math.ceil(small_links / task_links))
-            reached.append(_search_components(sized.where(is_small), searches))
-            if not large_links:
-                return reached.read()
-            links, steps = sized.where(f"NOT {is_small}").select("member", "group"), 2 * steps
-
-
-def _step(links: DataFrame, frontier: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The links without the frontier's members, and the members one link beyond those."""
-    groups = _pass_on(links, frontier, "member", "group").withColumn("hops", F.col("hops") + 1)
-    unreached = lookup(links, frontier, ["member"], spread_by="group").where("origin IS NULL")
-    remaining = materialize(unreached.select("member", "group"), folder)
-    return remaining, _pass_on(remaining, groups, "group", "member")
-
-
-def _pass_on(links: DataFrame, holders: DataFrame, source: str, target: str) -> DataFrame:
-    """Hand each holder's hops and origin along its links, keeping the least origin that a target receives."""
-    offers = lookup(links, holders, [source], spread_by=target).where("origin IS NOT NULL")
-    return offers.groupBy(target).agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"))
-
-
-def _reachable(memberships: DataFrame, frontier: DataFrame, folder: str, task_links: int) -> DataFrame:
-    """The links of the components that the frontier is in, with its columns and the component's ``size``."""
-    links = materialize(shared_links(memberships, folder), folder)
-    labelled = lookup(links, label_components(links, folder, task_links), ["member"], spread_by="group")
-    labelled = materialize(lookup(labelled, frontier, ["member"], spread_by="group", traffic=links), folder)
-    sizes = labelled.groupBy("component").agg(F.expr("IF(count(origin) > 0, count(*), NULL) AS size")).dropna()
-    return lookup(labelled, sizes, ["component"]).where("size IS NOT NULL")
-
-
-def _search_components(links: DataFrame, searches: int) -> DataFrame:
-    """The members beyond the frontier, by breadth-first searches that each take a share of the components."""
-
-    def search(share: pa.Table) -> pa.Table:
-        groups_of, members_of = defaultdict(list), defaultdict(list)
-        for member, group in zip(share["member"].to_pylist(), share["group"].to_pylist(), strict=True):
-            groups_of[member].append(group)
-            members_of[group].append(member)
-        # A queue that starts in order of origin stays so at every distance: the least origin arrives first.
-        frontier = share.select(["member", "hops", "origin"]).drop_null().sort_by("origin")
-        visits = {visit["member"]: visit for visit in frontier.to_pylist()}
-        queue, seen = list(visits.values()), set(visits)
-        for visit in queue:
-            for group in groups_of[visit["member"]]:
-                for member in set(members_of.pop(group, ())) - seen:
-                    seen.add(member)
-                    queue.append({"member": member, "hops": visit["hops"] + 1, "origin": visit["origin"]})
-        return pa.Table.from_pylist(queue[len(visits) :], frontier.schema)
-
-    shares = links.withColumn("share", F.expr(f"pmod(xxhash64(component), {searches})")).groupBy("share")
-    return shares.applyInArrow(search, links.select("member", "hops", "origin").schema)
+    with workspace(memberships.sparkSession) as folder:
+        starts = origins.select("member").dropna().distinct()
+        own_way = "named_struct('distance', 0, 'origin', member) AS way"
+        seeds = materialize(starts.selectExpr(f"{_MEMBER} AS vertex", own_way), folder)
+        routes = materialize(_routes_to_junctions(shared_links(memberships, folder), seeds, folder), folder)
+        edges = routes.where("from_junction AND vertex <> junction").groupBy("vertex", "junction")
+        known = _search(materialize(edges.agg(F.min("length").alias("length")), folder), seeds, folder)
+        offers = _offers(routes.where("NOT from_junction AND NOT vertex.is_group"), known)
+        reached = offers.unionByName(known.where("NOT vertex.is_group"))
+        return materialize(reached.selectExpr("vertex.id AS member", "INT(way.distance / 2) AS hops", "way.origin"))
+
+
+def _routes_to_junctions(links: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
+    """For each link of each ``vertex``, the first ``junction`` that it leads to and the ``length`` of the way."""
+    routes, passes = _single_steps(links, seeds, folder), []
+    while True:
+        routes, count, under_way = materialize_and_measure(routes, ["count(*)", "count(onward)"], folder)
+        passes.append(routes.where("onward IS NULL"))
+        finished, unfinished = reduce(DataFrame.unionByName, passes), routes.where("onward IS NOT NULL")
+        # Every pass finishes some route of a chain that has an end. What is left without that runs in circles.
+        if under_way in (0, count):
+            return finished.selectExpr("vertex", "from_junction", "length", "reached AS junction").dropna()
+        sequels = finished.unionByName(unfinished).where("NOT from_junction").selectExpr(
+            "vertex AS reached", "via AS onward", "struct(length, reached, onward) AS sequel"
+        )
+        routes = unfinished.join(sequels, ["reached", "onward"]).selectExpr(
+            "vertex", "via", "from_junction", "length + sequel.length AS length", "sequel.reached", "sequel.onward"
+        )
+
+
+def _single_steps(links: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
+    """The routes of one link, from ``vertex`` ``via`` a neighbour.
+
+    ``reached`` is that neighbour unless it is a dead end, and ``onward`` is its other neighbour in a chain.
+    """
+    directions = f"stack(2, {_MEMBER}, {_GROUP}, {_GROUP}, {_MEMBER}) AS (vertex, via)"
+    steps = materialize(links.selectExpr(directions), folder)
+    # An origin counts as three more links, which makes it a junction.
+    ends = steps.selectExpr("*", "1 AS links").unionByName(seeds.selectExpr("vertex", "3 AS links"), True)
+    measures = (F.sum("links").alias("links"), F.min("via").alias("one"), F.max("via").alias("other"))
+    shapes = materialize(ends.groupBy("vertex").agg(*measures), folder)
+    marked = lookup(steps, shapes.selectExpr("vertex", "links > 2 AS from_junction"), ["vertex"], "via")
+    return lookup(marked, shapes.withColumnRenamed("vertex", "via"), ["via"], "vertex", traffic=steps).selectExpr(
+        "vertex",
+        "via",
+        "from_junction",
+        "1 AS length",
+        "IF(links > 1, via, NULL) AS reached",
+        "IF(links = 2, IF(one = vertex, other, one), NULL) AS onward",
+    )
+
+
+def _search(edges: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
+    """The best ``way`` to each junction that can be reached."""
+    found = Table(edges.sparkSession, f"{folder}/found")
+    improved = found.append(seeds)
+    while improved.row_count:
+        offers = _offers(edges, found.read_back(improved))
+        no_better = F.expr("vertex = known_vertex AND known_way <= way")
+        improved = found.append(offers.join(found.read().toDF("known_vertex", "known_way"), no_better, "left_anti"))
+    return materialize(found.read().groupBy("vertex").agg(F.min("way").alias("way")), folder)
+
+
+def _offers(routes: DataFrame, junctions: DataFrame) -> DataFrame:
+    """The best ``way`` that each ``vertex`` gets along its routes from the given junctions."""
+    offered = lookup(routes, junctions.toDF("junction", "way"), ["junction"], "vertex").where("way IS NOT NULL")
+    longer = "named_struct('distance', way.distance + length, 'origin', way.origin)"
+    return offered.groupBy("vertex").agg(F.expr(f"min({longer}) AS way"))

@@ -42,11 +42,14 @@ def test_components_are_what_a_search_reaches(spark, memberships, task_links):
     assert set(map(frozenset, found.values())) == {members for members in expected if len(members) > 1}
 
 
-@pytest.mark.parametrize("task_links", [TASK_LINKS, 16])
-def test_everyone_gets_the_least_of_their_nearest_origins(spark, memberships, task_links):
-    origins = ["chain00", "chain12", "crowd7", "crowd30", "é1", "é2", "é3", "x", "unlisted"]
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_everyone_gets_the_least_of_their_nearest_origins(spark, configure, memberships, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    for ring in ("lonely", "visited"):
+        memberships += [(f"{ring}{(place + step) % 5}", f"{ring} {place}") for place in range(5) for step in (0, 1)]
+    origins = ["chain00", "chain12", "crowd7", "crowd30", "é1", "é2", "é3", "x", "unlisted", "visited0"]
     starts = small_frame(spark, [(origin,) for origin in [*origins, "é1", None]], "member string")
-    found = nearest_origins(small_frame(spark, memberships, SCHEMA), starts, task_links)
+    found = nearest_origins(small_frame(spark, memberships, SCHEMA), starts)
     assert rows_of(found) == in_order((member, *way) for member, way in search(memberships, origins).items())
 
 
