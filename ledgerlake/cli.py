@@ -8,34 +8,39 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import ledgerlake
 from ledgerlake import plans, streaming
 from ledgerlake.lake import Lake
 from ledgerlake.operators import compaction
 from ledgerlake.operators.expectations import QualityError
-from ledgerlake.plans.flows.medallion import Batch, merge_batch, run_batch
+from ledgerlake.plans.bronze.entities import stored_rates
+from ledgerlake.plans.flows import gated
+from ledgerlake.plans.flows.medallion import Batch, CustomerDatabase, merge_batch, run_batch
+from ledgerlake.plans.ingest.extracts import CRM_CHANGES
 from ledgerlake.plans.ingest.sources import ingest_sources, read_config, source_readers
 from ledgerlake.plans.silver.jobs import CLUSTER_BY
+from ledgerlake.schemas import INPUT_SCHEMAS
 from ledgerlake.session import build_session
 from ledgerlake.sources.database import Database
-from ledgerlake.sources.filesystem import Folder
-from ledgerlake.streaming import unified
+from ledgerlake.sources.filesystem import Folder, escape_glob
 from ledgerlake.streaming.layer import run_streaming_layer
 from ledgerlake.streaming.monitors import MONITORS, run_monitors
+from ledgerlake.streaming.recovery import recover_lost_events
 
 PREVIEW_ROWS = 20
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy every active source of a configuration file into bronze."""
-    run_time = options.run_time or datetime.now(UTC).replace(tzinfo=None)
-    database = Database(**json.loads(options.database.read_text("utf-8"))) if options.database else None
-    readers = source_readers(spark, database, options.landing, run_time.date())
+    run_time = _run_time(options)
+    readers = source_readers(spark, _database(options), options.landing, run_time.date())
     outcomes = ingest_sources(_lake(spark, options), read_config(spark, options.config), readers, run_time)
     outcomes.show(outcomes.count(), truncate=False)
     if failed := outcomes.where("status = 'FAILED'").count():
@@ -44,18 +49,34 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def batch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take landed files through bronze and silver to gold, or resume a run that failed."""
-    run = Batch(_lake(spark, options), options.landing, options.batch_date, options.strict)
-    run_batch(run, resume=not options.start_over)
+    run_batch(replace(_batch(spark, options), strict=options.strict), resume=not options.start_over)
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge one day's landed transactions into silver and redo the days of gold that they change."""
-    merge_batch(Batch(_lake(spark, options), options.landing, options.batch_date))
+    """Take one more day's files, rate answers and CRM changes to gold, redoing only the days that they change."""
+    day = replace(_batch(spark, options), file_dates=(options.since or options.batch_date, options.batch_date))
+    if database := _database(options):
+        day = replace(day, crm=CustomerDatabase(database.read(spark, CRM_CHANGES.source), _run_time(options)))
+    merge_batch(day)
+
+
+def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild silver transactions and gold from bronze under quality rules that can hold a table back."""
+    lake = _lake(spark, options)
+    outcomes = gated.refresh(lake, gated.silver_to_gold(options.batch_date), {"bronze_fx_rates": stored_rates(lake)})
+    outcomes.drop("built_from", "rules").show(truncate=False)
+    if failed := [row.table_name for row in outcomes.where("status = 'FAILED'").collect()]:
+        raise QualityError(f"held back: {', '.join(failed)}")
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the newly landed events, raise alerts and refresh the hourly KPIs."""
-    run_streaming_layer(_lake(spark, options), f"{options.landing}/events", options.batch_date).show(truncate=False)
+    run_streaming_layer(_lake(spark, options), f"{options.landing}/events", options.batch_date)
+
+
+def recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Correct the hours of the monitor recoverable-hours for the events that came after they had closed."""
+    print(f"{recover_lost_events(_lake(spark, options))} hourly groups corrected")
 
 
 def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,8 +93,6 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement over the lake's tables, which are named ledgerlake.<table>."""
     lake = _lake(spark, options)
     lake.register_all()
-    if unified.has_both_sides(lake):
-        unified.create_view(lake)
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -86,9 +105,11 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 # Each command with the arguments that it takes.
 COMMANDS = {
     ingest: ("--lake", "--landing", "--config", "--database", "--run-time"),
-    batch: ("--lake", "--landing", "--batch-date", "--strict", "--start-over"),
-    merge: ("--lake", "--landing", "--batch-date"),
+    batch: ("--lake", "--landing", "--batch-date", "--strict", "--start-over", "--single-line-exports"),
+    merge: ("--lake", "--landing", "--batch-date", "--since", "--database", "--run-time", "--single-line-exports"),
+    refresh: ("--lake", "--batch-date"),
     stream: ("--lake", "--landing", "--batch-date"),
+    recover: ("--lake",),
     monitor: ("monitors", "--lake", "--landing", "--every"),
     compact: ("--lake", "--table", "--cluster-by"),
     sql: ("statement", "--lake", "--output"),
@@ -116,6 +137,8 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         "--batch-date": {"required": True, "type": date.fromisoformat, "help": "yyyy-mm-dd"},
         "--strict": {"action": "store_true", "help": "stop if silver fails a check"},
         "--start-over": {"action": "store_true", "help": "redo a failed run's finished steps, as for corrected files"},
+        "--single-line-exports": {"action": "store_true", "help": "no value holds a line break: split large exports"},
+        "--since": {"type": date.fromisoformat, "help": "also take the late or corrected files from this date on"},
         "--config": {"required": True, "help": "CSV file with one row per source"},
         "--database": {"type": Path, "help": "JSON file with the JDBC url, options and split_columns"},
         "--run-time": {"type": datetime.fromisoformat, "help": "upper bound of the extracts in UTC; default: now"},
@@ -156,6 +179,23 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, Folder(spark, options.lake).uri())
 
 
+def _batch(spark: SparkSession, options: argparse.Namespace) -> Batch:
+    """The run on the landing area, with the rate service's answers if any have landed as JSON lines."""
+    answers = None
+    if Folder(spark, options.landing).count("fx_responses"):
+        answers = spark.read.json(f"{escape_glob(options.landing)}/fx_responses", INPUT_SCHEMAS["fx_responses"])
+    lake, multi_line = _lake(spark, options), not options.single_line_exports
+    return Batch(lake, options.landing, options.batch_date, rate_answers=answers, multi_line_exports=multi_line)
+
+
+def _database(options: argparse.Namespace) -> Database | None:
+    return Database(**json.loads(options.database.read_text("utf-8"))) if options.database else None
+
+
+def _run_time(options: argparse.Namespace) -> datetime:
+    return options.run_time or datetime.now(UTC).replace(tzinfo=None)
+
+
 def _query_settings(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """Keyword arguments from ``name=value`` texts, which hold ISO dates and times or JSON values."""
     parameters = inspect.signature(function).parameters.values()

@@ -16,6 +16,11 @@ def utc_hour(timestamp: str) -> Column:
     return F.expr(f"INT(pmod(unix_seconds({timestamp}), 86400) DIV 3600)")
 
 
+def epoch_hour(timestamp: str) -> Column:
+    """The number of an instant's clock hour, counted from 1970."""
+    return F.expr(f"floor(unix_seconds({timestamp}) / 3600)")
+
+
 def is_weekend(day: str) -> Column:
     """1 on Saturday and Sunday, 0 on other days."""
     return F.expr(f"INT(weekday({day}) >= 5)")

@@ -2,43 +2,58 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.schemas import quoted
+from ledgerlake.schemas import UNIFIED_SIDES, UNIFIED_VIEW, quoted
 from ledgerlake.sources.filesystem import Folder
 from ledgerlake.sources.journal import Journal
+from ledgerlake.sources.keyed_tables import KeyedTable
 from ledgerlake.sources.scratch import scratch_folder
 from ledgerlake.sources.stream_tables import StreamTable
 from ledgerlake.sources.tables import Table
 
+_MONTH = ("txn_year", "txn_month")
+_DAY = (*_MONTH, "txn_day")
+
 # Partition columns, chosen so that a job rewrites only what it touches. Other tables have none.
 PARTITIONING = {
     "bronze_transactions": ("year", "month", "day"),
     "bronze_quarantine": ("bronze_batch_date",),
     "bronze_customers": ("bronze_batch_date",),
+    "bronze_customer_changes": ("bronze_batch_date",),
     "bronze_products": ("bronze_batch_date",),
     "bronze_fx_rates": ("bronze_batch_date",),
-    "silver_transactions": ("txn_year", "txn_month"),
+    "silver_transactions": _DAY,
     "silver_transaction_batches": ("silver_batch_date",),
-    "silver_transactions_merged": ("txn_year", "txn_month"),
+    "silver_transactions_merged": _DAY,
     "silver_customers": ("is_current",),
-    "gold_fact_transactions": ("txn_year", "txn_month"),
-    "gold_daily_kpi": ("txn_year", "txn_month"),
-    "gold_live_customer_totals": ("customer_bucket",),
-    "gold_velocity_alerts": ("window_date",),
-    "gold_customer_sessions": ("end_date",),
-    "state_velocity_events": ("event_date",),
-    "state_payment_attempts": ("event_date",),
+    "gold_fact_transactions": _MONTH,
+    "gold_daily_kpi": _MONTH,
+    "gold_hourly_kpi": ("window_date",),
+    "gold_customer_sessions": ("end_hour",),
+    "state_velocity_events": ("event_hour",),
+    "state_payment_attempts": ("event_hour",),
+}
+
+# The keys of the tables in which a delivery changes a few scattered rows.
+KEYS = {
+    "gold_live_customer_totals": ("customer_id",),
+    "gold_velocity_alerts": ("customer_id", "window_start"),
 }
 
 
 class Lake:
-    """Opens the tables below ``root`` by name. Their catalog entries go into ``namespace``."""
+    """Opens the tables below ``root`` by name. Whatever is published is at once ``<namespace>.<name>`` in SQL."""
+
+    partitioning = PARTITIONING
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "ledgerlake"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._unifying = Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -53,7 +68,9 @@ class Lake:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name), PARTITIONING.get(name, ()))
+        if name in KEYS:
+            return KeyedTable(self.spark, self.path(name), KEYS[name], self.published)
+        return Table(self.spark, self.path(name), self.partitioning.get(name, ()), on_publish=self.published)
 
     def stream_table(self, name: str) -> StreamTable:
         return StreamTable(self.spark, self.path(name))
@@ -61,9 +78,24 @@ class Lake:
     def journal(self, name: str, schema: str) -> Journal:
         return Journal(self.spark, self.path(name), schema)
 
+    def published(self, table: Table) -> None:
+        """Called when a table has a new version. A stream's private state stays out of the catalog."""
+        if not table.name.startswith("state_"):
+            self.register(table)
+
     def register(self, table: Table | StreamTable) -> None:
-        """Make a table's current version available to SQL as ``<namespace>.<table name>``."""
-        self.create_view(table.name, table.view_text())
+        """Renew a table's catalog entry. The unified view appears with its second side and follows both by name."""
+        if table.name not in UNIFIED_SIDES:
+            self._create_view(table.name, table.view_text())
+            return
+        batch, stream = UNIFIED_SIDES
+        other = self.stream_table(stream) if table.name == batch else self.table(batch)
+        with self._unifying:
+            self._create_view(table.name, table.view_text())
+            if other.exists() and not self.spark.catalog.tableExists(self._qualified(UNIFIED_VIEW)):
+                self._create_view(other.name, other.view_text())
+                sides = (f"SELECT {', '.join(own)} FROM {self._qualified(name)}" for name, own in UNIFIED_SIDES.items())
+                self._create_view(UNIFIED_VIEW, " UNION ALL ".join(sides))
 
     def register_all(self) -> None:
         """Register every table directly below the root, as a new session with an empty catalog needs to."""
@@ -72,12 +104,27 @@ class Lake:
             for path in root.find(f"*/{marker}"):
                 self.register(open_table(path.partition("/")[0]))
 
-    def create_view(self, name: str, query: str) -> None:
-        """Create or replace a catalog view, and the namespace if it is missing."""
+    def view(self, name: str) -> DataFrame:
+        """A registered table or view, read through the catalog."""
+        return self.spark.table(self._qualified(name))
+
+    def _qualified(self, name: str) -> str:
+        return f"{quoted(self.namespace)}.{quoted(name)}"
+
+    def _create_view(self, name: str, query: str) -> None:
         namespace = quoted(self.namespace)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder", {"folder": self.path("_catalog")})
-        self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{quoted(name)} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
 
-    def view(self, name: str) -> DataFrame:
-        """A registered table or view, read through the catalog."""
-        return self.spark.table(f"{quoted(self.namespace)}.{quoted(name)}")
+
+class OneOffLake(Lake):
+    """A lake that one job fills and reads back.
+
+    Nobody else looks for its tables, so they stay out of the catalog unless they are registered.
+    Nothing is merged into its transactions, so they are kept in fewer files, by month.
+    """
+
+    partitioning = PARTITIONING | {"silver_transactions": _MONTH}
+
+    def published(self, table: Table) -> None:
+        """Leave the catalog alone."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from ledgerlake.operators.dedup import keep_greatest
 from ledgerlake.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, RATE_COLUMNS
 from ledgerlake.session import run_together
 from ledgerlake.sources.filesystem import Folder
-from ledgerlake.sources.landing import read_csv_export
+from ledgerlake.sources.landing import ALL_DATES, DateRange, dated_within, read_csv_export
 from ledgerlake.sources.scratch import small_frame
 
 log = logging.getLogger(__name__)
@@ -22,35 +22,71 @@ log = logging.getLogger(__name__)
 ENTITIES = {"customers": CUSTOMER_COLUMNS, "products": PRODUCT_COLUMNS, "fx_rates": RATE_COLUMNS}
 
 
-def store_entity(lake: Lake, entity: str, rows: DataFrame, batch_date: date) -> int:
-    """Add exports to ``bronze_<entity>`` under their ``file_date``; one that is loaded again replaces itself."""
-    dated = F.col("file_date") if "file_date" in rows.columns else F.lit(batch_date)
-    stamped = rows.withColumns({"bronze_batch_date": dated, "bronze_ingestion_ts": F.current_timestamp()})
-    loaded = lake.table(f"bronze_{entity}").replace_partitions(stamped.drop("file_date")).row_count
-    log.info("bronze_%s: %d rows loaded", entity, loaded)
-    return loaded
+def store_entity(lake: Lake, entity: str, rows: DataFrame, batch_date: date, whole_dates: bool = False) -> int:
+    """Append exports to ``bronze_<entity>`` under their ``file_date``.
 
-
-def load_entities(lake: Lake, landing: str, batch_date: date) -> dict[str, int]:
-    """Load each entity's CSV files from ``<landing>/<entity>`` and return the rows loaded per entity.
-
-    An entity that delivered nothing keeps what bronze already holds.
+    A file that is loaded again, known by its date and ``source_file``, replaces itself. With
+    ``whole_dates``, the rows replace all that was stored for their dates.
     """
+    table, origin = lake.table(f"bronze_{entity}"), F.struct("bronze_batch_date", "source_file")
+    stamps = {
+        "source_file": F.col("source_file") if "source_file" in rows.columns else F.lit(None).cast("string"),
+        "bronze_batch_date": F.col("file_date") if "file_date" in rows.columns else F.lit(batch_date),
+        "bronze_ingestion_ts": F.current_timestamp(),
+    }
+    whole = added = table.draft(rows.withColumns(stamps).drop("file_date"))
+    if not whole_dates and added.partitions & table.partitions():
+        reloaded = table.read_back(added).select(origin.alias("reloaded")).distinct()
+        others = table.read(added.partitions).join(reloaded, origin == F.col("reloaded"), "left_anti")
+        whole = table.draft(others).plus(added)
+    table.publish(whole, added.partitions)
+    log.info("bronze_%s: %d rows loaded", entity, added.row_count)
+    return added.row_count
+
+
+def load_entity(
+    lake: Lake, landing: str, entity: str, batch_date: date, file_dates: DateRange = ALL_DATES, multi_line: bool = True
+) -> int:
+    """Load the CSV files in ``<landing>/<entity>``, if there are any, and return their number of rows.
+
+    Without ``multi_line`` no value may hold a line break, and in return a large file is read by many tasks.
+    """
+    if not Folder(lake.spark, landing).count(entity):
+        log.warning("no %s export in %s", entity, landing)
+        return 0
+    rows = read_csv_export(lake.spark, f"{landing}/{entity}", ENTITIES[entity], batch_date, multi_line)
+    return store_entity(lake, entity, rows.where(dated_within("file_date", file_dates)), batch_date)
+
+
+def load_entities(
+    lake: Lake, landing: str, batch_date: date, file_dates: DateRange = ALL_DATES, multi_line: bool = True
+) -> dict[str, int]:
+    """Run :func:`load_entity` for all entities and return the rows loaded per entity."""
+    load = partial(load_entity, lake, landing, batch_date=batch_date, file_dates=file_dates, multi_line=multi_line)
+    return dict(zip(ENTITIES, run_together(lake.spark, load, ENTITIES), strict=True))
 
-    def load(entity: str) -> int:
-        if not Folder(lake.spark, landing).count(entity):
-            log.warning("no %s export in %s", entity, landing)
-            return 0
-        rows = read_csv_export(lake.spark, f"{landing}/{entity}", ENTITIES[entity], batch_date)
-        return store_entity(lake, entity, rows, batch_date)
 
-    return dict(zip(ENTITIES, run_together(lake.spark, load, ENTITIES), strict=True))
+def latest_products(exports: DataFrame) -> DataFrame:
+    """One row per product, from the last of the bronze exports that lists it."""
+    return keep_greatest(exports, ["product_id"], ["bronze_batch_date", *PRODUCT_COLUMNS[1:]])
 
 
 def current_products(lake: Lake) -> DataFrame:
-    """One row per product, from the last export that lists it."""
-    exports = lake.table("bronze_products").read()
-    return keep_greatest(exports, ["product_id"], ["bronze_batch_date", *PRODUCT_COLUMNS[1:]])
+    return latest_products(lake.table("bronze_products").read())
+
+
+def stored_rates(lake: Lake) -> DataFrame:
+    """The raw rates of the exports and of the rate service. Raises if the lake has received neither."""
+    exports, feed = lake.table("bronze_fx_rates"), lake.table("bronze_fx_feed")
+    if not feed.exists():
+        return exports.read()
+    quotes = feed.read().selectExpr(
+        "STRING(rate_date) AS rate_date",
+        "quote_currency",
+        "STRING(exchange_rate) AS exchange_rate",
+        "left(STRING(fetched_at), 19) AS ingestion_ts",
+    )
+    return quotes.unionByName(exports.read(), allowMissingColumns=True) if exports.exists() else quotes
 
 
 def customer_exports(lake: Lake) -> DataFrame:

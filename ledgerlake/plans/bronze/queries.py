@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import BATCH_DATE
-from ledgerlake.lake import Lake
+from ledgerlake.lake import OneOffLake
 from ledgerlake.plans.bronze.entities import ENTITIES, entity_census, load_entities
 from ledgerlake.plans.bronze.staging import stage_files
 from ledgerlake.plans.bronze.transactions import load_transactions
@@ -28,7 +28,7 @@ def bronze_quarantine(spark: SparkSession, data_dir: str, batch_date: date = BAT
 
 def bronze_reference_entities(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Load the customer, product and rate exports and take a census of every stored column."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     with restored_landing(spark, data_dir, *ENTITIES) as landing:
         load_entities(lake, landing, batch_date)
     return entity_census(lake)
@@ -37,11 +37,12 @@ def bronze_reference_entities(spark: SparkSession, data_dir: str, batch_date: da
 def landing_file_staging(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Copy the landed files into bronze unchanged and list them, along with the entities that sent none."""
     with restored_landing(spark, data_dir, "transactions", "events") as landing:
-        return stage_files(Lake.scratch(spark), landing, EXPECTED_ENTITIES, batch_date)
+        return stage_files(OneOffLake.scratch(spark), landing, EXPECTED_ENTITIES, batch_date)
 
 
 def _after_load(table: str, spark: SparkSession, data_dir: str, batch_date: date) -> DataFrame:
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     with restored_landing(spark, data_dir, "transactions") as landing:
         load_transactions(lake, f"{landing}/transactions", batch_date)
+    lake.register(lake.table(table))
     return lake.table(table).read().drop("bronze_ingestion_ts")

@@ -15,6 +15,7 @@ from ledgerlake.lake import Lake
 from ledgerlake.operators.dedup import keep_greatest
 from ledgerlake.operators.history import VERSION_COLUMNS, open_versions
 from ledgerlake.schemas import CUSTOMER_COLUMNS
+from ledgerlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -78,8 +79,16 @@ def apply_exports(lake: Lake, exports: DataFrame, batch_date: date) -> Dimension
     table = lake.table("silver_customers")
     current_partition = [(1,)]
     versions = customer_history(exports, table.read(current_partition) if table.exists() else None)
+    table.replace_partitions(stamped(versions, batch_date), current_partition)
+    return measure(table)
+
+
+def stamped(versions: DataFrame, batch_date: date) -> DataFrame:
     stamps = {"silver_processed_ts": F.current_timestamp(), "silver_batch_date": F.lit(batch_date.isoformat())}
-    table.replace_partitions(versions.withColumns(stamps), current_partition)
+    return versions.withColumns(stamps)
+
+
+def measure(table: Table) -> DimensionSize:
     size = DimensionSize(*table.read().selectExpr("count(*)", "count_if(is_current = 1)").first())
     log.info("%s: %s", table.name, size)
     return size

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.defaults import BATCH_DATE, INGEST_RUN_TIME, LOOK_BACK_DATE
-from ledgerlake.lake import Lake
+from ledgerlake.lake import OneOffLake
 from ledgerlake.plans.customers import timeline
 from ledgerlake.plans.customers.dimension import apply_exports, as_export, mask
 from ledgerlake.plans.customers.drift import crm_drift
@@ -26,14 +26,14 @@ def customers_masked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_customers_scd2(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Store the customer dimension with one row per version, from all exports so far."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     apply_exports(lake, open_layers(spark, data_dir).raw_customers, batch_date)
     return lake.table("silver_customers").read().drop("silver_processed_ts", "silver_batch_date")
 
 
 def scd2_merge_crm_changes(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_RUN_TIME) -> DataFrame:
     """Bring the stored dimension up to date with the CRM's changed rows, the day after the last export."""
-    lake, exports = Lake.scratch(spark), open_layers(spark, data_dir).raw_customers
+    lake, exports = OneOffLake.scratch(spark), open_layers(spark, data_dir).raw_customers
     _, changes, (last_export,) = concurrently(
         spark,
         lambda: apply_exports(lake, exports, run_time.date()),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.lake import Lake
+from ledgerlake.lake import OneOffLake
 from ledgerlake.plans.estimates import sketches
 from ledgerlake.plans.layers import open_layers
 
@@ -16,7 +16,7 @@ def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and merge them into each day's 30-day active customers."""
-    table = Lake.scratch(spark).table("gold_daily_customer_sketches")
+    table = OneOffLake.scratch(spark).table("gold_daily_customer_sketches")
     table.replace(sketches.daily_customer_sketches(open_layers(spark, data_dir).activity))
     return sketches.rolling_active_customers(table.read())
 

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.defaults import BATCH_DATE
-from ledgerlake.lake import Lake
-from ledgerlake.plans.bronze.entities import ENTITIES
+from ledgerlake.defaults import BATCH_DATE, INGEST_RUN_TIME
+from ledgerlake.lake import Lake, OneOffLake
+from ledgerlake.plans.bronze.entities import ENTITIES, store_entity
+from ledgerlake.plans.customers.dimension import apply_exports
+from ledgerlake.plans.flows import gated
+from ledgerlake.plans.flows.census import catalog_census
 from ledgerlake.plans.flows.live_tables import refresh_live_tables
-from ledgerlake.plans.flows.medallion import Batch, run_batch
+from ledgerlake.plans.flows.medallion import Batch, CustomerDatabase, merge_batch, run_batch
+from ledgerlake.plans.ingest.watermarks import Watermarks
+from ledgerlake.plans.layers import open_layers
+from ledgerlake.session import concurrently
+from ledgerlake.sources.inputs import read_input
 from ledgerlake.sources.replay import restored_landing
+from ledgerlake.streaming.layer import run_streaming_layer
 
 
 def medallion_run(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Take the landed files all the way to gold and return the daily KPIs."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     with restored_landing(spark, data_dir, "transactions", *ENTITIES) as landing:
         run_batch(Batch(lake, landing, batch_date))
     return lake.table("gold_daily_kpi").read().drop("gold_processed_ts")
@@ -24,7 +32,50 @@ def medallion_run(spark: SparkSession, data_dir: str, batch_date: date = BATCH_D
 
 def live_tables_refresh(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Refresh the three live tables from the ledger's export and return the count and volume per day."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     with restored_landing(spark, data_dir, "ledger") as landing:
         refresh_live_tables(lake, f"{landing}/ledger", batch_date, multi_line=True)
     return lake.table("gold_kpis_live").read()
+
+
+def daily_sources_to_gold(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_RUN_TIME) -> DataFrame:
+    """Build a lake up to the day before, add the day's files, CRM changes and rates, and return the fact table."""
+    lake, day, answers = Lake.scratch(spark), run_time.date(), read_input(spark, data_dir, "fx_responses")
+    crm = CustomerDatabase(read_input(spark, data_dir, "crm_customers"), run_time)
+    Watermarks(lake).adopt(read_input(spark, data_dir, "ingest_watermarks"))
+    with restored_landing(spark, data_dir, "transactions", "customers", "products") as landing:
+        run_batch(_until_eve_of(day, lake, landing, answers))
+        merge_batch(Batch(lake, landing, day, file_dates=(day, date.max), rate_answers=answers, crm=crm))
+    return lake.table("gold_fact_transactions").read().drop("gold_batch_date", "gold_processed_ts")
+
+
+def lake_catalog_audit(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+    """Run a batch, the stream and a merge on one lake, and after each hold the catalog against the audit log."""
+    lake = Lake.scratch(spark)
+    with restored_landing(spark, data_dir, "transactions", "events", *ENTITIES) as landing:
+        run_batch(_until_eve_of(batch_date, lake, landing))
+        after_batch = catalog_census(lake, "batch").selectExpr("1 AS stage_no", "*")
+        run_streaming_layer(lake, f"{landing}/events", batch_date)
+        after_stream = catalog_census(lake, "stream").selectExpr("2 AS stage_no", "*")
+        merge_batch(Batch(lake, landing, batch_date, file_dates=(batch_date, date.max)))
+        after_merge = catalog_census(lake, "merge").selectExpr("3 AS stage_no", "*")
+    return after_batch.unionByName(after_stream).unionByName(after_merge)
+
+
+def quality_gated_refresh(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+    """Refresh silver and gold under their rules, and again with bad amounts let into silver, which gold refuses."""
+    layers, lake = open_layers(spark, data_dir), OneOffLake.scratch(spark)
+    concurrently(
+        spark,
+        lambda: apply_exports(lake, layers.raw_customers, batch_date),
+        lambda: store_entity(lake, "products", layers.products, batch_date),
+    )
+    raw = {"bronze_transactions": layers.raw_transactions, "bronze_fx_rates": layers.raw_rates}
+    for action in ("drop", "warn"):
+        gated.refresh(lake, gated.silver_to_gold(batch_date, bad_amounts=action), raw)
+    return gated.refresh_log(lake).read().drop("built_from", "rules")
+
+
+def _until_eve_of(day: date, lake: Lake, landing: str, rate_answers: DataFrame | None = None) -> Batch:
+    eve = day - timedelta(days=1)
+    return Batch(lake, landing, eve, file_dates=(date.min, eve), rate_answers=rate_answers)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import BATCH_DATE, DELIVERY_START
-from ledgerlake.lake import Lake
+from ledgerlake.lake import Lake, OneOffLake
 from ledgerlake.plans.bronze.entities import store_entity
 from ledgerlake.plans.customers.dimension import apply_exports
 from ledgerlake.plans.gold import aggregates, jobs
@@ -93,6 +93,6 @@ def _silver_lake(layers: Layers, raw_transactions: DataFrame, batch_date: date)
 
 
 def _published(name: str, rows: DataFrame, batch_date: date) -> DataFrame:
-    lake = Lake.scratch(rows.sparkSession)
+    lake = OneOffLake.scratch(rows.sparkSession)
     jobs.publish(lake, name, rows, batch_date)
     return lake.table(name).read().drop("gold_processed_ts")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.defaults import BATCH_DATE, INGEST_RUN_TIME
-from ledgerlake.lake import Lake
-from ledgerlake.plans.ingest.extracts import Extract, run_extract
+from ledgerlake.lake import OneOffLake
+from ledgerlake.plans.ingest.extracts import CRM_CHANGES, CRM_FULL, run_extract
 from ledgerlake.plans.ingest.files import CsvCopy
 from ledgerlake.plans.ingest.fx_feed import load_feed
 from ledgerlake.plans.ingest.sources import CSV_FILES, DATABASE, ingest_sources
@@ -23,9 +23,6 @@ from ledgerlake.sources.scratch import materialize
 # The inputs that hold a source system's table, as opposed to landed lines, events and control data.
 SOURCE_INPUTS = ("crm_customers", "customers_raw", "fx_rates_raw", "products_raw", "transactions_raw")
 
-CRM_FULL = Extract("crm_customers", "bronze/crm/customers")
-CRM_CHANGES = Extract("crm_customers", "bronze/crm/customers", watermark_column="updated_at")
-
 
 def ingest_all_sources(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_RUN_TIME) -> DataFrame:
     """Run the load that each configuration row asks for and return how each one went."""
@@ -35,21 +32,21 @@ def ingest_all_sources(spark: SparkSession, data_dir: str, run_time: datetime =
             raise LookupError(f"there is no source named {name}")
         return read_input(spark, data_dir, name)
 
-    lake, config = Lake.scratch(spark), read_input(spark, data_dir, "ingest_config")
+    lake, config = OneOffLake.scratch(spark), read_input(spark, data_dir, "ingest_config")
     Watermarks(lake).adopt(read_input(spark, data_dir, "ingest_watermarks"))
     return ingest_sources(lake, config, {DATABASE: read_source, CSV_FILES: read_source}, run_time).drop("error")
 
 
 def ingest_sql_full(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_RUN_TIME) -> DataFrame:
     """Extract the whole customer table and return it as read back from the written files."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     run_extract(lake, CRM_FULL, read_input(spark, data_dir, CRM_FULL.source), run_time, NEVER_LOADED)
     return CRM_FULL.table(lake).read().drop("slice")
 
 
 def ingest_sql_incremental(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_RUN_TIME) -> DataFrame:
     """Extract the customers changed since the last mark and return them as read back, with that mark."""
-    lake, source = Lake.scratch(spark), CRM_CHANGES.source
+    lake, source = OneOffLake.scratch(spark), CRM_CHANGES.source
     marks = Watermarks(lake)
     marks.adopt(read_input(spark, data_dir, "ingest_watermarks"))
     mark = marks.latest([source])[source]
@@ -60,7 +57,7 @@ def ingest_sql_incremental(spark: SparkSession, data_dir: str, run_time: datetim
 
 def ingest_csv_copy(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Copy the landed transaction files and account for each file's copied and redirected records."""
-    copy = CsvCopy(Lake.scratch(spark), "bronze/ledger/transactions")
+    copy = CsvCopy(OneOffLake.scratch(spark), "bronze/ledger/transactions")
     with restored_landing(spark, data_dir, "transactions") as landing:
         copy.run(read_csv_records(spark, f"{landing}/transactions", TRANSACTION_COLUMNS, batch_date))
         return copy.report(materialize(list_files(spark, f"{landing}/transactions")))
@@ -68,6 +65,6 @@ def ingest_csv_copy(spark: SparkSession, data_dir: str, batch_date: date = BATCH
 
 def ingest_fx_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one rate per day and currency from the rate service's answers."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     load_feed(lake, read_input(spark, data_dir, "fx_responses"))
     return lake.table("bronze_fx_feed").read()

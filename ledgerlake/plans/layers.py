@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import BATCH_DATE
 from ledgerlake.lake import Lake
-from ledgerlake.plans.bronze.entities import current_products, customer_exports
+from ledgerlake.plans.bronze.entities import current_products, customer_exports, stored_rates
 from ledgerlake.plans.customers.dimension import customer_history
 from ledgerlake.plans.gold.fact import build_fact, categorised
 from ledgerlake.plans.silver.transactions import PROVENANCE_COLUMNS, refine
@@ -78,7 +78,7 @@ class StoredLayers:
 
     @cached_property
     def raw_rates(self) -> DataFrame:
-        return self._lake.table("bronze_fx_rates").read()
+        return stored_rates(self._lake)
 
     @cached_property
     def raw_customers(self) -> DataFrame:

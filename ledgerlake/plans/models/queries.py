@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import BATCH_DATE, CHURN_CUT_OFF, FORECAST_ORIGIN, RISK_MODEL_SPLIT
-from ledgerlake.lake import Lake
+from ledgerlake.lake import OneOffLake
 from ledgerlake.plans.gold.aggregates import customer_value
 from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.models import churn, event_anomalies, risk_flags
@@ -18,14 +18,14 @@ from ledgerlake.sources.inputs import read_input, stream_input
 
 def risk_flag_model(spark: SparkSession, data_dir: str, split: date = RISK_MODEL_SPLIT) -> DataFrame:
     """The probability that each transaction from ``split`` on is flagged, learned from the earlier ones."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     risk_flags.train_and_test(lake, open_layers(spark, data_dir).fact, split)
     return lake.table("gold_risk_flag_scores").read()
 
 
 def churn_model(spark: SparkSession, data_dir: str, cut_off: date = CHURN_CUT_OFF) -> DataFrame:
     """Each customer's probability of going quiet for 90 days after ``cut_off``, and whether they did."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     churn.train_and_test(lake, open_layers(spark, data_dir).activity, cut_off)
     return lake.table("gold_churn_scores").read()
 
@@ -42,7 +42,7 @@ def daily_transactions_forecast(spark: SparkSession, data_dir: str, origin: date
 
 def event_anomaly_model(spark: SparkSession, data_dir: str, until: date = BATCH_DATE) -> DataFrame:
     """Learn each customer's habits from the days before ``until`` and score the whole stream against them."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     habits = event_anomalies.learn_habits(lake, read_input(spark, data_dir, "txn_events"), until)
     event_anomalies.start_scoring(lake, stream_input(spark, data_dir, "txn_events"), habits).awaitTermination()
     return lake.table("gold_event_anomalies").read()

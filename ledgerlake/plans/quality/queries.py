@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.lake import Lake
+from ledgerlake.lake import OneOffLake
 from ledgerlake.operators.expectations import publish_expected
 from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.quality import profiles
@@ -45,7 +45,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw transactions that meet the declared rules, and return each rule's metrics."""
-    raw, table = open_layers(spark, data_dir).raw_transactions, Lake.scratch(spark).table("checked_transactions")
+    raw, table = open_layers(spark, data_dir).raw_transactions, OneOffLake.scratch(spark).table("checked_transactions")
     return publish_expected(raw, profiles.transaction_expectations(), table)
 
 

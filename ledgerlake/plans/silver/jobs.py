@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import read_wall_clock
 from ledgerlake.lake import Lake
@@ -23,6 +22,7 @@ from ledgerlake.sources.tables import Table, Write
 log = logging.getLogger(__name__)
 
 CLUSTER_BY = ("customer_id", "transaction_date", "transaction_id")
+STAMPS = ("silver_processed_ts", "merge_action")
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ class SilverLoad:
 
 
 def stamped(silver: DataFrame) -> DataFrame:
-    return silver.withColumn("silver_processed_ts", F.current_timestamp())
+    """Add the :data:`STAMPS`. A merge fills in its action, and the rows of a rebuild have none."""
+    return silver.selectExpr("*", "current_timestamp() AS silver_processed_ts", "STRING(NULL) AS merge_action")
 
 
 def rebuild(lake: Lake, raw: DataFrame, raw_rates: DataFrame, batch_date: date, strict: bool = False) -> SilverLoad:
@@ -56,8 +57,8 @@ def load_day(lake: Lake, raw_rates: DataFrame, batch_date: date, strict: bool =
     return load
 
 
-def merge_delivery(lake: Lake, raw: DataFrame, raw_rates: DataFrame, batch_date: date) -> None:
-    """Merge raw rows into ``silver_transactions``.
+def merge_delivery(lake: Lake, raw: DataFrame, raw_rates: DataFrame, batch_date: date) -> int:
+    """Merge raw rows into ``silver_transactions`` and return how many were inserted or replaced.
 
     A stored transaction is replaced only by a strictly later export, so stale copies and repeated
     deliveries change nothing. The days that change are logged before the merge is published, so
@@ -69,6 +70,12 @@ def merge_delivery(lake: Lake, raw: DataFrame, raw_rates: DataFrame, batch_date:
     _merge_log(lake).record(silver_version=merge.write.base.number + 1, dates=list(merge.touched))
     merge.publish()
     log.info("%s: merged a delivery that changes %d days", table.name, len(merge.touched))
+    return merge.rows_merged
+
+
+def log_changed_dates(lake: Lake, dates: set[date | None]) -> None:
+    """Count further dates among those that the latest merge changed."""
+    _merge_log(lake).record(silver_version=lake.table("silver_transactions").version().number, dates=list(dates))
 
 
 def dates_changed_since(lake: Lake, silver_version: int) -> set[date | None]:
@@ -91,7 +98,7 @@ def _draft(
 ) -> tuple[Write, SilverLoad]:
     (draft, violations), (read, usable) = concurrently(
         table.spark,
-        lambda: draft_checked(table, stamped(refine(raw, raw_rates, batch_date)), strict),
+        lambda: draft_checked(table, table.gathered(stamped(refine(raw, raw_rates, batch_date))), strict),
         raw.selectExpr("count(*)", f"count_if({HAS_REQUIRED})").first,
     )
     load = SilverLoad(read, read - usable, usable - draft.row_count, draft.row_count, violations)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import BATCH_DATE, DELIVERY_START
-from ledgerlake.lake import Lake
+from ledgerlake.lake import Lake, OneOffLake
 from ledgerlake.plans.bronze.transactions import load_transactions
 from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.silver import jobs
@@ -21,18 +21,18 @@ def silver_transactions(
     spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE, strict: bool = False
 ) -> DataFrame:
     """Rebuild the silver table: one typed, converted and scored row per transaction."""
-    layers, lake = open_layers(spark, data_dir), Lake.scratch(spark)
+    layers, lake = open_layers(spark, data_dir), OneOffLake.scratch(spark)
     jobs.rebuild(lake, layers.raw_transactions, layers.raw_rates, batch_date, strict)
-    return lake.table("silver_transactions").read().drop("silver_processed_ts")
+    return lake.table("silver_transactions").read().drop(*jobs.STAMPS)
 
 
 def silver_daily_batch(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Refine the bronze records of one batch date, reading no other day's partition."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     with restored_landing(spark, data_dir, "transactions") as landing:
         load_transactions(lake, f"{landing}/transactions", batch_date)
     jobs.load_day(lake, read_input(spark, data_dir, "fx_rates_raw"), batch_date)
-    return lake.table("silver_transaction_batches").read([(batch_date,)]).drop("silver_processed_ts")
+    return lake.table("silver_transaction_batches").read([(batch_date,)]).drop(*jobs.STAMPS)
 
 
 def silver_upsert(

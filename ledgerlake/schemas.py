@@ -104,3 +104,20 @@ INPUT_SCHEMAS = {
     "ingest_config": ddl(as_text(CONFIG_COLUMNS)),
     "ingest_watermarks": WATERMARK_SCHEMA,
 }
+
+# The view over the batch and the streaming transactions, and the columns that each of the two tables gives it.
+UNIFIED_VIEW = "silver_transactions_unified"
+_UNIFIED_COLUMNS = (
+    "customer_id", "product_id", "amount_usd", "currency", "channel", "status_clean", "is_completed", "is_failed",
+    "is_suspicious", "anomaly_score",
+)
+UNIFIED_SIDES = {
+    "silver_transactions": (
+        "transaction_id AS event_id", *_UNIFIED_COLUMNS, "silver_batch_date AS batch_date", "'batch' AS source_type",
+        "silver_processed_ts AS processed_ts",
+    ),
+    "silver_transactions_stream": (
+        "event_id", *_UNIFIED_COLUMNS, "stream_batch_date AS batch_date", "'streaming' AS source_type",
+        "stream_processed_ts AS processed_ts",
+    ),
+}

@@ -15,7 +15,7 @@ Nothing is ever deleted, so a DataFrame read earlier stays valid. A table has on
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -102,6 +102,7 @@ class Table:
 
     ``partition_by`` names the columns whose partitions can be read and replaced separately.
     ``split_by`` names further columns that only keep rows in separate sub-folders.
+    ``on_publish`` is called with the table after each new version.
     """
 
     def __init__(
@@ -111,6 +112,7 @@ class Table:
         partition_by: Sequence[str] = (),
         split_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
+        on_publish: Callable[[Table], object] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -118,6 +120,7 @@ class Table:
         self.partition_by = tuple(partition_by)
         self._split_by = tuple(split_by)
         self._format = file_format
+        self._on_publish = on_publish
         self._folder = Folder(spark, path)
 
     def version(self) -> Version:
@@ -137,7 +140,7 @@ class Table:
         return as_partitions(rows.select(*self.partition_by).distinct().collect())
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
-        """The current rows. With ``partitions``, the other partitions aren't even listed."""
+        """The current rows. With ``partitions``, or just their leading values, the others aren't even listed."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"no table has been published at {self.path}")
@@ -147,6 +150,14 @@ class Table:
         """Only the rows of one write, published or not."""
         return self._scan(write.schema, write.folders, partitions)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled to their partitions if those are days or hours, lest every task write to each of them.
+
+        Rebalancing splits a partition that is too large for one task.
+        """
+        is_fine = any(column.endswith(("_day", "_hour")) for column in self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if is_fine else rows
+
     def draft(self, rows: DataFrame, label: str | None = None) -> Write:
         """Write rows to a new folder that no reader sees before :meth:`publish`."""
         base = self.version()
@@ -164,9 +175,12 @@ class Table:
         if replacing is not None:
             replaced = as_partitions(replacing)
             if kept := [folder for folder in base.folders if _partition_of(folder) not in replaced]:
-                whole = Write(base, StructType.fromJson(base.schema), kept, 0, base.widened).plus(write)
+                whole = Write(base, StructType.fromJson(base.schema), kept, 0, base.widened)
+                whole = whole.plus(write) if write.folders else whole
         delivery = base.delivery if delivery is None else delivery
         Version(base.number + 1, whole.schema.jsonValue(), whole.folders, delivery, whole.widened).publish(self._folder)
+        if self._on_publish:
+            self._on_publish(self)
         return write
 
     def replace(self, rows: DataFrame) -> Write:
@@ -208,7 +222,8 @@ class Table:
     def _scan(self, schema: StructType, folders: Sequence[str], partitions: Iterable[Sequence] | None) -> DataFrame:
         if partitions is not None:
             wanted = as_partitions(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+            depth = max(map(len, wanted), default=0)
+            folders = [folder for folder in folders if _partition_of(folder)[:depth] in wanted]
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.format(self._format.name).options(basePath=self.path, **self._format.options)

@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions import rules
-from ledgerlake.functions.dates import utc_date
+from ledgerlake.functions.dates import epoch_hour
 from ledgerlake.functions.money import total
 from ledgerlake.functions.parsing import read_event_time
 from ledgerlake.lake import Lake
-from ledgerlake.operators.merge import replace_rows
 from ledgerlake.operators.sessions import merge_sessions, session_fragments
 from ledgerlake.sources.scratch import materialize, workspace
 from ledgerlake.sources.stream_tables import start_applying, state_on_disk
-from ledgerlake.sources.tables import Partition, Table
+from ledgerlake.sources.tables import Table
 from ledgerlake.streaming.event_log import log_and_recall
 from ledgerlake.streaming.scoring import score, timed
 
-CUSTOMER_BUCKETS = 16
-
 # A burst is at least this many payments in a period of this length; periods overlap by half.
 BURST_EVENTS = 5
 BURST_SECONDS = 10 * 60
@@ -33,7 +28,7 @@ _SESSION_MEASURES = {"event_count": F.sum, "volume_usd": total, "failed_count":
 
 
 def start_customer_totals(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``gold_live_customer_totals`` current. The stream's state is one row per customer."""
+    """Keep ``gold_live_customer_totals`` current. A delivery writes the rows of its own customers and no others."""
     table = lake.table("gold_live_customer_totals")
     totals = score(events).where("customer_id IS NOT NULL").groupBy("customer_id").agg(
         F.expr("count(*) AS total_events"),
@@ -41,18 +36,9 @@ def start_customer_totals(lake: Lake, events: DataFrame, every: str | None = Non
         F.expr("sum(is_suspicious) AS suspicious_count"),
         F.max(read_event_time("event_ts")).alias("last_event_time"),
     )
-    rated = totals.withColumns(
-        {
-            "risk_level": rules.level("total_volume", rules.VOLUME_LEVELS),
-            "customer_bucket": F.expr(f"pmod(hash(customer_id), {CUSTOMER_BUCKETS})"),
-        }
-    )
-
-    def store(changed: DataFrame, delivery: int) -> None:
-        replace_rows(table, changed, ["customer_id"], delivery)
-
+    rated = totals.withColumn("risk_level", rules.level("total_volume", rules.VOLUME_LEVELS))
     with state_on_disk(events.sparkSession):
-        return start_applying(rated, table, store, every, output_mode="update")
+        return start_applying(rated, table, table.upsert, every, output_mode="update")
 
 
 def new_bursts(payments: DataFrame) -> DataFrame:
@@ -82,9 +68,7 @@ def start_velocity_alerts(lake: Lake, events: DataFrame, every: str | None = Non
     alerts, seen = lake.table("gold_velocity_alerts"), lake.table("state_velocity_events")
 
     def recount(rows: DataFrame, delivery: int) -> None:
-        bursts = new_bursts(log_and_recall(seen, rows, delivery, BURST_SECONDS))
-        dated = bursts.withColumn("window_date", utc_date("window_start"))
-        replace_rows(alerts, dated, ["customer_id", "window_start"], delivery)
+        alerts.upsert(new_bursts(log_and_recall(seen, rows, delivery, BURST_SECONDS)), delivery)
 
     payments = timed(events).select("event_id", "customer_id", "event_time").dropna()
     return start_applying(payments, alerts, recount, every)
@@ -93,20 +77,23 @@ def start_velocity_alerts(lake: Lake, events: DataFrame, every: str | None = Non
 def start_sessions(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``gold_customer_sessions`` current. A late event may extend a session or join two.
 
-    The stored sessions are the only state. A delivery rewrites just the days on which a session
-    within its reach ends.
+    The stored sessions are the only state. A delivery merges just the sessions within its reach, and
+    rewrites the hours in which those end.
     """
     table = lake.table("gold_customer_sessions")
 
     def extend(rows: DataFrame, delivery: int) -> None:
-        spans, reopened = session_fragments(rows, *_SESSION, _SESSION_MEASURES), set()
+        fragments = session_fragments(rows, *_SESSION, _SESSION_MEASURES)
+        if not table.exists():
+            table.append(table.gathered(_merged(fragments)), delivery)
+            return
         with workspace(lake.spark) as folder:
-            if table.exists():
-                spans = materialize(spans, folder)
-                reopened = _days_within_reach(table, spans)
-                spans = spans.unionByName(table.read(reopened).drop("end_date"))
-            merged = merge_sessions(spans, *_SESSION, _SESSION_MEASURES)
-            table.replace_partitions(merged.withColumn("end_date", utc_date("last_event_time")), reopened, delivery)
+            fragments = materialize(fragments, folder)
+            reached = materialize(_sessions_within_reach(table, fragments), folder)
+            hours = table.partitions_of(reached)
+            spared = table.read(hours).join(reached, ["customer_id", "session_start"], "left_anti")
+            merged = _merged(fragments.unionByName(reached.drop("end_hour")))
+            table.replace_partitions(table.gathered(merged.unionByName(spared)), hours, delivery)
 
     single_events = timed(score(events)).where("customer_id IS NOT NULL").selectExpr(
         "customer_id",
@@ -120,13 +107,17 @@ def start_sessions(lake: Lake, events: DataFrame, every: str | None = None) -> S
     return start_applying(single_events, table, extend, every)
 
 
-def _days_within_reach(sessions: Table, fragments: DataFrame) -> set[Partition]:
-    """The partitions that hold a session which the new fragments might extend."""
+def _merged(spans: DataFrame) -> DataFrame:
+    return merge_sessions(spans, *_SESSION, _SESSION_MEASURES).withColumn("end_hour", epoch_hour("last_event_time"))
+
+
+def _sessions_within_reach(sessions: Table, fragments: DataFrame) -> DataFrame:
+    """The stored sessions that the new fragments might extend. Hours before the earliest fragment aren't read."""
     gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
-    reach = fragments.groupBy("customer_id").agg(
+    reach = fragments.groupBy(F.col("customer_id").alias("arriving")).agg(
         F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(last_event_time) + {gap} AS latest")
     )
-    first_day = reach.agg(utc_date("min(earliest)")).first()[0] or date.max
-    recent = sessions.read(day for day in sessions.partitions() if day >= (first_day.isoformat(),))
-    reached = recent.join(reach, "customer_id").where("last_event_time >= earliest AND session_start <= latest")
-    return sessions.partitions_of(reached)
+    (first_hour,) = reach.agg(epoch_hour("min(earliest)")).first()
+    hours = [] if first_hour is None else [hour for hour in sessions.partitions() if int(hour[0]) >= first_hour]
+    is_reached = F.expr("customer_id = arriving AND last_event_time >= earliest AND session_start <= latest")
+    return sessions.read(hours).join(reach, is_reached, "left_semi")

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import utc_date
-from ledgerlake.sources.tables import Table, Write
+from ledgerlake.functions.dates import epoch_hour
+from ledgerlake.sources.tables import Table
 
 
 def log_and_recall(log: Table, arrivals: DataFrame, delivery: int, reach_seconds: int) -> DataFrame:
     """Log a delivery and return its events with all of the same customer within ``reach_seconds`` of one.
 
     Each event comes once, with ``is_new`` if no earlier delivery held it. The log is partitioned by
-    ``event_date``, and only the days around the arrivals are read; the reach must be below a day.
+    ``event_hour``, and only the hours around the arrivals are read; the reach is at most an hour.
     """
-    stamps = {"delivery": F.lit(delivery), "event_date": utc_date("event_time")}
-    written = log.append(arrivals.distinct().withColumns(stamps))
+    stamps = {"delivery": F.lit(delivery), "event_hour": epoch_hour("event_time")}
+    written = log.append(log.gathered(arrivals.distinct().withColumns(stamps)))
     arrived = log.read_back(written)
     if not written.base.number:
         return arrived.selectExpr(*arrivals.columns, "true AS is_new")
 
     slot = f"floor(unix_seconds(event_time) / {reach_seconds})"
     around = arrived.selectExpr("customer_id", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot").distinct()
-    logged = log.read(_neighbouring_days(written)).withColumn("slot", F.expr(slot))
+    hours = {(int(hour) + step,) for (hour,) in written.partitions for step in (-1, 0, 1)}
+    logged = log.read(hours).withColumn("slot", F.expr(slot))
     nearby = logged.join(around, ["customer_id", "slot"], "left_semi")
     return nearby.groupBy(*arrivals.columns).agg(F.expr(f"min(delivery) = {delivery} AS is_new"))
-
-
-def _neighbouring_days(written: Write) -> set[tuple[date]]:
-    days = {date.fromisoformat(day).toordinal() + step for (day,) in written.partitions for step in (-1, 0, 1)}
-    return {(date.fromordinal(day),) for day in days if date.min.toordinal() <= day <= date.max.toordinal()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,9 @@ from ledgerlake.plans.gold.jobs import publish
 from ledgerlake.streaming.lateness import ALLOWED_LATENESS
 from ledgerlake.streaming.scoring import score, timed
 
+# Spark starts a watermark at 1970 and drops what is older. The live stream's clock runs 2,000 years ahead.
+_WATERMARK_LEAD_HOURS = 2000 * 366 * 24
+
 
 def hourly_kpi(timed_events: DataFrame) -> DataFrame:
     """Scored, timed events summed per clock hour, currency, channel and severity."""
@@ -38,9 +41,12 @@ def publish_hourly_kpi(lake: Lake, batch_date: date) -> int:
 
 
 def start_live_hourly_kpi(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each hour to ``gold_streaming_kpi_live`` once the watermark has passed its end.
+    """Append each hour to ``gold_streaming_kpi_live`` once the watermark has passed its end."""
+    ahead = timed(score(events)).withColumn("event_time", _moved("event_time", _WATERMARK_LEAD_HOURS))
+    hours = hourly_kpi(ahead.withWatermark("event_time", ALLOWED_LATENESS))
+    restored = hours.withColumns({end: _moved(end, -_WATERMARK_LEAD_HOURS) for end in ("window_start", "window_end")})
+    return lake.stream_table("gold_streaming_kpi_live").start_appending(restored, every)
+
 
-    Spark starts a watermark at 1970, so earlier events are too late from the start.
-    """
-    watermarked = timed(score(events)).withWatermark("event_time", ALLOWED_LATENESS)
-    return lake.stream_table("gold_streaming_kpi_live").start_appending(hourly_kpi(watermarked), every)
+def _moved(timestamp: str, hours: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(timestamp) + hours * 3_600_000_000)

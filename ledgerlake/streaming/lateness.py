@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions.money import percentage, total_or_zero
 from ledgerlake.lake import Lake
 from ledgerlake.operators.lookup import lookup
+from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.stream_tables import start_applying
 from ledgerlake.streaming.scoring import timed
 
@@ -30,8 +31,8 @@ def start_late_events(lake: Lake, events: DataFrame, every: str | None = None) -
 
     def set_aside(rows: DataFrame, delivery: int) -> None:
         seen = rows.unionByName(newest.read(), allowMissingColumns=True) if newest.exists() else rows
-        newest.replace(_newest_times(seen))
-        too_late = _with_newest_before(rows, newest.read()).where(_later_than(ALLOWED_LATENESS))
+        newest.replace(newest_times(seen))
+        too_late = with_newest_before(rows, newest.read()).where(_later_than(ALLOWED_LATENESS))
         behind = F.expr("(unix_micros(newest_before) - unix_micros(event_time)) DIV 1000000")
         late.append(too_late.withColumn("seconds_behind", behind), delivery)
 
@@ -52,7 +53,7 @@ def compare_allowances(events: DataFrame, minutes: Sequence[int] = CANDIDATE_MIN
         )
 
     numbered = _numbered(events)
-    marked = _with_newest_before(numbered, _newest_times(numbered))
+    marked = with_newest_before(numbered, materialize(newest_times(numbered)))
     return marked.agg(F.array(*map(losses, minutes)).alias("losses")).select(F.inline("losses"))
 
 
@@ -61,14 +62,15 @@ def _numbered(events: DataFrame) -> DataFrame:
     return numbered.select("event_id", "customer_id", "amount_usd", "batch_num", "event_time")
 
 
-def _newest_times(events: DataFrame) -> DataFrame:
-    return events.groupBy("batch_num").agg(F.max("event_time").alias("event_time"))
+def newest_times(events: DataFrame) -> DataFrame:
+    """Each delivery's newest event time. Store these few rows before joining them, so that their size is known."""
+    return events.groupBy("batch_num").agg(F.max("event_time").alias("event_time")).coalesce(1)
 
 
-def _with_newest_before(events: DataFrame, newest_times: DataFrame) -> DataFrame:
-    # This window runs over one row per delivery.
+def with_newest_before(events: DataFrame, newest: DataFrame) -> DataFrame:
+    """Add ``newest_before``, the newest time of all earlier deliveries, from their :func:`newest_times`."""
     before = "max(event_time) OVER (ORDER BY batch_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return lookup(events, newest_times.selectExpr("batch_num", f"{before} AS newest_before"), ["batch_num"])
+    return lookup(events, newest.selectExpr("batch_num", f"{before} AS newest_before"), ["batch_num"])
 
 
 def _later_than(allowance: str) -> str:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.audit import Step, run_steps
 from ledgerlake.functions.money import total
 from ledgerlake.lake import Lake
-from ledgerlake.session import concurrently
+from ledgerlake.schemas import UNIFIED_VIEW
 from ledgerlake.sources.landing import stream_lines
 from ledgerlake.sources.stream_tables import await_all
-from ledgerlake.streaming import unified
 from ledgerlake.streaming.hourly import publish_hourly_kpi
 from ledgerlake.streaming.json_events import accepted_events, start_event_quarantine
 from ledgerlake.streaming.scoring import score, to_alerts, to_silver
@@ -24,6 +25,15 @@ log = logging.getLogger(__name__)
 
 SILVER_EVENTS = "silver_transactions_stream"
 ALERTS = "gold_realtime_alerts"
+QUARANTINE = "bronze_event_quarantine"
+
+# Each output's column of USD amounts.
+VOLUMES = {
+    SILVER_EVENTS: "amount_usd",
+    ALERTS: "amount_usd",
+    "gold_streaming_kpi": "total_volume_usd",
+    UNIFIED_VIEW: "amount_usd",
+}
 
 
 def start_silver_events(lake: Lake, events: DataFrame, batch_date: date, every: str | None = None) -> StreamingQuery:
@@ -44,39 +54,53 @@ def load_silver_events(lake: Lake, events: DataFrame, batch_date: date) -> int:
     return stored
 
 
-def run_streaming_layer(lake: Lake, folder: str, batch_date: date) -> DataFrame:
-    """Process the JSON files that arrived in ``folder`` since the last run, and summarise the outputs."""
-    take_in_events(lake, stream_lines(lake.spark, folder), batch_date)
-    return publish_outputs(lake, batch_date)
+@dataclass(frozen=True)
+class _Run:
+    lake: Lake
+    folder: str
+    batch_date: date
+
+    def lines(self) -> DataFrame:
+        return stream_lines(self.lake.spark, self.folder)
+
+    def events(self) -> DataFrame:
+        return accepted_events(self.lines()).drop("source_file")
+
+    def caught_up(self, name: str, query: StreamingQuery) -> int:
+        """Wait for the stream that feeds a table, and return the rows that the table then holds."""
+        await_all([query])
+        self.lake.register(self.lake.stream_table(name))
+        return self.lake.stream_table(name).read().count()
+
+
+def _add_silver_events(run: _Run) -> int:
+    table = run.lake.stream_table(SILVER_EVENTS)
+    before = table.read().count() if table.exists() else 0
+    return run.caught_up(SILVER_EVENTS, start_silver_events(run.lake, run.events(), run.batch_date)) - before
+
 
+_STEPS = (
+    Step(1, 1, SILVER_EVENTS, _add_silver_events),
+    Step(2, 1, ALERTS, lambda run: run.caught_up(ALERTS, start_alerts(run.lake, run.events()))),
+    Step(3, 1, QUARANTINE, lambda run: run.caught_up(QUARANTINE, start_event_quarantine(run.lake, run.lines()))),
+    Step(4, 2, "gold_streaming_kpi", lambda run: publish_hourly_kpi(run.lake, run.batch_date)),
+)
 
-def take_in_events(lake: Lake, lines: DataFrame, batch_date: date) -> None:
-    """Work off the available lines into the silver stream table, the alerts and the quarantine."""
-    events = accepted_events(lines).drop("source_file")
-    starts = (
-        partial(start_silver_events, lake, events, batch_date),
-        partial(start_alerts, lake, events),
-        partial(start_event_quarantine, lake, lines),
-    )
-    await_all(start() for start in starts)
 
+def run_streaming_layer(lake: Lake, folder: str, batch_date: date) -> None:
+    """Process the JSON files that arrived in ``folder`` since the last run, with each step in the audit log.
 
-def publish_outputs(lake: Lake, batch_date: date) -> DataFrame:
-    """Renew the hourly KPIs and the unified view, whose batch side the lake must hold, and summarise."""
-    concurrently(lake.spark, partial(publish_hourly_kpi, lake, batch_date), partial(unified.publish_view, lake))
-    return layer_summary(lake)
+    The log has the rows added to the silver events, and the rows that each other table then holds.
+    """
+    run_steps("stream", _Run(lake, folder, batch_date), _STEPS)
 
 
 def layer_summary(lake: Lake) -> DataFrame:
-    """Rows and USD volume of each stored output."""
-    outputs = {
-        SILVER_EVENTS: (lake.stream_table(SILVER_EVENTS).read(), "amount_usd"),
-        ALERTS: (lake.stream_table(ALERTS).read(), "amount_usd"),
-        "gold_streaming_kpi": (lake.table("gold_streaming_kpi").read(), "total_volume_usd"),
-        unified.VIEW: (lake.view(unified.VIEW), "amount_usd"),
-    }
+    """Rows and USD volume of each output, read by its name. The unified view needs the lake's batch side."""
     summaries = [
-        rows.agg(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"), total(volume).alias("volume_usd"))
-        for name, (rows, volume) in outputs.items()
+        lake.view(name).agg(
+            F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"), total(volume).alias("volume_usd")
+        )
+        for name, volume in VOLUMES.items()
     ]
     return reduce(DataFrame.unionByName, summaries)

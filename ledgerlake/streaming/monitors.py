@@ -12,7 +12,7 @@ from ledgerlake.plans.fx.rates import daily_rates
 from ledgerlake.plans.layers import StoredLayers
 from ledgerlake.sources.landing import stream_lines
 from ledgerlake.sources.stream_tables import await_all
-from ledgerlake.streaming import customers, enrichment, hourly, lateness, redelivery, retries
+from ledgerlake.streaming import customers, enrichment, hourly, lateness, recovery, redelivery, retries
 from ledgerlake.streaming.json_events import accepted_events
 
 
@@ -31,6 +31,7 @@ MONITORS = {
     "conversion": _start_fx_conversion,
     "hours": hourly.start_live_hourly_kpi,
     "late": lateness.start_late_events,
+    "recoverable-hours": recovery.start_closing_hours,
     "retries": retries.start_retry_matching,
     "sessions": customers.start_sessions,
     "totals": customers.start_customer_totals,
@@ -42,3 +43,4 @@ def run_monitors(lake: Lake, folder: str, names: Iterable[str], every: str | Non
     """Run some :data:`MONITORS` on the JSON files in ``folder``, until they have caught up or one fails."""
     events = accepted_events(stream_lines(lake.spark, folder)).drop("source_file")
     await_all(MONITORS[name](lake, events, every) for name in dict.fromkeys(names))
+    lake.register_all()

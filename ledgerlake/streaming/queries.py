@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -9,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import BATCH_DATE
-from ledgerlake.lake import Lake
+from ledgerlake.lake import Lake, OneOffLake
 from ledgerlake.plans.fx.rates import daily_rates
 from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.silver import jobs as silver_jobs
-from ledgerlake.schemas import EVENT_FIELDS, NEWER_EVENT_FIELDS
+from ledgerlake.schemas import EVENT_FIELDS, NEWER_EVENT_FIELDS, UNIFIED_VIEW
 from ledgerlake.session import concurrently
 from ledgerlake.sources.inputs import read_input, stream_input
 from ledgerlake.sources.landing import stream_lines
@@ -25,16 +26,19 @@ from ledgerlake.streaming import (
     json_events,
     lateness,
     layer,
+    recovery,
     redelivery,
     retries,
     unified,
 )
 from ledgerlake.streaming.scoring import to_silver
 
+log = logging.getLogger(__name__)
+
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid events of the landed JSON files, with the file that each came from."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     with _landed_lines(spark, data_dir) as lines:
         json_events.start_event_ingest(lake, lines).awaitTermination()
     return lake.stream_table("bronze_events").read().drop("event_time")
@@ -42,7 +46,7 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed lines that aren't valid events, so that the producer can be told why."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     with _landed_lines(spark, data_dir) as lines:
         json_events.start_event_quarantine(lake, lines).awaitTermination()
     return lake.stream_table("bronze_event_quarantine").read()
@@ -50,7 +54,7 @@ def stream_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events of the older and the newer producer in one table, with the fields of both."""
-    lake, fields = Lake.scratch(spark), EVENT_FIELDS | NEWER_EVENT_FIELDS
+    lake, fields = OneOffLake.scratch(spark), EVENT_FIELDS | NEWER_EVENT_FIELDS
     with _landed_lines(spark, data_dir) as lines:
         json_events.start_event_ingest(lake, lines, fields).awaitTermination()
     return lake.stream_table("bronze_events").read().drop("source_file")
@@ -58,21 +62,21 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_events(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Store every live event with its clean status, anomaly score and severity."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     layer.load_silver_events(lake, _events(spark, data_dir), batch_date)
     return lake.stream_table(layer.SILVER_EVENTS).read().drop("stream_processed_ts")
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an alert for every suspicious live event."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     layer.start_alerts(lake, _events(spark, data_dir)).awaitTermination()
     return lake.stream_table(layer.ALERTS).read().drop("stream_processed_ts")
 
 
 def gold_streaming_kpi(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Publish the hourly KPIs of all stored events, however late they came."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     layer.start_silver_events(lake, _events(spark, data_dir), batch_date).awaitTermination()
     hourly.publish_hourly_kpi(lake, batch_date)
     return lake.table("gold_streaming_kpi").read().drop("gold_batch_date", "gold_processed_ts")
@@ -80,18 +84,26 @@ def gold_streaming_kpi(spark: SparkSession, data_dir: str, batch_date: date = BA
 
 def stream_hourly_kpi_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each hour's KPIs from inside the stream, ten minutes of event time after it ends."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     hourly.start_live_hourly_kpi(lake, _events(spark, data_dir)).awaitTermination()
     return lake.stream_table("gold_streaming_kpi_live").read()
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events that arrived more than ten minutes behind the earlier deliveries."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     lateness.start_late_events(lake, _events(spark, data_dir)).awaitTermination()
     return lake.table("silver_late_events").read()
 
 
+def late_events_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each hour as it closes, then correct the hours for the events that arrived after that."""
+    lake = OneOffLake.scratch(spark)
+    recovery.start_closing_hours(lake, _events(spark, data_dir)).awaitTermination()
+    recovery.recover_lost_events(lake)
+    return lake.table(recovery.KPI).read().drop("live", "window_date")
+
+
 def lateness_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events would still be late if the stream waited longer, for choosing its watermark."""
     return lateness.compare_allowances(open_layers(spark, data_dir).events)
@@ -99,14 +111,16 @@ def lateness_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_transactions_view(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Store both silver tables and read them through the view that unites them."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     concurrently(
         spark,
         lambda: _store_batch_side(lake, data_dir, batch_date),
         lambda: layer.start_silver_events(lake, _events(spark, data_dir), batch_date).awaitTermination(),
     )
-    unified.publish_view(lake)
-    return lake.view(unified.VIEW).drop("processed_ts")
+    lake.register(lake.stream_table(layer.SILVER_EVENTS))
+    view = lake.view(UNIFIED_VIEW)
+    log.info("%s: %s", UNIFIED_VIEW, dict(view.groupBy("source_type").count().collect()))
+    return view.drop("processed_ts")
 
 
 def unified_customer_totals(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
@@ -117,19 +131,19 @@ def unified_customer_totals(spark: SparkSession, data_dir: str, batch_date: date
 
 def streaming_layer_run(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Run the streaming layer on the landed JSON files and return the size of each output."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
 
-    def take_in_events() -> None:
-        with _landed_lines(spark, data_dir) as lines:
-            layer.take_in_events(lake, lines, batch_date)
+    def run_layer() -> None:
+        with restored_landing(spark, data_dir, "events") as landing:
+            layer.run_streaming_layer(lake, f"{landing}/events", batch_date)
 
-    concurrently(spark, take_in_events, lambda: _store_batch_side(lake, data_dir, batch_date))
-    return layer.publish_outputs(lake, batch_date)
+    concurrently(spark, run_layer, lambda: _store_batch_side(lake, data_dir, batch_date))
+    return layer.layer_summary(lake)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event id once, however often and however late it is delivered again."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     redelivery.start_unique_events(lake, _events(spark, data_dir)).awaitTermination()
     return lake.stream_table("silver_unique_events").read()
 
@@ -141,47 +155,47 @@ def stream_silver_upsert(
     lake, rates = Lake.scratch(spark), read_input(spark, data_dir, "fx_rates_raw")
     with replay_in_deliveries(spark, data_dir, "transactions_raw", deliveries) as raw:
         redelivery.start_silver_merge(lake, raw, rates, batch_date).awaitTermination()
-    return lake.table("silver_transactions_merged").read().drop("raw_text", "silver_processed_ts", "merge_action")
+    return lake.table("silver_transactions_merged").read().drop("raw_text", *silver_jobs.STAMPS)
 
 
 def stream_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store alerts together with who the customer is and what they paid for."""
-    layers, lake, events = open_layers(spark, data_dir), Lake.scratch(spark), _events(spark, data_dir)
+    layers, lake, events = open_layers(spark, data_dir), OneOffLake.scratch(spark), _events(spark, data_dir)
     enrichment.start_enriched_alerts(lake, events, layers.customers, layers.products).awaitTermination()
     return lake.table("gold_enriched_alerts").read()
 
 
 def stream_fx_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store live events with a USD amount, converting those that came without one."""
-    lake, rates = Lake.scratch(spark), daily_rates(read_input(spark, data_dir, "fx_rates_raw"))
+    lake, rates = OneOffLake.scratch(spark), daily_rates(read_input(spark, data_dir, "fx_rates_raw"))
     enrichment.start_fx_conversion(lake, _events(spark, data_dir), rates).awaitTermination()
     return lake.stream_table("silver_converted_events").read()
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's live event count, volume, alerts and risk level."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     customers.start_customer_totals(lake, _events(spark, data_dir)).awaitTermination()
-    return lake.table("gold_live_customer_totals").read().drop("customer_bucket")
+    return lake.table("gold_live_customer_totals").read()
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten-minute periods in which a customer paid five times or more."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     customers.start_velocity_alerts(lake, _events(spark, data_dir)).awaitTermination()
-    return lake.table("gold_velocity_alerts").read().drop("window_date")
+    return lake.table("gold_velocity_alerts").read()
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's sessions, which end after more than half an hour without an event."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     customers.start_sessions(lake, _events(spark, data_dir)).awaitTermination()
-    return lake.table("gold_customer_sessions").read().drop("end_date")
+    return lake.table("gold_customer_sessions").read().drop("end_hour")
 
 
 def stream_failed_retry_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each failed payment with the same payment's completions in the next ten minutes."""
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.scratch(spark)
     retries.start_retry_matching(lake, _events(spark, data_dir)).awaitTermination()
     return lake.table("gold_payment_retries").read()
 

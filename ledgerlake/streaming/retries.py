@@ -3,44 +3,65 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.lake import Lake
+from ledgerlake.operators.lookup import lookup
+from ledgerlake.session import shuffle_partitions
+from ledgerlake.sources.scratch import materialize, workspace
 from ledgerlake.sources.stream_tables import start_applying
 from ledgerlake.streaming.event_log import log_and_recall
 from ledgerlake.streaming.scoring import score, timed
 
 RETRY_SECONDS = 600
 
+# One task pairs about this many failures of a payment with as many completions.
+ATTEMPTS_PER_CELL = 256
+
 # A retry repeats these values of the failed payment.
 _PAYMENT = ("customer_id", "product_id", "currency", "amount")
 _ATTEMPT = ("event_id", "event_time", "is_failed", *_PAYMENT)
 
 
-def match_retries(attempts: DataFrame) -> DataFrame:
+def match_retries(attempts: DataFrame, folder: str) -> DataFrame:
     """Each failure with the completions that follow in time, where at least one of the two ``is_new``.
 
-    The join includes a time slot as long as the retry period. A payment that is repeated all day
-    is so spread over many tasks, and attempts far apart are never compared.
+    The join includes a time slot as long as the retry period, so attempts far apart are never
+    compared. A crowded slot's pairs are cut into a grid, whose cells go to different tasks. The
+    result can be read as long as the workspace ``folder`` lasts.
     """
     slot = f"floor(unix_seconds(event_time) / {RETRY_SECONDS})"
-    failures = attempts.where("is_failed = 1").selectExpr(
-        *_PAYMENT,
-        "event_id AS failed_event_id",
-        "event_time AS failed_time",
-        "is_new AS failure_is_new",
-        f"explode(array({slot}, {slot} + 1)) AS slot",
+    slotted = materialize(attempts.selectExpr("*", f"explode(sequence({slot}, {slot} + is_failed)) AS slot"), folder)
+    cell_key = [*_PAYMENT, "slot", "grid_row", "grid_column"]
+    # A fixed number of tasks, as Spark would size them by the attempts and not by their pairs.
+    placed = _in_grid_cells(slotted, folder).repartition(shuffle_partitions(attempts.sparkSession), *cell_key)
+    failures = placed.where("is_failed = 1").selectExpr(
+        *cell_key, "event_id AS failed_event_id", "event_time AS failed_time", "is_new AS failure_is_new"
     )
-    completions = attempts.where("is_failed = 0").selectExpr(
-        *_PAYMENT, "event_id AS retry_event_id", "event_time AS retry_time", "is_new", f"{slot} AS slot"
+    completions = placed.where("is_failed = 0").selectExpr(
+        *cell_key, "event_id AS retry_event_id", "event_time AS retry_time", "is_new"
     )
-    matches = failures.join(completions, [*_PAYMENT, "slot"]).where(
+    matches = failures.join(completions, cell_key).where(
         "(is_new OR failure_is_new) AND retry_event_id <> failed_event_id"
         f" AND retry_time >= failed_time AND retry_time <= failed_time + INTERVAL {RETRY_SECONDS} SECONDS"
     )
     return matches.select("failed_event_id", "failed_time", "retry_event_id", "retry_time", *_PAYMENT)
 
 
+def _in_grid_cells(slotted: DataFrame, folder: str) -> DataFrame:
+    """A failure in all cells of one row of its slot's grid, and a completion in all of one column."""
+    sides = {"grid_row": "is_failed = 1", "grid_column": "is_failed = 0"}
+    sizes = (F.expr(f"1 + count_if({side}) DIV {ATTEMPTS_PER_CELL} AS {axis}s") for axis, side in sides.items())
+    crowded = slotted.groupBy(*_PAYMENT, "slot").agg(*sizes).where("grid_rows * grid_columns > 1")
+    placed = lookup(slotted, materialize(crowded, folder), [*_PAYMENT, "slot"], spread_by="event_id, event_time")
+    for axis, side in sides.items():
+        count = f"coalesce({axis}s, 1)"
+        places = f"IF({side}, array(pmod(xxhash64(event_id, event_time), {count})), sequence(0, {count} - 1))"
+        placed = placed.withColumn(axis, F.expr(f"explode({places})"))
+    return placed
+
+
 def start_retry_matching(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each match to ``gold_payment_retries`` in the delivery that brings its second event.
 
@@ -49,7 +70,8 @@ def start_retry_matching(lake: Lake, events: DataFrame, every: str | None = None
     matches, seen = lake.table("gold_payment_retries"), lake.table("state_payment_attempts")
 
     def match(rows: DataFrame, delivery: int) -> None:
-        matches.append(match_retries(log_and_recall(seen, rows, delivery, RETRY_SECONDS)), delivery)
+        with workspace(lake.spark) as folder:
+            matches.append(match_retries(log_and_recall(seen, rows, delivery, RETRY_SECONDS), folder), delivery)
 
     decided = timed(score(events)).where("is_failed = 1 OR is_completed = 1")
     return start_applying(decided.select(*_ATTEMPT).dropna(), matches, match, every)

@@ -1,52 +1,18 @@
-"""One view over the batch and the streaming transactions."""
+"""The batch and the streaming transactions together. Each side keeps its own status and scoring rules."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import total_or_zero
-from ledgerlake.lake import Lake
-
-log = logging.getLogger(__name__)
-
-VIEW = "silver_transactions_unified"
-
-_SHARED = (
-    "customer_id", "product_id", "amount_usd", "currency", "channel", "status_clean", "is_completed", "is_failed",
-    "is_suspicious", "anomaly_score",
-)
-_BATCH_SIDE = ("transaction_id AS event_id", *_SHARED, "silver_batch_date AS batch_date", "'batch' AS source_type")
-_STREAM_SIDE = ("event_id", *_SHARED, "stream_batch_date AS batch_date", "'streaming' AS source_type")
+from ledgerlake.schemas import UNIFIED_SIDES
 
 
 def unify(silver: DataFrame, silver_events: DataFrame) -> DataFrame:
-    """Both sides' rows under the same columns; each keeps its own status and scoring rules."""
-    return silver.selectExpr(*_BATCH_SIDE).unionByName(silver_events.selectExpr(*_STREAM_SIDE))
-
-
-def has_both_sides(lake: Lake) -> bool:
-    return lake.table("silver_transactions").exists() and lake.stream_table("silver_transactions_stream").exists()
-
-
-def create_view(lake: Lake) -> None:
-    """Create or replace the view over the two stored silver tables."""
-    batch, stream = lake.table("silver_transactions"), lake.stream_table("silver_transactions_stream")
-    lake.create_view(
-        VIEW,
-        f"SELECT {', '.join(_BATCH_SIDE)}, silver_processed_ts AS processed_ts FROM ({batch.view_text()})"
-        f" UNION ALL SELECT {', '.join(_STREAM_SIDE)}, stream_processed_ts FROM ({stream.view_text()})",
-    )
-
-
-def publish_view(lake: Lake) -> dict[str, int]:
-    """Renew the view and return its rows per source type."""
-    create_view(lake)
-    counts = dict(lake.view(VIEW).groupBy("source_type").count().collect())
-    log.info("%s: %s", VIEW, counts)
-    return counts
+    """Both sides' rows as the lake's unified view shows them, without the processing time."""
+    (*batch, _), (*stream, _) = UNIFIED_SIDES.values()
+    return silver.selectExpr(*batch).unionByName(silver_events.selectExpr(*stream))
 
 
 def customer_totals(unified: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.merge import draft_merge, replace_rows
+from ledgerlake.operators.merge import draft_merge
+from ledgerlake.sources import keyed_tables
 from ledgerlake.sources.scratch import small_frame
 from ledgerlake.sources.tables import Table
 from tests.comparison import in_order, rows_of
@@ -59,7 +60,13 @@ def test_any_series_of_deliveries_leaves_the_latest_row_of_each_key(table):
     assert rows_of(table.read().drop("merge_action")) == in_order(latest.values())
 
 
-def test_replacing_rows_keeps_their_neighbours(table):
+def test_replacing_rows_keeps_their_neighbours_also_through_a_compaction(lake, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "UPDATES_PER_COMPACTION", 2)
+    table = keyed_tables.KeyedTable(lake.spark, lake.path("keyed"), ["key"], lake.register)
     for delivery in ([("a", 1, 1), ("b", 1, 1), ("c", 1, 2)], [("a", 0, 1), ("d", 0, 3)], []):
-        replace_rows(table, small_frame(table.spark, delivery, SCHEMA), ["key"])
-    assert rows_of(table.read()) == [("a", 0, 1), ("b", 1, 1), ("c", 1, 2), ("d", 0, 3)]
+        assert table.upsert(small_frame(table.spark, delivery, SCHEMA)).row_count == len(delivery)
+    assert rows_of(table.read()) == rows_of(lake.view("keyed")) == [("a", 0, 1), ("b", 1, 1), ("c", 1, 2), ("d", 0, 3)]
+
+    table.upsert(small_frame(table.spark, [("b", 9, 9)], SCHEMA))
+    assert len(table.version().folders) == 1
+    assert rows_of(lake.view("keyed")) == [("a", 0, 1), ("b", 9, 9), ("c", 1, 2), ("d", 0, 3)]

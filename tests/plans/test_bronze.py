@@ -32,7 +32,7 @@ def test_a_reload_replaces_its_date_in_both_tables_and_spares_the_others(lake, t
     spared = read_day(lake, EVE).inputFiles()
 
     land_csv(tmp_path / f"ledger_{DAY}.csv", transaction("T2"), transaction("T3"))
-    assert load_transactions(lake, str(tmp_path), DAY, other_dates=False) == BronzeLoad(accepted=2, quarantined=0)
+    assert load_transactions(lake, str(tmp_path), DAY, (DAY, DAY)) == BronzeLoad(accepted=2, quarantined=0)
 
     assert values_of(lake.view("bronze_transactions"), "transaction_id") == ["T1", "T2", "T3"]
     assert values_of(lake.table("bronze_quarantine").read(), "corrupt_record") == ["broken"]
@@ -48,6 +48,13 @@ def test_exports_load_repeatably_and_the_last_one_describes_a_product(lake, tmp_
     assert rows_of(current_products(lake), "product_id", "category") == [("P1", "New,\nimproved"), ("P2", "Payments")]
 
 
+def test_a_second_export_of_the_same_date_is_added_and_a_reloaded_one_replaces_itself(lake, tmp_path):
+    for delivery, (file, product_id) in enumerate([("cards", "P1"), ("loans", "P2"), ("cards", "P3")]):
+        land_csv(tmp_path / str(delivery) / "products" / f"{file}_{DAY}.csv", product(product_id))
+        load_entities(lake, str(tmp_path / str(delivery)), DAY, multi_line=False)
+    assert values_of(lake.view("bronze_products"), "product_id") == ["P2", "P3"]
+
+
 def test_staging_reports_the_entities_that_sent_nothing(lake, tmp_path):
     land_lines(tmp_path / "events" / "one.json", "{}", "", "é")
     (tmp_path / "products").mkdir()

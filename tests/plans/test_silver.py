@@ -82,3 +82,15 @@ def test_a_merge_logs_the_day_a_correction_leaves_and_the_day_it_joins(spark, la
     assert merged == [("T1", None, "UPDATED"), ("T2", date(2024, 1, 10), None)]
     assert jobs.dates_changed_since(lake, 1) == {date(2023, 6, 1), None}
     assert jobs.dates_changed_since(lake, 2) == set()
+
+
+def test_a_correction_rewrites_only_its_own_day(spark, lake, rates):
+    days = [f"2023-06-{day:02}" for day in range(1, 21)]
+    history = [transaction(f"{day} {number}", transaction_date=day) for day in days for number in range(10)]
+    jobs.rebuild(lake, ledger(spark, *history), rates, DAY)
+    before = set(lake.table("silver_transactions").read().inputFiles())
+
+    assert jobs.merge_delivery(lake, ledger(spark, history[0] | {"ingestion_ts": LATER}, history[-1]), rates, DAY) == 1
+
+    written = set(lake.table("silver_transactions").read().inputFiles()) - before
+    assert (len(before), spark.read.parquet(*written).count()) == (20, 10)

@@ -1,6 +1,6 @@
 """The limits of hours, sessions, bursts and retries, across deliveries."""
 
-from ledgerlake.streaming import customers, hourly, retries
+from ledgerlake.streaming import customers, hourly, recovery, retries
 from tests.builders import event, raw_input
 from tests.comparison import rows_of
 
@@ -22,16 +22,42 @@ def test_an_hour_is_published_once_and_ignores_what_comes_after(spark, lake, del
     assert sorted(published()) == [(9, 2), (10, 2)]
 
 
+def test_hours_before_1970_are_published(spark, lake, deliver):
+    events = raw_input(spark, "txn_events", event("old", "1900-01-01T00:20:00"), event("new"))
+    deliver(hourly.start_live_hourly_kpi, events)
+    [(start, end)] = rows_of(lake.stream_table("gold_streaming_kpi_live").read(), "window_start", "window_end")
+    assert (start.isoformat(), end.isoformat()) == ("1900-01-01T00:00:00", "1900-01-01T01:00:00")
+
+
+def test_lost_events_correct_their_own_hours_once(spark, lake, deliver):
+    def published() -> list[tuple]:
+        hours = rows_of(kpi.read(), "window_start", "total_events", "recovered_rows", "total_volume_usd")
+        return sorted((start.day, start.hour, *figures) for start, *figures in hours)
+
+    kpi = lake.table(recovery.KPI)
+    deliver(recovery.start_closing_hours, at(spark, "08T09:00:00", "10T09:00:00", "10T10:10:00"))
+    deliver(recovery.start_closing_hours, at(spark, "10T07:00:00", "10T09:59:59", "10T10:00:00"))
+    assert published() == [(8, 9, 1, 0, 5.0), (10, 9, 1, 0, 5.0)]
+    untouched = kpi.read([("2024-01-08",)]).inputFiles()
+
+    assert [recovery.recover_lost_events(lake) for _ in range(2)] == [2, 0]
+    deliver(recovery.start_closing_hours, at(spark, "10T09:30:00"))
+    assert recovery.recover_lost_events(lake) == 1
+
+    assert published() == [(8, 9, 1, 0, 5.0), (10, 7, 1, 1, 5.0), (10, 9, 3, 2, 15.0)]
+    assert kpi.read([("2024-01-08",)]).inputFiles() == untouched
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(spark, lake, deliver):
     deliver(customers.start_sessions, at(spark, "08T12:00:00", "10T23:30:00", "11T00:30:00", "11T01:00:00.000001Z"))
     sessions = lake.table("gold_customer_sessions")
-    out_of_reach = sessions.read([("2024-01-08",)]).inputFiles()
+    out_of_reach = sessions.read([min(sessions.partitions())]).inputFiles()
 
     deliver(customers.start_sessions, at(spark, "11T00:00:00"))
 
     found = rows_of(sessions.read(), "session_start", "event_count")
     assert sorted((start.day, start.hour, count) for start, count in found) == [(8, 12, 1), (10, 23, 3), (11, 1, 1)]
-    assert sessions.read([("2024-01-08",)]).inputFiles() == out_of_reach
+    assert sessions.read([min(sessions.partitions())]).inputFiles() == out_of_reach
 
 
 def test_a_late_payment_completes_a_burst_and_a_repeated_one_does_not(spark, lake, deliver):

@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from ledgerlake.sources.inputs import read_input, stream_input
 from ledgerlake.sources.stream_tables import await_all
 from ledgerlake.sources.tables import Table
-from ledgerlake.streaming import customers, lateness, layer, redelivery, retries
+from ledgerlake.streaming import customers, lateness, layer, recovery, redelivery, retries
 from tests.builders import DAY
 from tests.comparison import STATEMENTS, assert_matches_sql, rows_of, run_sql
 
 AT_RANDOM = [f"pmod(hash(*), 3) = {share}" for share in range(3)]
 IN_ORDER = ["batch_num <= 9", "batch_num BETWEEN 10 AND 19 OR batch_num IS NULL", "batch_num >= 20"]
+UNNUMBERED_LAST = ["batch_num <= 9", "batch_num BETWEEN 10 AND 19", "batch_num >= 20 OR batch_num IS NULL"]
 OVERLAPPING = [f"pmod(hash(*), 4) IN ({share}, {share + 1})" for share in range(3)]
 
 # Per query: the job, the table that it keeps and the deliveries to feed it.
@@ -23,6 +24,7 @@ JOBS = {
     "stream_velocity_alerts": (customers.start_velocity_alerts, "gold_velocity_alerts", OVERLAPPING),
     "stream_failed_retry_match": (retries.start_retry_matching, "gold_payment_retries", OVERLAPPING),
     "stream_late_events": (lateness.start_late_events, "silver_late_events", IN_ORDER),
+    "late_events_reprocess": (recovery.start_closing_hours, recovery.KPI, UNNUMBERED_LAST),
 }
 
 
@@ -55,6 +57,8 @@ def test_a_job_may_stop_just_before_or_just_after_it_publishes(lake, deliver, ev
             patch.setattr(Table, "publish", partialmethod(stop, published=published))
             deliver(start, events.where(share))
         deliver(start, None)
+    if name == recovery.KPI:
+        recovery.recover_lost_events(lake)
     assert_is_result_of(query, lake.table(name).read(), odd_data)
 
 

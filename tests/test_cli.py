@@ -23,6 +23,7 @@ def test_two_days_from_landed_files_to_sql(spark, lake, tmp_path):
     land_lines(tmp_path / "events" / "1.json", json.dumps(event("E1", risk_flag=1)), json.dumps(event("E2")))
     run("stream", "2024-01-16")
     run("stream", "2024-01-16")
+    main(["refresh", "--lake", lake.root, "--batch-date", "2024-01-16"])
     main(["compact", "--lake", lake.root])
 
     statement = """
@@ -30,7 +31,7 @@ def test_two_days_from_landed_files_to_sql(spark, lake, tmp_path):
                (SELECT sum(amount_usd) FROM ledgerlake.silver_transactions_unified) AS all_usd,
                (SELECT count(*) FROM ledgerlake.gold_realtime_alerts) AS alerts
     """
-    spark.sql("DROP VIEW ledgerlake.silver_transactions_unified")
+    assert rows_of(spark.sql(statement)) == [(100.5, 110.5, 1)]
     main(["sql", "--lake", lake.root, "--output", str(tmp_path / "answer"), statement])
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(100.5, 110.5, 1)]
 
@@ -56,6 +57,7 @@ def test_reports_and_monitors_run_on_a_lake(spark, lake, tmp_path):
         main([command, *folders, "--batch-date", "2024-01-15"])
 
     main(["monitor", *MONITORS, *folders])
+    main(["recover", "--lake", lake.root])
 
     assert values_of(lake.table("gold_enriched_alerts").read(), "masked_email") == ["r***@e***.com"] * 2
     assert values_of(lake.stream_table("silver_converted_events").read(), "amount_usd") == [6.25] * 2

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from ledgerlake.operators.expectations import Expectation, publish_expected
 from ledgerlake.plans.layers import open_layers
-from ledgerlake.plans.silver.jobs import rebuild
+from ledgerlake.plans.silver.jobs import STAMPS, rebuild
 from tests.builders import DAY
 from tests.comparison import STATEMENTS, assert_matches_sql, rows_of, values_of
 
@@ -33,5 +33,5 @@ def test_silver_and_its_figures_are_the_same_after_retries(spark, lake, odd_data
     layers = open_layers(spark, odd_data)
     undisturbed = rebuild(lake, layers.raw_transactions, layers.raw_rates, DAY)
     assert rebuild(lake, unreliable(layers.raw_transactions), layers.raw_rates, DAY) == undisturbed
-    stored = lake.table("silver_transactions").read().drop("silver_processed_ts")
+    stored = lake.table("silver_transactions").read().drop(*STAMPS)
     assert_matches_sql(stored, STATEMENTS.statement("silver_transactions"), odd_data)
