@@ -49,8 +49,8 @@ ODD_ROWS = [
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Rows of (``doc_id``, ``text``) or (``doc_id``, ``text``, ``lang``), with all the clashing columns."""
     filled = [(doc_id, text, *(lang or [None]), None if text is None else len(text)) for doc_id, text, *lang in rows]
-    frame = small_frame(spark, filled, "doc_id bigint, text string, lang string, n_chars bigint").repartition(partitions)
-    return frame.select("*", *(F.lit("extra").alias(name) for name in CLASHING_COLUMNS))
+    frame = small_frame(spark, filled, "doc_id bigint, text string, lang string, n_chars bigint")
+    return frame.repartition(partitions).select("*", *(F.lit("extra").alias(name) for name in CLASHING_COLUMNS))
 
 
 def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -15,6 +15,7 @@ from tests.llm.brute_force import library_encoding, sha256
 from tests.llm.corpus import prose
 
 ENCODING = library_encoding()
+FRAGMENTS = st.sampled_from([*CONTROL_STRINGS, *(each[1:] for each in CONTROL_STRINGS), *"<[\\\\\n "])
 
 
 def turn_rows(spark, rows):
@@ -37,7 +38,7 @@ def alone(texts: list[str]) -> list[tuple]:
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*CONTROL_STRINGS, *(each[1:] for each in CONTROL_STRINGS), *"<[\\\\\n "])).map("".join))
+@given(st.lists(FRAGMENTS).map("".join))
 def test_escaping_hides_every_control_string_and_is_reversible(text):
     assert not any(control in escape(text) for control in CONTROL_STRINGS)
     assert unescape(escape(text)) == text

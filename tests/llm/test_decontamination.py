@@ -39,7 +39,8 @@ def test_odd_documents_and_items(spark):
     assert rows_of(find_contamination(frame, benchmark(spark, items)), *RESULT) == in_order(expected)
     kept = decontaminate(frame, benchmark(spark, items))
     assert kept.columns == frame.columns
-    assert rows_of(kept, "doc_id", "text") == in_order(doc for doc, row in zip(docs, expected, strict=True) if not row[-1])
+    clean = [doc for doc, (*_, contaminated) in zip(docs, expected, strict=True) if not contaminated]
+    assert rows_of(kept, "doc_id", "text") == in_order(clean)
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

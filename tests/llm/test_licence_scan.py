@@ -27,7 +27,11 @@ NOTICES = {
     "The font has been dedicated to the public domain.": "public-domain",
     "© 1999 Acme Corp. ALL RIGHTS RESERVED": "proprietary",
 }
-LOOKALIKES = ["He studied at MIT and lost his license.", "An Apache helicopter flew over.", "We reserved all the rooms."]
+LOOKALIKES = [
+    "He studied at MIT and lost his license.",
+    "An Apache helicopter flew over.",
+    "We reserved all the rooms.",
+]
 CONFIRMED = "filter(findings, finding -> finding.confirmed).family"
 
 
@@ -66,7 +70,7 @@ def test_odd_rows_have_no_findings(spark, model):
 
 
 def test_the_sample_is_scanned_in_one_pass_of_expressions(spark, sample):
-    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "rights reserved"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "reserved"}
     expected = [
         (doc_id, ",".join(family for family, mark in marks.items() if re.search(rf"\b{mark}\b", text)))
         for doc_id, text in sample_rows("documents", "doc_id", "text")

@@ -52,7 +52,8 @@ def test_a_batch_is_merged_with_the_runs_in_place_and_a_failed_one_leaves_no_tra
 def test_any_number_of_batches_gives_the_global_answer(spark, at_scale, batches, min_documents):
     chance = random.Random(batches)
     pool = [prose(n, 6) for n in range(300)] + [prose(0, 6)] * 100
-    rows = [(n, "\n".join(chance.choices(pool, k=chance.randrange(1, 8)))) for n in chance.sample(range(-999, 999), 200)]
+    ids = chance.sample(range(-999, 999), 200)
+    rows = [(n, "\n".join(chance.choices(pool, k=chance.randrange(1, 8)))) for n in ids]
     result = dedup_lines(documents(spark, rows), min_documents=min_documents, batches=batches)
     assert rows_of(result, *RESULT) == in_order(brute_force.deduplicated_lines(rows, min_documents))
 

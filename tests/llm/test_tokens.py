@@ -40,7 +40,8 @@ def test_any_texts_get_the_libraries_tokens(codec, texts):
 def test_every_code_point_splits_as_in_the_libraries():
     codes = [code for code in range(0x40000) if not 0xD800 <= code < 0xE000]
     texts = ["".join(f"{chr(code)}'s" for code in codes[at : at + 64]) for at in range(0, len(codes), 64)]
-    ids = ByteBpe.from_rank_file(tokenizer_file(queries.RANK_FILE)).encode([text.encode() for text in texts]).to_pylist()
+    codec = ByteBpe.from_rank_file(tokenizer_file(queries.RANK_FILE))
+    ids = codec.encode([text.encode() for text in texts]).to_pylist()
     counter = TokenCounter.from_tokenizer_file(tokenizer_file(queries.TOKENIZER_FILE))
     assert [text[0] for text, own in zip(texts, ids, strict=True) if own != ENCODING.encode_ordinary(text)] == []
     assert [text[0] for text in texts if counter.count(text.encode()) != library_count(text)] == []
@@ -83,8 +84,9 @@ def test_another_kind_of_tokenizer_is_refused():
 
 def test_the_reports_on_the_sample(spark, sample):
     texts = sample_rows("documents", "doc_id", "text")
-    encoded = [(n, text, ENCODING.encode_ordinary(text)) for n, text in texts]
+    encoded = [(n, text, [*map(str, ENCODING.encode_ordinary(text))]) for n, text in texts]
+    counted = [(n, len(text.encode()), library_count(text)) for n, text in texts]
     trips, lengths = queries.token_round_trip(spark, sample), queries.token_lengths(spark, sample)
-    assert rows_of(trips) == in_order((n, len(ids), sha256(" ".join(map(str, ids))), sha256(t)) for n, t, ids in encoded)
-    assert rows_of(lengths) == in_order((n, len(t.encode()), library_count(t), library_count(t) > 1024) for n, t in texts)
+    assert rows_of(trips) == in_order((n, len(ids), sha256(" ".join(ids)), sha256(text)) for n, text, ids in encoded)
+    assert rows_of(lengths) == in_order((*row, row[-1] > 1024) for row in counted)
     assert "Exchange" not in plan_of(trips) + plan_of(lengths)
