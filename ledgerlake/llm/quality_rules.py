@@ -51,6 +51,7 @@ RULES = (
     Rule("non_letter_share", "try_divide(n_non_letters, word_chars)", 0.8, 0.25),
     Rule("duplicate_line_share", "try_divide(n_dup_lines, n_lines)", 0.9, 0.3),
     Rule("repeated_word_share", "try_divide(n_repeat_words, n_words)", 0.5, 0.15),
+    Rule("stutter_share", "try_divide(n_stutters, n_words)", 0.7, 0.1),
     Rule("mean_word_length", "try_divide(word_chars, n_words)", 30.0, 12.0),
 )
 
@@ -112,6 +113,7 @@ def count_signals(docs: DataFrame, policy: RiskPolicy = RiskPolicy(), key: str =
         "BIGINT(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
         f"BIGINT({_repeated_words('windows')}) AS n_repeat_words",
         "BIGINT(size(lines)) AS n_lines",
+        "BIGINT(size(filter(words, (word, at) -> word = get(words, at - 1)))) AS n_stutters",
         r"BIGINT(length(regexp_replace(marks, r'\P{Lu}+', ''))) AS n_capitals",
         r"BIGINT(length(regexp_replace(marks, r'[\p{L}\p{M}]+', ''))) AS n_non_letters",
     )

@@ -7,7 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import binomial, queries
-from ledgerlake.llm.quality_rules import BASE_COUNTS, RiskPolicy, Rule, calibrate, count_signals, judge, keep_good
+from ledgerlake.llm.quality_rules import (
+    BASE_COUNTS,
+    RULES,
+    RiskPolicy,
+    Rule,
+    apply_cutoffs,
+    calibrate,
+    count_signals,
+    judge,
+    keep_good,
+)
 from ledgerlake.sources.scratch import small_frame
 from tests.comparison import in_order, plan_of, rows_of, values_of
 from tests.llm import brute_force
@@ -73,6 +83,24 @@ def test_filtering_keeps_the_rows_that_are_judged_good(spark):
     assert plan_of(kept).count("regexp_extract_all") == 1
 
 
+def test_each_rule_names_its_own_kind_of_junk(spark):
+    # Deliberately corrupted texts that pass the base rules.
+    junk = {
+        "symbols_per_word": spoiled(1),
+        "capital_share": prose(2).upper(),
+        "non_letter_share": " ".join(map(str, range(1000, 1060))),
+        "duplicate_line_share": "\nHome\n".join(prose(3, 60, 2).split("\n")),
+        "repeated_word_share": f"{prose(4, 12)} {prose(5, 70)} {prose(4, 12)}",
+        "stutter_share": " ".join(f"{word} {word}" for word in prose(6).split()),
+        "mean_word_length": prose(7, 200, 5).replace(" ", ""),
+    }
+    strictest = {rule.name: rule.strict for rule in RULES}
+    schema = "stratum string, cutoffs map<string, double>, false_rejection_bound double"
+    counts = count_signals(documents(spark, enumerate([prose(0), *junk.values()])))
+    verdicts = apply_cutoffs(counts, small_frame(spark, [("{}", strictest, 0.0)], schema)).where("NOT base_failed")
+    assert rows_of(verdicts, "doc_id", "failed_rules") == list(enumerate([[], *([name] for name in junk)]))
+
+
 def test_without_labels_only_the_base_rules_apply(spark):
     docs = documents(spark, [(1, spoiled(1)), (2, "short")])
     assert values_of(judge(docs, labels(spark, [])).where("kept"), "doc_id") == [1]
