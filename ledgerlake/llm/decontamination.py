@@ -122,7 +122,7 @@ def _index_items(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int
 
 
 def _prints(words: list[bytes], guarantees: Iterable[int], window: int, bitmap: np.ndarray | None = None) -> list:
-    """A text's fingerprints, each with all the words that share a window with its k-gram."""
+    """A text's fingerprints, each with the words around its k-gram that a window of its guarantee can hold."""
     word_hashes, found = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), []
     for guarantee in guarantees:
         if len(words) < guarantee:
@@ -131,9 +131,10 @@ def _prints(words: list[bytes], guarantees: Iterable[int], window: int, bitmap:
         if bitmap is not None:
             possible = bitmap[hashes >> 6 & len(bitmap) - 1] >> (hashes & 63) & 1 == 1
             positions, hashes = positions[possible], hashes[possible]
-        reach = window - _gram_words(guarantee)
+        longest = min(window, 2 * guarantee - 1)
+        reach = longest - _gram_words(guarantee)
         for fingerprint, at in zip(hashes.tolist(), positions.tolist(), strict=True):
-            found.append((fingerprint, at, words[max(at - reach, 0) : at][::-1], words[at : at + window]))
+            found.append((fingerprint, at, words[max(at - reach, 0) : at][::-1], words[at : at + longest]))
     return found
 
 
