@@ -28,7 +28,11 @@ BATCHES = 4
 
 
 def dedup_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_documents: int = MIN_DOCUMENTS,
+    batches: int = BATCHES,
+    runs_folder: str | None = None,
 ) -> DataFrame:
     """Per row: its columns as ``row``, ``n_lines``, the numbers of its ``dropped`` lines and its ``kept_text``.
 
@@ -36,8 +40,12 @@ def dedup_lines(
     lower-cased. A line of ``min_chars`` code points or more that ``min_documents`` documents hold
     stays only in the one with the largest id, there as often as it occurs. A null or empty text is
     one empty line. Rows that share an id count as one document, and the null id is the smallest.
+
+    Runs in a ``runs_folder`` outlast the call, for a corpus that arrives crawl by crawl. A line then
+    stays with its owner of an earlier crawl, who alone of that crawl counts among its holders.
     """
-    with workspace(docs.sparkSession) as folder, SortedRuns(docs.sparkSession, f"{folder}/runs") as runs:
+    spark = docs.sparkSession
+    with workspace(spark) as folder, SortedRuns(spark, runs_folder or f"{folder}/runs") as runs:
         lines = materialize(line_hashes(docs, min_chars), folder)
         for batch in _descending_batches(lines, batches):
             runs.add(batch.groupBy("line_hash").agg(F.max("holder").alias("owner")))
@@ -55,7 +63,9 @@ def dedup_lines(
     )
 
 
-def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, runs_folder: str | None = None
+) -> DataFrame:
     """All rows with the texts that :func:`dedup_lines` leaves, which may be empty.
 
     A row that loses lines gets its ``n_chars`` renewed, if it has that column. The others are unchanged.
@@ -64,7 +74,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     row = F.when(F.size("dropped") > 0, edited).otherwise(F.col("row"))
-    return dedup_lines(docs, min_chars, min_documents).select(F.inline(F.array(row)))
+    return dedup_lines(docs, min_chars, min_documents, runs_folder=runs_folder).select(F.inline(F.array(row)))
 
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -71,5 +71,12 @@ def test_odd_rows_and_the_edges_of_a_key(spark):
     assert rows_of(edited.where("n_chars <=> length(text)"), "doc_id", "text") == in_order(texts)
 
 
+def test_a_later_crawl_loses_the_lines_of_an_earlier_one_and_can_be_repeated(spark):
+    folder, (old, new) = scratch_folder(spark), prose(1, 30).split("\n")
+    for doc_id, text, kept in [(1, old, old), (2, f"{old}\n{new}", new), (2, f"{old}\n{new}", new)]:
+        crawl = drop_common_lines(documents(spark, [(doc_id, text)]), min_documents=2, runs_folder=folder)
+        assert rows_of(crawl, "text") == [(kept,)]
+
+
 def test_the_report_agrees_with_its_sql(spark, sample):
     assert_matches_sql(queries.shared_line_removal(spark, sample), STATEMENTS.statement("shared_line_removal"), sample)
