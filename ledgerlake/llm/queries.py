@@ -115,6 +115,25 @@ def licence_families(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The :func:`chat_round_trip` of the folder's conversations."""
+    return chat_round_trip(read_table(spark, data_dir, "conversations"), tokenizer_dir)
+
+
+REPORTS = (
+    quality_verdicts,
+    secret_spans,
+    benchmark_overlap,
+    simhash_components,
+    quality_scores,
+    token_round_trip,
+    token_lengths,
+    shared_line_removal,
+    licence_families,
+    chat_digests,
+)
+
+
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``token_ids`` of any documents, after the columns of :func:`token_round_trip`."""
     return round_trip(docs, ByteBpe.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))).selectExpr(

@@ -95,7 +95,3 @@ def test_odd_rows_are_read_back(spark, codec):
     assert rows_of(queries.chat_round_trip(turn_rows(spark, rows)).drop("formatted_chars")) == in_order(expected)
     formatted = read_back(format_conversations(turn_rows(spark, [(1, 0, "user", r"a\b</s>")]), codec), codec)
     assert rows_of(formatted, "formatted") == [(r"<|turn|>user<|text|>a\b<\/s></s>",)]
-
-
-def test_no_rows_give_no_conversations(spark):
-    assert queries.chat_round_trip(turn_rows(spark, [])).collect() == []

@@ -1,34 +1,25 @@
 """The stages one after another on a corpus with planted cases, and every report on empty tables."""
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
-from ledgerlake.llm import queries
+from ledgerlake.llm.__main__ import main
 from ledgerlake.llm.documents import read_table
+from ledgerlake.llm.queries import REPORTS
 from ledgerlake.sources.scratch import materialize, scratch_folder, small_frame
 from tests.comparison import in_order, rows_of, values_of
 from tests.llm.brute_force import library_encoding, sha256
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose
 
-REPORTS = [
-    queries.quality_verdicts,
-    queries.secret_spans,
-    queries.benchmark_overlap,
-    queries.simhash_components,
-    queries.quality_scores,
-    queries.token_round_trip,
-    queries.token_lengths,
-    queries.shared_line_removal,
-    queries.licence_families,
-    corpus_pipeline.run,
-]
-
 
 def data_folder(spark, docs=(), marks=(), items=()) -> str:
     folder = scratch_folder(spark)
     documents(spark, docs).write.parquet(f"{folder}/documents.parquet")
     labels(spark, marks).write.parquet(f"{folder}/labels.parquet")
     small_frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    turns = small_frame(spark, [], "conv_id long, turn long, role string, text string")
+    turns.write.parquet(f"{folder}/conversations.parquet")
     return folder
 
 
@@ -56,6 +47,23 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark):
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "token_ids", "decoded_sha256") == in_order(expected)
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", [*REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, report):
     assert report(spark, empty_corpus).collect() == []
+
+
+def test_a_stage_gives_the_same_rows_when_every_reading_task_dies_once(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    docs = materialize(documents(spark, [(n, f"{prose(n % 7)}\n{prose(n % 20, 9)}") for n in range(30)]))
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_dedup):
+        retried = stage(spark, docs.drop("dotted.name").mapInArrow(die_once, docs.drop("dotted.name").schema), "")
+        assert rows_of(retried, "doc_id", "text") == rows_of(stage(spark, docs, ""), "doc_id", "text")
+
+
+def test_a_report_is_run_from_the_command_line(spark, tmp_path):
+    main(["token_lengths", "--data", data_folder(spark, [(1, "two words")]), "--output", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(1, 9, 2, False)]
