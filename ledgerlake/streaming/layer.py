@@ -96,11 +96,16 @@ def run_streaming_layer(lake: Lake, folder: str, batch_date: date) -> None:
 
 
 def layer_summary(lake: Lake) -> DataFrame:
-    """Rows and USD volume of each output, read by its name. The unified view needs the lake's batch side."""
+    """Rows and USD volume of each stored output. The unified view needs the lake's batch side."""
+    outputs = {
+        SILVER_EVENTS: lake.stream_table(SILVER_EVENTS).read(),
+        ALERTS: lake.stream_table(ALERTS).read(),
+        "gold_streaming_kpi": lake.table("gold_streaming_kpi").read(),
+        UNIFIED_VIEW: lake.view(UNIFIED_VIEW),
+    }
+    size = F.expr("count(*) AS row_count")
     summaries = [
-        lake.view(name).agg(
-            F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"), total(volume).alias("volume_usd")
-        )
-        for name, volume in VOLUMES.items()
+        rows.agg(F.lit(name).alias("table_name"), size, total(VOLUMES[name]).alias("volume_usd"))
+        for name, rows in outputs.items()
     ]
     return reduce(DataFrame.unionByName, summaries)
