@@ -29,7 +29,11 @@ _GAP = -1
 
 
 def encode(docs: DataFrame, codec: ByteBpe) -> DataFrame:
-    """(``doc_id``, ``token_ids``) for every row. A null or empty text has no ids, and no string is special."""
+    """(``doc_id``, ``token_ids``) for every row. A null or empty text has no ids, and no string is special.
+
+    Of equal pairs the leftmost is merged first. Repeated rows and null ids each get their result,
+    further columns are ignored, and no rows give none.
+    """
     return map_chunks(docs, lambda texts: [codec.encode(texts)], "token_ids array<int>")
 
 

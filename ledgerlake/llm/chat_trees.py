@@ -54,7 +54,8 @@ def format_conversations(
     shared turns. No conversation is ever cut, so each must fit in a task's memory like a document.
 
     A null role or text is empty, and null ids form one conversation. Rows are ordered by ``turn``,
-    null first, then by role and text. A repeated row is a repeated turn. Other columns are ignored.
+    null first, then by role and text. A repeated row is a repeated turn. Other columns are ignored,
+    and no rows give no sequences.
     """
     rows = turns.selectExpr(
         "BIGINT(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"

@@ -46,7 +46,8 @@ def find_contamination(
     (``item_id``, ``text``), or of a whole shorter item. ``hits`` lists such stretches as word
     positions, which may overlap. A document is contaminated from ``percent`` of hit words on.
     A null or empty text has no words, so it is never hit and never hits. Repeated items count once,
-    and an item with a null id hits words but isn't listed.
+    and an item with a null id hits words but isn't listed. Repeated documents and null ids each get
+    their result, further columns are ignored, and no documents give no rows.
     """
     item_prints, guarantees, bitmap = _index_items(benchmark, window)
 

@@ -93,7 +93,8 @@ def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = MIN_TEMPLATE
 
     A finding has the ``paragraph``'s number from 0, the ``family``, its ``probability``, the
     template ``overlap`` and whether that has ``confirmed`` it. Of equally likely classes the first
-    is taken. A null or empty text is one paragraph without a finding.
+    is taken. A null or empty text is one paragraph without a finding. Repeated rows and null ids
+    each get their result, further columns are ignored, and no rows give none.
     """
 
     def finding(number: Column, grams: Column, probabilities: Column) -> Column:

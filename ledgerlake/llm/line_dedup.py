@@ -40,6 +40,7 @@ def dedup_lines(
     lower-cased. A line of ``min_chars`` code points or more that ``min_documents`` documents hold
     stays only in the one with the largest id, there as often as it occurs. A null or empty text is
     one empty line. Rows that share an id count as one document, and the null id is the smallest.
+    Ids are integers. Further columns are kept inside ``row``, and no rows give none.
 
     Runs in a ``runs_folder`` outlast the call, for a corpus that arrives crawl by crawl. A line then
     stays with its owner of an earlier crawl, who alone of that crawl counts among its holders.

@@ -64,7 +64,11 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` from 0 to 1, and the ``line_scores``. A null or empty text is one blank line."""
+    """Per row: ``doc_id``, ``score`` from 0 to 1, and the ``line_scores`` of all its lines.
+
+    A null or empty text is one blank line. Repeated rows and null ids each get their result,
+    further columns are ignored, and no rows give none.
+    """
 
     def score_texts(texts: list[bytes]) -> tuple:
         features, line_counts, sizes = line_features(texts)

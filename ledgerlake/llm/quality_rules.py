@@ -78,7 +78,12 @@ class RiskPolicy:
 
 
 def judge(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """Every document's counts and verdict, with cutoffs calibrated on the labelled ones. Texts are read once."""
+    """Every document's counts and verdict, with cutoffs calibrated on the labelled ones. Texts are read once.
+
+    Each row is judged alone on its whole text, also if it is repeated or its id is null. A null or
+    empty text is rejected, and a signal exactly on its cutoff passes. Null and contradictory labels
+    and further columns are ignored. No rows give no verdicts.
+    """
     counts = materialize(count_signals(docs, policy))
     return apply_cutoffs(counts, calibrate(counts, labels, policy), policy)
 

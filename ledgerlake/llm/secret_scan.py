@@ -68,7 +68,11 @@ RULES = (
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """(``doc_id``, ``spans``) for every row, through an index of just the trigrams that the rules ask for."""
+    """(``doc_id``, ``spans``) for every row, through an index of just the trigrams that the rules ask for.
+
+    Whole texts are searched as :func:`search` describes. Repeated rows and null ids each get their
+    result, further columns are ignored, and no rows give none.
+    """
     asked = set().union(*(trigrams_in(trigram_query(rule.pattern)) for rule in rules))
     return search(build_index(docs, asked), rules)
 

@@ -57,7 +57,8 @@ def find_near_duplicates(
 
     ``component_id`` is the smallest id that links of up to ``radius`` bits lead to, and ``is_first``
     marks that document. Null ids come last, so the id is null only if all in the group are. Null and
-    empty texts have the fingerprint zero and are linked like any others.
+    empty texts have the fingerprint zero and are linked like any others. Repeated rows each get their
+    result, further columns are ignored, and no rows give none.
     """
     prints = materialize(map_texts(docs, lambda text: (fingerprint(text, shingle_words),), "fingerprint long", DOC_KEY))
     with workspace(docs.sparkSession) as folder:

@@ -23,7 +23,11 @@ _GAP = -1
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
-    """(``doc_id``, ``n_bytes``, ``n_tokens``) for every row; both are 0 for a null or empty text."""
+    """(``doc_id``, ``n_bytes``, ``n_tokens``) for every row; both are 0 for a null or empty text.
+
+    Nothing is truncated. Repeated rows and null ids each get their result, further columns are
+    ignored, and no rows give none.
+    """
     return map_texts(docs, lambda text: (len(text), counter.count(text)), "n_bytes bigint, n_tokens bigint")
 
 
