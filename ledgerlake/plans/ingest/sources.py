@@ -148,5 +148,5 @@ def _copy_file_source(lake: Lake, extract: Extract, rows: DataFrame, run_time: d
     if "corrupt_record" in rows.columns:
         return CsvCopy(lake, f"{extract.folder}/{extract.source}").run(rows)
     table, name = extract.table(lake), f"full_{run_time.date()}"
-    draft = table.draft(rows.withColumn("slice", F.lit(name)), label=f"{extract.source}_{run_time.date()}")
+    draft = table.draft(rows.withColumn("slice", F.lit(name)), label=extract.label(run_time.date()))
     return table.publish(draft, [(name,)]).row_count

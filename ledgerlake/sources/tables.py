@@ -129,9 +129,9 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def partitions(self) -> set[Partition]:
-        """The stored partitions' values, as text."""
-        return {_partition_of(folder) for folder in self.version().folders}
+    def partitions(self, label: str = "") -> set[Partition]:
+        """The stored partitions' values, as text; with a ``label``, those that were drafted under it."""
+        return {_partition_of(folder) for folder in self.version().folders if folder.startswith(f"write={label}")}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the given rows belong to."""
