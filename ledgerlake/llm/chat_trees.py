@@ -57,9 +57,8 @@ def format_conversations(
     null first, then by role and text. A repeated row is a repeated turn. Other columns are ignored,
     and no rows give no sequences.
     """
-    rows = turns.selectExpr(
-        "BIGINT(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
-    ).withColumn("conv_key", F.struct("conv_id"))
+    said = (f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text"))
+    rows = turns.selectExpr("struct(BIGINT(conv_id) AS conv_id) AS conv_key", "turn", *said)
     gathered = rows.groupBy("conv_key").agg(F.expr("sort_array(collect_list(struct(turn, role, text))) AS turns"))
     grouped = gathered.join(_groups(rows, group_bytes), "conv_key").selectExpr(
         "group", "conv_key.conv_id", "transform(turns, each -> array(each.role, each.text)) AS turns"
