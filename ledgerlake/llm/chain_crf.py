@@ -22,21 +22,21 @@ _CHAINS_AT_ONCE = 1000
 
 def good_marginals(weights: np.ndarray, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each position's probability of being good. ``features`` holds the rows of several chains in a row."""
-    forward, backward, _ = _messages(weights, _with_neighbours(features, lengths), lengths)
+    forward, backward, _ = _messages(weights, features, lengths)
     beliefs = forward + backward
     return np.exp(beliefs[:, 1] - np.logaddexp(*beliefs.T))
 
 
 def loss_and_gradient(weights: np.ndarray, features: np.ndarray, states: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The negative log-likelihood of the chains' ``states``, followed by its gradient."""
-    design, ends = _with_neighbours(features, lengths), np.cumsum(lengths)
-    forward, backward, steps = _messages(weights, design, lengths)
-    log_totals = np.logaddexp(*forward[ends - 1].T)
+    forward, backward, steps = _messages(weights, features, lengths)
+    log_totals = np.logaddexp(*forward[np.cumsum(lengths) - 1].T)
     backward = backward - np.repeat(log_totals, lengths)[:, None]
     inner = np.flatnonzero(_positions(lengths))
     pairs = np.exp(forward[inner - 1, :, None] + steps[inner] + backward[inner, None, :])
-    expected = np.append(np.exp(forward + backward)[:, 1] @ design, pairs.sum(axis=0))
-    observed = np.append(states @ design, np.bincount(2 * states[inner - 1] + states[inner], minlength=4))
+    transitions = np.bincount(2 * states[inner - 1] + states[inner], minlength=4)
+    expected = np.append(_feature_sums(np.exp(forward + backward)[:, 1], features, lengths), pairs.sum(axis=0))
+    observed = np.append(_feature_sums(states, features, lengths), transitions)
     return np.append(log_totals.sum() - weights @ observed, expected - observed)
 
 
@@ -105,12 +105,20 @@ def _with_neighbours(features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.hstack([features, before, after], dtype=np.float64)
 
 
-def _messages(weights: np.ndarray, design: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+def _feature_sums(goodness: np.ndarray, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The features of the good positions, of those before them and of those after them, each summed."""
+    own, previous, following = _with_neighbours(goodness[:, None], lengths).T
+    return np.stack([own, following, previous]) @ features
+
+
+def _messages(weights: np.ndarray, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """The forward and backward log-messages by state, and the log-potentials by previous and own state."""
     positions = _positions(lengths)
     remaining = np.repeat(lengths, lengths) - 1 - positions
     steps = np.where((positions > 0)[:, None, None], weights[-4:].reshape(2, 2), 0.0)
-    steps[:, :, 1] += (design * weights[:-4]).sum(axis=1)[:, None]
+    # What each position's features add to its own odds, to those of the next and to those of the previous one.
+    votes = sum(map(np.outer, features.T, weights[:-4].reshape(3, -1).T))
+    steps[:, :, 1] += _with_neighbours(votes, lengths).reshape(-1, 3, 3).trace(axis1=1, axis2=2)[:, None]
     onward = np.where((remaining > 0)[:, None, None], np.roll(steps, -1, axis=0).transpose(0, 2, 1), 0.0)
     return _running_products(steps, positions), _running_products(onward[::-1], remaining[::-1])[::-1], steps
 

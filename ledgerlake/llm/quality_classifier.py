@@ -107,7 +107,7 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         1 / np.sqrt(1 + text_words),
         np.exp(-text_words / 30),
     ]
-    return np.column_stack(columns).astype(np.float32), line_counts, chars.astype(np.float64) + 1
+    return np.stack(columns, axis=1, dtype=np.float32), line_counts, chars.astype(np.float64) + 1
 
 
 def _count(line: bytes) -> tuple:
