@@ -26,6 +26,7 @@ def start_late_events(lake: Lake, events: DataFrame, every: str | None = None) -
 
     A watermark discards late rows without handing them over, so the job keeps the newest time per
     ``batch_num`` itself. Deliveries must arrive in order, but a micro-batch may hold several.
+    ``hour_closed`` marks the events that the live hourly KPIs lose; the others' hour was still open.
     """
     late, newest = lake.table("silver_late_events"), lake.table("state_newest_event_times")
 
@@ -34,7 +35,8 @@ def start_late_events(lake: Lake, events: DataFrame, every: str | None = None) -
         newest.replace(newest_times(seen))
         too_late = with_newest_before(rows, newest.read()).where(_later_than(ALLOWED_LATENESS))
         behind = F.expr("(unix_micros(newest_before) - unix_micros(event_time)) DIV 1000000")
-        late.append(too_late.withColumn("seconds_behind", behind), delivery)
+        closed = F.expr(f"INT({hour_closed_by('newest_before')})")
+        late.append(too_late.withColumns({"seconds_behind": behind, "hour_closed": closed}), delivery)
 
     return start_applying(_numbered(events), late, set_aside, every)
 
@@ -73,5 +75,11 @@ def with_newest_before(events: DataFrame, newest: DataFrame) -> DataFrame:
     return lookup(events, newest.selectExpr("batch_num", f"{before} AS newest_before"), ["batch_num"])
 
 
+def hour_closed_by(newest: str, time: str = "event_time") -> str:
+    """SQL for whether the clock hour of ``time`` is closed once ``newest`` has been seen; false if that is null."""
+    hour_end = f"timestamp_seconds((floor(unix_seconds({time}) / 3600) + 1) * 3600)"
+    return f"coalesce({hour_end} + INTERVAL {ALLOWED_LATENESS} <= {newest}, false)"
+
+
 def _later_than(allowance: str) -> str:
     return f"event_time < newest_before - INTERVAL {allowance}"

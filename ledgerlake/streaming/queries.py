@@ -90,7 +90,7 @@ def stream_hourly_kpi_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the events that arrived more than ten minutes behind the earlier deliveries."""
+    """Store the events that arrived over ten minutes behind the earlier deliveries, and mark the lost ones."""
     lake = OneOffLake.scratch(spark)
     lateness.start_late_events(lake, _events(spark, data_dir)).awaitTermination()
     return lake.table("silver_late_events").read()

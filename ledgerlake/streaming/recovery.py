@@ -20,7 +20,7 @@ from ledgerlake.operators.lookup import lookup
 from ledgerlake.sources.scratch import materialize, materialize_and_measure, workspace
 from ledgerlake.sources.stream_tables import start_applying
 from ledgerlake.sources.tables import Table
-from ledgerlake.streaming.lateness import ALLOWED_LATENESS, newest_times, with_newest_before
+from ledgerlake.streaming.lateness import hour_closed_by, newest_times, with_newest_before
 from ledgerlake.streaming.scoring import score, timed
 
 KPI = "gold_hourly_kpi"
@@ -49,19 +49,16 @@ def start_closing_hours(lake: Lake, events: DataFrame, every: str | None = None)
     """
     kpi, lost, open_hours = lake.table(KPI), lake.table(LOST_EVENTS), lake.table("state_open_hours")
 
-    def closed_by(newest: str) -> str:
-        return f"coalesce(window_end + INTERVAL {ALLOWED_LATENESS} <= {newest}, false)"
-
     def close_hours(rows: DataFrame, delivery: int) -> None:
         carried = open_hours.read() if open_hours.exists() else _parts(rows).limit(0)
         # The newest event's own hour is always open, so the open hours know the newest time.
         (seen,) = carried.selectExpr("coalesce(STRING(unix_micros(max(newest))), 'NULL')").first()
-        was_closed = closed_by(f"greatest(newest_before, timestamp_micros(BIGINT({seen})))")
+        was_closed = hour_closed_by(f"greatest(newest_before, timestamp_micros(BIGINT({seen})))")
         with workspace(lake.spark) as folder:
             marked = with_newest_before(rows, materialize(newest_times(rows), folder))
             sums = _added_up(_parts(marked.where(f"NOT {was_closed}")).unionByName(carried))
             sums, newest = materialize_and_measure(sums, ["coalesce(unix_micros(max(newest)), 0)"], folder)
-            is_closed = closed_by(f"timestamp_micros({newest}L)")
+            is_closed = hour_closed_by(f"timestamp_micros({newest}L)", "window_start")
             _append_once(lost, marked.where(was_closed).drop("batch_num", "newest_before"), delivery)
             _append_once(kpi, _kpi(sums.where(is_closed).withColumn("is_live", F.lit(True))), delivery)
             open_hours.publish(open_hours.draft(sums.where(f"NOT {is_closed}")), None, delivery)

@@ -1,6 +1,6 @@
 """The limits of hours, sessions, bursts and retries, across deliveries."""
 
-from ledgerlake.streaming import customers, hourly, recovery, retries
+from ledgerlake.streaming import customers, hourly, lateness, recovery, retries
 from tests.builders import event, raw_input
 from tests.comparison import rows_of
 
@@ -29,6 +29,14 @@ def test_hours_before_1970_are_published(spark, lake, deliver):
     assert (start.isoformat(), end.isoformat()) == ("1900-01-01T00:00:00", "1900-01-01T01:00:00")
 
 
+def test_a_late_event_is_marked_as_lost_only_if_its_hour_had_closed(spark, lake, deliver):
+    times = [(1, "10:10:00"), (2, "09:59:59"), (2, "10:00:00"), (2, "11:09:59"), (3, "10:30:00")]
+    events = [event(time, f"2024-01-10T{time}", batch_num=number) for number, time in times]
+    deliver(lateness.start_late_events, raw_input(spark, "txn_events", *events))
+    late = rows_of(lake.view("silver_late_events"), "event_id", "seconds_behind", "hour_closed")
+    assert late == [("09:59:59", 601, 1), ("10:30:00", 2399, 0)]
+
+
 def test_lost_events_correct_their_own_hours_once(spark, lake, deliver):
     def published() -> list[tuple]:
         hours = rows_of(kpi.read(), "window_start", "total_events", "recovered_rows", "total_volume_usd")
