@@ -14,7 +14,7 @@ from ledgerlake.plans.gold import aggregates, jobs
 from ledgerlake.plans.layers import Layers, open_layers
 from ledgerlake.plans.silver import jobs as silver_jobs
 from ledgerlake.plans.silver.transactions import split_by_delivery
-from ledgerlake.session import concurrently
+from ledgerlake.session import concurrently, run_together
 
 
 def gold_fact_transactions(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
@@ -60,8 +60,11 @@ def top_customers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_layer_refresh(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
     """Rebuild all four gold tables from stored silver and show that their totals agree."""
-    layers = open_layers(spark, data_dir)
-    return jobs.refresh_layer(_silver_lake(layers, layers.raw_transactions, batch_date), batch_date)
+    layers, lake = open_layers(spark, data_dir), OneOffLake.scratch(spark)
+    _store_silver(lake, layers, layers.raw_transactions, batch_date)
+    summary = jobs.refresh_layer(lake, batch_date)
+    run_together(spark, lake.register, map(lake.table, jobs.COVERAGE))
+    return summary
 
 
 def gold_incremental_refresh(
@@ -70,7 +73,8 @@ def gold_incremental_refresh(
     """Merge the recent deliveries into silver and redo only the daily KPIs of the days they touch."""
     layers = open_layers(spark, data_dir)
     history, delivery = split_by_delivery(layers.raw_transactions, delivery_start)
-    lake = _silver_lake(layers, history, batch_date)
+    lake = Lake.scratch(spark)
+    _store_silver(lake, layers, history, batch_date)
     fact = jobs.fact_of(lake, lake.table("silver_transactions").read(), batch_date)
     jobs.publish(lake, "gold_daily_kpi", aggregates.daily_kpi(fact), batch_date)
 
@@ -80,16 +84,14 @@ def gold_incremental_refresh(
     return stored.withColumn("refreshed", jobs.falls_on(refreshed).cast("int"))
 
 
-def _silver_lake(layers: Layers, raw_transactions: DataFrame, batch_date: date) -> Lake:
-    """A new lake with the three tables that gold is built from."""
-    lake = Lake.scratch(raw_transactions.sparkSession)
+def _store_silver(lake: Lake, layers: Layers, raw_transactions: DataFrame, batch_date: date) -> None:
+    """Store the three tables that gold is built from."""
     concurrently(
         lake.spark,
         lambda: silver_jobs.rebuild(lake, raw_transactions, layers.raw_rates, batch_date),
         lambda: apply_exports(lake, layers.raw_customers, batch_date),
         lambda: store_entity(lake, "products", layers.products, batch_date),
     )
-    return lake
 
 
 def _published(name: str, rows: DataFrame, batch_date: date) -> DataFrame:
