@@ -121,10 +121,16 @@ class OneOffLake(Lake):
     """A lake that one job fills and reads back.
 
     Nobody else looks for its tables, so they stay out of the catalog unless they are registered.
-    Nothing is merged into its transactions, so they are kept in fewer files, by month.
+    Its transactions are kept in fewer files, by month, unless it is made :meth:`for_merges`.
     """
 
     partitioning = PARTITIONING | {"silver_transactions": _MONTH}
 
+    @classmethod
+    def for_merges(cls, spark: SparkSession) -> Lake:
+        lake = cls.scratch(spark)
+        lake.partitioning = PARTITIONING
+        return lake
+
     def published(self, table: Table) -> None:
         """Leave the catalog alone."""

@@ -73,7 +73,7 @@ def gold_incremental_refresh(
     """Merge the recent deliveries into silver and redo only the daily KPIs of the days they touch."""
     layers = open_layers(spark, data_dir)
     history, delivery = split_by_delivery(layers.raw_transactions, delivery_start)
-    lake = Lake.scratch(spark)
+    lake = OneOffLake.for_merges(spark)
     _store_silver(lake, layers, history, batch_date)
     fact = jobs.fact_of(lake, lake.table("silver_transactions").read(), batch_date)
     jobs.publish(lake, "gold_daily_kpi", aggregates.daily_kpi(fact), batch_date)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import BATCH_DATE, DELIVERY_START
-from ledgerlake.lake import Lake, OneOffLake
+from ledgerlake.lake import OneOffLake
 from ledgerlake.plans.bronze.transactions import load_transactions
 from ledgerlake.plans.layers import open_layers
 from ledgerlake.plans.silver import jobs
@@ -39,7 +39,7 @@ def silver_upsert(
     spark: SparkSession, data_dir: str, delivery_start: date = DELIVERY_START, batch_date: date = BATCH_DATE
 ) -> DataFrame:
     """Merge the recent deliveries into the stored history and show what happened to each transaction."""
-    layers, lake = open_layers(spark, data_dir), Lake.scratch(spark)
+    layers, lake = open_layers(spark, data_dir), OneOffLake.for_merges(spark)
     history, delivery = split_by_delivery(layers.raw_transactions, delivery_start)
     jobs.rebuild(lake, history, layers.raw_rates, batch_date)
     jobs.merge_delivery(lake, delivery, layers.raw_rates, batch_date)

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table has a folder per day or hour, too few files each to be worth a listing task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A run has hundreds of stages and several streams. These let them share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

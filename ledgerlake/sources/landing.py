@@ -67,14 +67,15 @@ def read_csv_records(
 
     A line with the wrong number of fields, however many, has its text in ``corrupt_record``. An
     unclosed quote runs to the line's end. ``source_file`` and ``file_date`` tell where a line came
-    from; an undated file counts for ``batch_date``.
+    from; an undated file counts for ``batch_date``. Lines end in a line feed, or also in a carriage
+    return before it if the first line that is read does.
 
     Spark's CSV reader isn't used, as it raises on very wide lines and skips those that hold only tabs.
     """
-    lines = _with_origin(spark.read.text(escape_glob(folder), lineSep="\n"), batch_date)
-    records = _without_headers(lines.where(dated_within("file_date", file_dates)))
-    header = spark.read.text(_first_parts(spark, folder), lineSep="\n", recursiveFileLookup=True).first()
-    if header and header.value.endswith("\r"):
+    landed = _with_origin(spark.read.text(escape_glob(folder), lineSep="\n"), batch_date)
+    lines = landed.where(dated_within("file_date", file_dates))
+    records, first = _without_headers(lines), lines.select("value").first()
+    if first and first.value.endswith("\r"):
         records = records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     split = f"""IF(contains(line, '"'), regexp_extract_all(',' || line, r',({_FIELD})'), split(line, ','))"""
     # As a generator, the split isn't repeated in every filter that uses a field.
@@ -86,7 +87,8 @@ def read_csv_records(
 
 def read_csv_header(spark: SparkSession, folder: str) -> list[str]:
     """The column names of a folder whose CSV files all have the same header."""
-    return spark.read.options(**CSV_DIALECT, recursiveFileLookup=True).csv(_first_parts(spark, folder)).columns
+    first_parts = f"{folder}/part=0" if Folder(spark, folder).count("part=0") else folder
+    return spark.read.options(**CSV_DIALECT, recursiveFileLookup=True).csv(escape_glob(first_parts)).columns
 
 
 def read_csv_export(
@@ -119,10 +121,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", F.col("length").alias("size_bytes"), _source_file(files).alias("source_file"))
 
 
-def _first_parts(spark: SparkSession, folder: str) -> str:
-    return escape_glob(f"{folder}/part=0" if Folder(spark, folder).count("part=0") else folder)
-
-
 def _without_headers(lines: DataFrame) -> DataFrame:
     """Drop each file's first line. Text sources don't number their rows, but a task reads a file's lines in order."""
 

@@ -152,7 +152,7 @@ def stream_silver_upsert(
     spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE, deliveries: int = 3
 ) -> DataFrame:
     """Build the silver table by merging raw transactions delivery by delivery."""
-    lake, rates = Lake.scratch(spark), read_input(spark, data_dir, "fx_rates_raw")
+    lake, rates = OneOffLake.scratch(spark), read_input(spark, data_dir, "fx_rates_raw")
     with replay_in_deliveries(spark, data_dir, "transactions_raw", deliveries) as raw:
         redelivery.start_silver_merge(lake, raw, rates, batch_date).awaitTermination()
     return lake.table("silver_transactions_merged").read().drop("raw_text", *silver_jobs.STAMPS)
