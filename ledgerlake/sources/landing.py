@@ -68,14 +68,14 @@ def read_csv_records(
     A line with the wrong number of fields, however many, has its text in ``corrupt_record``. An
     unclosed quote runs to the line's end. ``source_file`` and ``file_date`` tell where a line came
     from; an undated file counts for ``batch_date``. Lines end in a line feed, or also in a carriage
-    return before it if the first line that is read does.
+    return before it if the files' header does.
 
     Spark's CSV reader isn't used, as it raises on very wide lines and skips those that hold only tabs.
     """
     landed = _with_origin(spark.read.text(escape_glob(folder), lineSep="\n"), batch_date)
     lines = landed.where(dated_within("file_date", file_dates))
-    records, first = _without_headers(lines), lines.select("value").first()
-    if first and first.value.endswith("\r"):
+    records, header = _without_headers(lines), lines.where(_opens_a_file(lines)).select("value").first()
+    if header and header.value.endswith("\r"):
         records = records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     split = f"""IF(contains(line, '"'), regexp_extract_all(',' || line, r',({_FIELD})'), split(line, ','))"""
     # As a generator, the split isn't repeated in every filter that uses a field.
@@ -121,6 +121,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", F.col("length").alias("size_bytes"), _source_file(files).alias("source_file"))
 
 
+def _opens_a_file(lines: DataFrame) -> str:
+    """The SQL condition for the lines of the block with which a file begins."""
+    return "_metadata.file_block_start = 0" + (" AND part = 0" if "part" in lines.columns else "")
+
+
 def _without_headers(lines: DataFrame) -> DataFrame:
     """Drop each file's first line. Text sources don't number their rows, but a task reads a file's lines in order."""
 
@@ -132,8 +137,7 @@ def _without_headers(lines: DataFrame) -> DataFrame:
             previous = files[-1]
             yield batch.drop_columns("opened_file").filter(~is_header)
 
-    at_start = "_metadata.file_block_start = 0" + (" AND part = 0" if "part" in lines.columns else "")
-    opened = f"IF({at_start}, xxhash64(_metadata.file_path) | 1, 0) AS opened_file"
+    opened = f"IF({_opens_a_file(lines)}, xxhash64(_metadata.file_path) | 1, 0) AS opened_file"
     marked = lines.selectExpr("value AS line", "source_file", "file_date", opened)
     return marked.mapInArrow(drop_first_lines, marked.drop("opened_file").schema)
 
