@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import binomial
 from ledgerlake.llm.documents import computed_once, constant, quality_labels
-from ledgerlake.operators.lookup import lookup
+from ledgerlake.operators.lookup import fits_broadcast, lookup
 from ledgerlake.sources.scratch import materialize, materialize_and_measure
 
 MIN_WORDS = 20
@@ -89,8 +89,13 @@ def judge(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy())
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """The rows that :func:`judge` keeps, unchanged. Once calibrated, this is a filter without a shuffle."""
-    holdout = docs.join(quality_labels(labels), "doc_id", "left_semi")
+    """The rows that :func:`judge` keeps, unchanged. No text is shuffled.
+
+    If the labels fit a broadcast, only their documents are counted for the calibration. Otherwise
+    all are, and the counts meet the labels in a shuffle.
+    """
+    ids = labels.select("doc_id")
+    holdout = docs.join(F.broadcast(ids), "doc_id", "left_semi") if fits_broadcast(labels) else docs
     cutoffs = calibrate(materialize(count_signals(holdout, policy)), labels, policy)
     verdicts = apply_cutoffs(count_signals(docs, policy, key="struct(*) AS row"), cutoffs, policy)
     return verdicts.where("kept").select("row.*")
