@@ -92,12 +92,13 @@ def _groups(rows: DataFrame, group_bytes: int) -> DataFrame:
     Hashes only route conversations. Turns are merged by their texts, so a collision does no harm.
     """
     along = "OVER (PARTITION BY conv_key ORDER BY depth)"
-    numbered = rows.selectExpr("*", "row_number() OVER (PARTITION BY conv_key ORDER BY turn, role, text) AS depth")
+    digests = rows.selectExpr("conv_key", "turn", "xxhash64(role, text) AS said", "octet_length(text) AS bytes")
+    numbered = digests.selectExpr("*", "row_number() OVER (PARTITION BY conv_key ORDER BY turn, said) AS depth")
     hashed = numbered.selectExpr(
         "conv_key",
         "depth",
-        f"bit_xor(xxhash64(depth, role, text)) {along} AS prefix",
-        f"sum(octet_length(text) + {len(MARKERS)}) OVER (PARTITION BY conv_key) AS size",
+        f"bit_xor(xxhash64(depth, said)) {along} AS prefix",
+        f"sum(bytes + {len(MARKERS)}) OVER (PARTITION BY conv_key) AS size",
     )
     prefixes = materialize(hashed.selectExpr("*", f"coalesce(lead(prefix) {along}, xxhash64(conv_key)) AS branch"))
     weighed = prefixes.groupBy("prefix").agg(F.expr(f"least(ceil(sum(size) / {group_bytes}), count(*)) AS parts"))
