@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlake.sources.filesystem import escape_glob
 
 # Results find their way back to documents by this key, which also tells apart rows with a null or shared id.
-DOC_KEY = "struct(doc_id, xxhash64(coalesce(text, '')) AS text_hash) AS doc_key"
+# Its hash may be null, as it may once stored. Otherwise a join would cast the key and shuffle once more for it.
+DOC_KEY = "struct(doc_id, nvl2(text, xxhash64(text), NULL) AS text_hash) AS doc_key"
 
 _DRAWS = 1 << 40
 

@@ -1,6 +1,7 @@
 """Ball hashing against comparing all pairs of fingerprints."""
 
 import random
+import re
 
 import pytest
 
@@ -8,7 +9,7 @@ from ledgerlake.llm import queries
 from ledgerlake.llm.simhash import ball_links, drop_near_duplicates, find_near_duplicates
 from ledgerlake.operators.components import label_components
 from ledgerlake.sources.scratch import scratch_folder, small_frame
-from tests.comparison import in_order, rows_of
+from tests.comparison import in_order, plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 
@@ -43,6 +44,7 @@ def test_odd_rows_and_a_third_of_copies(spark, at_scale):
     assert found == in_order(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert len(re.findall(r"\) Exchange\nInput.*row#", plan_of(kept))) == 1
     assert rows_of(kept, "doc_id") == in_order([doc_id] for doc_id, _, first in set(expected) if doc_id == first)
 
 
