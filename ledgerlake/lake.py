@@ -32,7 +32,7 @@ PARTITIONING = {
     "gold_fact_transactions": _MONTH,
     "gold_daily_kpi": _MONTH,
     "gold_hourly_kpi": ("window_date",),
-    "gold_customer_sessions": ("end_hour",),
+    "gold_customer_sessions": ("end_hour", "span_hours"),
     "state_velocity_events": ("event_hour",),
     "state_payment_attempts": ("event_hour",),
 }
@@ -40,6 +40,7 @@ PARTITIONING = {
 # The keys of the tables in which a delivery changes a few scattered rows.
 KEYS = {
     "gold_live_customer_totals": ("customer_id",),
+    "gold_customer_sessions": ("customer_id", "session_start"),
     "gold_velocity_alerts": ("customer_id", "window_start"),
 }
 
@@ -68,9 +69,10 @@ class Lake:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
+        partition_by = self.partitioning.get(name, ())
         if name in KEYS:
-            return KeyedTable(self.spark, self.path(name), KEYS[name], self.published)
-        return Table(self.spark, self.path(name), self.partitioning.get(name, ()), on_publish=self.published)
+            return KeyedTable(self.spark, self.path(name), KEYS[name], self.published, partition_by)
+        return Table(self.spark, self.path(name), partition_by, on_publish=self.published)
 
     def stream_table(self, name: str) -> StreamTable:
         return StreamTable(self.spark, self.path(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -45,6 +46,20 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def last_number(self, template: str) -> int:
+        """The number of the last of the files that count from 1 without a gap, or 0 if there is none.
+
+        ``template`` formats a number as a name. A logarithmic number of names is probed, and nothing is listed.
+        """
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._hadoop_path(f"{self.path}/{template.format(number)}"))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+
     def size(self) -> int:
         """The bytes stored below the folder."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()

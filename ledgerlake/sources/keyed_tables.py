@@ -12,30 +12,45 @@ from ledgerlake.sources.tables import Table, Write
 # After this many updates the next one also drops the rows that they have outdated.
 UPDATES_PER_COMPACTION = 32
 
+_BOOKKEEPING = ("_rank", "_revision", "_removed")
+_IS_CURRENT = "_rank = 1 AND NOT _removed"
+
 
 class KeyedTable(Table):
-    """An update appends the changed rows with a higher revision, and readers see each key's highest."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], on_publish: Callable | None = None):
-        super().__init__(spark, path, on_publish=on_publish)
-        self._keys = list(keys)
-        self._rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _revision DESC) AS _rank"
-
-    def upsert(self, rows: DataFrame, delivery: int | None = None) -> Write:
-        """Store rows, one per key, in place of those with the same keys."""
-        write = self.draft(rows)
-        if len(write.base.folders) <= UPDATES_PER_COMPACTION:
-            return self.publish(write, (), delivery)
-        changed = self.read_back(write).drop("_revision")
-        whole = changed.unionByName(self.read().join(changed, self._keys, "left_anti"))
-        return self.publish(self.draft(whole), None, delivery)
+    """An update appends the changed rows with a higher revision, and readers see each key's highest.
+
+    The partition columns count as part of the key, so a row that moves has to be removed from its old place.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        on_publish: Callable | None = None,
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, partition_by, on_publish=on_publish)
+        self._keys = [*partition_by, *keys]
+        order = f"PARTITION BY {', '.join(self._keys)} ORDER BY _revision DESC, _removed"
+        self._rank = f"row_number() OVER ({order}) AS _rank"
+
+    def upsert(self, rows: DataFrame, delivery: int | None = None, removing: DataFrame | None = None) -> Write:
+        """Store rows, one per key, in place of those with the same keys and of those with the keys of ``removing``."""
+        changes = rows.withColumn("_removed", F.lit(False))
+        if removing is not None:
+            changes = changes.unionByName(removing.selectExpr(*self._keys, "true AS _removed"), True)
+        write = self.append(self.gathered(changes), delivery)
+        self.consolidate(UPDATES_PER_COMPACTION)
+        return write
 
     def draft(self, rows: DataFrame, label: str | None = None) -> Write:
-        return super().draft(rows.withColumn("_revision", F.lit(self.version().number)), label)
+        marked = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(False))
+        return super().draft(marked.withColumn("_revision", F.lit(self.version().number)), label)
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
-        return super().read(partitions).selectExpr("*", self._rank).where("_rank = 1").drop("_rank", "_revision")
+        return super().read(partitions).selectExpr("*", self._rank).where(_IS_CURRENT).drop(*_BOOKKEEPING)
 
     def view_text(self) -> str:
         ranked = f"SELECT *, {self._rank} FROM ({super().view_text()})"
-        return f"SELECT * EXCEPT (_rank, _revision) FROM ({ranked}) WHERE _rank = 1"
+        return f"SELECT * EXCEPT ({', '.join(_BOOKKEEPING)}) FROM ({ranked}) WHERE {_IS_CURRENT}"

@@ -15,6 +15,7 @@ Nothing is ever deleted, so a DataFrame read earlier stays valid. A table has on
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -31,6 +32,7 @@ from ledgerlake.sources.scratch import small_frame
 Partition = tuple[str | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VERSION_FILE = "_versions/{:010d}.json"
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,12 @@ class Version:
     @classmethod
     def current(cls, table_folder: Folder) -> Version:
         """The latest published version; number 0 if there is none."""
-        name = table_folder.last("_versions/*.json")
-        return cls(**json.loads(table_folder.read_text(f"_versions/{name}"))) if name else cls()
+        number = table_folder.last_number(_VERSION_FILE)
+        return cls(**json.loads(table_folder.read_text(_VERSION_FILE.format(number)))) if number else cls()
 
     def publish(self, table_folder: Folder) -> None:
         """Make this the current version. Fails if another writer took its number."""
-        table_folder.create_text(f"_versions/{self.number:010d}.json", json.dumps(asdict(self)))
+        table_folder.create_text(_VERSION_FILE.format(self.number), json.dumps(asdict(self)))
 
 
 @dataclass(frozen=True)
@@ -198,6 +200,14 @@ class Table:
         write = self.draft(rows)
         return self.publish(write, write.partitions if partitions is None else partitions, delivery)
 
+    def consolidate(self, max_appends: int) -> None:
+        """Once more appends than that have left partitions in several folders, rewrite each of those as one."""
+        folders = self.version().folders
+        fragmented = {partition for partition, count in Counter(map(_partition_of, folders)).items() if count > 1}
+        writes = {folder.partition("/")[0] for folder in folders if _partition_of(folder) in fragmented}
+        if len(writes) - 1 > max_appends:
+            self.replace_partitions(self.gathered(self.read(fragmented)), fragmented)
+
     def file_count(self) -> int:
         files = "/".join([*("*" for _ in self._split_by), "part-*"])
         return sum(self._folder.count(f"{folder}/{files}") for folder in self.version().folders)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,23 +79,21 @@ def start_velocity_alerts(lake: Lake, events: DataFrame, every: str | None = Non
 def start_sessions(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``gold_customer_sessions`` current. A late event may extend a session or join two.
 
-    The stored sessions are the only state. A delivery merges just the sessions within its reach, and
-    rewrites the hours in which those end.
+    The stored sessions are the only state. However late its events are, a delivery reads just the
+    hours around them and writes just the sessions that they change.
     """
     table = lake.table("gold_customer_sessions")
 
     def extend(rows: DataFrame, delivery: int) -> None:
         fragments = session_fragments(rows, *_SESSION, _SESSION_MEASURES)
         if not table.exists():
-            table.append(table.gathered(_merged(fragments)), delivery)
+            table.upsert(_merged(fragments), delivery)
             return
         with workspace(lake.spark) as folder:
             fragments = materialize(fragments, folder)
             reached = materialize(_sessions_within_reach(table, fragments), folder)
-            hours = table.partitions_of(reached)
-            spared = table.read(hours).join(reached, ["customer_id", "session_start"], "left_anti")
-            merged = _merged(fragments.unionByName(reached.drop("end_hour")))
-            table.replace_partitions(table.gathered(merged.unionByName(spared)), hours, delivery)
+            merged = _merged(fragments.unionByName(reached.drop(*table.partition_by)))
+            table.upsert(merged, delivery, removing=reached)
 
     single_events = timed(score(events)).where("customer_id IS NOT NULL").selectExpr(
         "customer_id",
@@ -108,16 +108,32 @@ def start_sessions(lake: Lake, events: DataFrame, every: str | None = None) -> S
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    return merge_sessions(spans, *_SESSION, _SESSION_MEASURES).withColumn("end_hour", epoch_hour("last_event_time"))
+    """The sessions with their partition: the hour of their end, and at most how many hours before it they start."""
+    sessions = merge_sessions(spans, *_SESSION, _SESSION_MEASURES).withColumn("end_hour", epoch_hour("last_event_time"))
+    binary_digits = F.length(F.bin(F.col("end_hour") - epoch_hour("session_start")))
+    return sessions.withColumn("span_hours", F.pow(2, binary_digits).cast("long") - 1)
 
 
 def _sessions_within_reach(sessions: Table, fragments: DataFrame) -> DataFrame:
-    """The stored sessions that the new fragments might extend. Hours before the earliest fragment aren't read."""
+    """The stored sessions that the new fragments extend.
+
+    The two are joined by customer and hour, in which even the busiest customer has only a few of either.
+    """
     gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
-    reach = fragments.groupBy(F.col("customer_id").alias("arriving")).agg(
-        F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(last_event_time) + {gap} AS latest")
+    widened = fragments.selectExpr(
+        "customer_id AS arriving", f"session_start - {gap} AS earliest", f"last_event_time + {gap} AS latest"
     )
-    (first_hour,) = reach.agg(epoch_hour("min(earliest)")).first()
-    hours = [] if first_hour is None else [hour for hour in sessions.partitions() if int(hour[0]) >= first_hour]
-    is_reached = F.expr("customer_id = arriving AND last_event_time >= earliest AND session_start <= latest")
-    return sessions.read(hours).join(reach, is_reached, "left_semi")
+    reach = _hour_by_hour(widened, "earliest", "latest", "reached_hour")
+    hours = sorted(hour for (hour,) in reach.select("reached_hour").distinct().collect())
+
+    def may_be_reached(end_hour: int, span_hours: int) -> bool:
+        return bisect_left(hours, end_hour - span_hours) < bisect_right(hours, end_hour)
+
+    nearby = sessions.read([partition for partition in sessions.partitions() if may_be_reached(*map(int, partition))])
+    meet = "customer_id = arriving AND hour = reached_hour AND last_event_time >= earliest AND session_start <= latest"
+    reached = _hour_by_hour(nearby, "session_start", "last_event_time", "hour").join(reach, F.expr(meet), "left_semi")
+    return reached.drop("hour").distinct()
+
+
+def _hour_by_hour(spans: DataFrame, start: str, end: str, name: str) -> DataFrame:
+    return spans.withColumn(name, F.explode(F.sequence(epoch_hour(start), epoch_hour(end))))

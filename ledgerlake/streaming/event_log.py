@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import epoch_hour
 from ledgerlake.sources.tables import Table
 
+# After this many deliveries the next one also rewrites the hours that they added to, so that files don't pile up.
+MAX_APPENDS = 32
+
 
 def log_and_recall(log: Table, arrivals: DataFrame, delivery: int, reach_seconds: int) -> DataFrame:
     """Log a delivery and return its events with all of the same customer within ``reach_seconds`` of one.
@@ -21,6 +24,7 @@ def log_and_recall(log: Table, arrivals: DataFrame, delivery: int, reach_seconds
     if not written.base.number:
         return arrived.selectExpr(*arrivals.columns, "true AS is_new")
 
+    log.consolidate(MAX_APPENDS)
     slot = f"floor(unix_seconds(event_time) / {reach_seconds})"
     around = arrived.selectExpr("customer_id", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot").distinct()
     hours = {(int(hour) + step,) for (hour,) in written.partitions for step in (-1, 0, 1)}

@@ -191,7 +191,7 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's sessions, which end after more than half an hour without an event."""
     lake = OneOffLake.scratch(spark)
     customers.start_sessions(lake, _events(spark, data_dir)).awaitTermination()
-    return lake.table("gold_customer_sessions").read().drop("end_hour")
+    return lake.table("gold_customer_sessions").read().drop("end_hour", "span_hours")
 
 
 def stream_failed_retry_match(spark: SparkSession, data_dir: str) -> DataFrame:

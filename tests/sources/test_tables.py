@@ -2,8 +2,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerlake.lake import Lake
+from ledgerlake.sources.filesystem import Folder
 from ledgerlake.sources.scratch import small_frame
-from ledgerlake.sources.tables import Table
+from ledgerlake.sources.tables import Table, Version
 from tests.comparison import in_order, rows_of, values_of
 
 
@@ -34,6 +35,17 @@ def test_replacing_partitions_touches_no_others(spark, table):
     assert len(table.superseded_folders()) == 2
 
 
+def test_consolidating_joins_the_folders_of_quiet_partitions_too_and_spares_whole_ones(spark, table):
+    table.replace(notes(spark, ("quiet", 1), ("busy", 2), ("whole", 3)))
+    whole = table.read([("whole",)]).inputFiles()
+    for topic, folders in (("quiet", 4), ("busy", 3)):
+        table.append(notes(spark, (topic, 4)), delivery=7)
+        table.consolidate(max_appends=1)
+        assert len(table.version().folders) == folders
+    assert (table.read([("whole",)]).inputFiles(), table.version().delivery) == (whole, 7)
+    assert rows_of(table.read()) == in_order([("quiet", 1), ("quiet", 4), ("busy", 2), ("busy", 4), ("whole", 3)])
+
+
 def test_a_failed_write_leaves_the_table_whole(spark, table):
     table.replace(notes(spark, ("a", 1)))
     with pytest.raises(PySparkException, match="disk full"):
@@ -56,6 +68,13 @@ def test_the_second_of_two_writers_is_turned_away(spark, table):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_the_current_version_is_found_without_listing_the_others(spark, table, monkeypatch):
+    monkeypatch.delattr(Folder, "_matches")
+    for number in range(20):
+        assert table.version().number == number
+        Version(number + 1).publish(Folder(spark, table.path))
+
+
 def test_appending_may_add_columns_but_not_retype_them(spark, lake, table):
     table.replace(notes(spark, ("a", 1)))
     table.append(notes(spark, ("b", 2)).selectExpr("*", "'new' AS remark"))

@@ -2,11 +2,12 @@
 
 import pytest
 
+from ledgerlake.sources import keyed_tables
 from ledgerlake.sources.scratch import scratch_folder
 from ledgerlake.sources.tables import Table
-from ledgerlake.streaming import customers, lateness, retries
+from ledgerlake.streaming import customers, event_log, lateness, retries
 from tests.builders import event, raw_input
-from tests.comparison import largest_task_share, plan_of
+from tests.comparison import largest_task_share, plan_of, rows_of
 
 # Two days in which each of 50 customers pays once an hour.
 HISTORY = [
@@ -18,28 +19,45 @@ HISTORY = [
 
 
 @pytest.mark.parametrize(
-    ("start", "most_read", "most_written"),
+    ("start", "times", "most_read", "most_written"),
     [
-        (customers.start_customer_totals, 0, 1),
-        (customers.start_sessions, 100, 50),
-        (customers.start_velocity_alerts, 101, 1),
-        (retries.start_retry_matching, 101, 1),
+        (customers.start_customer_totals, ["11T23:05:00"], 0, 1),
+        (customers.start_sessions, ["11T23:05:00"], 100, 2),
+        (customers.start_sessions, ["10T02:05:00", "11T23:05:00"], 250, 4),
+        (customers.start_velocity_alerts, ["11T23:05:00"], 101, 1),
+        (retries.start_retry_matching, ["11T23:05:00"], 101, 1),
     ],
 )
-def test_one_more_event_costs_no_more_than_the_hours_around_it(
-    spark, deliver, monkeypatch, start, most_read, most_written
+def test_further_events_cost_no_more_than_the_hours_around_them(
+    spark, deliver, monkeypatch, start, times, most_read, most_written
 ):
     deliver(start, raw_input(spark, "txn_events", *HISTORY))
     reads, writes, read, draft = [], [], Table.read, Table.draft
     monkeypatch.setattr(Table, "read", lambda *arguments: reads.append(read(*arguments)) or reads[-1])
     monkeypatch.setattr(Table, "draft", lambda *arguments: writes.append(draft(*arguments)) or writes[-1])
 
-    deliver(start, raw_input(spark, "txn_events", event("one more", "2024-01-11T23:05:00")))
+    deliver(start, raw_input(spark, "txn_events", *(event(time, f"2024-01-{time}") for time in times)))
 
     assert max((rows.count() for rows in reads), default=0) <= most_read
     assert 0 < sum(write.row_count for write in writes) <= most_written
 
 
+@pytest.mark.parametrize(
+    ("start", "state", "result", "counts"),
+    [
+        (customers.start_sessions, "gold_customer_sessions", "gold_customer_sessions", [(5,)]),
+        (customers.start_velocity_alerts, "state_velocity_events", "gold_velocity_alerts", [(5,), (5,)]),
+    ],
+)
+def test_the_folders_of_an_hour_do_not_pile_up(spark, lake, deliver, monkeypatch, start, state, result, counts):
+    monkeypatch.setattr(keyed_tables, "UPDATES_PER_COMPACTION", 1)
+    monkeypatch.setattr(event_log, "MAX_APPENDS", 1)
+    for seconds in ("3", "42", "1", "5"):
+        deliver(start, raw_input(spark, "txn_events", *(event(each, f"2024-01-11T10:00:0{each}") for each in seconds)))
+    assert len(lake.table(state).version().folders) == 2
+    assert rows_of(lake.view(result), "event_count") == counts
+
+
 def test_a_crowded_retry_slot_is_spread_over_tasks(spark, at_scale):
     attempts = spark.range(2000).selectExpr(
         "STRING(id) AS event_id",

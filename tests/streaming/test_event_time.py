@@ -68,6 +68,15 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, lake, deliver):
     assert sessions.read([min(sessions.partitions())]).inputFiles() == out_of_reach
 
 
+def test_a_late_event_finds_a_session_that_ends_many_hours_later(spark, lake, deliver):
+    all_day = [f"10T{hour:02}:{minute}:00" for hour in range(2, 24) for minute in ("00", "30")]
+    deliver(customers.start_sessions, at(spark, "10T01:00:00", *all_day))
+    deliver(customers.start_sessions, at(spark, "10T01:30:00"))
+    deliver(customers.start_sessions, at(spark, "10T12:10:00", "11T00:00:00"))
+    [(start, count)] = rows_of(lake.view("gold_customer_sessions"), "session_start", "event_count")
+    assert (start.isoformat(), count) == ("2024-01-10T01:00:00", 48)
+
+
 def test_a_late_payment_completes_a_burst_and_a_repeated_one_does_not(spark, lake, deliver):
     four = ["11T00:00:00", "11T00:01:00", "11T00:02:00", "11T00:04:59"]
     deliver(customers.start_velocity_alerts, at(spark, *four, four[0], "11T00:10:00"))
