@@ -20,6 +20,7 @@ from ledgerlake.sources.filesystem import Folder, escape_glob
 RUNS_PER_LEVEL = 3
 
 _COLUMNS = "line_hash binary, owner bigint"
+_STATE_FILE = "_runs/{:010d}.json"
 
 
 class SortedRuns:
@@ -35,8 +36,8 @@ class SortedRuns:
         self._folder = Folder(spark, Folder(spark, folder).uri())
         self._runs_per_level = runs_per_level
         self._registered: set[str] = set()
-        latest = self._folder.last("_runs/*.json")
-        state = json.loads(self._folder.read_text(f"_runs/{latest}")) if latest else {}
+        latest = self._folder.last_number(_STATE_FILE)
+        state = json.loads(self._folder.read_text(_STATE_FILE.format(latest))) if latest else {}
         self._buckets: int = state.get("buckets", shuffle_partitions(spark))
         self.batches: int = state.get("batches", 0)
         self.levels: list[list[str]] = state.get("levels", [])
@@ -55,7 +56,7 @@ class SortedRuns:
             unseen = unseen.join(self._spark.table(self._register(run)).hint("merge"), "line_hash", "left_anti")
         added = self._write(unseen)
         state = {"buckets": self._buckets, "batches": self.batches + 1, "levels": self._compacted(self.levels, added)}
-        self._folder.create_text(f"_runs/{state['batches']:010d}.json", json.dumps(state))
+        self._folder.create_text(_STATE_FILE.format(state["batches"]), json.dumps(state))
         self.batches, self.levels = state["batches"], state["levels"]
         return self._read([added])
 
