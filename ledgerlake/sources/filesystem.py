@@ -41,11 +41,6 @@ class Folder:
         """How many paths match a glob pattern."""
         return len(self._matches(pattern))
 
-    def last(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
-
     def last_number(self, template: str) -> int:
         """The number of the last of the files that count from 1 without a gap, or 0 if there is none.
 
