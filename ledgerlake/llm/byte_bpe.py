@@ -100,6 +100,10 @@ class ByteBpe:
         joined = pc.binary_join(list_array(ids.value_lengths().fill_null(0).to_numpy(), tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def spellings(self) -> list[bytes | None]:
+        """The bytes of each id, in order; ``None`` for an id that the ranks leave out."""
+        return self._tokens[: self.size].to_pylist()
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces. One that is a token itself isn't taken apart."""
         by_width = defaultdict(dict)

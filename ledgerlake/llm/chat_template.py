@@ -32,7 +32,6 @@ def _control_starts(after: str) -> re.Pattern:
 
 
 _TO_ESCAPE, _ESCAPED = _control_starts(""), _control_starts("\\")
-_FORMATTED_TURN = re.compile("(.*?)".join(map(re.escape, MARKERS)), re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -45,4 +44,5 @@ def unescape(text: str) -> str:
 
 def parse(formatted: str) -> list[tuple[str, str]]:
     """The (role, text) turns of a formatted conversation."""
-    return [(unescape(role), unescape(text)) for role, text in _FORMATTED_TURN.findall(formatted)]
+    turns = (turn.removeprefix(TURN).split(TEXT) for turn in formatted.split(END)[:-1])
+    return [(unescape(role), unescape(text)) for role, text in turns]

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.llm.byte_bpe import ByteBpe
 from ledgerlake.llm.chat_template import MARKERS, escape, parse, unescape
-from ledgerlake.llm.text_tasks import CHUNK_BYTES, list_array
+from ledgerlake.llm.text_tasks import CHUNK_BYTES
 from ledgerlake.operators.lookup import lookup
 from ledgerlake.sources.scratch import materialize
 
@@ -77,9 +77,11 @@ def format_conversations(
 def read_back(sequences: DataFrame, codec: ByteBpe) -> DataFrame:
     """Per conversation, from the tokens that its last turn sees: ``formatted`` text, ``turns`` and ``loss_text``."""
     schema = to_arrow_schema(StructType.fromDDL(_READ_BACK))
+    spellings = np.array([*codec.spellings(), *map(str.encode, MARKERS)], object)
 
     def recover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (each for batch in batches for row in batch.to_struct_array() for each in _conversations_in(row, codec))
+        trees = (tree for batch in batches for tree in batch.to_struct_array())
+        found = (each for tree in trees for each in _conversations_in(tree, spellings))
         for chunk in _in_chunks((len(each["formatted"]), each) for each in found):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
@@ -180,26 +182,20 @@ def _visible(start: int, end: int, ancestors: list[tuple[int, int]]) -> list[tup
     return [*ancestors, (start, end)]
 
 
-def _conversations_in(sequence: pa.StructScalar, codec: ByteBpe) -> Iterator[dict]:
+def _conversations_in(sequence: pa.StructScalar, spellings: np.ndarray) -> Iterator[dict]:
+    """A sequence's conversations as rows of ``_READ_BACK``. ``spellings`` holds the bytes of every id."""
     ids, positions, mask = (np.asarray(sequence[name].values) for name in ("token_ids", "position_ids", "loss_mask"))
     for conversation in sequence["conversations"].as_py():
         last = sequence["turns"][conversation["last_turn"]].as_py()
         seen = np.concatenate([np.arange(span["start"], span["end"]) for span in [*last["ancestors"], last]])
         seen = seen[np.argsort(positions[seen], kind="stable")]
-        own, learnt = ids[seen], mask[seen]
-        is_marker = own >= codec.size
-        after_markers = _decode(codec, np.diff([*np.flatnonzero(is_marker), len(own)]) - 1, own[~is_marker])
-        markers = (MARKERS[marker] for marker in own[is_marker] - codec.size)
-        formatted = "".join(marker + text for marker, text in zip(markers, after_markers, strict=True))
-        edges = np.flatnonzero(np.diff(learnt, prepend=False, append=False))
-        loss_text = "".join(map(unescape, _decode(codec, edges[1::2] - edges[::2], own[learnt])))
+        tokens = spellings[ids[seen]].tolist()
+        formatted = b"".join(tokens).decode()
+        learnt = np.flatnonzero(np.diff(mask[seen], prepend=False, append=False)).reshape(-1, 2)
+        loss_text = "".join(unescape(b"".join(tokens[start:end]).decode()) for start, end in learnt.tolist())
         yield conversation | {"formatted": formatted, "turns": parse(formatted), "loss_text": loss_text}
 
 
-def _decode(codec: ByteBpe, lengths: np.ndarray, ids: np.ndarray) -> list[str]:
-    return [text.decode() for text in codec.decode(list_array(lengths, ids)).to_pylist()]
-
-
 def _in_chunks(sized: Iterable[tuple[int, object]]) -> Iterator[list]:
     """Items that come with their sizes, in lists of about ``CHUNK_BYTES``."""
     chunk, held = [], 0

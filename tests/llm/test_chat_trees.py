@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlake.llm import queries
-from ledgerlake.llm.chat_template import CONTROL_STRINGS, escape, unescape
+from ledgerlake.llm.chat_template import CONTROL_STRINGS, END, TEXT, TURN, escape, parse, unescape
 from ledgerlake.llm.chat_trees import format_conversations, read_back
 from ledgerlake.sources.scratch import small_frame
 from tests.comparison import in_order, largest_task_share, rows_of
@@ -44,6 +44,12 @@ def test_escaping_hides_every_control_string_and_is_reversible(text):
     assert unescape(escape(text)) == text
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.lists(FRAGMENTS).map("".join)] * 2)))
+def test_no_role_or_text_can_move_the_bounds_of_a_turn(turns):
+    assert parse("".join(TURN + escape(role) + TEXT + escape(text) + END for role, text in turns)) == turns
+
+
 def test_shared_turns_are_emitted_once_depth_first(spark, codec):
     texts = {1: ["a", "b", "c"], 2: ["a", "d"], 3: ["a", "b", "e"], 4: ["a", "b"], 5: ["a", "d"]}
     [tree] = format_conversations(conversations(spark, texts), codec).collect()
