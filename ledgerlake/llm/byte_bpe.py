@@ -2,8 +2,9 @@
 
 Each piece of a text has a segment tree over its byte positions, whose root is the leftmost pair of
 the least rank. A merge joins that pair and updates three leaves: its own and those of its live
-neighbours. A piece of n bytes so costs n log n, however long it is. The trees of all new pieces in
-a chunk of documents advance together as NumPy arrays. Documents are never shuffled.
+neighbours. A piece of n bytes so costs n log n, however long it is. The trees of a chunk's new pieces
+advance together as NumPy arrays; a piece of a rare length, such as one endless word, has its tree to
+itself. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from pyspark.sql.types import BinaryType, StructType
 from ledgerlake.llm.text_tasks import list_array, map_chunks
 from ledgerlake.llm.vocabulary import REMEMBERED_BYTES, SPLIT_PATTERN, split_pieces
 
+# For fewer pieces of one width, a NumPy step costs more than a Python step for each. The ids are the same.
+MIN_PIECES_TOGETHER = 16
+
 _NO_PAIR = (1 << 31) - 1
 _GAP = -1
 
@@ -115,13 +119,33 @@ class ByteBpe:
             else:
                 by_width[1 << (len(utf8) - 1).bit_length()][piece] = utf8
         for width, group in by_width.items():
-            self._packed_ids.update(zip(group, self._merge(list(group.values()), width), strict=True))
-
-    def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
+            if len(group) >= MIN_PIECES_TOGETHER:
+                packed = self._merge_together(list(group.values()), width)
+            else:
+                packed = [self._merge_alone(utf8, width) for utf8 in group.values()]
+            self._packed_ids.update(zip(group, packed, strict=True))
+
+    def _merge_alone(self, piece: bytes, width: int) -> bytes:
+        """The packed ids of one piece of up to ``width`` bytes."""
+        grid, rank_of = self._byte_grid([piece], width), self._ranks.get
+        tree, symbols = _MinimumTree(self._pair_rank(grid[:, :-1], grid[:, 1:])), memoryview(grid[0])
+        preceding, following = (memoryview(np.arange(grid.size) + step) for step in (-1, 1))
+        rank, left = tree.least()
+        while rank != _NO_PAIR:
+            before, right = preceding[left], following[left]
+            after = following[right]
+            symbols[left], symbols[right] = rank, _GAP
+            following[left], preceding[after] = after, left
+            tree.update(right, _NO_PAIR)
+            tree.update(left, rank_of(piece[left : following[after]], _NO_PAIR) if after < len(piece) else _NO_PAIR)
+            if left > 0:
+                tree.update(before, rank_of(piece[before:after], _NO_PAIR))
+            rank, left = tree.least()
+        return grid[grid != _GAP].astype(np.int32).tobytes()
+
+    def _merge_together(self, pieces: list[bytes], width: int) -> list[bytes]:
         """The packed ids of pieces of up to ``width`` bytes. Each step makes one merge in every unfinished piece."""
-        grid = np.full((len(pieces), width + 1), _GAP)
-        filled = np.arange(width + 1) < np.fromiter(map(len, pieces), np.int64)[:, None]
-        grid[filled] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        grid = self._byte_grid(pieces, width)
         trees = _MinimumTrees(self._pair_rank(grid[:, :-1], grid[:, 1:]))
         symbols, preceding, following = grid.ravel(), np.arange(grid.size) - 1, np.arange(grid.size) + 1
         rows, ranks, positions = trees.least(np.arange(len(pieces)))
@@ -140,6 +164,13 @@ class ByteBpe:
         packed = grid[live].astype(np.int32).tobytes()
         return [packed[start:end] for start, end in pairwise([0, *(4 * np.cumsum(live.sum(axis=1))).tolist()])]
 
+    def _byte_grid(self, pieces: list[bytes], width: int) -> np.ndarray:
+        """One row per piece: the ids of its bytes, then at least one gap."""
+        grid = np.full((len(pieces), width + 1), _GAP)
+        filled = np.arange(width + 1) < np.fromiter(map(len, pieces), np.int64)[:, None]
+        grid[filled] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        return grid
+
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that two symbols make together. A gap makes a negative key, which no pair has."""
         keys = left << 32 | right
@@ -147,18 +178,43 @@ class ByteBpe:
         return np.where(self._pair_keys[places] == keys, self._pair_ranks[places], _NO_PAIR)
 
 
-class _MinimumTrees:
+def _tree_nodes(ranks: np.ndarray) -> np.ndarray:
     """One segment tree per row of ranks. A node holds ``rank << 32 | position``, so the leftmost wins a tie."""
+    count, width = ranks.shape
+    nodes = np.zeros((count, 2 * width), np.int64)
+    nodes[:, width:] = ranks << 32 | np.arange(width)
+    for level in width >> np.arange(1, width.bit_length()):
+        children = nodes[:, 2 * level : 4 * level]
+        nodes[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
+    return nodes.ravel()
+
+
+class _MinimumTree:
+    """The tree of a single row of ranks, changed node by node."""
+
+    def __init__(self, ranks: np.ndarray):
+        self._width, self._nodes = ranks.size, memoryview(_tree_nodes(ranks))
+
+    def least(self) -> tuple[int, int]:
+        """The least rank and its first position."""
+        return divmod(self._nodes[1], 1 << 32)
+
+    def update(self, position: int, rank: int) -> None:
+        """Set one leaf, and the nodes above it up to the first that stays as it is."""
+        nodes, node, least = self._nodes, self._width + position, rank << 32 | position
+        while node and nodes[node] != least:
+            nodes[node] = least
+            if (sibling := nodes[node ^ 1]) < least:
+                least = sibling
+            node >>= 1
+
+
+class _MinimumTrees:
+    """The trees of many rows of ranks, changed all at once."""
 
     def __init__(self, ranks: np.ndarray):
-        count, self._width = ranks.shape
+        self._width, self._nodes = ranks.shape[1], _tree_nodes(ranks)
         self._heights = np.arange(self._width.bit_length())[:, None]
-        nodes = np.empty((count, 2 * self._width), np.int64)
-        nodes[:, self._width :] = ranks << 32 | np.arange(self._width)
-        for level in self._width >> self._heights[1:, 0]:
-            children = nodes[:, 2 * level : 4 * level]
-            nodes[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
-        self._nodes = nodes.ravel()
 
     def least(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Those of the rows that still have a pair, with its rank and position."""

@@ -47,7 +47,24 @@ def test_every_code_point_splits_as_in_the_libraries():
     assert [text[0] for text in texts if counter.count(text.encode()) != library_count(text)] == []
 
 
-def test_long_pieces_and_ties_in_another_vocabulary():
+@pytest.fixture(params=[1, 10**9], ids=["together", "alone"])
+def either_merge(request, monkeypatch):
+    monkeypatch.setattr("ledgerlake.llm.byte_bpe.MIN_PIECES_TOGETHER", request.param)
+
+
+def test_pieces_of_every_length_get_the_same_ids_alone_and_together(either_merge):
+    chance, alphabets = random.Random(2), ("a", "ab", "etaoin", "=-", "0123456789", " \n", "é漢😀")
+    texts = ["".join(chance.choices(letters, k=size)) for letters in alphabets for size in range(1, 130)]
+    ids = ByteBpe.from_rank_file(tokenizer_file(queries.RANK_FILE)).encode([text.encode() for text in texts])
+    assert ids.to_pylist() == ENCODING.encode_ordinary_batch(texts)
+
+
+def test_an_endless_word_is_merged_whole(codec):
+    word = "".join(random.Random(3).choices("etaoinshrdlu", k=300_000))
+    assert codec.encode([word.encode()]).to_pylist() == [TOKENIZER.encode(word, add_special_tokens=False).ids]
+
+
+def test_long_pieces_and_ties_in_another_vocabulary(either_merge):
     name = "byte_bpe_multi_50k.tiktoken"
     texts = ["a" * 1025, "=" * 4097, " " * 999, "".join(random.Random(1).choices("etaoinшя漢", k=20_000))]
     ids = ByteBpe.from_rank_file(tokenizer_file(name)).encode([text.encode() for text in texts])
