@@ -7,6 +7,9 @@ the shared folder, so that a lost executor repeats only a part of one of them.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm.decontamination import decontaminate
@@ -15,7 +18,9 @@ from ledgerlake.llm.line_dedup import drop_common_lines
 from ledgerlake.llm.quality_rules import keep_good
 from ledgerlake.llm.queries import encoded_with_digests
 from ledgerlake.llm.simhash import drop_near_duplicates
+from ledgerlake.session import build_session
 from ledgerlake.sources.scratch import materialize, workspace
+from ledgerlake.sources.tables import Table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir), folder)
         return materialize(encoding(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like :func:`run`, but keep each stage as the :class:`Table` ``output/<name>``, and return its number of rows.
+
+    A stage is published whole or not at all, and a published one isn't run again. A stopped job so
+    goes on where it was, and other input needs another ``output``.
+    """
+    docs, kept = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = Table(spark, f"{output}/{name}")
+        if not table.exists():
+            table.append(stage(spark, docs, sf_dir))
+        docs = table.read()
+        kept[name] = docs.count()
+    return kept
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens. Run it again to resume.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="folder that gets one table per stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, rows in run_into(spark, options.data, options.output).items():
+        print(f"{name}: {rows} documents")
+
+
+if __name__ == "__main__":
+    main()

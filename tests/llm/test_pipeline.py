@@ -8,6 +8,7 @@ from ledgerlake.llm.__main__ import main
 from ledgerlake.llm.documents import read_table
 from ledgerlake.llm.queries import REPORTS
 from ledgerlake.sources.scratch import materialize, scratch_folder, small_frame
+from ledgerlake.sources.tables import Table
 from tests.comparison import in_order, rows_of, values_of
 from tests.llm.brute_force import library_encoding, sha256
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose
@@ -64,6 +65,24 @@ def test_a_stage_gives_the_same_rows_when_every_reading_task_dies_once(spark):
         assert rows_of(retried, "doc_id", "text") == rows_of(stage(spark, docs, ""), "doc_id", "text")
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_whole_stage(spark, monkeypatch, capsys):
+    def fail_while_writing(_, docs, __):
+        return docs.where("assert_true(doc_id < 0, 'cluster lost') IS NULL")
+
+    folder, output = data_folder(spark, [(1, prose(1)), (2, "too short")]), scratch_folder(spark)
+    arguments = ["--data", folder, "--output", output]
+    stopping = [("rules", corpus_pipeline.quality_rules), ("tokens", fail_while_writing)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping)
+    with pytest.raises(Exception, match="cluster lost"):
+        corpus_pipeline.main(arguments)
+    resuming = [("rules", fail_while_writing), ("tokens", corpus_pipeline.byte_bpe)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", resuming)
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out.endswith("rules: 1 documents\ntokens: 1 documents\n")
+    tokens = Table(spark, f"{output}/tokens").read()
+    assert rows_of(tokens, "doc_id", "token_ids") == [(1, library_encoding().encode_ordinary(prose(1)))]
+
+
 def test_a_report_is_run_from_the_command_line(spark, tmp_path):
     main(["token_lengths", "--data", data_folder(spark, [(1, "two words")]), "--output", str(tmp_path / "result")])
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(1, 9, 2, False)]
