@@ -20,6 +20,7 @@ from ledgerlake.sources.filesystem import Folder, escape_glob
 RUNS_PER_LEVEL = 3
 
 _COLUMNS = "line_hash binary, owner bigint"
+_RUN_PREFIX = "line_run_"
 _STATE_FILE = "_runs/{:010d}.json"
 
 
@@ -64,6 +65,11 @@ class SortedRuns:
         """Every hash seen so far with its owner."""
         return self._read(self._runs())
 
+    def superseded_folders(self) -> list[str]:
+        """The runs that were compacted or never listed, which a retention policy may remove between batches."""
+        unused = set(self._folder.find(f"{_RUN_PREFIX}*")) - set(self._runs())
+        return [f"{self._folder.path}/{run}" for run in sorted(unused)]
+
     def _runs(self) -> list[str]:
         return [run for level in reversed(self.levels) for run in level]
 
@@ -79,7 +85,7 @@ class SortedRuns:
         return self._spark.read.schema(_COLUMNS).parquet(*(escape_glob(f"{self._folder.path}/{run}") for run in runs))
 
     def _write(self, rows: DataFrame) -> str:
-        run = f"line_run_{uuid4().hex}"
+        run = _RUN_PREFIX + uuid4().hex
         self._registered.add(run)
         writer = rows.write.bucketBy(self._buckets, "line_hash").sortBy("line_hash")
         writer.saveAsTable(run, format="parquet", path=f"{self._folder.path}/{run}")

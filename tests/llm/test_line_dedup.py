@@ -29,6 +29,8 @@ def test_runs_return_only_new_hashes_are_compacted_and_can_be_reopened(spark):
             assert [len(level) for level in runs.levels] == shape
     assert rows_of(runs.read()) == [(b"a", 0), (b"b", 0), (b"c", 1), (b"d", 3), (b"e", 3)]
     assert spark.catalog.listTables() == tables
+    superseded = {path.rpartition("/")[2] for path in runs.superseded_folders()}
+    assert len(superseded) == 6 and superseded.isdisjoint(runs.levels[-1])
 
 
 def test_a_batch_is_merged_with_the_runs_in_place_and_a_failed_one_leaves_no_trace(spark, monkeypatch):
