@@ -1,4 +1,6 @@
-from ledgerlake.operators.dedup import keep_greatest, thin_out_repeats
+import pytest
+
+from ledgerlake.operators.dedup import BITMAP_WORDS, keep_greatest, settle_repeats, thin_out_repeats
 from ledgerlake.sources.scratch import small_frame
 from tests.comparison import in_order, plan_of, rows_of
 
@@ -14,6 +16,17 @@ def test_copies_are_reduced_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 16, BITMAP_WORDS])
+@pytest.mark.parametrize("keys", [["key"], ["key", "part"], ["id"]])
+def test_settling_repeats_keeps_the_greatest_rows_however_crowded_the_bitmap(spark, at_scale, keys, bitmap_words):
+    key = "CASE WHEN id >= 1000 THEN id WHEN id % 10 > 0 THEN id % 400 END AS key"
+    rows = spark.range(3000, numPartitions=4).selectExpr("id", key, "nullif(id % 3, 0) AS part")
+    rows = rows.union(rows.where("id % 50 = 0"))
+    settled = settle_repeats(rows, keys, ["part", "id"], bitmap_words)
+    assert settled.schema == rows.schema
+    assert rows_of(settled) == rows_of(keep_greatest(rows, keys, ["part", "id"]))
+
+
 def test_thinning_out_keeps_every_key_and_whole_rows(spark):
     rows = spark.range(3000, numPartitions=3).selectExpr("STRING(IF(id % 3 = 0, 0, id)) AS key", "id")
     thinned = rows_of(thin_out_repeats(rows, "key"))
